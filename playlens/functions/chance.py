@@ -22,6 +22,11 @@ def uniform(row_id: Column, seed: int) -> Column:
     return F.shiftrightunsigned(ticket(row_id, seed), 11) / float(2**53)
 
 
-def one_of(count: int, row_id: Column, seed: int) -> Column:
+def one_of(count: int | Column, row_id: Column, seed: int) -> Column:
     """A random integer from 0 to ``count - 1``."""
     return F.pmod(ticket(row_id, seed), F.lit(count))
+
+
+def vector(row_id: Column, length: int, reach: float, seed: int) -> Column:
+    """``length`` random numbers between ``-reach`` and ``reach``."""
+    return F.array(*((2 * uniform(F.xxhash64(row_id, F.lit(j)), seed) - 1) * reach for j in range(length)))

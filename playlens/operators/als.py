@@ -1,34 +1,33 @@
 """Latent factors of users and songs by alternating least squares on their play counts.
 
-Ratings are ``triplet_id, user_id, song, plays``. They are shuffled twice, once by user and once by
-song; after that only factors and their partial sums move.
+Ratings are ``triplet_id, user_id, song, plays``. Every round fits all users to the songs and then all
+songs to the users, each by one join and one aggregation, and ends in a checkpoint of the song factors.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions import chance
 from playlens.functions.vectors import components, dot
+from playlens.operators import skew
 from playlens.operators.model import RANK
-from playlens.operators.ordering import number_rows
+from playlens.operators.rating_matrix import RatingMatrix
 from playlens.operators.ridge import ridge_per_key
-from playlens.operators.skew import JoinLayout, count_salts
 from playlens.session import materialize
 
 logger = logging.getLogger(__name__)
 
 START_VALUE = 0.5
-OTHER_SIDE = {"user_id": "song", "song": "user_id"}
 
-# Gives every row of a table of songs its first vector of the given rank.
+# Adds first ``vectors`` of the given rank to a table of ``song, song_ix``.
 Start = Callable[[DataFrame, int], DataFrame]
 
 
@@ -65,16 +64,15 @@ def constant_start(value: float = START_VALUE) -> Start:
 
 def varied_start(songs: DataFrame, rank: int) -> DataFrame:
     """A repeatable start that differs from song to song and from component to component."""
-    waves = [START_VALUE + 0.25 * F.sin((j + 1) * F.col("ix")) for j in range(rank)]
-    return number_rows(songs, ["song"], "ix", start=0).select("song", F.array(*waves).alias("vectors"))
+    waves = (START_VALUE + 0.25 * F.sin((j + 1) * F.col("song_ix")) for j in range(rank))
+    return songs.withColumn("vectors", F.array(*waves))
 
 
 def random_start(seed: int) -> Start:
     """Components drawn evenly around zero, for vectors of about unit length."""
 
     def start(songs: DataFrame, rank: int) -> DataFrame:
-        draws = (chance.uniform(F.xxhash64("song", F.lit(j)), seed) - 0.5 for j in range(rank))
-        return songs.withColumn("vectors", F.array(*(draw * math.sqrt(12 / rank) for draw in draws)))
+        return songs.withColumn("vectors", chance.vector(F.col("song"), rank, math.sqrt(3 / rank), seed))
 
     return start
 
@@ -84,52 +82,31 @@ def stored_start(model: DataFrame) -> Start:
 
     def start(songs: DataFrame, rank: int) -> DataFrame:
         vector = F.coalesce("vectors", F.array_repeat(F.lit(START_VALUE), rank))
-        return songs.join(model, "song", "left").select("song", vector.alias("vectors"))
+        return songs.join(model, "song", "left").withColumn("vectors", vector)
 
     return start
 
 
-class RatingLayouts:
-    """The ratings, laid out for joins with user factors and with song factors. Use it in a ``with``."""
-
-    def __init__(self, ratings: DataFrame) -> None:
-        salts = count_salts(ratings, list(OTHER_SIDE), "triplet_id")
-        self._by = {key: JoinLayout(ratings, key, "triplet_id", salts[key]) for key in OTHER_SIDE}
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        for layout in self._by.values():
-            layout.release()
-
-    def songs(self) -> DataFrame:
-        return self._by["song"].keys()
-
-    def with_factors(self, factors: DataFrame, key: str, rank: int, *extra: str) -> DataFrame:
-        """Every rating beside the columns ``f0``, ``f1``, ... and ``extra`` of its user or song."""
-        return self._by[key].join(factors.select(key, *components(F.col("vectors"), rank), *extra))
-
-
 def fit_side(ratings: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """Half a round: ``key, n_triplets, vectors`` of all users or songs, given the other side's factors."""
-    other = OTHER_SIDE[key]
-    rated = ratings.join(fixed.select(other, *components(F.col("vectors"), settings.rank)), other)
-    return _fit(rated, key, settings).select(key, F.col("n_rows").alias("n_triplets"), "vectors")
+    other = "song" if key == "user_id" else "user_id"
+    flat = fixed.select(other, *components(F.col("vectors"), settings.rank))
+    fitted = _fit(skew.look_up(ratings, "triplet_id", {other: flat}), key, flat.columns[1:], settings)
+    return fitted.select(key, F.col("n_rows").alias("n_triplets"), "vectors")
 
 
 def train(ratings: DataFrame, start: Start, settings: AlsSettings = AlsSettings()) -> Factors:
-    """User and song factors. Every round fits all users to the songs and then all songs to the users."""
-    with RatingLayouts(ratings) as layouts:
-        songs = _run_rounds(layouts, start, settings, settings.rounds - 1)
-        users = materialize(_fit_users(layouts, songs, settings).select("user_id", "vectors"))
-        return Factors(users, materialize(_fit_songs(layouts, users, settings).select("song", "vectors")))
+    """User and song factors after ``settings.rounds`` rounds."""
+    with RatingMatrix(ratings, settings.rank) as matrix:
+        songs = _run_rounds(matrix, start, settings, settings.rounds - 1)
+        users = materialize(_fit_users(matrix, songs, settings).select("user_id", "vectors"))
+        return Factors(users, matrix.named(_fit_songs(matrix, users, settings)))
 
 
 def train_songs(ratings: DataFrame, start: Start, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """The song factors of :func:`train`, without ever storing the far larger table of user factors."""
-    with RatingLayouts(ratings) as layouts:
-        return _run_rounds(layouts, start, settings, settings.rounds)
+    with RatingMatrix(ratings, settings.rank) as matrix:
+        return matrix.named(_run_rounds(matrix, start, settings, settings.rounds))
 
 
 def train_songs_from_constant(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
@@ -149,19 +126,19 @@ def train_until_converged(
     """Train until a round keeps ``stop_ratio`` of the objective or more, or for ``settings.rounds``.
 
     The objective is the sum of squared errors plus the penalties. It follows from the sums that fit the
-    songs, so measuring it takes no further pass over the ratings.
+    songs, with each user's penalty shared out over their ratings, so measuring it takes no further pass.
     """
     history: list[Progress] = []
-    size = dot(F.col("vectors"), F.col("vectors"), settings.rank)
-    own_penalty = settings.penalty * size * (F.col("n_rows") if settings.penalty_per_rating else 1)
+    squared_length = dot(F.col("vectors"), F.col("vectors"), settings.rank)
+    own_penalty = settings.penalty * squared_length * (F.col("n_rows") if settings.penalty_per_rating else 1)
+    penalty_share = (own_penalty / F.col("n_rows")).alias("penalty_share")
     unexplained = F.col("squared_plays") - F.col("explained")
-    totals = {"squared_plays": "double(plays) * plays", "user_penalty": "penalty_share"}
-    with RatingLayouts(ratings) as layouts:
-        songs = start(layouts.songs(), settings.rank)
+    totals = {"squared_plays": "plays * plays", "user_penalty": "penalty_share"}
+    with RatingMatrix(ratings, settings.rank) as matrix:
+        songs = start(matrix.songs, settings.rank)
         for round_no in range(1, settings.rounds + 1):
-            users = _fit_users(layouts, songs, settings).withColumn("penalty_share", own_penalty / F.col("n_rows"))
-            rated = layouts.with_factors(users, "user_id", settings.rank, "penalty_share")
-            songs = materialize(_fit(rated, "song", settings, totals))
+            users = _fit_users(matrix, songs, settings).select("user_id", "vectors", penalty_share)
+            songs = _fit_songs(matrix, users, settings, totals)
             objective, mse = songs.agg(
                 F.sum(unexplained + F.col("user_penalty")), F.sum(unexplained - own_penalty) / F.sum("n_rows")
             ).first()
@@ -171,32 +148,29 @@ def train_until_converged(
             logger.info("round %d: objective %.6g, mean squared error %.6g", *history[-1])
             if round_no > 1 and objective >= stop_ratio * history[-2].objective:
                 break
-    return songs.select("song", "vectors"), history
+        return matrix.named(songs), history
 
 
-def _run_rounds(layouts: RatingLayouts, start: Start, settings: AlsSettings, rounds: int) -> DataFrame:
-    songs = start(layouts.songs(), settings.rank)
+def _run_rounds(matrix: RatingMatrix, start: Start, settings: AlsSettings, rounds: int) -> DataFrame:
+    songs = start(matrix.songs, settings.rank)
     for _ in range(rounds):
-        users = _fit_users(layouts, songs, settings)
-        songs = materialize(_fit_songs(layouts, users, settings).select("song", "vectors"))
+        songs = _fit_songs(matrix, _fit_users(matrix, songs, settings).select("user_id", "vectors"), settings)
     return songs
 
 
-def _fit_users(layouts: RatingLayouts, songs: DataFrame, settings: AlsSettings) -> DataFrame:
-    return _fit(layouts.with_factors(songs, "song", settings.rank), "user_id", settings)
+def _fit_users(matrix: RatingMatrix, songs: DataFrame, settings: AlsSettings) -> DataFrame:
+    return _fit(matrix.with_songs(songs), "user_id", matrix.song_columns, settings)
 
 
-def _fit_songs(layouts: RatingLayouts, users: DataFrame, settings: AlsSettings) -> DataFrame:
-    return _fit(layouts.with_factors(users, "user_id", settings.rank), "song", settings)
+def _fit_songs(
+    matrix: RatingMatrix, users: DataFrame, settings: AlsSettings, totals: Mapping[str, str] | None = None
+) -> DataFrame:
+    rated = matrix.with_users(matrix.by_user, users)
+    return materialize(_fit(rated, "song_ix", matrix.user_columns, settings, totals))
 
 
-def _fit(rated: DataFrame, key: str, settings: AlsSettings, totals: dict[str, str] | None = None) -> DataFrame:
-    return ridge_per_key(
-        rated,
-        key,
-        settings.rank,
-        "plays",
-        settings.penalty,
-        penalty_per_row=settings.penalty_per_rating,
-        totals=totals,
-    )
+def _fit(
+    rated: DataFrame, key: str, fixed: Sequence[str], settings: AlsSettings, totals: Mapping[str, str] | None = None
+) -> DataFrame:
+    per_rating = settings.penalty_per_rating
+    return ridge_per_key(rated, key, fixed, "plays", settings.penalty, penalty_per_row=per_rating, totals=totals)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions import chance
-from playlens.operators import ids
 from playlens.operators.fm import FACTORS, scoring, training
 from playlens.operators.fm.descent import SgdSettings
+from playlens.operators.ids import Dictionary
 from playlens.schemas import DOUBLE, record
 from playlens.session import spill
 
@@ -26,12 +26,13 @@ def fit(samples: DataFrame, seed: int = chance.DEFAULT_SEED, factors: int = FACT
     MLlib keeps all weights in one process, so with too many features the sharded training takes over.
     """
     entries = scoring.entries(samples, "sample_id", "y").where("feature_ix >= 0")
-    features = ids.dictionary(entries, "feature_ix").drop("n_rows")
+    features = Dictionary(entries, "feature_ix", id_type="bigint").table.drop("n_rows")
     n_features = features.count()
     if not 0 < n_features <= training.BROADCAST_FEATURES:
         settings = SgdSettings(passes=1, rate=STEP_SIZE, shuffle_seed=seed)
         shard = training.random_shards(samples.count(), seed)
-        return training.train(samples, _random_weights(features, seed, factors), shard, STEPS, settings, factors)
+        drawn = chance.vector(F.col("feature_ix"), factors, 2 * START_SPREAD, seed).alias("weights")
+        return training.train(samples, features.select("feature_ix", drawn), shard, STEPS, settings, factors)
 
     fitted = FMClassifier(
         factorSize=factors,
@@ -46,18 +47,13 @@ def fit(samples: DataFrame, seed: int = chance.DEFAULT_SEED, factors: int = FACT
     return features.join(by_position.withColumnRenamed("feature_ix", "ix"), "ix").drop("ix")
 
 
-def _random_weights(features: DataFrame, seed: int, factors: int) -> DataFrame:
-    draws = (chance.uniform(F.xxhash64("feature_ix", F.lit(f)), seed) for f in range(factors))
-    return features.select("feature_ix", F.array(*((draw - 0.5) * 4 * START_SPREAD for draw in draws)).alias("weights"))
-
-
 def _as_sparse_vectors(entries: DataFrame, n_features: int) -> DataFrame:
     """MLlib's ``label, features``. The vectors are written in their Parquet form, which needs no Python."""
     gathered = entries.groupBy("sample_id", "y").agg(F.sort_array(F.collect_list(F.struct("ix", "x"))).alias("row"))
     vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(n_features).alias("size"),
-        F.col("row.ix").alias("indices"),
+        F.col("row.ix").cast("array<int>").alias("indices"),
         F.col("row.x").alias("values"),
     )
     labelled = gathered.select((F.col("y") == 1).cast("double").alias("label"), vector.alias("features"))

@@ -1,16 +1,18 @@
 """The adaptive gradient descent (AdaGrad) that one task runs on its shards.
 
 Within a shard every step depends on the one before, so it cannot be vectorised. Shards are independent,
-though, so a task advances all of its shards together, by one sample each per step.
+though, so a task advances many shards together, by one sample each per step.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from playlens.functions.logistic import MAX_LOSS
 
@@ -25,85 +27,98 @@ class SgdSettings:
     shuffle_seed: int | None = None
 
 
+class Samples(NamedTuple):
+    """Each sample's label and number of entries, and the values and weight slots of all entries in a row."""
+
+    sign: np.ndarray
+    size: np.ndarray
+    x: np.ndarray
+    slot: np.ndarray
+
+    @property
+    def offsets(self) -> np.ndarray:
+        return np.append(0, self.size.cumsum())
+
+    def take(self, chosen: np.ndarray) -> Samples:
+        size = self.size[chosen]
+        entries = np.arange(size.sum()) + (self.offsets[chosen] - (size.cumsum() - size)).repeat(size)
+        return Samples(self.sign[chosen], size, self.x[entries], self.slot[entries])
+
+
 def report_schema(factors: int) -> str:
     changes = ", ".join(f"change{f} double" for f in range(factors))
     return f"feature_ix bigint, train_excess double, valid_excess double, {changes}"
 
 
-def train_shards(entries: pa.Table, weights: np.ndarray, settings: SgdSettings, round_no: int) -> pa.RecordBatch:
-    """Train whole shards and report, per feature, the sum of the shards' changes to its weights.
+def train_shards(shards: pa.ListArray, weights: np.ndarray, settings: SgdSettings, round_no: int) -> pa.RecordBatch:
+    """Train shards and report, per feature, the sum of the shards' changes to its weights.
 
-    ``entries`` are sorted by shard and sample, and ``weights`` has each entry's starting weights. The
-    ``excess`` columns add up to the samples' loss at those weights, less ln 2 per sample.
+    A shard lists its entries by sample, and ``weights`` has each entry's starting weights. The ``excess``
+    columns add up to the samples' loss at those weights, less ln 2 per sample.
     """
-    shard, sample_id, x = (entries[name].to_numpy() for name in ("shard", "sample_id", "x"))
+    entries, shard_no = pa.record_batch(shards.flatten()), pc.list_parent_indices(shards).to_numpy()
+    sample_id, x, sign = (entries[name].to_numpy() for name in ("sample_id", "x", "sign"))
     firsts = np.flatnonzero(np.append(True, sample_id[1:] != sample_id[:-1]))
-    sizes = np.diff(firsts, append=len(x))
-    sign, trains = entries["sign"].to_numpy()[firsts], entries["trains"].to_numpy()[firsts]
-    shard_no = np.append(0, shard[1:] != shard[:-1]).cumsum()
-    features, feature_no = np.unique(entries["feature_ix"].to_numpy(), return_inverse=True)
+    trains = entries["trains"].to_numpy(zero_copy_only=False)[firsts]
+    features, feature_no = _numbered(entries["feature_ix"])
 
     # A slot is one shard's private copy of one feature's weights.
-    slots, first_use, slot = np.unique(shard_no * len(features) + feature_no, return_index=True, return_inverse=True)
-    state = np.stack([weights[first_use], np.ones_like(weights[first_use])], axis=1)
-    training = np.flatnonzero(trains)
-    for pass_no in range(settings.passes):
-        draw = _draws(sample_id[firsts[training]], settings.shuffle_seed, round_no, pass_no)
-        turn = _turns(shard_no[firsts[training]], draw)
-        samples = training[np.argsort(turn, kind="stable")]
-        _descend(state, slot, x, firsts[samples], sizes[samples], sign[samples], np.bincount(turn), settings)
-
-    excess = np.minimum(np.logaddexp(0, -sign * _scores(x[:, None] * weights, firsts, sizes)[0]), MAX_LOSS) - np.log(2)
+    slots, slot = _numbered(pa.array(shard_no * len(features) + feature_no))
+    start = np.empty((len(slots), weights.shape[1]))
+    start[slot] = weights
+    samples = Samples(sign[firsts], np.diff(firsts, append=len(x)), x, slot)
+    trained = _train(samples.take(np.flatnonzero(trains)), shard_no[firsts][trains], start, settings, round_no)
+
+    scores, _ = _scores(x[:, None] * weights, firsts, samples.size)
+    excess = np.minimum(np.logaddexp(0, -samples.sign * scores), MAX_LOSS) - np.log(2)
     report = {"feature_ix": features}
     for name, chosen in (("train_excess", trains), ("valid_excess", ~trains)):
         report[name] = np.bincount(feature_no[firsts], excess * chosen, len(features))
-    for f, change in enumerate((state[:, 0] - weights[first_use]).T):
+    for f, change in enumerate((trained - start).T):
         report[f"change{f}"] = np.bincount(slots % len(features), change, len(features))
     return pa.record_batch(report)
 
 
-def _draws(sample_id: np.ndarray, seed: int | None, round_no: int, pass_no: int) -> np.ndarray:
-    if seed is None:
-        return np.arange(len(sample_id))
-    return np.random.default_rng([seed % 2**64, round_no, pass_no]).permutation(len(sample_id))
-
+def _numbered(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and each value's position among them."""
+    encoded = values.dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
 
-def _turns(shard_no: np.ndarray, draw: np.ndarray) -> np.ndarray:
-    """Each sample's position within its shard when ordered by ``draw``. ``shard_no`` is sorted."""
-    turn = np.empty(len(draw), dtype=np.int64)
-    turn[np.lexsort([draw, shard_no])] = np.arange(len(draw)) - np.searchsorted(shard_no, shard_no)
-    return turn
 
-
-def _scores(terms: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each sample's score, and for each entry the sum of the other terms of its sample."""
-    others = np.add.reduceat(terms, firsts).repeat(sizes, axis=0) - terms
-    return np.add.reduceat((terms * others).ravel(), firsts * terms.shape[1]) / 2, others
+def _train(
+    samples: Samples, shard_no: np.ndarray, start: np.ndarray, settings: SgdSettings, round_no: int
+) -> np.ndarray:
+    """The slots' weights after all passes. Step n of a pass takes the n-th sample of every shard."""
+    step_no = np.arange(len(shard_no)) - shard_no.searchsorted(shard_no)
+    by_step, in_shard = step_no.argsort(kind="stable"), np.arange(len(shard_no))
+    weights, accumulators = start.copy(), np.ones_like(start)
+    for pass_no in range(settings.passes):
+        if settings.shuffle_seed is not None:
+            draws = np.random.default_rng([settings.shuffle_seed % 2**64, round_no, pass_no]).random(len(shard_no))
+            in_shard = np.argsort(shard_no + draws / 2)
+        _descend(samples.take(in_shard[by_step]), np.bincount(step_no), weights, accumulators, settings)
+    return weights
 
 
 def _descend(
-    state: np.ndarray,
-    slot: np.ndarray,
-    x: np.ndarray,
-    firsts: np.ndarray,
-    sizes: np.ndarray,
-    sign: np.ndarray,
-    samples_per_step: np.ndarray,
-    settings: SgdSettings,
+    samples: Samples, samples_per_step: np.ndarray, weights: np.ndarray, accumulators: np.ndarray, settings: SgdSettings
 ) -> None:
-    """One pass over samples that are listed step by step. ``state`` holds weights and accumulators."""
-    ends = np.append(0, sizes.cumsum())
-    visited = np.arange(ends[-1]) + (firsts - ends[:-1]).repeat(sizes)
-    slot, x = slot[visited], x[visited, None]
+    """One pass, in place, over samples that are listed step by step."""
+    offsets = samples.offsets
     for start, stop in pairwise([0, *samples_per_step.cumsum().tolist()]):
-        span = slice(ends[start], ends[stop])
-        current, values, signs, counts = state.take(slot[span], axis=0), x[span], sign[start:stop], sizes[start:stop]
-        weights, accumulators = current[:, 0], current[:, 1]
-        score, others = _scores(values * weights, ends[start:stop] - span.start, counts)
-        slope = (np.tanh(score / 2) - signs) / 2
-        gradient = slope.repeat(counts)[:, None] * values * others
+        span, size = slice(offsets[start], offsets[stop]), samples.size[start:stop]
+        slot, x = samples.slot[span], samples.x[span]
+        current = weights.take(slot, axis=0)
+        score, others = _scores(x[:, None] * current, offsets[start:stop] - span.start, size)
+        slope = (np.tanh(score / 2) - samples.sign[start:stop]) / 2
+        gradient = (slope.repeat(size) * x)[:, None] * others
         if settings.penalty:
-            gradient += settings.penalty * weights
-        accumulators += gradient * gradient
-        weights -= settings.rate * gradient / np.sqrt(accumulators)
-        state[slot[span]] = current
+            gradient += settings.penalty * current
+        accumulators[slot] = accumulated = accumulators.take(slot, axis=0) + gradient * gradient
+        weights[slot] = current - settings.rate * gradient / np.sqrt(accumulated)
+
+
+def _scores(terms: np.ndarray, firsts: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sample's score, and for each entry the sum of the other terms of its sample."""
+    others = np.add.reduceat(terms, firsts).repeat(size, axis=0) - terms
+    return np.add.reduceat((terms * others).ravel(), firsts * terms.shape[1]) / 2, others

@@ -9,44 +9,46 @@ rises and there is no learning rate to tune.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.chance import DEFAULT_SEED
-from playlens.functions.vectors import components, dot
-from playlens.operators.als import OTHER_SIDE, Factors, random_start
+from playlens.operators.als import Factors, random_start
 from playlens.operators.fm import FACTORS
+from playlens.operators.rating_matrix import RatingMatrix
 from playlens.operators.ridge import ridge_per_key
-from playlens.session import spill
+from playlens.session import materialize
 
 ROUNDS = 3
 PENALTY = 0.1
 
 
-def fit(labelled: DataFrame, rounds: int = ROUNDS, seed: int = DEFAULT_SEED, factors: int = FACTORS) -> Factors:
-    """Fit vectors to ``user_id, song, is_positive`` rows."""
-    pairs = spill(labelled.select("user_id", "song", "is_positive"))
-    n_positive, n_negative = pairs.agg(F.count_if("is_positive"), F.count_if(~F.col("is_positive"))).first()
-    overall_log_odds = F.lit(math.log((n_positive + 1) / (n_negative + 1)))
-
-    vectors = {"song": spill(random_start(seed)(pairs.select("song").distinct(), factors))}
-    for key in ["user_id", "song"] * rounds:
-        paired = pairs
-        for side, table in vectors.items():
-            paired = paired.join(table.withColumnRenamed("vectors", f"of_{side}"), side)
-        score = dot(F.col("of_user_id"), F.col("of_song"), factors) if key in vectors else overall_log_odds
-        vectors[key] = spill(_improve(paired.withColumn("curvature", _curvature(score)), key, factors))
-    return Factors(vectors["user_id"], vectors["song"])
-
-
-def _curvature(score: Column) -> Column:
-    """Half the second derivative of the parabola that touches the log-loss at ``score`` from above."""
-    return F.when(F.abs(score) > 1e-8, F.tanh(score / 2) / (4 * score)).otherwise(1 / 8)
-
-
-def _improve(paired: DataFrame, key: str, factors: int) -> DataFrame:
-    lowest_point = F.when(F.col("is_positive"), 0.25).otherwise(-0.25) / F.col("curvature")
-    fixed = components(F.col(f"of_{OTHER_SIDE[key]}"), factors)
-    rows = paired.select(key, *fixed, "curvature", lowest_point.alias("target"))
-    return ridge_per_key(rows, key, factors, "target", PENALTY, weight="curvature").select(key, "vectors")
+def fit(
+    ratings: DataFrame, is_positive: Column, rounds: int = ROUNDS, seed: int = DEFAULT_SEED, factors: int = FACTORS
+) -> Factors:
+    """Fit vectors to ratings, whose label ``is_positive`` is a condition on their ``plays``."""
+    if rounds < 1:
+        raise ValueError("rounds must be at least 1")
+    with RatingMatrix(ratings, factors) as matrix:
+        n_positive, n_negative = matrix.by_user.agg(F.count_if(is_positive), F.count_if(~is_positive)).first()
+        overall_log_odds = F.lit(math.log((n_positive + 1) / (n_negative + 1)))
+        score = F.expr(" + ".join(f"{u} * {s}" for u, s in zip(matrix.user_columns, matrix.song_columns)))
+
+        users, songs = None, random_start(seed)(matrix.songs, factors)
+        for _ in range(rounds):
+            rated = matrix.with_songs(songs)
+            scored, so_far = (rated, overall_log_odds) if users is None else (matrix.with_users(rated, users), score)
+            users = _improve(scored, "user_id", matrix.song_columns, is_positive, so_far)
+            songs = _improve(matrix.with_users(rated, users), "song_ix", matrix.user_columns, is_positive, score)
+        return Factors(users, matrix.named(songs))
+
+
+def _improve(rated: DataFrame, key: str, fixed: Sequence[str], is_positive: Column, score: Column) -> DataFrame:
+    """Per key, the vector that is best under the parabolas that touch the log-loss at ``score`` from above."""
+    curvature = F.when(F.abs("score") > 1e-8, F.tanh(F.col("score") / 2) / (4 * F.col("score"))).otherwise(1 / 8)
+    lowest_point = F.when(is_positive, 0.25).otherwise(-0.25) / F.col("curvature")
+    bounded = rated.withColumn("score", score).withColumn("curvature", curvature).withColumn("target", lowest_point)
+    fitted = ridge_per_key(bounded, key, fixed, "target", PENALTY, weight="curvature")
+    return materialize(fitted.select(key, "vectors"))

@@ -1,7 +1,7 @@
 """Scores, loss and gradient as joins and sums, in time linear in the number of entries.
 
-The weights are joined as a table: Spark broadcasts them if it finds them small, and otherwise
-shuffles and splits the features that most samples have.
+The weights are joined as a table: they are broadcast if they are small, and otherwise shuffled, with
+salts for the features that many samples have.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.logistic import log_loss, sigmoid, signed_label
 from playlens.functions.vectors import is_finite
+from playlens.operators import skew
 from playlens.operators.fm import FACTORS
 
 
@@ -24,7 +25,8 @@ def scores(samples: DataFrame, weights: DataFrame, factors: int = FACTORS) -> Da
     """Per sample: ``sign`` (its label), ``n_entries`` that count, ``score``, and ``sum<f>`` of x·weight."""
     listed = samples.select("sample_id", signed_label(F.col("y")).alias("sign"), F.inline_outer("features"))
     counts = is_finite(F.col("x")) & (F.col("x") != 0) & F.col("weights").isNotNull()
-    weighted = listed.join(weights, "feature_ix", "left").withColumn("x", F.when(counts, F.col("x")))
+    weighted = skew.look_up(listed, "sample_id", {"feature_ix": weights}, "left")
+    weighted = weighted.withColumn("x", F.when(counts, F.col("x")))
     terms = [f"(x * weights[{f}])" for f in range(factors)]
     summed = weighted.groupBy("sample_id", "sign").agg(
         F.count("x").cast("int").alias("n_entries"),
@@ -59,7 +61,8 @@ def gradient(samples: DataFrame, weights: DataFrame, penalty: float, factors: in
     """
     slope = -F.col("sign") * sigmoid(-F.col("sign") * F.col("score"))
     per_sample = scores(samples, weights, factors).withColumn("slope", slope)
-    per_entry = entries(samples, "sample_id").join(weights, "feature_ix").join(per_sample, "sample_id")
+    weighted = skew.look_up(entries(samples, "sample_id"), "sample_id", {"feature_ix": weights})
+    per_entry = weighted.join(per_sample, "sample_id")
     terms = [f"slope * x * (sum{f} - x * weights[{f}]) + {penalty!r}D * weights[{f}]" for f in range(factors)]
     per_feature = per_entry.groupBy("feature_ix").agg(
         F.count("*").alias("n_samples"), *(F.expr(f"sum({term})").alias(f"g{f}") for f, term in enumerate(terms))

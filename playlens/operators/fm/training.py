@@ -20,6 +20,7 @@ from playlens.functions import chance
 from playlens.functions.logistic import signed_label
 from playlens.operators.fm import FACTORS, scoring
 from playlens.operators.fm.descent import SgdSettings, report_schema, train_shards
+from playlens.operators.skew import Salting
 from playlens.session import parallelism, spill
 
 logger = logging.getLogger(__name__)
@@ -27,13 +28,15 @@ logger = logging.getLogger(__name__)
 ROUNDS = 50
 SAMPLES_PER_SHARD = 250
 
-# A task holds its entries in memory, so the number of tasks grows with the data.
+# The number of tasks grows with the data, and a task trains this many of its shards at a time.
 ENTRIES_PER_TASK = 2_000_000
+SHARDS_AT_ONCE = 256
 
 # Up to this many features the weights are broadcast; beyond it they stay a table and are joined.
 BROADCAST_FEATURES = 500_000
 
-Descent = Callable[[pa.Table, np.ndarray], pa.RecordBatch]
+# Takes shards and their entries' weights to a report; see :func:`train_shards`.
+Descent = Callable[[pa.ListArray, np.ndarray], pa.RecordBatch]
 
 
 class Losses(NamedTuple):
@@ -90,7 +93,7 @@ class ShardedTrainer:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._weights.entries.unpersist()
+        self._weights.release()
 
     def run_round(self) -> Losses:
         """Train for one round. Returns the losses from before it, which the same pass yields for free."""
@@ -139,26 +142,30 @@ def weight_table(spark: SparkSession, features: np.ndarray, values: np.ndarray)
 
 
 def _by_shard(entries: DataFrame, tasks: int) -> DataFrame:
-    return entries.repartition(tasks, "shard").sortWithinPartitions("shard", "sample_id", "feature_ix")
+    """One row per shard. Shards are bounded, and whole ones reach Python far faster than single entries."""
+    fields = ["sample_id", "feature_ix", *entries.drop("shard", "sample_id", "feature_ix").columns]
+    listed = F.sort_array(F.collect_list(F.struct(*fields))).alias("entries")
+    return entries.repartition(tasks, "shard").groupBy("shard").agg(listed).sortWithinPartitions("shard")
 
 
 def _descend_in_tasks(
-    entries: DataFrame, descent: Descent, weights_of: Callable[[pa.Table], np.ndarray], factors: int
+    shards: DataFrame, descent: Descent, weights_of: Callable[[pa.StructArray], np.ndarray], factors: int
 ) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            shards = pa.Table.from_batches(received)
-            yield descent(shards, weights_of(shards))
+        for batch in batches:
+            for start in range(0, batch.num_rows, SHARDS_AT_ONCE):
+                some = batch["entries"].slice(start, SHARDS_AT_ONCE)
+                yield descent(some, weights_of(some.flatten()))
 
-    return entries.mapInArrow(run, report_schema(factors))
+    return shards.mapInArrow(run, report_schema(factors))
 
 
 def _sum_by_feature(reports: DataFrame) -> DataFrame:
     return reports.groupBy("feature_ix").sum(*reports.columns[1:]).toDF(*reports.columns)
 
 
-def _weight_matrix(rows: pa.Table, factors: int) -> np.ndarray:
-    return pc.list_flatten(rows["weights"]).to_numpy().reshape(rows.num_rows, factors)
+def _as_matrix(weights: pa.Array | pa.ChunkedArray, factors: int) -> np.ndarray:
+    return pc.list_flatten(weights).to_numpy().reshape(len(weights), factors)
 
 
 class _BroadcastWeights:
@@ -166,16 +173,18 @@ class _BroadcastWeights:
 
     def __init__(self, entries: DataFrame, weights: DataFrame, tasks: int, factors: int) -> None:
         known = entries.join(F.broadcast(weights), "feature_ix", "left_semi")
-        self.entries, self._factors = _by_shard(known, tasks).persist(), factors
+        self._shards, self._factors = _by_shard(known, tasks).persist(), factors
         stored = weights.toArrow().sort_by("feature_ix")
-        self._features, self._values = stored["feature_ix"].to_numpy(), _weight_matrix(stored, factors)
+        self._features, self._values = stored["feature_ix"].to_numpy(), _as_matrix(stored["weights"], factors)
         self._reports_are_few = tasks * stored.num_rows <= BROADCAST_FEATURES
 
     def update(self, descent: Descent, n_shards: int) -> tuple[float, float]:
         features, values = self._features, self._values
-        reports = _descend_in_tasks(
-            self.entries, descent, lambda rows: values[features.searchsorted(rows["feature_ix"].to_numpy())], self._factors
-        )
+
+        def weights_of(entries: pa.StructArray) -> np.ndarray:
+            return values.take(features.searchsorted(entries.field("feature_ix").to_numpy()), axis=0)
+
+        reports = _descend_in_tasks(self._shards, descent, weights_of, self._factors)
         report = (reports if self._reports_are_few else _sum_by_feature(reports)).toArrow()
         changed, train_excess, valid_excess, *changes = (column.to_numpy() for column in report.columns)
         self._values = values.copy()
@@ -183,19 +192,24 @@ class _BroadcastWeights:
         return float(train_excess.sum()), float(valid_excess.sum())
 
     def table(self) -> DataFrame:
-        return weight_table(self.entries.sparkSession, self._features, self._values)
+        return weight_table(self._shards.sparkSession, self._features, self._values)
+
+    def release(self) -> None:
+        self._shards.unpersist()
 
 
 class _JoinedWeights:
     """Any number of features: a round joins the weights to the entries and writes the new ones as a table."""
 
     def __init__(self, entries: DataFrame, weights: DataFrame, tasks: int, factors: int) -> None:
-        self.entries, self._table, self._tasks, self._factors = entries, weights, tasks, factors
+        self._entries, self._table, self._tasks, self._factors = entries.persist(), weights, tasks, factors
+        self._salting = Salting.from_sample(entries, "feature_ix")
 
     def update(self, descent: Descent, n_shards: int) -> tuple[float, float]:
-        weighted = _by_shard(self.entries.join(self._table, "feature_ix"), self._tasks)
-        reports = _descend_in_tasks(weighted, descent, partial(_weight_matrix, factors=self._factors), self._factors)
-        moved = (F.col("weights")[f] + F.col(f"change{f}") / n_shards for f in range(self._factors))
+        factors = self._factors
+        shards = _by_shard(self._salting.join(self._entries, "sample_id", self._table), self._tasks)
+        reports = _descend_in_tasks(shards, descent, lambda rows: _as_matrix(rows.field("weights"), factors), factors)
+        moved = (F.col("weights")[f] + F.col(f"change{f}") / n_shards for f in range(factors))
         updated = spill(
             self._table.join(_sum_by_feature(reports), "feature_ix", "left")
             .fillna(0.0)
@@ -207,3 +221,6 @@ class _JoinedWeights:
 
     def table(self) -> DataFrame:
         return self._table
+
+    def release(self) -> None:
+        self._entries.unpersist()

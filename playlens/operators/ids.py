@@ -2,37 +2,64 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators.ordering import number_rows
+from playlens.operators.skew import Salting
 
+# A dictionary is broadcast only if it is measured to be this small, hash table included.
+BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ENTRY = 64
 
-class Dictionaries(NamedTuple):
-    """Tables of ``user_id`` or ``song``, its number ``ix``, and ``n_rows``, how often it occurs."""
 
-    users: DataFrame
-    songs: DataFrame
+class Sizes(NamedTuple):
+    n_values: int
+    n_rows: int
+    rows_of_hottest: int
+    n_bytes: int
 
 
-def dictionary(rows: DataFrame, key: str) -> DataFrame:
-    """Number the distinct non-null values of ``key`` from 0 in code-point order, so every run agrees."""
-    values = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_rows"))
-    overflow = F.raise_error(f"more distinct values of {key} than 32-bit ids can number")
-    ix = F.coalesce(F.col("ix").try_cast("int"), overflow)
-    return number_rows(values, [key], "ix", start=0).select(key, ix.alias("ix"), "n_rows")
+class Dictionary:
+    """The distinct non-null values of ``key``, numbered from 0 in code-point order so that every run agrees.
 
+    ``table`` holds the key, its number ``ix`` and ``n_rows``, how often it occurs. A number that does
+    not fit ``id_type`` fails the job.
+    """
 
-def dictionaries(rows: DataFrame) -> Dictionaries:
-    return Dictionaries(dictionary(rows, "user_id"), dictionary(rows, "song"))
+    def __init__(self, rows: DataFrame, key: str, id_type: str = "int") -> None:
+        counted = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_rows"))
+        overflow = F.raise_error(f"more distinct values of {key} than {id_type} ids can number")
+        ix = F.coalesce(F.col("ix").try_cast(id_type), overflow).alias("ix")
+        self.key, self.table = key, number_rows(counted, [key], "ix", start=0).select(key, ix, "n_rows")
 
+    @cached_property
+    def sizes(self) -> Sizes:
+        entry_bytes = 2 * F.octet_length(F.col(self.key).cast("string")) + _BYTES_PER_ENTRY
+        measured = self.table.agg(F.count("*"), F.sum("n_rows"), F.max("n_rows"), F.sum(entry_bytes)).first()
+        return Sizes(*(size or 0 for size in measured))
 
-def encode(ratings: DataFrame, ids: Dictionaries) -> DataFrame:
-    """Add ``user_ix`` and ``song_ix``."""
-    return (
-        ratings.join(ids.songs.select("song", F.col("ix").alias("song_ix")), "song")
-        .join(ids.users.select("user_id", F.col("ix").alias("user_ix")), "user_id")
-        .select(*ratings.columns, "user_ix", "song_ix")
-    )
+    def encode(self, rows: DataFrame, row_id: str, name: str) -> DataFrame:
+        """Add each row's number as the column ``name``. Rows whose key has none are left out."""
+        numbers = self.table.select(self.key, F.col("ix").alias(name))
+        if self.sizes.n_bytes <= BROADCAST_BYTES:
+            joined = rows.join(F.broadcast(numbers), self.key)
+        else:
+            joined = Salting.from_counts(self.table, self.key).join(rows, row_id, numbers)
+        return joined.select(*rows.columns, name)
+
+
+class RatingIds(NamedTuple):
+    users: Dictionary
+    songs: Dictionary
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> RatingIds:
+        return cls(Dictionary(rows, "user_id"), Dictionary(rows, "song"))
+
+    def encode(self, ratings: DataFrame) -> DataFrame:
+        """Add ``user_ix`` and ``song_ix``."""
+        return self.songs.encode(self.users.encode(ratings, "triplet_id", "user_ix"), "triplet_id", "song_ix")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.vectors import components, dot, starts_finite
+from playlens.operators import skew
 
 # Factors per user and song in the served model.
 RANK = 5
@@ -47,12 +48,13 @@ def predict(
 ) -> DataFrame:
     """Add ``predicted``, the dot product of the user's and the song's vector.
 
-    A rating that lacks one of them gets null or, without ``keep_unknown``, no row. Nothing here relies on
-    how the joins are partitioned, so adaptive execution is free to split their hot keys.
+    A rating that lacks one of them gets null or, without ``keep_unknown``, no row.
     """
-    how = "left" if keep_unknown else "inner"
-    paired = ratings.join(songs.select("song", F.col("vectors").alias("of_song")), "song", how)
-    paired = paired.join(users.select("user_id", F.col("vectors").alias("of_user")), "user_id", how)
+    factors = {
+        "user_id": users.select("user_id", F.col("vectors").alias("of_user")),
+        "song": songs.select("song", F.col("vectors").alias("of_song")),
+    }
+    paired = skew.look_up(ratings, "triplet_id", factors, "left" if keep_unknown else "inner")
     return paired.select(*ratings.columns, dot(F.col("of_user"), F.col("of_song"), rank).alias("predicted"))
 
 

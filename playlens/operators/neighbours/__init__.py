@@ -1,4 +1,9 @@
-"""Exact top-k search among song vectors, without comparing every query with every song."""
+"""Exact top-k search among song vectors, without comparing every query with every song.
+
+Spark cuts the catalogue into cells and shuffles each query only to the cells that can hold one of its
+matches (:mod:`.index`, :mod:`.cells`). A task searches one cell for a bounded number of queries
+(:mod:`.block`). Both levels rule songs out by their bounding boxes (:mod:`.boxes`, :mod:`.measures`).
+"""
 
 from playlens.operators.neighbours.index import SongIndex, build_index
 from playlens.operators.neighbours.measures import Cosine, Distance, DotProduct

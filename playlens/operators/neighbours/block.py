@@ -1,107 +1,97 @@
-"""The search that one task runs on one block of songs of bounded size.
-
-Songs are compared by cost and then by name. That pair is held as the complex number
-``cost + i·(position by name)``, because NumPy orders complex numbers in just that way.
-"""
+"""The search that one task runs on one block of songs of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlens.operators.neighbours.measures import Distance, DotProduct
-
-Measure = Distance | DotProduct
+from playlens.operators.neighbours.boxes import Box, Walk, as_lists, as_points, ranking_key
+from playlens.operators.neighbours.measures import Measure
 
 MATCHES = "array<struct<cost: double, song: string, score: double>>"
-RESULT = f"query string, matches {MATCHES}"
 
-# Queries are taken in chunks that keep the table of their bounds to every box below this many numbers.
-BOUNDS_PER_CHUNK = 4_000_000
-
-_NO_MATCH = complex(np.inf, np.inf)
+# Boxes are halved until they hold at most this many songs.
+SONGS_PER_LEAF = 128
 
+# Where a measure favours long vectors, the longest quarter of the songs is set apart again and again.
+LONG_SHARE = 1 / 4
 
-def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The column ``vectors`` with one row per component."""
-    return np.ascontiguousarray(pc.list_flatten(rows["vectors"]).to_numpy().reshape(rows.num_rows, -1).T)
+# This many queries meet a leaf at a time, which keeps their costs in the processor's cache.
+QUERIES_PER_STEP = 512
 
-
-def chunks(batches: Iterable[pa.RecordBatch], boxes: int) -> Iterator[pa.RecordBatch]:
-    size = max(BOUNDS_PER_CHUNK // boxes, 1)
-    return (batch.slice(start, size) for batch in batches for start in range(0, batch.num_rows, size))
+_NO_MATCH = complex(np.inf, np.inf)
 
 
 class Block:
-    """Songs cut into about √n boxes, of which a query opens only those that can improve its list."""
+    """``song, vectors`` rows in nested boxes, of which a query opens only those that can improve its list."""
 
-    def __init__(self, songs: pa.Table) -> None:
+    def __init__(self, songs: pa.Table, measure: Measure) -> None:
         songs = songs.sort_by("song")
-        self._names, self._points = songs["song"].combine_chunks(), matrix(songs)
-        self._box_size = max(int(songs.num_rows**0.5), 128)
-        self._boxes = sorted(self._halve(np.arange(songs.num_rows)), key=lambda members: members[0])
-        self._first = np.array([members[0] for members in self._boxes])
-        self._low = np.stack([self._points[:, members].min(axis=1) for members in self._boxes])
-        self._high = np.stack([self._points[:, members].max(axis=1) for members in self._boxes])
-        self._box_of = np.empty(songs.num_rows, dtype=np.int64)
-        for box, members in enumerate(self._boxes):
-            self._box_of[members] = box
-
-    def search(self, queries: Iterable[pa.RecordBatch], count: int, measure: Measure) -> Iterator[pa.RecordBatch]:
-        """The best ``count`` matches of each ``query, vectors`` row, apart from its ``excluded`` songs."""
-        for chunk in chunks(queries, max(len(self._boxes), self._box_size, count)):
-            vectors = matrix(chunk)
-            best = self._best(vectors, count, measure, self._exclusions(chunk))
-            found = best != _NO_MATCH
-            songs = best.imag[found].astype(np.int64)
-            scores = measure.score(vectors[:, np.nonzero(found)[0]], self._points[:, songs])
-            matches = pa.StructArray.from_arrays(
-                [pa.array(best.real[found]), self._names.take(songs), pa.array(scores)], ["cost", "song", "score"]
-            )
-            offsets = pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32())
-            yield pa.record_batch({"query": chunk["query"], "matches": pa.ListArray.from_arrays(offsets, matches)})
-
-    def _halve(self, members: np.ndarray) -> list[np.ndarray]:
-        if len(members) <= self._box_size:
-            return [members]
-        points = self._points[:, members]
-        in_order = members[np.argsort(points[points.var(axis=1).argmax()], kind="stable")]
-        return [box for half in np.array_split(in_order, 2) for box in self._halve(np.sort(half))]
-
-    def _exclusions(self, queries: pa.RecordBatch) -> list[np.ndarray]:
-        """Per box, the (query, song) pairs that must not match."""
-        pairs = np.empty((2, 0), dtype=np.int64)
-        if "excluded" in queries.column_names:
-            lists = queries["excluded"]
-            owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
-            pairs = np.stack([owners, pc.index_in(lists.flatten(), self._names).to_numpy()])
-        pairs = pairs[:, np.argsort(self._box_of[pairs[1]])]
-        return np.split(pairs, np.searchsorted(self._box_of[pairs[1]], range(1, len(self._boxes))), axis=1)
-
-    def _best(self, queries: np.ndarray, count: int, measure: Measure, excluded: list[np.ndarray]) -> np.ndarray:
+        self._names, self._points = songs["song"].combine_chunks(), as_points(songs["vectors"])
+        self._measure, self._songs_in = measure, {}
+        self._leaf_of = np.empty(songs.num_rows, dtype=np.int64)
+        self._root = self._enclose(np.arange(songs.num_rows), by_length=measure.favours_long_vectors)
+
+    def search(self, queries: pa.Table, count: int) -> pa.ListArray:
+        """The best ``count`` matches of each row's ``vectors``, apart from its ``excluded`` songs."""
+        points = as_points(queries["vectors"])
+        best = self._best(points, count, self._exclusions(queries))
+        found = best != _NO_MATCH
+        songs = best.imag[found].astype(np.int64)
+        scores = self._measure.score(points.repeat(found.sum(axis=1), axis=1), self._points[:, songs])
+        fields = {"cost": best.real[found], "song": self._names.take(songs), "score": scores}
+        return as_lists(found.sum(axis=1), pa.record_batch(fields).to_struct_array())
+
+    def _enclose(self, songs: np.ndarray, by_length: bool = False) -> Box:
+        points = self._points.take(songs, axis=1)
+        if len(songs) <= SONGS_PER_LEAF:
+            self._songs_in[songs[0]], self._leaf_of[songs] = songs, songs[0]
+            return Box(songs[0], points.min(axis=1, keepdims=True), points.max(axis=1, keepdims=True))
+        axis, share = (-1, LONG_SHARE) if by_length else (points[:-1].var(axis=1).argmax(), 1 / 2)
+        in_order = songs[np.argsort(points[axis], kind="stable")]
+        lower, upper = np.split(in_order, [-math.ceil(len(songs) * share)])
+        return Box.around(self._enclose(np.sort(lower)), self._enclose(np.sort(upper), by_length))
+
+    def _exclusions(self, queries: pa.Table) -> dict[int, np.ndarray]:
+        """Per leaf, the queries and the songs of the pairs that must not match."""
+        if "excluded" not in queries.column_names:
+            return {}
+        lists = queries["excluded"]
+        owners = np.arange(len(lists)).repeat(pc.list_value_length(lists).fill_null(0).to_numpy())
+        pairs = np.stack([owners, pc.index_in(pc.list_flatten(lists), self._names).to_numpy()])
+        pairs = pairs[:, np.argsort(self._leaf_of[pairs[1]])]
+        leaves, starts = np.unique(self._leaf_of[pairs[1]], return_index=True)
+        return dict(zip(leaves, np.split(pairs, starts[1:], axis=1)))
+
+    def _best(self, queries: np.ndarray, count: int, excluded: dict[int, np.ndarray]) -> np.ndarray:
+        """Per query, the ranking keys (cost, position by name) of its best songs."""
         best = np.full((queries.shape[1], count), _NO_MATCH)
-        to_beat = best[:, -1].copy()
-
-        def open_box(box: int, asking: np.ndarray) -> None:
-            members, rows = self._boxes[box], np.flatnonzero(asking)
-            if not len(rows):
-                return
-            costs = measure.cost(measure.score(queries[:, rows, None], self._points[:, None, members]))
-            owners, songs = excluded[box][:, asking[excluded[box][0]]]
-            costs[np.searchsorted(rows, owners), np.searchsorted(members, songs)] = np.nan
-            gaining = (costs <= to_beat.real[rows, None]).any(axis=1)
-            rows = rows[gaining]
-            merged = np.concatenate([best[rows], costs[gaining] + 1j * members], axis=1)
-            best[rows] = np.partition(merged, count - 1, axis=1)[:, :count]
-            to_beat[rows] = best[rows, -1]
-
-        bounds = np.stack([measure.bound(queries, low, high) for low, high in zip(self._low, self._high)])
-        home = bounds.argmin(axis=0)
-        for box in np.unique(home):
-            open_box(box, home == box)
-        for box, first in enumerate(self._first):
-            open_box(box, (bounds[box] + 1j * first < to_beat) & (home != box))
+        to_beat, walk = best[:, -1].copy(), Walk(self._root, queries, self._measure)
+        for leaf, visitors in chain(walk.homes, walk.rivals(to_beat)):
+            songs = self._songs_in[leaf.first]
+            for start in range(0, len(visitors), QUERIES_PER_STEP):
+                asking = visitors[start : start + QUERIES_PER_STEP]
+                costs = self._costs(queries, asking, songs, excluded.get(leaf.first))
+                gains = (costs <= to_beat.real[asking, None]).any(axis=1)
+                gaining = asking[gains]
+                merged = np.concatenate([best[gaining], ranking_key(costs[gains], songs)], axis=1)
+                merged.partition(count - 1, axis=1)
+                best[gaining], to_beat[gaining] = merged[:, :count], merged[:, count - 1]
         return np.sort(best, axis=1)
+
+    def _costs(
+        self, queries: np.ndarray, asking: np.ndarray, songs: np.ndarray, excluded: np.ndarray | None
+    ) -> np.ndarray:
+        """One row per asking query and one column per song. Excluded pairs get NaN, which sorts last."""
+        pairs = queries.take(asking, axis=1)[:, :, None], self._points.take(songs, axis=1)[:, None]
+        costs = self._measure.cost(self._measure.score(*pairs))
+        if excluded is not None:
+            owners, unwanted = excluded
+            rows = asking.searchsorted(owners)
+            is_asking = asking.take(rows, mode="clip") == owners
+            costs[rows[is_asking], songs.searchsorted(unwanted[is_asking])] = np.nan
+        return costs

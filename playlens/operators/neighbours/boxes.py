@@ -1,0 +1,91 @@
+"""Nested bounding boxes, and which of them a batch of queries has to open."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from playlens.operators.neighbours.measures import Measure
+
+
+def as_points(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of vectors as a matrix with one row per component and a last row of their lengths."""
+    components = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).T
+    return np.ascontiguousarray(np.vstack([components, np.hypot.reduce(components, initial=0)]))
+
+
+def as_lists(lengths: np.ndarray, items: pa.Array) -> pa.ListArray:
+    """``items`` cut into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, lengths.cumsum()), pa.int32()), items)
+
+
+def ranking_key(value: np.ndarray, tie_break: np.ndarray | float) -> np.ndarray:
+    """Pairs that compare by ``value`` and then by ``tie_break``: NumPy orders complex numbers that way."""
+    key = value.astype(complex)
+    key.imag = tie_break
+    return key
+
+
+class Box(NamedTuple):
+    """The corners around some songs, and the position of the ``first`` of them in name order.
+
+    A leaf has no ``halves``. Leaves share no songs, so ``first`` also identifies them.
+    """
+
+    first: int
+    low: np.ndarray
+    high: np.ndarray
+    halves: tuple[Box, ...] = ()
+
+    @classmethod
+    def around(cls, one: Box, other: Box) -> Box:
+        low, high = np.minimum(one.low, other.low), np.maximum(one.high, other.high)
+        return cls(min(one.first, other.first), low, high, (one, other))
+
+
+# A leaf, and the ascending positions of the queries that open it.
+Visit = tuple[Box, np.ndarray]
+
+
+class Walk:
+    """Takes every query to its most promising leaf, its home, and later to the leaves that rival it."""
+
+    def __init__(self, root: Box, queries: np.ndarray, measure: Measure) -> None:
+        self._root, self._queries, self._measure = root, queries, measure
+        self._everyone = np.arange(queries.shape[1])
+        self.homes = list(self._descend(root, self._everyone))
+        self.home_of = np.empty_like(self._everyone)
+        for leaf, asking in self.homes:
+            self.home_of[asking] = leaf.first
+
+    def rivals(self, to_beat: np.ndarray) -> Iterator[Visit]:
+        """Other leaves that may beat a query's ranking key. The caller may lower the keys on the way.
+
+        Of two halves, the one that most queries prefer comes first, so that it can rule out the other.
+        """
+        waiting = [(self._root, self._everyone, self._promise(self._root, self._everyone))]
+        while waiting:
+            box, asking, promise = waiting.pop()
+            asking = asking[promise < to_beat[asking]]
+            if len(asking) and box.halves:
+                one, other = ((half, asking, self._promise(half, asking)) for half in box.halves)
+                waiting += [other, one] if np.mean(one[2] < other[2]) > 0.5 else [one, other]
+            elif len(away := asking[self.home_of[asking] != box.first]):
+                yield box, away
+
+    def _descend(self, box: Box, asking: np.ndarray) -> Iterator[Visit]:
+        if len(asking) and box.halves:
+            one, other = box.halves
+            prefers_one = self._promise(one, asking) < self._promise(other, asking)
+            yield from self._descend(one, asking[prefers_one])
+            yield from self._descend(other, asking[~prefers_one])
+        elif len(asking):
+            yield box, asking
+
+    def _promise(self, box: Box, asking: np.ndarray) -> np.ndarray:
+        bounds = self._measure.bound(self._queries.take(asking, axis=1), box.low, box.high)
+        return ranking_key(bounds, box.first)

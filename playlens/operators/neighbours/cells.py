@@ -1,69 +1,78 @@
-"""Cutting the vector space into cells of about equally many songs, and choosing the cells a query visits."""
+"""Cutting a catalogue into cells of about equally many songs, and choosing the cells that a query visits."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlens.operators.neighbours.block import Measure, matrix
+from playlens.operators.neighbours.boxes import Box, Walk, as_lists, as_points, ranking_key
+from playlens.operators.neighbours.measures import Measure
+
+# Where a measure favours long vectors, the longest get this cell, which alone settles most queries.
+_LONG_CELL = 0
 
 
-@dataclass(frozen=True)
 class Cuts:
-    """A k-d tree fitted to a sample: for each level, every node's component and its median there.
+    """Median cuts through a sample of ``vectors, ticket`` rows, ``depth`` levels deep.
 
-    A song's random ``ticket`` decides between equal values, so any number of copies of one vector
-    are still shared out evenly.
+    A song's random ticket decides between equal values, so any number of copies of one vector are
+    still shared out evenly.
     """
 
-    levels: list[tuple[np.ndarray, np.ndarray]]
-
-    @classmethod
-    def fit(cls, sample: pa.Table, depth: int) -> Cuts:
+    def __init__(self, sample: pa.Table, depth: int, measure: Measure) -> None:
         keys = _keys(sample)
-        nodes, levels = [np.arange(sample.num_rows)], []
-        while len(levels) < depth and 2 * len(nodes) <= sample.num_rows:
-            axes = [keys[:, node].real.var(axis=1).argmax() for node in nodes]
-            halves = [np.array_split(node[np.argsort(keys[axis, node])], 2) for axis, node in zip(axes, nodes)]
-            levels.append((np.array(axes), keys[axes, [upper[0] for _, upper in halves]]))
+        n_long = sample.num_rows >> depth if measure.favours_long_vectors else 0
+        self._longest_regular = np.sort(keys[-1])[-n_long - 1] if n_long else complex(np.inf, np.inf)
+        self._levels: list[tuple[np.ndarray, np.ndarray]] = []
+        nodes = [np.flatnonzero(keys[-1] <= self._longest_regular)]
+        while len(self._levels) < depth and len(nodes[-1]) > 1:
+            axes = [keys[:-1, node].real.var(axis=1).argmax() for node in nodes]
+            halves = [np.array_split(node[keys[axis, node].argsort()], 2) for axis, node in zip(axes, nodes)]
+            self._levels.append((np.array(axes), keys[axes, [upper[0] for _, upper in halves]]))
             nodes = [half for pair in halves for half in pair]
-        return cls(levels)
 
     def cell_of(self, songs: pa.RecordBatch) -> pa.Array:
-        keys, cells = _keys(songs), np.zeros(songs.num_rows, dtype=np.int32)
-        for axes, medians in self.levels:
-            cells = 2 * cells + (keys[axes[cells], np.arange(songs.num_rows)] >= medians[cells])
-        return pa.array(cells)
-
-
-def _keys(songs: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return matrix(songs) + 1j * songs["ticket"].to_numpy()
+        keys, nodes = _keys(songs), np.zeros(songs.num_rows, dtype=np.int32)
+        for axes, medians in self._levels:
+            nodes = 2 * nodes + (keys[axes[nodes], np.arange(songs.num_rows)] >= medians[nodes])
+        return pa.array(np.where(keys[-1] > self._longest_regular, _LONG_CELL, nodes + 1), pa.int32())
 
 
 class CellMap:
-    """Every cell's bounding box and its first song by name, from ``cell, first_song, low, high`` rows."""
+    """The boxes around all cells, nested like the cuts that made them.
 
-    def __init__(self, cells: pa.Table) -> None:
+    ``cells`` are ``cell, first_song, low, high`` rows; the corners end with the vectors' length.
+    """
+
+    def __init__(self, cells: pa.Table, measure: Measure) -> None:
         cells = cells.sort_by("first_song")
-        self.cells, self._first_songs = cells["cell"].to_numpy(), cells["first_song"].to_numpy()
-        self._low, self._high = (matrix(pa.table({"vectors": cells[end]}))[:, None] for end in ("low", "high"))
-
-    def worth_visiting(self, queries: pa.RecordBatch, measure: Measure, turns: range) -> pa.Array:
-        """Per query, the cells that may beat its ``last_match``, most promising first, cut to ``turns``."""
-        bounds = measure.bound(matrix(queries)[:, :, None], self._low, self._high)
-        promise = bounds + 1j * np.arange(len(self.cells))
-        if turns.stop < len(self.cells):
-            promise = np.partition(promise, turns.stop - 1, axis=1)[:, : turns.stop]
-        promise = np.sort(promise, axis=1)[:, turns.start :]
-        worthwhile = promise < self._to_beat(queries["last_match"])[:, None]
-        offsets = pa.array(np.append(0, worthwhile.sum(axis=1).cumsum()), pa.int32())
-        return pa.ListArray.from_arrays(offsets, self.cells[promise.imag[worthwhile].astype(np.int64)])
-
-    def _to_beat(self, last_match: pa.StructArray) -> np.ndarray:
-        songs = pc.struct_field(last_match, "song").fill_null("").to_numpy(zero_copy_only=False)
+        self._cells, self._first_songs = cells["cell"].to_numpy(), cells["first_song"].to_numpy()
+        self._measure = measure
+        low, high = (np.array(cells[corner].to_pylist())[:, :, None] for corner in ("low", "high"))
+        leaves = [Box(first, low[first], high[first]) for first in self._cells.argsort()]
+        has_long_cell = _LONG_CELL in self._cells
+        self._root = Box.around(_nest(leaves[1:]), leaves[0]) if has_long_cell else _nest(leaves)
+
+    def homes(self, vectors: pa.ChunkedArray) -> pa.Array:
+        """Each query's most promising cell."""
+        return pa.array(self._cells[Walk(self._root, as_points(vectors), self._measure).home_of])
+
+    def rivals(self, vectors: pa.ChunkedArray, last_match: pa.ChunkedArray) -> pa.ListArray:
+        """Per query, the other cells that may beat the last entry of its list; all, if that is null."""
         costs = pc.struct_field(last_match, "cost").fill_null(np.inf).to_numpy()
-        is_full = last_match.is_valid().to_numpy(zero_copy_only=False)
-        return costs + 1j * np.where(is_full, np.searchsorted(self._first_songs, songs), len(self.cells))
+        songs = pc.struct_field(last_match, "song").fill_null("").to_numpy()
+        positions = np.where(np.isposinf(costs), np.inf, self._first_songs.searchsorted(songs))
+        visits = list(Walk(self._root, as_points(vectors), self._measure).rivals(ranking_key(costs, positions)))
+        owners = np.concatenate([np.empty(0, np.int64), *(asking for _, asking in visits)])
+        cells = self._cells[[leaf.first for leaf, _ in visits]].repeat([len(asking) for _, asking in visits])
+        return as_lists(np.bincount(owners, minlength=len(vectors)), pa.array(cells[owners.argsort()]))
+
+
+def _keys(songs: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return ranking_key(as_points(songs["vectors"]), songs["ticket"].to_numpy())
+
+
+def _nest(leaves: list[Box]) -> Box:
+    middle = len(leaves) // 2
+    return Box.around(_nest(leaves[:middle]), _nest(leaves[middle:])) if middle else leaves[0]

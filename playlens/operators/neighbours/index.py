@@ -4,150 +4,143 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions import chance
-from playlens.operators.neighbours.block import MATCHES, RESULT, Block, Measure, chunks
+from playlens.operators import skew
+from playlens.operators.neighbours.block import MATCHES, Block
 from playlens.operators.neighbours.cells import CellMap, Cuts
+from playlens.operators.neighbours.measures import Measure
 from playlens.operators.ordering import item_at
-from playlens.session import materialize, parallelism
+from playlens.session import materialize, parallelism, spill
+
+RESULT = f"query string, matches {MATCHES}"
 
 # A catalogue is broadcast only if its names and vectors are measured to be this small.
 BROADCAST_BYTES = 32 * 2**20
 
-# What one task holds when the catalogue is partitioned.
+# What one task holds at a time.
 SONGS_PER_CELL = 131_072
-QUERIES_PER_TASK = 100_000
+QUERIES_AT_ONCE = 65_536
 
-# At most 2^16 cells, fitted to 32 songs each: that bounds what is collected to plan a search.
+# The cuts are fitted to 32 songs per cell. Beyond 2^16 cells, the cells grow instead of their number.
 MAX_DEPTH = 16
 SAMPLE_PER_CELL = 32
 
-# Queries visit their best cell, then the next few, then every cell that can still improve their list.
-WAVES = (range(0, 1), range(1, 32), range(32, 2**MAX_DEPTH))
-
 
 class SongIndex(ABC):
     """A catalogue prepared for any number of searches."""
 
     @abstractmethod
-    def search(self, queries: DataFrame, count: int, measure: Measure, excluded: DataFrame | None = None) -> DataFrame:
+    def search(self, queries: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:
         """The best ``count`` songs for each row of ``queries``, which are ``query`` (unique) and ``vectors``.
 
-        ``excluded`` holds ``query, song`` pairs that must not match. Returns ``query`` and ``matches``,
-        a list of ``cost, song, score``, best first and ties by name.
+        ``excluded`` holds ``pair_id, query, song`` rows that must not match. Returns ``query`` and
+        ``matches``, a list of ``cost, song, score``, best first and ties by name.
         """
 
     def release(self) -> None:
         """Free what executors hold for this index."""
 
 
-def build_index(catalogue: DataFrame) -> SongIndex:
+def build_index(catalogue: DataFrame, measure: Measure) -> SongIndex:
     """Index ``song, vectors`` rows with unique songs and finite vectors of one length."""
-    row_bytes = F.octet_length("song") + 8 * F.size("vectors") + 8
-    n_songs, n_bytes, rank = catalogue.agg(F.count("*"), F.sum(row_bytes), F.max(F.size("vectors"))).first()
     songs = catalogue.select("song", "vectors")
+    row_bytes = F.octet_length("song") + 8 * F.size("vectors") + 8
+    n_songs, n_bytes, rank = songs.agg(F.count("*"), F.sum(row_bytes), F.max(F.size("vectors"))).first()
     if n_songs == 0:
         return EmptyIndex()
-    return BroadcastIndex(songs) if n_bytes <= BROADCAST_BYTES else PartitionedIndex(songs, n_songs, rank)
-
-
-def _no_matches() -> Column:
-    return F.array().cast(MATCHES).alias("matches")
+    if n_bytes <= BROADCAST_BYTES:
+        return BroadcastIndex(songs, measure)
+    return PartitionedIndex(songs, measure, n_songs, rank)
 
 
 class EmptyIndex(SongIndex):
-    def search(self, queries: DataFrame, count: int, measure: Measure, excluded: DataFrame | None = None) -> DataFrame:
-        return queries.select("query", _no_matches())
+    def search(self, queries: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:
+        return queries.select("query", F.array().cast(MATCHES).alias("matches"))
 
 
 class BroadcastIndex(SongIndex):
     """A catalogue of at most ``BROADCAST_BYTES``, searched by every task for its share of the queries."""
 
-    def __init__(self, songs: DataFrame) -> None:
-        self._names = songs.select("song")
+    def __init__(self, songs: DataFrame, measure: Measure) -> None:
+        self._names, self._measure = songs.select("song"), measure
         self._songs = songs.sparkSession.sparkContext.broadcast(songs.toArrow())
 
-    def search(self, queries: DataFrame, count: int, measure: Measure, excluded: DataFrame | None = None) -> DataFrame:
-        songs = self._songs
+    def search(self, queries: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:
+        songs, measure = self._songs, self._measure
         spread = queries.select("query", "vectors").repartition(parallelism(queries.sparkSession), "query")
         if excluded is not None:
             # Only distinct songs of the catalogue are listed, so its size bounds every list.
             known = excluded.join(F.broadcast(self._names), "song", "left_semi")
             lists = known.groupBy("query").agg(F.collect_set("song").alias("excluded"))
             spread = spread.join(lists, "query", "left")
-        return spread.mapInArrow(lambda batches: Block(songs.value).search(batches, count, measure), RESULT)
+
+        def search_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = None
+            for asking in _in_tables(batches):
+                block = block or Block(songs.value, measure)
+                yield from _answered(asking, block, count).to_batches()
+
+        return spread.mapInArrow(search_share, RESULT)
 
     def release(self) -> None:
         self._songs.unpersist()
 
 
 class PartitionedIndex(SongIndex):
-    """A catalogue of any size, cut into cells. A query is shuffled only to cells that can hold a match."""
+    """A catalogue of any size, cut into cells.
+
+    A query first visits its most promising cell. The list that it finds there rules most other cells
+    out, and a second shuffle takes it to all that remain.
+    """
 
-    def __init__(self, songs: DataFrame, n_songs: int, rank: int) -> None:
+    def __init__(self, songs: DataFrame, measure: Measure, n_songs: int, rank: int) -> None:
         depth = min(max(math.ceil(math.log2(n_songs / SONGS_PER_CELL)), 1), MAX_DEPTH)
         ticketed = songs.withColumn("ticket", chance.uniform(F.col("song"), chance.DEFAULT_SEED))
         sample = ticketed.where(F.col("ticket") < SAMPLE_PER_CELL * 2**depth / n_songs).drop("song")
-        cuts = Cuts.fit(sample.toArrow(), depth)
+        cuts = Cuts(sample.toArrow(), depth, measure)
+        self._songs = spill(_with_column(ticketed, "cell", "int", cuts.cell_of).drop("ticket"))
 
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.select(["song", "vectors"]).append_column("cell", cuts.cell_of(batch))
-
-        self._songs = materialize(ticketed.mapInArrow(place, "song string, vectors array<double>, cell int"))
         components = [F.col("vectors")[j] for j in range(rank)]
+        point = [*components, reduce(F.hypot, components, F.lit(0.0))]
         boxes = self._songs.groupBy("cell").agg(
             F.min("song").alias("first_song"),
-            F.array(*map(F.min, components)).alias("low"),
-            F.array(*map(F.max, components)).alias("high"),
+            F.array(*map(F.min, point)).alias("low"),
+            F.array(*map(F.max, point)).alias("high"),
         )
-        self._map = CellMap(boxes.toArrow())
+        self._map, self._measure, self._n_cells = CellMap(boxes.toArrow(), measure), measure, 2**depth + 1
 
-    def search(self, queries: DataFrame, count: int, measure: Measure, excluded: DataFrame | None = None) -> DataFrame:
+    def search(self, queries: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:
+        cell_map = self._map
         if excluded is not None:
             # Listing per cell bounds every list by the size of a cell, however much a query excludes.
-            located = excluded.join(self._songs.select("song", "cell"), "song")
-            excluded = materialize(located.groupBy("query", "cell").agg(F.collect_set("song").alias("excluded")))
-        spread = queries.repartition(parallelism(queries.sparkSession), "query")
-        unsettled, settled = spread.select("query", "vectors", _no_matches()), []
-        for turns in WAVES:
-            if turns.start >= len(self._map.cells):
-                break
-            routed = materialize(self._route(unsettled, count, measure, turns))
-            settled.append(routed.where("size(cells) = 0"))
-            asking = routed.where("size(cells) > 0")
-            found = self._visit(asking, count, measure, excluded)
-            best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, count)
-            unsettled = (
-                asking.drop("cells")
-                .unionByName(found, allowMissingColumns=True)
-                .groupBy("query")
-                .agg(F.first("vectors", ignorenulls=True).alias("vectors"), best.alias("matches"))
-            )
-        return reduce(DataFrame.union, (part.select("query", "matches") for part in [*settled, unsettled]))
-
-    def _route(self, queries: DataFrame, count: int, measure: Measure, turns: range) -> DataFrame:
-        cell_map = self._map
-
-        @F.arrow_udf("array<int>")
-        def worth_visiting(vectors: pa.Array, last_match: pa.Array) -> pa.Array:
-            batch = pa.record_batch({"vectors": vectors, "last_match": last_match})
-            parts = chunks([batch], len(cell_map.cells))
-            return pa.concat_arrays([cell_map.worth_visiting(part, measure, turns) for part in parts])
-
-        return queries.withColumn("cells", worth_visiting("vectors", F.get("matches", count - 1)))
-
-    def _visit(self, queries: DataFrame, count: int, measure: Measure, excluded: DataFrame | None) -> DataFrame:
-        """Search each query's ``cells``. A cell in great demand is copied into several lanes."""
-        visits = queries.select("query", "vectors", F.explode("cells").alias("cell"))
-        demand = dict(visits.groupBy("cell").count().collect())
-        per_cell = (math.ceil(demand.get(cell, 0) / QUERIES_PER_TASK) for cell in range(self._map.cells.max() + 1))
+            located = skew.look_up(excluded, "pair_id", {"song": self._songs.select("song", "cell")})
+            excluded = spill(located.groupBy("query", "cell").agg(F.collect_set("song").alias("excluded")))
+
+        asking = queries.select("query", "vectors").repartition(parallelism(queries.sparkSession), "query")
+        homed = materialize(_with_column(asking, "cell", "int", lambda rows: cell_map.homes(rows["vectors"])))
+        at_home = self._visit(homed, count, excluded).withColumn("last_match", F.get("matches", count - 1))
+
+        def rivals(rows: pa.Table) -> pa.Array:
+            return cell_map.rivals(rows["vectors"], rows["last_match"])
+
+        routed = spill(_with_column(at_home, "rivals", "array<int>", rivals).drop("last_match"))
+        settled, unsettled = routed.where("size(rivals) = 0"), routed.where("size(rivals) > 0")
+        visits = unsettled.select("query", "vectors", F.explode("rivals").alias("cell"))
+        lists = unsettled.drop("rivals").unionByName(self._visit(visits, count, excluded))
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, count).alias("matches")
+        return settled.select("query", "matches").unionByName(lists.groupBy("query").agg(best))
+
+    def _visit(self, visits: DataFrame, count: int, excluded: DataFrame | None) -> DataFrame:
+        """Search the ``cell`` of each ``query, vectors`` row. A cell in great demand is copied into lanes."""
+        measure, demand = self._measure, dict(visits.groupBy("cell").count().collect())
+        per_cell = (math.ceil(demand.get(cell, 0) / QUERIES_AT_ONCE) for cell in range(self._n_cells))
         lanes = item_at(F.col("cell"), per_cell)
         if excluded is not None:
             visits = visits.join(excluded, ["query", "cell"], "left")
@@ -155,6 +148,32 @@ class PartitionedIndex(SongIndex):
         songs = self._songs.where(lanes > 0).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
 
         def search_cell(asking: pa.Table, cell: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(Block(cell).search(asking.combine_chunks().to_batches(), count, measure))
+            return _answered(asking, Block(cell, measure), count).append_column("vectors", asking["vectors"])
+
+        paired = visits.groupBy("cell", "lane").cogroup(songs.groupBy("cell", "lane"))
+        return paired.applyInArrow(search_cell, f"{RESULT}, vectors array<double>")
+
+
+def _answered(queries: pa.Table, block: Block, count: int) -> pa.Table:
+    return pa.table({"query": queries["query"], "matches": block.search(queries, count)})
+
+
+def _with_column(rows: DataFrame, name: str, kind: str, compute: Callable[[pa.Table], pa.Array]) -> DataFrame:
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _in_tables(batches):
+            yield from table.append_column(name, compute(table)).to_batches()
+
+    return rows.mapInArrow(extend, rows.withColumn(name, F.lit(None).cast(kind)).schema)
+
 
-        return visits.groupBy("cell", "lane").cogroup(songs.groupBy("cell", "lane")).applyInArrow(search_cell, RESULT)
+def _in_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather batches to about ``QUERIES_AT_ONCE`` rows, which then share the cost of walking the boxes."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += batch.num_rows
+        if size >= QUERIES_AT_ONCE:
+            yield pa.Table.from_batches(gathered).combine_chunks()
+            gathered, size = [], 0
+    if size:
+        yield pa.Table.from_batches(gathered).combine_chunks()

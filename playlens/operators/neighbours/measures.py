@@ -1,8 +1,8 @@
 """What "close" means, and how close anything inside a bounding box can be.
 
-Arrays hold the components along their first axis and broadcast along the others. A measure turns its
-``score`` into a ``cost``, of which less is better. ``bound`` adds its terms in the order that ``score``
-does, so rounding cannot lift it above the cost of a song in the box.
+Points hold a vector's components, and after them its length, along their first axis. A measure turns
+its ``score`` into a ``cost``, of which less is better. ``bound`` adds its terms in the order that
+``score`` does, so rounding cannot lift it above the cost of a song in the box.
 """
 
 from __future__ import annotations
@@ -12,12 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-
-def _total(terms: Iterable[np.ndarray]) -> np.ndarray:
-    total = 0.0
-    for term in terms:
-        total += term
-    return total
+# Bounds that are computed in another way than the score are loosened by this much.
+_ROUNDING_ALLOWANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -29,30 +25,34 @@ class Distance:
     """
 
     slack: float = 1.0
+    favours_long_vectors = False
 
     def score(self, queries: np.ndarray, songs: np.ndarray) -> np.ndarray:
-        return _total(np.square(query - song) for query, song in zip(queries, songs))
+        return _total(np.square(query - song) for query, song in zip(queries[:-1], songs))
 
     def cost(self, score: np.ndarray) -> np.ndarray:
         return score
 
     def bound(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        nearest = (np.minimum(np.maximum(query, a), b) for query, a, b in zip(queries, low, high))
-        return self.score(queries, nearest) * self.slack
+        return self.score(queries, np.minimum(np.maximum(queries, low), high)) * self.slack
 
 
 @dataclass(frozen=True)
 class DotProduct:
     """The dot product, greatest first."""
 
+    favours_long_vectors = True
+
     def score(self, queries: np.ndarray, songs: np.ndarray) -> np.ndarray:
-        return _total(query * song for query, song in zip(queries, songs))
+        return _total(query * song for query, song in zip(queries[:-1], songs))
 
     def cost(self, score: np.ndarray) -> np.ndarray:
         return -score
 
     def bound(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return self.cost(_total(np.maximum(query * a, query * b) for query, a, b in zip(queries, low, high)))
+        at_best_corner = self.score(queries, np.where(queries > 0, high, low))
+        by_lengths = queries[-1] * high[-1] * (1 + _ROUNDING_ALLOWANCE)
+        return self.cost(np.fmin(at_best_corner, by_lengths))
 
 
 @dataclass(frozen=True)
@@ -60,10 +60,20 @@ class Cosine(DotProduct):
     """Cosine similarity of unit vectors. It is ranked rounded, so that parallel vectors tie."""
 
     decimals: int = 9
+    favours_long_vectors = False
 
     def cost(self, score: np.ndarray) -> np.ndarray:
         return -np.round(score, self.decimals)
 
     def bound(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        rounding_allowance = 1e-12
-        return self.cost(1 - Distance().bound(queries, low, high) / 2 + rounding_allowance)
+        return self.cost(1 - Distance().bound(queries, low, high) / 2 + _ROUNDING_ALLOWANCE)
+
+
+Measure = Distance | DotProduct
+
+
+def _total(terms: Iterable[np.ndarray]) -> np.ndarray:
+    total = 0.0
+    for term in terms:
+        total += term
+    return total

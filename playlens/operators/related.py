@@ -24,16 +24,15 @@ class RelatedSongs:
     """Finds the nearest songs for any number of songs, from a model that is indexed once."""
 
     def __init__(self, model: DataFrame, size: int = ANSWER_SIZE, slack: float = 1.0) -> None:
-        self._model, self._size, self._measure = model, size, Distance(slack)
-        self._index = build_index(model)
+        self._model, self._size, self._index = model, size, build_index(model, Distance(slack))
 
     def matches(self, wanted: DataFrame | None = None, include_self: bool = True) -> DataFrame:
         """``song, matches`` for the model's songs that are in the ``song`` column of ``wanted``, or all."""
         queries = _queries(self._model, wanted)
         if include_self:
-            return self._index.search(queries, self._size, self._measure).toDF("song", "matches")
+            return self._index.search(queries, self._size).toDF("song", "matches")
         others = F.filter("matches", lambda match: match["song"] != F.col("query"))
-        found = self._index.search(queries, self._size + 1, self._measure)
+        found = self._index.search(queries, self._size + 1)
         return found.select("query", F.slice(others, 1, self._size)).toDF("song", "matches")
 
     def answers(self, wanted: DataFrame) -> DataFrame:
@@ -73,15 +72,15 @@ def ranked_by_distance(model: DataFrame, song: str | None) -> DataFrame:
 def most_similar(model: DataFrame, wanted: DataFrame, size: int = COSINE_LIST_SIZE, rank: int = RANK) -> DataFrame:
     """``song, place, related_song, similarity`` by cosine. All-zero vectors have no direction and are left out."""
     directions = _unit_vectors(model, rank)
-    found = build_index(directions).search(_queries(directions, wanted), size, Cosine())
+    found = build_index(directions, Cosine()).search(_queries(directions, wanted), size)
     return as_rows(found.toDF("song", "matches"), score_name="similarity")
 
 
 def recommend(users: DataFrame, model: DataFrame, played: DataFrame, size: int = USER_LIST_SIZE) -> DataFrame:
     """``user_id, place, song, predicted``: each user's best songs among those that ``played`` lacks."""
     queries = users.withColumnRenamed("user_id", "query")
-    heard = played.select(F.col("user_id").alias("query"), "song")
-    found = build_index(model).search(queries, size, DotProduct(), excluded=heard)
+    heard = played.select(F.col("triplet_id").alias("pair_id"), F.col("user_id").alias("query"), "song")
+    found = build_index(model, DotProduct()).search(queries, size, excluded=heard)
     return as_rows(found.toDF("user_id", "matches"), "song", "predicted")
 
 

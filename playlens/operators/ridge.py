@@ -6,7 +6,7 @@ key with any number of rows costs the same to solve. The solve is column arithme
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def ridge_per_key(
     rows: DataFrame,
     key: str,
-    rank: int,
+    features: Sequence[str],
     target: str,
     penalty: float,
     *,
@@ -25,7 +25,7 @@ def ridge_per_key(
 ) -> DataFrame:
     """Per key, the vector w that minimises ``penalty·|w|² + Σ weight·(target − w·f)²``.
 
-    ``f`` is the columns ``f0`` to ``f<rank-1>``; ``target`` and ``weight`` name columns. With
+    ``f`` is the columns ``features``; ``target`` and ``weight`` name columns too. With
     ``penalty_per_row`` the penalty is multiplied by the key's number of rows. ``totals`` maps further
     result columns to SQL expressions to sum on the way.
 
@@ -34,12 +34,11 @@ def ridge_per_key(
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive, or keys with few rows have no unique solution")
-    totals, scale = totals or {}, f"{weight} * " if weight else ""
-    sums = {f"a{i}_{j}": f"{scale}f{i} * f{j}" for i in range(rank) for j in range(i + 1)}
-    sums |= {f"b{i}": f"{scale}f{i} * {target}" for i in range(rank)}
-    equations = rows.groupBy(key).agg(
-        F.count("*").alias("n_rows"), *(F.expr(f"sum({term}) AS {name}") for name, term in {**sums, **totals}.items())
-    )
+    rank, totals, scale = len(features), totals or {}, f"{weight} * " if weight else ""
+    terms = {f"a{i}_{j}": f"{scale}{features[i]} * {features[j]}" for i in range(rank) for j in range(i + 1)}
+    terms |= {f"b{i}": f"{scale}{features[i]} * {target}" for i in range(rank)}
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in {**terms, **totals}.items())
+    equations = rows.groupBy(key).agg(F.count("*").alias("n_rows"), *sums)
     ridge = f"{penalty!r}D * n_rows" if penalty_per_row else f"{penalty!r}D"
     return _solve(equations, rank, ridge).selectExpr(
         key,

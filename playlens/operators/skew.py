@@ -1,74 +1,104 @@
-"""Joining one large table again and again on a key that may be hot.
+"""Joins on keys that may be hot: a hit song or a shared account can hold a third of all rows.
 
-Adaptive execution splits a hot key in a join that shuffles both sides, which covers one-off joins.
-Iterative jobs shuffle the large side only once, so they have to salt its hot keys themselves.
+The rows of a hot key are spread over several salts, and the other side's one row for that key is
+copied to each of them. Adaptive execution would do the like only for partitions of hundreds of
+megabytes, and never for a side that is cached or in a stateful stream.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions import chance
-from playlens.session import parallelism
+from playlens.session import estimated_bytes, will_be_broadcast
 
-# A key gets one salt for about this many of its rows.
-ROWS_PER_SALT = 100_000
-SAMPLE_SHARE = 0.01
+# A key gets one salt for at most about this many of its rows, but no more than MAX_SALTS.
+ROWS_PER_SALT = 50_000
+MAX_SALTS = 2**20
 
-# Only the most frequent keys are salted, which bounds the list. Any other holds a tiny share of the rows.
+# Only the most frequent keys are salted, which bounds their list. Any other holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
-_SAMPLE_SEED, _SALT_SEED = -1, -2
-
-
-def count_salts(rows: DataFrame, keys: Sequence[str], row_id: str) -> dict[str, dict[int, int]]:
-    """For each key column, how many salts its hot values need, by hash of the value. Reads a sample."""
-    sample = rows.where(chance.uniform(F.col(row_id), _SAMPLE_SEED) < SAMPLE_SHARE)
-    hottest = (
-        sample.select(F.posexplode(F.array(*(F.xxhash64(key) for key in keys))))
-        .groupBy("pos", "col")
-        .agg((F.count("*") / (SAMPLE_SHARE * ROWS_PER_SALT)).alias("salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"))
-        .limit(MAX_HOT_KEYS)
-    )
-    enough = 4 * parallelism(rows.sparkSession)
-    salts: dict[str, dict[int, int]] = {key: {} for key in keys}
-    for position, key_hash, wanted in hottest.collect():
-        salts[keys[position]][key_hash] = min(math.ceil(wanted), enough)
-    return salts
-
-
-class JoinLayout:
-    """``rows`` cached, partitioned and sorted by a salted ``key``, so that joins move only the other side."""
-
-    def __init__(self, rows: DataFrame, key: str, row_id: str, salts: Mapping[int, int]) -> None:
-        self._key, self._on, self._salts = key, [key], None
-        if salts:
-            self._on = [key, "salt"]
-            self._salts = rows.sparkSession.createDataFrame(list(salts.items()), "key_hash long, salts int")
-            salt = F.pmod(chance.ticket(F.col(row_id), _SALT_SEED), "salts").cast("int")
-            rows = self._with_salts(rows).withColumn("salt", salt).drop("salts")
-        partitioned = rows.drop(row_id).repartition(parallelism(rows.sparkSession), *self._on)
-        self.rows = partitioned.sortWithinPartitions(*self._on).persist()
-
-    def join(self, lookup: DataFrame) -> DataFrame:
-        """Inner join with a table of one row per key, whose hot keys are repeated for every salt."""
-        if self._salts is not None:
-            every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-            lookup = self._with_salts(lookup).withColumn("salt", every_salt).drop("salts")
-        return self.rows.join(lookup, self._on).drop("salt")
-
-    def keys(self) -> DataFrame:
-        return self.rows.select(self._key).distinct()
-
-    def release(self) -> None:
-        self.rows.unpersist()
-
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
-        matched = rows.join(F.broadcast(self._salts), F.xxhash64(self._key) == F.col("key_hash"), "left")
-        return matched.drop("key_hash").fillna({"salts": 1})
+# Hot keys are found in a sample of this share, unless the input is too small for them to matter.
+SAMPLE_SHARE = 0.01
+NEGLIGIBLE_BYTES = 2 * 2**20
+
+_SALT_SEED = -1
+
+
+@dataclass(frozen=True)
+class Salting:
+    """How the column ``key`` is salted: ``hot`` maps the hash of a value to its number of salts."""
+
+    key: str
+    hot: Mapping[int, int] = field(default_factory=dict)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: str) -> Salting:
+        """From a table of each value of ``key`` and its ``n_rows``."""
+        frequent = counts.where(F.col("n_rows") > ROWS_PER_SALT).select(F.xxhash64(key), "n_rows")
+        hottest = frequent.orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS).collect()
+        return cls(key, {key_hash: _salts_for(n_rows) for key_hash, n_rows in hottest})
+
+    @classmethod
+    def from_sample(cls, rows: DataFrame, key: str) -> Salting:
+        """From a sample of ``rows``. It decides only how they are spread, never which are kept."""
+        if estimated_bytes(rows) <= NEGLIGIBLE_BYTES:
+            return cls(key)
+        sample = rows.select(key).sample(SAMPLE_SHARE, seed=chance.DEFAULT_SEED)
+        return cls.from_counts(sample.groupBy(key).agg((F.count("*") / SAMPLE_SHARE).alias("n_rows")), key)
+
+    @property
+    def columns(self) -> list[str]:
+        """What to partition and join by."""
+        return [self.key, self._salt] if self.hot else [self.key]
+
+    def spread(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Give each row one of its key's salts. The salt follows from ``row_id``, so retries agree on it."""
+        if not self.hot:
+            return rows
+        return rows.withColumn(self._salt, chance.one_of(self._n_salts(), F.col(row_id), _SALT_SEED).cast("int"))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        if not self.hot:
+            return table
+        return table.withColumn(self._salt, F.explode(F.sequence(F.lit(0), self._n_salts() - 1)))
+
+    def join(self, rows: DataFrame, row_id: str, table: DataFrame, how: str = "inner") -> DataFrame:
+        """``rows.join(table, key, how)``, for an inner or left join."""
+        return self.spread(rows, row_id).join(self.copy(table), self.columns, how).drop(self._salt)
+
+    @property
+    def _salt(self) -> str:
+        return f"{self.key}_salt"
+
+    def _n_salts(self) -> Column:
+        hashes_with = defaultdict(list)
+        for key_hash, salts in self.hot.items():
+            hashes_with[salts].append(f"{key_hash}L")
+        cases = (f"WHEN xxhash64({self.key}) IN ({', '.join(hashes)}) THEN {n}" for n, hashes in hashes_with.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
+def look_up(rows: DataFrame, row_id: str, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with each of ``tables`` on the key that it is listed under, and has one row for.
+
+    A table that Spark broadcasts needs no care. For any other, the hot keys of ``rows`` are salted.
+    """
+    joined = rows
+    for key, table in tables.items():
+        salting = Salting(key) if will_be_broadcast(table) else Salting.from_sample(rows, key)
+        joined = salting.join(joined, row_id, table, how)
+    return joined
+
+
+def _salts_for(n_rows: float) -> int:
+    """A power of two, so that however many keys are hot, they fall into a few cases."""
+    return min(2 ** math.ceil(math.log2(n_rows / ROWS_PER_SALT)), MAX_SALTS)

@@ -109,9 +109,10 @@ def fm_train_on_triplets(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn from the play counts how likely a user is to play a song often, and score every record."""
-    labelled = ratings(Store(spark, data_dir, store_dir)).withColumn("is_positive", F.col("plays") > FREQUENT_PLAYS)
-    scored = model.predict(labelled, *pairs.fit(labelled, rounds, seed), FACTORS)
-    return scored.select("triplet_id", "is_positive", sigmoid(F.col("predicted")).alias("probability"))
+    usable, is_positive = ratings(Store(spark, data_dir, store_dir)), F.col("plays") > FREQUENT_PLAYS
+    scored = model.predict(usable, *pairs.fit(usable, is_positive, rounds, seed), FACTORS)
+    probability = sigmoid(F.col("predicted"))
+    return scored.select("triplet_id", is_positive.alias("is_positive"), probability.alias("probability"))
 
 
 def _as_columns(weights: DataFrame) -> DataFrame:

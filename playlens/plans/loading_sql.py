@@ -17,7 +17,7 @@ exports AS (
     SELECT line_no, line_text, line_text IN ('', 'user,song,count') AS is_skipped,
            regexp_matches(line_text, '^{_FIELD},{_FIELD},{_FIELD}(?:,|$)') AS is_record,
            regexp_extract(line_text, '^{_FIELD},{_FIELD},{_FIELD}(?:,|$)', ['a', 'b', 'c']) AS raw,
-           CASE WHEN is_record THEN list_transform([raw.a, raw.b, raw.c],
+           CASE WHEN is_record THEN list_transform([raw['a'], raw['b'], raw['c']],
                lambda x: CASE WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END) END AS f,
            CASE WHEN is_skipped THEN 'skipped' WHEN NOT is_record THEN 'malformed'
                 WHEN length(f[1]) >= 13 THEN 'user_too_long' WHEN length(f[2]) >= 60 THEN 'song_too_long'

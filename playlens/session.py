@@ -1,21 +1,23 @@
-"""The Spark session and what the library takes from it: parallelism and the shared working folder."""
+"""The Spark session and what the library takes from it: parallelism, sizes and the shared working folder."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Jobs give the same results in any session; these settings only make them faster or tidier.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -32,6 +34,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 1))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer expects, from the sizes of the files read. It takes no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark finds ``rows`` small enough to broadcast them in a join of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -65,3 +77,12 @@ def spill(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached for the block. They keep their lineage, so a lost executor costs only time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -19,6 +19,7 @@ RAW_SUFFIXES = ("txt", "tsv", "csv")
 # RFC 4180 with nothing trimmed, so that every value survives a round trip.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -76,11 +77,12 @@ def read_lines(source: Folder) -> DataFrame:
 def write_triplet_csv(triplets: DataFrame, target: Folder, header: bool = True) -> None:
     """Export three columns (user, song, count) as CSV in place of an earlier export.
 
-    Sorted input stays sorted when the part files are read by name.
+    Sorted input stays sorted when the part files are read by name. Without a header every field is
+    quoted, because readers drop a bare U+FEFF at the start of a file.
     """
     (
         triplets.toDF(*TRIPLET_CSV_HEADER)
-        .write.options(**CSV_DIALECT, header=header, maxRecordsPerFile=CSV_RECORDS_PER_FILE)
+        .write.options(**CSV_DIALECT, header=header, quoteAll=not header, maxRecordsPerFile=CSV_RECORDS_PER_FILE)
         .csv(target.path, mode="overwrite")
     )
 

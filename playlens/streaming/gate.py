@@ -104,4 +104,4 @@ def _recall(
     if idle_micros is not None:
         state.setTimeoutTimestamp(max((last_seen + idle_micros) // 1000, state.getCurrentWatermarkMs()) + 1)
     if before:
-        yield pd.DataFrame(np.array([[*key, *before]]))
+        yield pd.DataFrame(np.array([[*key, *before]]), columns=["requester", "sent_epoch", "last_micros"])
