@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 
 SONG_KEY_SEPARATOR = "|||"
 
-# Spark's CSV reader repairs broken quoting instead of reporting it, so exports are matched strictly:
-# a field is quoted from end to end with inner quotes doubled, or does not start with a quote.
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+)'
+# Spark's CSV reader repairs broken quoting instead of reporting it, so exports are matched strictly: a field
+# follows the one before, and is quoted from end to end with inner quotes doubled or does not start with a quote.
+_CSV_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 _SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
 
@@ -21,8 +21,11 @@ def is_integer(text: Column) -> Column:
 
 
 def as_int32(text: Column) -> Column:
-    """``text`` as a 32-bit integer; null if it is anything else. A plain cast would accept padding."""
-    return F.when(is_integer(text), text.try_cast("int"))
+    """``text`` as a 32-bit integer; null if it is anything else.
+
+    A plain cast would accept padding. Most counts are one character, which leaves no room for any.
+    """
+    return F.when((F.octet_length(text) == 1) | is_integer(text), text.try_cast("int"))
 
 
 def song_key(artist: Column, track: Column) -> Column:
@@ -40,17 +43,13 @@ def named_fields(fields: Column, schema: StructType) -> list[Column]:
     return [F.get(fields, at).try_cast(field.dataType).alias(field.name) for at, field in enumerate(schema)]
 
 
-def csv_fields(line: Column, count: int) -> Column:
-    """The first ``count`` fields of a CSV line, unquoted. A malformed line gives fewer."""
-    pattern = r"\A" + ",".join([_CSV_FIELD] * count) + r"(?:,|\z)"
-    matched = [_unquote(F.regexp_extract(line, pattern, group + 1)) for group in range(count)]
-    return (
-        F.when(~line.contains('"'), F.slice(F.split(line, ",", count + 1), 1, count))
-        .when(line.rlike(pattern), F.array(*matched))
-        .otherwise(F.array())
-    )
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line, still quoted, up to the first one that is malformed."""
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    return F.when(line.contains('"'), matched).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The value of a well-formed CSV field."""
     inside = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -29,9 +29,9 @@ def components(vector: Column, rank: int, prefix: str = "f") -> list[Column]:
 
 
 def dot(left: Column, right: Column, rank: int) -> Column:
-    return reduce(operator.add, (left[j] * right[j] for j in range(rank)))
+    return reduce(operator.add, (F.get(left, j) * F.get(right, j) for j in range(rank)))
 
 
 def squared_distance(left: Column, right: Column, rank: int) -> Column:
-    gaps = (left[j] - right[j] for j in range(rank))
+    gaps = (F.get(left, j) - F.get(right, j) for j in range(rank))
     return reduce(operator.add, (gap * gap for gap in gaps))

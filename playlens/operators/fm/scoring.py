@@ -59,12 +59,14 @@ def gradient(samples: DataFrame, weights: DataFrame, penalty: float, factors: in
 
     A sample penalises only the weights of its own features.
     """
-    slope = -F.col("sign") * sigmoid(-F.col("sign") * F.col("score"))
+    slope = F.when(F.col("n_entries") > 1, -F.col("sign") * sigmoid(-F.col("sign") * F.col("score"))).otherwise(0.0)
     per_sample = scores(samples, weights, factors).withColumn("slope", slope)
-    weighted = skew.look_up(entries(samples, "sample_id"), "sample_id", {"feature_ix": weights})
-    per_entry = weighted.join(per_sample, "sample_id")
-    terms = [f"slope * x * (sum{f} - x * weights[{f}]) + {penalty!r}D * weights[{f}]" for f in range(factors)]
+    per_entry = entries(per_sample.join(samples, "sample_id"), *per_sample.columns)
     per_feature = per_entry.groupBy("feature_ix").agg(
-        F.count("*").alias("n_samples"), *(F.expr(f"sum({term})").alias(f"g{f}") for f, term in enumerate(terms))
+        F.count("*").alias("n_samples"),
+        F.expr("sum(slope * x * x) AS own_pull"),
+        *(F.expr(f"sum(slope * x * sum{f}) AS pull{f}") for f in range(factors)),
     )
-    return weights.select("feature_ix").join(per_feature, "feature_ix", "left").fillna(0)
+    # A sample's sums include the entry's own term, which is taken out again here.
+    gradients = (f"pull{f} + ({penalty!r}D * n_samples - own_pull) * weights[{f}] AS g{f}" for f in range(factors))
+    return weights.join(per_feature, "feature_ix", "left").fillna(0).selectExpr("feature_ix", "n_samples", *gradients)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.messages import requester_of, sent_epoch_of
-from playlens.operators.ordering import with_running_max
+from playlens.operators import skew
+from playlens.operators.ordering import window_cuts, with_running_max
 from playlens.schemas import PASSED_REQUESTS
 
 
@@ -32,7 +33,8 @@ def mark_late(requests: DataFrame, forget_after: timedelta | None = None) -> Dat
     valid, keys = requests.where("requester IS NOT NULL"), ["requester"]
     if forget_after is not None:
         valid, keys = _with_visit(valid, forget_after), ["requester", "visit"]
-    timed = with_running_max(valid, keys, "msg_seq", "sent_epoch", "latest_epoch")
+    cuts = window_cuts(requests, "msg_seq")
+    timed = with_running_max(valid, keys, "msg_seq", cuts, "sent_epoch", "latest_epoch")
     is_late = F.col("sent_epoch") < F.col("latest_epoch")
     return timed.where("msg_seq IS NOT NULL").select(*requests.columns, is_late.alias("is_late"))
 
@@ -45,7 +47,7 @@ def passing(requests: DataFrame, forget_after: timedelta | None = None) -> DataF
 def outcomes(requests: DataFrame, model: DataFrame) -> DataFrame:
     """Per requester, how many requests were late, asked for an unknown song or were served."""
     known = model.select("song", F.lit(True).alias("is_known"))
-    marked = mark_late(requests).join(known, "song", "left")
+    marked = skew.look_up(mark_late(requests), "msg_seq", {"song": known}, "left", like=requests)
     is_late, is_known = F.col("is_late"), F.col("is_known").isNotNull()
     return marked.groupBy("requester").agg(
         F.count_if(is_late).alias("n_late"),
@@ -74,14 +76,14 @@ def arrival_period(forget_after: timedelta) -> Column:
 
 def _with_visit(requests: DataFrame, forget_after: timedelta) -> DataFrame:
     """Number each requester's spells of activity. The window sees one row per period, not per message."""
-    arrival, keys = F.unix_micros("arrived_at"), ["requester", "period"]
-    timed = requests.withColumn("period", arrival_period(forget_after))
-    in_order = Window.partitionBy("requester").orderBy("period")
+    arrival = F.unix_micros("arrived_at")
+    timed = requests.withColumn("spell", F.struct("requester", arrival_period(forget_after).alias("period")))
+    in_order = Window.partitionBy("spell.requester").orderBy("spell.period")
     after_pause = F.col("first") - F.lag("last").over(in_order) > micros(forget_after)
     visits = (
-        timed.groupBy(keys)
+        timed.groupBy("spell")
         .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
         .withColumn("after_pause", after_pause)
-        .select(*keys, F.count_if("after_pause").over(in_order).alias("visit"))
+        .select("spell", F.count_if("after_pause").over(in_order).alias("visit"))
     )
-    return timed.join(visits, keys).drop("period")
+    return skew.look_up(timed, "msg_seq", {"spell": visits}).drop("spell")

@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators.ordering import number_rows
-from playlens.operators.skew import Salting
-
-# A dictionary is broadcast only if it is measured to be this small, hash table included.
-BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 64
+from playlens.operators.skew import Salting, fits_broadcast
 
 
 class Sizes(NamedTuple):
+    """``n_rows`` counts the occurrences of all values."""
+
     n_values: int
     n_rows: int
     rows_of_hottest: int
-    n_bytes: int
+    bytes_per_value: float
 
 
 class Dictionary:
@@ -38,14 +36,15 @@ class Dictionary:
 
     @cached_property
     def sizes(self) -> Sizes:
-        entry_bytes = 2 * F.octet_length(F.col(self.key).cast("string")) + _BYTES_PER_ENTRY
-        measured = self.table.agg(F.count("*"), F.sum("n_rows"), F.max("n_rows"), F.sum(entry_bytes)).first()
+        length = F.octet_length(F.col(self.key).cast("string"))
+        measured = self.table.agg(F.count("*"), F.sum("n_rows"), F.max("n_rows"), F.avg(length)).first()
         return Sizes(*(size or 0 for size in measured))
 
     def encode(self, rows: DataFrame, row_id: str, name: str) -> DataFrame:
         """Add each row's number as the column ``name``. Rows whose key has none are left out."""
         numbers = self.table.select(self.key, F.col("ix").alias(name))
-        if self.sizes.n_bytes <= BROADCAST_BYTES:
+        # A hash table holds every value twice, as a key and within its row.
+        if fits_broadcast(self.sizes.n_values, 2 * self.sizes.bytes_per_value):
             joined = rows.join(F.broadcast(numbers), self.key)
         else:
             joined = Salting.from_counts(self.table, self.key).join(rows, row_id, numbers)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlens.functions.text import csv_fields, named_fields
+from playlens.functions.evaluation import evaluated_once
+from playlens.functions.text import csv_fields, named_fields, unquote
 from playlens.operators.ordering import among_smallest, number_rows
 from playlens.schemas import LISTEN_FIELDS, TRIPLET_CSV_HEADER, TRIPLET_FIELDS
 
@@ -39,7 +40,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def parse_tab_separated(lines: DataFrame, schema: StructType) -> DataFrame:
     """Split lines at every tab into the fields of ``schema``. Quotes mean nothing in these files."""
-    split = lines.withColumn("fields", F.split("line_text", "\t"))
+    split = lines.withColumn("fields", evaluated_once(F.split("line_text", "\t")))
     n_fields = F.size("fields")
     reason = F.when(n_fields < len(schema), "too_few_fields").when(n_fields > len(schema), "too_many_fields")
     fields = named_fields(F.col("fields"), schema)
@@ -70,12 +71,12 @@ def profile_head(lines: DataFrame, count: int) -> DataFrame:
 
 def parse_triplet_csv(lines: DataFrame) -> DataFrame:
     """Parse CSV exports of one record per line. Empty lines and headers are skipped wherever they stand."""
-    split = lines.withColumn("fields", csv_fields(F.col("line_text"), len(TRIPLET_FIELDS)))
-    complete = F.size("fields") == len(TRIPLET_FIELDS)
+    split = lines.withColumn("fields", evaluated_once(csv_fields(F.col("line_text"))))
+    values = (unquote(F.get("fields", at)).alias(name) for at, name in enumerate(TRIPLET_FIELDS.fieldNames()))
+    record = F.when(F.size("fields") >= len(TRIPLET_FIELDS), F.struct(*values))
     no_record = F.col("line_text").isin("", ",".join(TRIPLET_CSV_HEADER))
-    reason = F.when(no_record, SKIPPED).when(~complete, MALFORMED)
-    fields = named_fields(F.when(complete, F.col("fields")), TRIPLET_FIELDS)
-    return split.select(*lines.columns, *fields, reason.alias("reason"))
+    reason = F.when(no_record, SKIPPED).when(F.col("record").isNull(), MALFORMED)
+    return split.withColumn("record", evaluated_once(record)).select(*lines.columns, "record.*", reason.alias("reason"))
 
 
 def as_parsed(records: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def count_plays(listens: DataFrame) -> DataFrame:
 
 def fingerprint(listens: DataFrame) -> str:
     """A name for a delivery that depends on its rows, but not on their order or their files."""
-    row_hash = F.xxhash64(*listens.columns).cast("decimal(20, 0)")
+    row_hash = F.xxhash64(*listens.columns).cast("decimal(28, 0)")
     size, checksum = listens.agg(F.count("*"), F.sum(row_hash)).first()
     return f"{size}-{int(checksum or 0) % 2**64:016x}"
 

@@ -1,11 +1,11 @@
 """Exact top-k search among song vectors, without comparing every query with every song.
 
-Spark cuts the catalogue into cells and shuffles each query only to the cells that can hold one of its
-matches (:mod:`.index`, :mod:`.cells`). A task searches one cell for a bounded number of queries
-(:mod:`.block`). Both levels rule songs out by their bounding boxes (:mod:`.boxes`, :mod:`.measures`).
+Spark sorts the catalogue into cells of bounded size and joins each query with the cells' bounding boxes
+(:mod:`.cells`). It then shuffles the query only to the cells that can hold one of its matches, and merges
+what it finds there (:mod:`.index`). Python's one part is to rank a single cell (:mod:`.block`).
 """
 
-from playlens.operators.neighbours.index import SongIndex, build_index
+from playlens.operators.neighbours.index import SongIndex
 from playlens.operators.neighbours.measures import Cosine, Distance, DotProduct
 
-__all__ = ["Cosine", "Distance", "DotProduct", "SongIndex", "build_index"]
+__all__ = ["Cosine", "Distance", "DotProduct", "SongIndex"]

@@ -1,97 +1,89 @@
-"""The search that one task runs on one block of songs of bounded size."""
+"""Ranking one block of songs for one block of queries inside a task. Spark keeps both blocks small."""
 
 from __future__ import annotations
 
-import math
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlens.operators.neighbours.boxes import Box, Walk, as_lists, as_points, ranking_key
 from playlens.operators.neighbours.measures import Measure
 
 MATCHES = "array<struct<cost: double, song: string, score: double>>"
 
-# Boxes are halved until they hold at most this many songs.
-SONGS_PER_LEAF = 128
-
-# Where a measure favours long vectors, the longest quarter of the songs is set apart again and again.
-LONG_SHARE = 1 / 4
-
-# This many queries meet a leaf at a time, which keeps their costs in the processor's cache.
-QUERIES_PER_STEP = 512
-
-_NO_MATCH = complex(np.inf, np.inf)
-
-
-class Block:
-    """``song, vectors`` rows in nested boxes, of which a query opens only those that can improve its list."""
-
-    def __init__(self, songs: pa.Table, measure: Measure) -> None:
-        songs = songs.sort_by("song")
-        self._names, self._points = songs["song"].combine_chunks(), as_points(songs["vectors"])
-        self._measure, self._songs_in = measure, {}
-        self._leaf_of = np.empty(songs.num_rows, dtype=np.int64)
-        self._root = self._enclose(np.arange(songs.num_rows), by_length=measure.favours_long_vectors)
-
-    def search(self, queries: pa.Table, count: int) -> pa.ListArray:
-        """The best ``count`` matches of each row's ``vectors``, apart from its ``excluded`` songs."""
-        points = as_points(queries["vectors"])
-        best = self._best(points, count, self._exclusions(queries))
-        found = best != _NO_MATCH
-        songs = best.imag[found].astype(np.int64)
-        scores = self._measure.score(points.repeat(found.sum(axis=1), axis=1), self._points[:, songs])
-        fields = {"cost": best.real[found], "song": self._names.take(songs), "score": scores}
-        return as_lists(found.sum(axis=1), pa.record_batch(fields).to_struct_array())
-
-    def _enclose(self, songs: np.ndarray, by_length: bool = False) -> Box:
-        points = self._points.take(songs, axis=1)
-        if len(songs) <= SONGS_PER_LEAF:
-            self._songs_in[songs[0]], self._leaf_of[songs] = songs, songs[0]
-            return Box(songs[0], points.min(axis=1, keepdims=True), points.max(axis=1, keepdims=True))
-        axis, share = (-1, LONG_SHARE) if by_length else (points[:-1].var(axis=1).argmax(), 1 / 2)
-        in_order = songs[np.argsort(points[axis], kind="stable")]
-        lower, upper = np.split(in_order, [-math.ceil(len(songs) * share)])
-        return Box.around(self._enclose(np.sort(lower)), self._enclose(np.sort(upper), by_length))
-
-    def _exclusions(self, queries: pa.Table) -> dict[int, np.ndarray]:
-        """Per leaf, the queries and the songs of the pairs that must not match."""
-        if "excluded" not in queries.column_names:
-            return {}
-        lists = queries["excluded"]
-        owners = np.arange(len(lists)).repeat(pc.list_value_length(lists).fill_null(0).to_numpy())
-        pairs = np.stack([owners, pc.index_in(pc.list_flatten(lists), self._names).to_numpy()])
-        pairs = pairs[:, np.argsort(self._leaf_of[pairs[1]])]
-        leaves, starts = np.unique(self._leaf_of[pairs[1]], return_index=True)
-        return dict(zip(leaves, np.split(pairs, starts[1:], axis=1)))
-
-    def _best(self, queries: np.ndarray, count: int, excluded: dict[int, np.ndarray]) -> np.ndarray:
-        """Per query, the ranking keys (cost, position by name) of its best songs."""
-        best = np.full((queries.shape[1], count), _NO_MATCH)
-        to_beat, walk = best[:, -1].copy(), Walk(self._root, queries, self._measure)
-        for leaf, visitors in chain(walk.homes, walk.rivals(to_beat)):
-            songs = self._songs_in[leaf.first]
-            for start in range(0, len(visitors), QUERIES_PER_STEP):
-                asking = visitors[start : start + QUERIES_PER_STEP]
-                costs = self._costs(queries, asking, songs, excluded.get(leaf.first))
-                gains = (costs <= to_beat.real[asking, None]).any(axis=1)
-                gaining = asking[gains]
-                merged = np.concatenate([best[gaining], ranking_key(costs[gains], songs)], axis=1)
-                merged.partition(count - 1, axis=1)
-                best[gaining], to_beat[gaining] = merged[:, :count], merged[:, count - 1]
-        return np.sort(best, axis=1)
-
-    def _costs(
-        self, queries: np.ndarray, asking: np.ndarray, songs: np.ndarray, excluded: np.ndarray | None
-    ) -> np.ndarray:
-        """One row per asking query and one column per song. Excluded pairs get NaN, which sorts last."""
-        pairs = queries.take(asking, axis=1)[:, :, None], self._points.take(songs, axis=1)[:, None]
-        costs = self._measure.cost(self._measure.score(*pairs))
-        if excluded is not None:
-            owners, unwanted = excluded
-            rows = asking.searchsorted(owners)
-            is_asking = asking.take(rows, mode="clip") == owners
-            costs[rows[is_asking], songs.searchsorted(unwanted[is_asking])] = np.nan
-        return costs
+# This many queries are screened at a time, which bounds the memory that their pairs take.
+QUERIES_PER_STEP = 32
+
+# Generous for a matrix product of a few dozen terms, relative to the squared lengths of the vectors.
+_SCREENING_ERROR = 1e-13
+
+
+def best_matches(queries: pa.Table, songs: pa.Table, measure: Measure, count: int) -> pa.ListArray:
+    """For each row's ``vectors``, its best ``count`` of ``songs``, best first and ties by name.
+
+    If ``queries`` has these columns, songs in ``excluded`` and songs dearer than ``to_beat`` are left out.
+    A matrix product screens the pairs; the few that remain are scored exactly.
+    """
+    songs = songs.sort_by("song")
+    names, points, asking = songs["song"].combine_chunks(), _as_matrix(songs), _as_matrix(queries)
+    to_beat = queries["to_beat"].to_numpy() if "to_beat" in queries.column_names else np.full(len(asking), np.inf)
+    excluded = queries["excluded"] if "excluded" in queries.column_names else pa.nulls(1, pa.list_(pa.string()))
+    n_excluded = pc.list_value_length(excluded).fill_null(0).to_numpy()
+
+    needed = _copy_numbers(points) < count + n_excluded.max()
+    names, points = names.filter(needed), points[needed]
+    barred = pc.index_in(pc.list_flatten(excluded), names).fill_null(-1).to_numpy()
+    barring, barred = np.arange(len(n_excluded)).repeat(n_excluded)[barred >= 0], barred[barred >= 0]
+
+    of_queries, of_songs = measure.as_product(asking, points)
+    lengths = np.linalg.norm(asking, axis=1) + np.linalg.norm(points, axis=1).max()
+    margins = _SCREENING_ERROR * lengths**2 + measure.tie_width
+
+    found, step = [], QUERIES_PER_STEP
+    for start in range(0, len(asking), step):
+        some, bars = slice(start, start + step), slice(*barring.searchsorted([start, start + step]))
+        rough = of_songs @ of_queries[some].T.copy()
+        song, query = _screen(rough, margins[some], (barred[bars], barring[bars] - start), count)
+        query += start
+        scores = measure.scores(asking.take(query, axis=0), points.take(song, axis=0))
+        costs = measure.costs(scores)
+        ranked = np.lexsort((costs, query))
+        best = ranked[(_places(query[ranked]) < count) & (costs <= to_beat[query])[ranked]]
+        found.append((query[best], song[best], costs[best], scores[best]))
+
+    query, song, costs, scores = map(np.concatenate, zip(*found, strict=True))
+    matches = pa.record_batch({"cost": costs, "song": names.take(song), "score": scores}).to_struct_array()
+    return pa.ListArray.from_arrays(pa.array(query.searchsorted(np.arange(len(asking) + 1)), pa.int32()), matches)
+
+
+def _screen(
+    rough: np.ndarray, margins: np.ndarray, barred: tuple[np.ndarray, np.ndarray], count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of all entries that may be among the ``count`` smallest of their column.
+
+    The rows are dealt into groups; at least ``count`` entries are as small as the ``count``-th of their minima.
+    """
+    n_rows, n_columns = rough.shape
+    groups = min(4 * count, n_rows)
+    rough[barred] = np.inf
+    minima = rough[: n_rows - n_rows % groups].reshape(-1, groups, n_columns).min(axis=0)
+    is_out = rough > np.sort(minima, axis=0)[min(count, groups) - 1] + margins
+    is_out[barred] = True
+    return np.divmod(np.flatnonzero(~is_out), n_columns)
+
+
+def _copy_numbers(points: np.ndarray) -> np.ndarray:
+    """For each row, how many equal rows stand before it. Late copies of a vector lose every tie."""
+    order = np.lexsort(points.T)
+    vector_no = np.append(0, np.diff(points[order], axis=0).any(axis=1).cumsum())
+    numbers = np.empty_like(order)
+    numbers[order] = _places(vector_no)
+    return numbers
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """For ascending group numbers, each one's position within its group."""
+    return np.arange(len(groups)) - groups.searchsorted(groups)
+
+
+def _as_matrix(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["vectors"]).to_numpy().reshape(rows.num_rows, -1)

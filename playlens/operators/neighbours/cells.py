@@ -1,78 +1,119 @@
-"""Cutting a catalogue into cells of about equally many songs, and choosing the cells that a query visits."""
+"""Tiling a catalogue into cells of neighbouring songs, and finding the cells that a query has to visit.
 
-from __future__ import annotations
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from playlens.operators.neighbours.boxes import Box, Walk, as_lists, as_points, ranking_key
-from playlens.operators.neighbours.measures import Measure
-
-# Where a measure favours long vectors, the longest get this cell, which alone settles most queries.
-_LONG_CELL = 0
-
-
-class Cuts:
-    """Median cuts through a sample of ``vectors, ticket`` rows, ``depth`` levels deep.
-
-    A song's random ticket decides between equal values, so any number of copies of one vector are
-    still shared out evenly.
-    """
-
-    def __init__(self, sample: pa.Table, depth: int, measure: Measure) -> None:
-        keys = _keys(sample)
-        n_long = sample.num_rows >> depth if measure.favours_long_vectors else 0
-        self._longest_regular = np.sort(keys[-1])[-n_long - 1] if n_long else complex(np.inf, np.inf)
-        self._levels: list[tuple[np.ndarray, np.ndarray]] = []
-        nodes = [np.flatnonzero(keys[-1] <= self._longest_regular)]
-        while len(self._levels) < depth and len(nodes[-1]) > 1:
-            axes = [keys[:-1, node].real.var(axis=1).argmax() for node in nodes]
-            halves = [np.array_split(node[keys[axis, node].argsort()], 2) for axis, node in zip(axes, nodes)]
-            self._levels.append((np.array(axes), keys[axes, [upper[0] for _, upper in halves]]))
-            nodes = [half for pair in halves for half in pair]
-
-    def cell_of(self, songs: pa.RecordBatch) -> pa.Array:
-        keys, nodes = _keys(songs), np.zeros(songs.num_rows, dtype=np.int32)
-        for axes, medians in self._levels:
-            nodes = 2 * nodes + (keys[axes[nodes], np.arange(songs.num_rows)] >= medians[nodes])
-        return pa.array(np.where(keys[-1] > self._longest_regular, _LONG_CELL, nodes + 1), pa.int32())
-
-
-class CellMap:
-    """The boxes around all cells, nested like the cuts that made them.
-
-    ``cells`` are ``cell, first_song, low, high`` rows; the corners end with the vectors' length.
-    """
-
-    def __init__(self, cells: pa.Table, measure: Measure) -> None:
-        cells = cells.sort_by("first_song")
-        self._cells, self._first_songs = cells["cell"].to_numpy(), cells["first_song"].to_numpy()
-        self._measure = measure
-        low, high = (np.array(cells[corner].to_pylist())[:, :, None] for corner in ("low", "high"))
-        leaves = [Box(first, low[first], high[first]) for first in self._cells.argsort()]
-        has_long_cell = _LONG_CELL in self._cells
-        self._root = Box.around(_nest(leaves[1:]), leaves[0]) if has_long_cell else _nest(leaves)
-
-    def homes(self, vectors: pa.ChunkedArray) -> pa.Array:
-        """Each query's most promising cell."""
-        return pa.array(self._cells[Walk(self._root, as_points(vectors), self._measure).home_of])
-
-    def rivals(self, vectors: pa.ChunkedArray, last_match: pa.ChunkedArray) -> pa.ListArray:
-        """Per query, the other cells that may beat the last entry of its list; all, if that is null."""
-        costs = pc.struct_field(last_match, "cost").fill_null(np.inf).to_numpy()
-        songs = pc.struct_field(last_match, "song").fill_null("").to_numpy()
-        positions = np.where(np.isposinf(costs), np.inf, self._first_songs.searchsorted(songs))
-        visits = list(Walk(self._root, as_points(vectors), self._measure).rivals(ranking_key(costs, positions)))
-        owners = np.concatenate([np.empty(0, np.int64), *(asking for _, asking in visits)])
-        cells = self._cells[[leaf.first for leaf, _ in visits]].repeat([len(asking) for _, asking in visits])
-        return as_lists(np.bincount(owners, minlength=len(vectors)), pa.array(cells[owners.argsort()]))
-
-
-def _keys(songs: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return ranking_key(as_points(songs["vectors"]), songs["ticket"].to_numpy())
+The tiling is sort-tile-recursive (Leutenegger, Lopez and Edgington, 1997): sort the songs along one axis,
+cut them into slabs, and do the same to every slab along the next axis. Cutting by position rather than by
+value gives every cell the same size, however many songs share a vector.
+"""
 
+from __future__ import annotations
 
-def _nest(leaves: list[Box]) -> Box:
-    middle = len(leaves) // 2
-    return Box.around(_nest(leaves[:middle]), _nest(leaves[middle:])) if middle else leaves[0]
+import math
+from itertools import count, cycle
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from playlens.functions.evaluation import evaluated_once
+from playlens.functions.vectors import components, squared_distance
+from playlens.operators.neighbours.measures import Measure, safe_root
+from playlens.operators.ordering import number_rows
+from playlens.operators.skew import broadcast_if_small
+from playlens.session import materialize
+
+SONGS_PER_CELL = 4096
+SLABS_PER_CUT = 8
+
+# Under a measure that favours outliers, this cell holds the outermost songs and alone settles most queries.
+RIM_CELL = 0
+
+# The rim also holds the first songs by name, which are the best for a query that scores all songs alike.
+FIRST_NAMES_SHARE = 1 / 16
+
+
+class Cells:
+    """A tiled catalogue of ``n_songs`` songs. ``songs`` holds them as ``song, vectors, cell``."""
+
+    def __init__(self, catalogue: DataFrame, n_songs: int, rank: int, measure: Measure) -> None:
+        self.n_cells = math.ceil(n_songs / SONGS_PER_CELL)
+        self._levels = next(levels for levels in count(1) if SLABS_PER_CUT**levels >= self.n_cells)
+        self._measure, self._axes = measure, range(rank)
+
+        values = [F.col("vectors")[axis] for axis in self._axes]
+        longest_name, self._centre, spreads = catalogue.agg(
+            F.max(F.octet_length("song")), F.array(*map(F.avg, values)), F.array(*map(F.var_pop, values))
+        ).first()
+        reach = safe_root(squared_distance(F.col("vectors"), F.lit(self._centre), rank))
+        tiled = self._tile(catalogue.withColumn("reach", reach), sorted(self._axes, key=lambda axis: -spreads[axis]))
+        self.songs, self._boxes = tiled.drop("reach"), materialize(self._enclose(tiled))
+        self._bytes_per_box = longest_name + 16 * rank
+
+    def rivals(self, queries: DataFrame) -> DataFrame:
+        """Repeat each query for every ``cell`` that may hold a song to improve its list.
+
+        A query has ``vectors``; ``to_beat`` and ``last_song``, the cost and the name of its list's last entry;
+        and ``depth``, how many copies of one vector it can have a use for. It descends from the largest
+        slabs to the cells, with one join per level, and drops every box that cannot beat that entry.
+        """
+        wins_tie = "bound = to_beat AND (last_song IS NULL OR first_song < last_song)"
+        may_improve = f"(bound < to_beat OR {wins_tie}) AND copies_before < depth"
+        bound, first_part = evaluated_once(self._measure.bound(self._centre)), F.col("cell") * SLABS_PER_CUT
+        visits = self._with_components(queries).withColumn("cell", F.lit(0).cast("bigint"))
+        for level in reversed(range(self._levels)):
+            n_boxes = math.ceil(self.n_cells / SLABS_PER_CUT**level)
+            boxes = broadcast_if_small(self._boxes.where(F.col("level") == level), n_boxes, self._bytes_per_box)
+            visits = (
+                visits.withColumn("cell", F.explode(F.sequence(first_part, first_part + SLABS_PER_CUT - 1)))
+                .join(boxes, "cell")
+                .withColumn("bound", bound)
+                .where(may_improve)
+                .select(visits.columns)
+            )
+        return visits.select(*queries.columns, "cell")
+
+    def _tile(self, songs: DataFrame, widest_axes_first: list[int]) -> DataFrame:
+        rim_order = _rim_order(songs) if self._measure.favours_outliers else None
+        songs = songs.withColumn("cell", F.lit(RIM_CELL))
+        for level, axis in zip(reversed(range(self._levels)), cycle(widest_axes_first)):
+            along = F.col("vectors")[axis]
+            if rim_order is not None:
+                along = F.when(F.col("cell") == RIM_CELL, rim_order).otherwise(along)
+            ranked = number_rows(songs.withColumn("along", along), ["cell", "along", "song"], "position", start=0)
+            slab = F.expr(f"position div {SONGS_PER_CELL * SLABS_PER_CUT**level}")
+            songs = ranked.withColumn("cell", slab).drop("along", "position")
+        return songs
+
+    def _enclose(self, tiled: DataFrame) -> DataFrame:
+        """The bounding box of every cell (level 0) and of every slab above.
+
+        Where whole cells hold nothing but copies of one vector, ``copies_before`` counts those in earlier cells.
+        These have earlier names and win every tie, so a hot vector costs a query a few visits, not one per cell.
+        """
+        lows, highs = ([f"{corner}{axis}" for axis in self._axes] for corner in ("low", "high"))
+        cells = self._with_components(tiled).groupBy("cell")
+        boxes = cells.agg(
+            *(F.min(f"x{axis}").alias(lows[axis]) for axis in self._axes),
+            *(F.max(f"x{axis}").alias(highs[axis]) for axis in self._axes),
+            F.max("reach").alias("reach"),
+            F.min("song").alias("first_song"),
+        )
+        earlier_twins = F.row_number().over(Window.partitionBy(*lows, *highs).orderBy("cell")).cast("bigint") - 1
+        copies_before = F.when(F.array(*lows) == F.array(*highs), earlier_twins * SONGS_PER_CELL).otherwise(0)
+        slabs = F.array(*(F.expr(f"cell div {SLABS_PER_CUT**level}") for level in range(self._levels)))
+        return (
+            boxes.withColumn("copies_before", copies_before)
+            .select("*", F.posexplode(slabs).alias("level", "slab"))
+            .groupBy("level", F.col("slab").alias("cell"))
+            .agg(
+                *(F.min(name).alias(name) for name in [*lows, "first_song", "copies_before"]),
+                *(F.max(name).alias(name) for name in [*highs, "reach"]),
+            )
+        )
+
+    def _with_components(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", *components(F.col("vectors"), len(self._axes), "x"))
+
+
+def _rim_order(songs: DataFrame) -> Column:
+    first_names = songs.select("song").orderBy("song").limit(math.ceil(SONGS_PER_CELL * FIRST_NAMES_SHARE))
+    last_of_them = first_names.agg(F.max("song")).first()[0]
+    return F.when(F.col("song") <= last_of_them, -math.inf).otherwise(-F.col("reach"))

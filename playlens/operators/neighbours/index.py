@@ -1,179 +1,158 @@
-"""Distributing the search: a small catalogue goes to the queries, and the queries go to a large one."""
+"""Bringing queries and songs together in blocks of bounded size, and merging what the blocks yield."""
 
 from __future__ import annotations
 
 import math
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from playlens.functions import chance
 from playlens.operators import skew
-from playlens.operators.neighbours.block import MATCHES, Block
-from playlens.operators.neighbours.cells import CellMap, Cuts
+from playlens.operators.neighbours.block import MATCHES, best_matches
+from playlens.operators.neighbours.cells import RIM_CELL, Cells
 from playlens.operators.neighbours.measures import Measure
-from playlens.operators.ordering import item_at
-from playlens.session import materialize, parallelism, spill
+from playlens.session import materialize, materialize_and_count, parallelism, spill
 
-RESULT = f"query string, matches {MATCHES}"
+# Tiling is not worth its sorts for a small catalogue, nor for a medium one with few pairs to rank.
+# Either then counts as a single cell.
+SMALL_CATALOGUE = 16_384
+MEDIUM_CATALOGUE = 131_072
+FEW_PAIRS = 2**32
 
-# A catalogue is broadcast only if its names and vectors are measured to be this small.
-BROADCAST_BYTES = 32 * 2**20
+# So few queries are not worth it for any catalogue: they travel to it, and it is scanned where it lies.
+FEW_QUERIES = 256
 
-# What one task holds at a time.
-SONGS_PER_CELL = 131_072
-QUERIES_AT_ONCE = 65_536
+# A cell that more queries visit is copied, and each copy (a lane) serves about this many of them.
+QUERIES_PER_LANE = 8192
 
-# The cuts are fitted to 32 songs per cell. Beyond 2^16 cells, the cells grow instead of their number.
-MAX_DEPTH = 16
-SAMPLE_PER_CELL = 32
+# A single cell is also copied to keep idle cores busy, as long as every lane has this much to do.
+MIN_PAIRS_PER_LANE = 2**25
 
 
-class SongIndex(ABC):
-    """A catalogue prepared for any number of searches."""
+class SongIndex:
+    """Searches a catalogue of ``song, vectors``, with unique songs and finite vectors of one length.
 
-    @abstractmethod
-    def search(self, queries: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:
+    Results are ``query, matches``: a list of ``cost, song, score``, best first and ties by name. A large
+    catalogue is tiled when it is first needed, and only once. A query then visits its most promising cell.
+    The list that it finds there rules most other cells out, and a second shuffle takes it to all that remain.
+    """
+
+    def __init__(self, catalogue: DataFrame, measure: Measure) -> None:
+        self._songs, self._measure = catalogue.select("song", "vectors"), measure
+        self._n_songs, self._rank = self._songs.agg(F.count("*"), F.max(F.size("vectors"))).first()
+
+    def neighbours(self, count: int, wanted: DataFrame | None = None) -> DataFrame:
+        """The best ``count`` songs for each song of the catalogue, or for those in the ``song`` of ``wanted``."""
+        most_queries, is_small = self._n_songs, self._n_songs <= SMALL_CATALOGUE
+        if wanted is not None:
+            wanted = wanted.select("song").distinct()
+            if not is_small:
+                wanted, most_queries = materialize_and_count(wanted)
+                if most_queries <= FEW_QUERIES:
+                    return self._scan(_as_queries(self._songs, F.broadcast(wanted)).toArrow(), count)
+        if is_small or (self._n_songs <= MEDIUM_CATALOGUE and most_queries * self._n_songs <= FEW_PAIRS):
+            return self._visit_one(self._songs, _as_queries(self._songs, wanted), most_queries, count).drop("vectors")
+        at_home = self._visit(_as_queries(self._cells.songs, wanted).withColumn("home", F.col("cell")), count)
+        return self._improve(at_home.withColumn("depth", F.lit(count)), count)
+
+    def best_for(self, queries: DataFrame, count: int, excluded: DataFrame) -> DataFrame:
         """The best ``count`` songs for each row of ``queries``, which are ``query`` (unique) and ``vectors``.
 
-        ``excluded`` holds ``pair_id, query, song`` rows that must not match. Returns ``query`` and
-        ``matches``, a list of ``cost, song, score``, best first and ties by name.
+        ``excluded`` holds ``pair_id, query, song`` rows that must not match. They are listed per query and
+        cell, so that the size of a cell bounds every list, however much one query excludes.
         """
-
-    def release(self) -> None:
-        """Free what executors hold for this index."""
-
-
-def build_index(catalogue: DataFrame, measure: Measure) -> SongIndex:
-    """Index ``song, vectors`` rows with unique songs and finite vectors of one length."""
-    songs = catalogue.select("song", "vectors")
-    row_bytes = F.octet_length("song") + 8 * F.size("vectors") + 8
-    n_songs, n_bytes, rank = songs.agg(F.count("*"), F.sum(row_bytes), F.max(F.size("vectors"))).first()
-    if n_songs == 0:
-        return EmptyIndex()
-    if n_bytes <= BROADCAST_BYTES:
-        return BroadcastIndex(songs, measure)
-    return PartitionedIndex(songs, measure, n_songs, rank)
-
-
-class EmptyIndex(SongIndex):
-    def search(self, queries: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:
-        return queries.select("query", F.array().cast(MATCHES).alias("matches"))
-
-
-class BroadcastIndex(SongIndex):
-    """A catalogue of at most ``BROADCAST_BYTES``, searched by every task for its share of the queries."""
-
-    def __init__(self, songs: DataFrame, measure: Measure) -> None:
-        self._names, self._measure = songs.select("song"), measure
-        self._songs = songs.sparkSession.sparkContext.broadcast(songs.toArrow())
-
-    def search(self, queries: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:
-        songs, measure = self._songs, self._measure
-        spread = queries.select("query", "vectors").repartition(parallelism(queries.sparkSession), "query")
-        if excluded is not None:
-            # Only distinct songs of the catalogue are listed, so its size bounds every list.
-            known = excluded.join(F.broadcast(self._names), "song", "left_semi")
-            lists = known.groupBy("query").agg(F.collect_set("song").alias("excluded"))
-            spread = spread.join(lists, "query", "left")
-
-        def search_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = None
-            for asking in _in_tables(batches):
-                block = block or Block(songs.value, measure)
-                yield from _answered(asking, block, count).to_batches()
-
-        return spread.mapInArrow(search_share, RESULT)
-
-    def release(self) -> None:
-        self._songs.unpersist()
-
-
-class PartitionedIndex(SongIndex):
-    """A catalogue of any size, cut into cells.
-
-    A query first visits its most promising cell. The list that it finds there rules most other cells
-    out, and a second shuffle takes it to all that remain.
-    """
-
-    def __init__(self, songs: DataFrame, measure: Measure, n_songs: int, rank: int) -> None:
-        depth = min(max(math.ceil(math.log2(n_songs / SONGS_PER_CELL)), 1), MAX_DEPTH)
-        ticketed = songs.withColumn("ticket", chance.uniform(F.col("song"), chance.DEFAULT_SEED))
-        sample = ticketed.where(F.col("ticket") < SAMPLE_PER_CELL * 2**depth / n_songs).drop("song")
-        cuts = Cuts(sample.toArrow(), depth, measure)
-        self._songs = spill(_with_column(ticketed, "cell", "int", cuts.cell_of).drop("ticket"))
-
-        components = [F.col("vectors")[j] for j in range(rank)]
-        point = [*components, reduce(F.hypot, components, F.lit(0.0))]
-        boxes = self._songs.groupBy("cell").agg(
-            F.min("song").alias("first_song"),
-            F.array(*map(F.min, point)).alias("low"),
-            F.array(*map(F.max, point)).alias("high"),
+        is_tiled = self._n_songs > SMALL_CATALOGUE
+        rim = self._cells.songs.where(F.col("cell") == RIM_CELL) if is_tiled else self._songs
+        per_query = (
+            excluded.join(F.broadcast(rim.select("song", F.col("song").alias("in_rim"))), "song", "left")
+            .groupBy("query")
+            .agg(F.collect_set("in_rim").alias("excluded"), (F.count("*") + count).alias("depth"))
         )
-        self._map, self._measure, self._n_cells = CellMap(boxes.toArrow(), measure), measure, 2**depth + 1
-
-    def search(self, queries: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:
-        cell_map = self._map
-        if excluded is not None:
-            # Listing per cell bounds every list by the size of a cell, however much a query excludes.
-            located = skew.look_up(excluded, "pair_id", {"song": self._songs.select("song", "cell")})
-            excluded = spill(located.groupBy("query", "cell").agg(F.collect_set("song").alias("excluded")))
-
-        asking = queries.select("query", "vectors").repartition(parallelism(queries.sparkSession), "query")
-        homed = materialize(_with_column(asking, "cell", "int", lambda rows: cell_map.homes(rows["vectors"])))
-        at_home = self._visit(homed, count, excluded).withColumn("last_match", F.get("matches", count - 1))
-
-        def rivals(rows: pa.Table) -> pa.Array:
-            return cell_map.rivals(rows["vectors"], rows["last_match"])
-
-        routed = spill(_with_column(at_home, "rivals", "array<int>", rivals).drop("last_match"))
-        settled, unsettled = routed.where("size(rivals) = 0"), routed.where("size(rivals) > 0")
-        visits = unsettled.select("query", "vectors", F.explode("rivals").alias("cell"))
-        lists = unsettled.drop("rivals").unionByName(self._visit(visits, count, excluded))
-        best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, count).alias("matches")
-        return settled.select("query", "matches").unionByName(lists.groupBy("query").agg(best))
-
-    def _visit(self, visits: DataFrame, count: int, excluded: DataFrame | None) -> DataFrame:
-        """Search the ``cell`` of each ``query, vectors`` row. A cell in great demand is copied into lanes."""
-        measure, demand = self._measure, dict(visits.groupBy("cell").count().collect())
-        per_cell = (math.ceil(demand.get(cell, 0) / QUERIES_AT_ONCE) for cell in range(self._n_cells))
-        lanes = item_at(F.col("cell"), per_cell)
+        asking = queries.select("query", "vectors").join(per_query, "query", "left").fillna({"depth": count})
+        at_rim = self._visit_one(rim, asking, queries.count(), count)
+        if not is_tiled:
+            return at_rim.select("query", "matches")
+        return self._improve(at_rim.withColumn("home", F.lit(RIM_CELL)), count, excluded)
+
+    @cached_property
+    def _cells(self) -> Cells:
+        return Cells(self._songs, self._n_songs, self._rank, self._measure)
+
+    def _scan(self, queries: pa.Table, count: int) -> DataFrame:
+        measure = self._measure
+
+        def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for songs in batches:
+                yield from _with_matches(queries, pa.table(songs), measure, count, ["query"]).to_batches()
+
+        return _merge(self._songs.mapInArrow(rank_batches, f"query string, matches {MATCHES}"), count)
+
+    def _improve(self, at_home: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:
+        """Complete the lists found in each query's ``home`` cell with what the cells that rival it hold."""
+        at_home, last = materialize(at_home), F.get("matches", count - 1)
+        to_beat = {"to_beat": F.coalesce(last["cost"], F.lit(math.inf)), "last_song": last["song"]}
+        rivals = self._cells.rivals(at_home.withColumns(to_beat).drop("matches")).where("cell != home")
+        visits = materialize(rivals.select("query", "vectors", "to_beat", "cell"))
         if excluded is not None:
-            visits = visits.join(excluded, ["query", "cell"], "left")
-        visits = visits.withColumn("lane", F.pmod(F.xxhash64("query"), lanes))
-        songs = self._songs.where(lanes > 0).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-
-        def search_cell(asking: pa.Table, cell: pa.Table) -> pa.Table:
-            return _answered(asking, Block(cell, measure), count).append_column("vectors", asking["vectors"])
-
-        paired = visits.groupBy("cell", "lane").cogroup(songs.groupBy("cell", "lane"))
-        return paired.applyInArrow(search_cell, f"{RESULT}, vectors array<double>")
-
-
-def _answered(queries: pa.Table, block: Block, count: int) -> pa.Table:
-    return pa.table({"query": queries["query"], "matches": block.search(queries, count)})
-
-
-def _with_column(rows: DataFrame, name: str, kind: str, compute: Callable[[pa.Table], pa.Array]) -> DataFrame:
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _in_tables(batches):
-            yield from table.append_column(name, compute(table)).to_batches()
-
-    return rows.mapInArrow(extend, rows.withColumn(name, F.lit(None).cast(kind)).schema)
-
-
-def _in_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Gather batches to about ``QUERIES_AT_ONCE`` rows, which then share the cost of walking the boxes."""
-    gathered, size = [], 0
-    for batch in batches:
-        gathered.append(batch)
-        size += batch.num_rows
-        if size >= QUERIES_AT_ONCE:
-            yield pa.Table.from_batches(gathered).combine_chunks()
-            gathered, size = [], 0
-    if size:
-        yield pa.Table.from_batches(gathered).combine_chunks()
+            unsettled, cell_of = spill(visits.select("query").distinct()), self._cells.songs.select("song", "cell")
+            located = skew.look_up(excluded, "pair_id", {"query": unsettled, "song": cell_of})
+            per_visit = located.groupBy("query", "cell").agg(F.collect_set("song").alias("excluded"))
+            visits = visits.join(per_visit, ["query", "cell"], "left")
+        elsewhere = _merge(self._visit(visits, count), count).withColumnRenamed("matches", "more")
+        best = F.coalesce(F.slice(F.sort_array(F.concat("matches", "more")), 1, count), "matches")
+        return at_home.join(elsewhere, "query", "left").select("query", best.alias("matches"))
+
+    def _visit(self, visits: DataFrame, count: int) -> DataFrame:
+        """Rank the ``cell`` of each query. Cells that nobody visits are not shuffled."""
+        lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_LANE).alias("lanes"))
+        lanes = skew.broadcast_if_small(lanes, self._cells.n_cells)
+        return self._rank_blocks(visits.join(lanes, "cell"), self._cells.songs.join(lanes, "cell"), count)
+
+    def _visit_one(self, cell: DataFrame, queries: DataFrame, most_queries: int, count: int) -> DataFrame:
+        busy_cores = min(parallelism(cell.sparkSession), most_queries * self._n_songs // MIN_PAIRS_PER_LANE + 1)
+        lanes = max(math.ceil(most_queries / QUERIES_PER_LANE), busy_cores)
+        place = {"cell": F.lit(0).cast("bigint"), "lanes": F.lit(lanes)}
+        return self._rank_blocks(queries.withColumns(place), cell.withColumns(place), count)
+
+    def _rank_blocks(self, visits: DataFrame, songs: DataFrame, count: int) -> DataFrame:
+        """Deal each ``cell``'s visits into its ``lanes``, copy its songs to all of them, and rank every lane."""
+        measure, tasks = self._measure, parallelism(visits.sparkSession)
+        carried = visits.drop("cell", "lanes", "excluded", "to_beat")
+        names, schema = carried.columns, carried.withColumn("matches", F.lit(None).cast(MATCHES)).schema
+
+        def in_blocks(rows: DataFrame, lane: Column) -> GroupedData:
+            """Blocks are few and heavy, so they go to the tasks in turn; hashing would leave some tasks idle."""
+            keys = {"task": F.expr(f"int((cell + lane) % {tasks})"), "block": F.expr("shiftleft(cell, 32) + lane")}
+            keyed = rows.withColumn("lane", lane).withColumns(keys).drop("cell", "lanes", "lane")
+            return keyed.repartitionById(tasks, "task").groupBy("task", "block")
+
+        def rank_block(queries: pa.Table, cell: pa.Table) -> pa.Table:
+            return _with_matches(queries, cell, measure, count, names)
+
+        dealt = in_blocks(visits, F.pmod(F.xxhash64("query"), "lanes"))
+        # Both sides may come from one table, and a cogroup can tell their columns apart only if they are made anew.
+        spread = songs.toDF(*songs.columns).repartition(tasks, "song")
+        copied = in_blocks(spread, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        return dealt.cogroup(copied).applyInArrow(rank_block, schema)
+
+
+def _as_queries(songs: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    chosen = songs if wanted is None else songs.join(wanted, "song", "left_semi")
+    return chosen.withColumnRenamed("song", "query")
+
+
+def _with_matches(queries: pa.Table, songs: pa.Table, measure: Measure, count: int, carried: list[str]) -> pa.Table:
+    if queries.num_rows == 0 or songs.num_rows == 0:
+        return pa.table({})
+    return queries.select(carried).append_column("matches", best_matches(queries, songs, measure, count))
+
+
+def _merge(lists: DataFrame, count: int) -> DataFrame:
+    """One list per query out of any number. Only the ``count`` lists that begin best are gathered for it."""
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.get("matches", 0)))
+    promising = lists.where("size(matches) > 0").withColumn("place", place).where(F.col("place") <= count)
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, count)
+    return promising.groupBy("query").agg(best.alias("matches"))

@@ -1,79 +1,111 @@
 """What "close" means, and how close anything inside a bounding box can be.
 
-Points hold a vector's components, and after them its length, along their first axis. A measure turns
-its ``score`` into a ``cost``, of which less is better. ``bound`` adds its terms in the order that
-``score`` does, so rounding cannot lift it above the cost of a song in the box.
+A measure gives pairs of vectors a *score*, which is reported, and a *cost*, of which less is better. Its
+``bound`` is an expression that no cost in a box is below, over a query's components ``x<j>`` and the box's
+``low<j>``, ``high<j>`` and ``reach``. Bounds add their terms in the order that scores do, or leave an
+allowance, so that rounding cannot lift them above a true cost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+COSINE_DECIMALS = 9
 
-# Bounds that are computed in another way than the score are loosened by this much.
 _ROUNDING_ALLOWANCE = 1e-12
+_UNDERFLOW_ALLOWANCE = 1e-150
+
+
+class Measure(ABC):
+    """Methods on arrays take one vector per row; ``songs`` stand in the order of their names."""
+
+    # Scores that are less than this apart may cost the same.
+    tie_width = 0.0
+
+    # Whether good matches lie at the rim of the catalogue rather than around the query.
+    favours_outliers = False
+
+    def scores(self, queries: np.ndarray, songs: np.ndarray) -> np.ndarray:
+        """The score of each query with the song in the same row."""
+        return sum((queries * songs).T)
+
+    def costs(self, scores: np.ndarray) -> np.ndarray:
+        return -scores
+
+    def as_product(self, queries: np.ndarray, songs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors whose dot products put each query's songs in the order of their costs, but for rounding."""
+        return queries, -songs
+
+    @abstractmethod
+    def bound(self, centre: Sequence[float]) -> Column:
+        """``centre`` is the point from which the boxes' ``reach`` is measured."""
 
 
 @dataclass(frozen=True)
-class Distance:
-    """Squared Euclidean distance.
+class Distance(Measure):
+    """Squared Euclidean distance, least first.
 
     A ``slack`` above 1 makes the search approximate and faster: the song at each place is then at most
     ``slack`` times as far as the one that belongs there. Reported distances are always true.
     """
 
     slack: float = 1.0
-    favours_long_vectors = False
 
-    def score(self, queries: np.ndarray, songs: np.ndarray) -> np.ndarray:
-        return _total(np.square(query - song) for query, song in zip(queries[:-1], songs))
+    def scores(self, queries: np.ndarray, songs: np.ndarray) -> np.ndarray:
+        return sum(np.square(queries - songs).T)
 
-    def cost(self, score: np.ndarray) -> np.ndarray:
-        return score
+    def costs(self, scores: np.ndarray) -> np.ndarray:
+        return scores
 
-    def bound(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return self.score(queries, np.minimum(np.maximum(queries, low), high)) * self.slack
+    def as_product(self, queries: np.ndarray, songs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.c_[queries, np.ones(len(queries))], np.c_[-2 * songs, np.square(songs).sum(axis=1)]
 
+    def bound(self, centre: Sequence[float]) -> Column:
+        gap = "greatest(low{j} - x{j}, x{j} - high{j}, 0D)"
+        return _summed(f"{gap} * {gap}", len(centre)) * self.slack
 
-@dataclass(frozen=True)
-class DotProduct:
-    """The dot product, greatest first."""
 
-    favours_long_vectors = True
+class DotProduct(Measure):
+    """The dot product, greatest first."""
 
-    def score(self, queries: np.ndarray, songs: np.ndarray) -> np.ndarray:
-        return _total(query * song for query, song in zip(queries[:-1], songs))
+    favours_outliers = True
 
-    def cost(self, score: np.ndarray) -> np.ndarray:
-        return -score
+    def as_product(self, queries: np.ndarray, songs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An all-zero query scores all songs alike, so it gets a component that orders them by name."""
+        return np.c_[queries, ~queries.any(axis=1)], np.c_[-songs, np.arange(len(songs))]
 
-    def bound(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        at_best_corner = self.score(queries, np.where(queries > 0, high, low))
-        by_lengths = queries[-1] * high[-1] * (1 + _ROUNDING_ALLOWANCE)
-        return self.cost(np.fmin(at_best_corner, by_lengths))
+    def bound(self, centre: Sequence[float]) -> Column:
+        """No song beats the box's best corner, nor the best point within its reach of the centre."""
+        at_corner = _summed("x{j} * if(x{j} > 0, high{j}, low{j})", len(centre))
+        at_centre = sum(F.col(f"x{j}") * value for j, value in enumerate(centre))
+        radius = F.col("reach") + _ROUNDING_ALLOWANCE * math.hypot(*centre)
+        in_ball = at_centre + safe_root(_summed("x{j} * x{j}", len(centre))) * radius
+        return -F.least(at_corner, in_ball, F.lit(math.inf))
 
 
-@dataclass(frozen=True)
-class Cosine(DotProduct):
-    """Cosine similarity of unit vectors. It is ranked rounded, so that parallel vectors tie."""
+class Cosine(Measure):
+    """Cosine similarity of unit vectors, greatest first. It is ranked rounded, so that parallel vectors tie."""
 
-    decimals: int = 9
-    favours_long_vectors = False
+    tie_width = 10.0**-COSINE_DECIMALS
 
-    def cost(self, score: np.ndarray) -> np.ndarray:
-        return -np.round(score, self.decimals)
+    def costs(self, scores: np.ndarray) -> np.ndarray:
+        return -np.round(scores, COSINE_DECIMALS)
 
-    def bound(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return self.cost(1 - Distance().bound(queries, low, high) / 2 + _ROUNDING_ALLOWANCE)
+    def bound(self, centre: Sequence[float]) -> Column:
+        return Distance().bound(centre) / 2 - 1 - self.tie_width
 
 
-Measure = Distance | DotProduct
+def safe_root(squared_length: Column) -> Column:
+    """A length that rounding has not made too short."""
+    return F.sqrt(squared_length) * (1 + _ROUNDING_ALLOWANCE) + _UNDERFLOW_ALLOWANCE
 
 
-def _total(terms: Iterable[np.ndarray]) -> np.ndarray:
-    total = 0.0
-    for term in terms:
-        total += term
-    return total
+def _summed(term: str, rank: int) -> Column:
+    return F.expr(" + ".join(term.format(j=j) for j in range(rank)))

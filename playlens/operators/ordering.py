@@ -7,22 +7,24 @@ from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playlens.session import materialize, parallelism
 
 # Up to this many rows, a window may take a key whole, whatever share of the rows it holds.
-ROWS_PER_WINDOW = 100_000
+ROWS_PER_WINDOW = 200_000
 
 # monotonically_increasing_id() holds the row's position in its lower 33 bits and the task above them.
-_ROW_BITS = 33
+ROW_BITS = 33
+
+# A histogram that is collected has about 2^14 buckets at most.
 _HISTOGRAM_BITS = 14
 
 
 def row_in_task() -> Column:
     """A row's position within its task, from 0."""
-    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    return F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1)
 
 
 def item_at(position: Column, numbers: Iterable[int]) -> Column:
@@ -66,12 +68,12 @@ def among_smallest(rows: DataFrame, key: Column, count: int) -> Column:
     return key <= F.lit(high)
 
 
-def quantile_cuts(rows: DataFrame, order: str, slices: int) -> tuple[int, list[float]]:
-    """The number of rows, and the values of ``order`` that cut them into about equal slices."""
+def quantile_cuts(rows: DataFrame, order: str, slices: int, uncut_rows: int = 0) -> list[float]:
+    """The values of ``order`` that cut the rows into about equal slices; none for ``uncut_rows`` or fewer."""
     shares = F.expr(f"array({', '.join(f'{step / slices!r}D' for step in range(1, slices + 1))})")
     quantiles = F.percentile_approx(F.col(order).cast("double"), shares, max(1000, 4 * slices))
-    size, cuts = rows.agg(F.count("*"), quantiles).first()
-    return size, sorted(set((cuts or [])[:-1]))
+    n_rows, cuts = rows.agg(F.count(order), quantiles).first()
+    return sorted(set(cuts[:-1])) if n_rows > uncut_rows else []
 
 
 def with_slice(rows: DataFrame, order: str, cuts: Sequence[float], name: str) -> DataFrame:
@@ -83,14 +85,20 @@ def with_slice(rows: DataFrame, order: str, cuts: Sequence[float], name: str) ->
     return slicer.transform(rows).withColumn(name, F.col(name).cast("int"))
 
 
-def with_running_max(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+def window_cuts(rows: DataFrame, order: str) -> list[float]:
+    """Cuts that make a slice of ``order`` smaller than a task's share; none if the rows are few anyway."""
+    return quantile_cuts(rows, order, 4 * parallelism(rows.sparkSession), ROWS_PER_WINDOW)
+
+
+def with_running_max(
+    rows: DataFrame, keys: Sequence[str], order: str, cuts: Sequence[float], value: str, name: str
+) -> DataFrame:
     """Add the greatest ``value`` of a key's rows up to and including each row. A null ``order`` comes first.
 
-    Large input is cut into slices of ``order``, so a hot key is spread over all tasks. Each slice of a
-    key starts with one extra row that carries the maximum of the key's earlier slices.
+    ``cuts`` slice ``order``, so that a hot key is spread over many tasks. Each slice of a key starts with
+    one extra row that carries the maximum of the key's earlier slices.
     """
-    size, cuts = quantile_cuts(rows, order, 4 * parallelism(rows.sparkSession))
-    if size <= ROWS_PER_WINDOW:
+    if not cuts:
         return rows.withColumn(name, F.max(value).over(_up_to(keys, [order], 0)))
 
     sliced = with_slice(rows, order, cuts, "slice")
@@ -109,5 +117,5 @@ def with_running_max(rows: DataFrame, keys: Sequence[str], order: str, value: st
     )
 
 
-def _up_to(keys: Sequence[str], order: Sequence[str], offset: int):
+def _up_to(keys: Sequence[str], order: Sequence[str], offset: int) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, offset)

@@ -10,13 +10,9 @@ from pyspark.sql import functions as F
 
 from playlens.functions.vectors import components
 from playlens.operators.ids import Dictionary
-from playlens.operators.skew import Salting
+from playlens.operators.skew import Salting, fits_broadcast
 from playlens.session import parallelism
 
-# Song factors are broadcast only if their counted size, hash table included, stays below this.
-BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_SONG = 40
-
 # This also bounds the users and songs that a task meets, so it can keep their factors in a hash table.
 RATINGS_PER_TASK = 2_000_000
 
@@ -41,7 +37,7 @@ class RatingMatrix:
         encoded = dictionary.encode(ratings, "triplet_id", "song_ix").drop("song")
         encoded = self._user_salting.spread(encoded.withColumn("plays", F.col("plays").cast("double")), "triplet_id")
         self.by_user, self._by_song = self._lay_out(encoded, self._user_salting), None
-        if sizes.n_values * (8 * rank + _BYTES_PER_SONG) > BROADCAST_BYTES:
+        if not fits_broadcast(sizes.n_values, 8 * rank):
             self._song_salting = Salting.from_counts(self.songs, "song_ix")
             self._by_song = self._lay_out(self._song_salting.spread(encoded, "triplet_id"), self._song_salting)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.vectors import dot, squared_distance
 from playlens.operators.model import RANK
-from playlens.operators.neighbours import Cosine, Distance, DotProduct, build_index
+from playlens.operators.neighbours import Cosine, Distance, DotProduct, SongIndex
 from playlens.operators.ordering import number_rows, top_rows
 
 # Lengths of an answer, of a list by cosine and of a user's list.
@@ -24,24 +24,20 @@ class RelatedSongs:
     """Finds the nearest songs for any number of songs, from a model that is indexed once."""
 
     def __init__(self, model: DataFrame, size: int = ANSWER_SIZE, slack: float = 1.0) -> None:
-        self._model, self._size, self._index = model, size, build_index(model, Distance(slack))
+        self._size, self._index = size, SongIndex(model, Distance(slack))
 
     def matches(self, wanted: DataFrame | None = None, include_self: bool = True) -> DataFrame:
         """``song, matches`` for the model's songs that are in the ``song`` column of ``wanted``, or all."""
-        queries = _queries(self._model, wanted)
         if include_self:
-            return self._index.search(queries, self._size).toDF("song", "matches")
+            return self._index.neighbours(self._size, wanted).toDF("song", "matches")
         others = F.filter("matches", lambda match: match["song"] != F.col("query"))
-        found = self._index.search(queries, self._size + 1)
+        found = self._index.neighbours(self._size + 1, wanted)
         return found.select("query", F.slice(others, 1, self._size)).toDF("song", "matches")
 
     def answers(self, wanted: DataFrame) -> DataFrame:
         """The same in the form that the history keeps."""
         return as_answers(self.matches(wanted))
 
-    def release(self) -> None:
-        self._index.release()
-
 
 def as_answers(matches: DataFrame) -> DataFrame:
     """``song, songs``: the lists without their scores."""
@@ -71,8 +67,7 @@ def ranked_by_distance(model: DataFrame, song: str | None) -> DataFrame:
 
 def most_similar(model: DataFrame, wanted: DataFrame, size: int = COSINE_LIST_SIZE, rank: int = RANK) -> DataFrame:
     """``song, place, related_song, similarity`` by cosine. All-zero vectors have no direction and are left out."""
-    directions = _unit_vectors(model, rank)
-    found = build_index(directions, Cosine()).search(_queries(directions, wanted), size)
+    found = SongIndex(_unit_vectors(model, rank), Cosine()).neighbours(size, wanted)
     return as_rows(found.toDF("song", "matches"), score_name="similarity")
 
 
@@ -80,15 +75,10 @@ def recommend(users: DataFrame, model: DataFrame, played: DataFrame, size: int =
     """``user_id, place, song, predicted``: each user's best songs among those that ``played`` lacks."""
     queries = users.withColumnRenamed("user_id", "query")
     heard = played.select(F.col("triplet_id").alias("pair_id"), F.col("user_id").alias("query"), "song")
-    found = build_index(model, DotProduct()).search(queries, size, excluded=heard)
+    found = SongIndex(model, DotProduct()).best_for(queries, size, excluded=heard)
     return as_rows(found.toDF("user_id", "matches"), "song", "predicted")
 
 
-def _queries(model: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    chosen = model if wanted is None else model.join(wanted.select("song").distinct(), "song", "left_semi")
-    return chosen.select(F.col("song").alias("query"), "vectors")
-
-
 def _with_distance_to(model: DataFrame, song: str | None) -> DataFrame:
     entry = model.where(F.col("song") == F.lit(song)).select("vectors").first()
     if entry is None:

@@ -29,6 +29,10 @@ MAX_HOT_KEYS = 10_000
 SAMPLE_SHARE = 0.01
 NEGLIGIBLE_BYTES = 2 * 2**20
 
+# The library asks for a broadcast only if a table is counted to be this small, hash table included.
+BROADCAST_BYTES = 128 * 2**20
+_HASH_TABLE_BYTES_PER_ROW = 64
+
 _SALT_SEED = -1
 
 
@@ -87,18 +91,31 @@ class Salting:
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
-def look_up(rows: DataFrame, row_id: str, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, row_id: str, tables: Mapping[str, DataFrame], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` with each of ``tables`` on the key that it is listed under, and has one row for.
 
-    A table that Spark broadcasts needs no care. For any other, the hot keys of ``rows`` are salted.
+    A table that Spark broadcasts needs no care. For any other, the hot keys of ``rows`` are salted. They are
+    looked for in ``like``, if that has about the same keys and is cheaper to read.
     """
-    joined = rows
+    joined, sampled = rows, rows if like is None else like
     for key, table in tables.items():
-        salting = Salting(key) if will_be_broadcast(table) else Salting.from_sample(rows, key)
+        salting = Salting(key) if will_be_broadcast(table) else Salting.from_sample(sampled, key)
         joined = salting.join(joined, row_id, table, how)
     return joined
 
 
+def fits_broadcast(n_rows: int, bytes_per_row: float = 0) -> bool:
+    """Whether so many rows are safe to broadcast. ``bytes_per_row`` counts their text and arrays."""
+    return n_rows * (bytes_per_row + _HASH_TABLE_BYTES_PER_ROW) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, n_rows: int, bytes_per_row: float = 0) -> DataFrame:
+    """Mark a table of at most ``n_rows`` for broadcast if that is safe; otherwise leave it to be shuffled."""
+    return F.broadcast(table) if fits_broadcast(n_rows, bytes_per_row) else table
+
+
 def _salts_for(n_rows: float) -> int:
     """A power of two, so that however many keys are hot, they fall into a few cases."""
     return min(2 ** math.ceil(math.log2(n_rows / ROWS_PER_SALT)), MAX_SALTS)

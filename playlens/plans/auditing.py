@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions.messages import report_text
-from playlens.operators import gate
+from playlens.operators import gate, skew
 from playlens.operators.related import RelatedSongs
 from playlens.plans.inputs import requests, song_model
 from playlens.session import spill
@@ -44,6 +44,7 @@ def recommendation_report(spark: SparkSession, data_dir: str, store_dir: str | N
     store = Store(spark, data_dir, store_dir)
     passed = spill(gate.passing(requests(store)).select("msg_seq", "song"))
     answers = spill(RelatedSongs(song_model(store)).answers(passed))
+    answered = skew.look_up(passed, "msg_seq", {"song": answers}, "left")
     report = report_text(F.col("song"), F.col("songs")).alias("report")
-    write_paragraphs(passed.join(answers, "song").orderBy("msg_seq").select(report), store.root / "report")
-    return passed.join(answers, "song", "left").select("msg_seq", report)
+    write_paragraphs(answered.where("songs IS NOT NULL").orderBy("msg_seq").select(report), store.root / "report")
+    return answered.select("msg_seq", report)

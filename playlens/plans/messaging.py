@@ -17,7 +17,7 @@ from playlens.sources.topics import REQUEST_TOPIC, SONG_TOPIC, FolderTopic
 from playlens.streaming import counts, producers
 from playlens.streaming.batches import running
 from playlens.streaming.monitor import start_monitor
-from playlens.streaming.replay import DELIVERED, Replay
+from playlens.streaming.replay import DELIVERED, Replay, catch_up
 
 
 def publish_startup_requests(
@@ -70,6 +70,18 @@ def replay_csv_to_topic(
     return topic.read().select("msg_key", "msg_value")
 
 
+def replay_csv_as_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Request the song of every record in the waiting CSV exports, in file order, as a load test for the server.
+
+    Returns the messages as the request topic holds them.
+    """
+    store = Store(spark, data_dir, store_dir)
+    topic = store.topic(REQUEST_TOPIC)
+    songs = producers.exported_songs(store.source(schemas.TRIPLET_LINES))
+    sent = producers.RequestProducer(topic).send(songs.select("line_no", "song"), "line_no", pause_seconds=0)
+    return topic.read().join(sent, "msg_seq").select("line_no", "msg_key", "msg_value")
+
+
 def monitor_topic_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, skip_backlog: bool = False
 ) -> DataFrame:
@@ -92,7 +104,7 @@ def listens_to_triplets_stream(spark: SparkSession, data_dir: str, store_dir: st
     store = Store(spark, data_dir, store_dir)
     work, table = store.stream_folder("listen_counts"), store.table(schemas.LISTEN_COUNTS)
     consumer = partial(counts.start_listen_counts, checkpoint=work / "checkpoint", counts=table)
-    Replay(store.source(schemas.LISTENS), work / "replay").run_with_restart(consumer)
+    catch_up(store.input_table(schemas.LISTENS), work / "replay", consumer)
     return table.read()
 
 
@@ -101,5 +113,5 @@ def popular_songs_stream(spark: SparkSession, data_dir: str, store_dir: str | No
     store = Store(spark, data_dir, store_dir)
     work, table = store.stream_folder("popular_songs"), store.folder_table(schemas.POPULAR_SONGS)
     consumer = partial(counts.start_popular_songs, checkpoint=work / "checkpoint", popular=table)
-    Replay(store.read(schemas.TRIPLETS), work / "replay").run_with_restart(consumer)
+    catch_up(store.input_table(schemas.TRIPLETS), work / "replay", consumer)
     return table.read()

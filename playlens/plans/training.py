@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlens import schemas
 from playlens.functions.chance import DEFAULT_SEED
-from playlens.operators import als, model, sampling, triplets
+from playlens.operators import als, listens, model, sampling, skew, triplets
 from playlens.operators.als import AlsSettings
 from playlens.operators.ingest import LengthLimits
 from playlens.plans import loading
@@ -56,7 +56,8 @@ def train_on_sample(
     store = Store(spark, data_dir, store_dir)
     sampled = triplets.usable(store_sample(store, share, seed))
     trial = store.save(schemas.TRIAL_SONG_VECTORS, als.train_songs_from_constant(sampled))
-    return sampled.join(trial, "song").select("triplet_id", "song", "plays", F.col("vectors")[0].alias("factor"))
+    factors = trial.select("song", F.col("vectors")[0].alias("factor"))
+    return skew.look_up(sampled, "triplet_id", {"song": factors}).select("triplet_id", "song", "plays", "factor")
 
 
 def als_varied_start(
@@ -134,6 +135,16 @@ def predict_play_counts(spark: SparkSession, data_dir: str, store_dir: str | Non
     return model.predict(ratings(store), user_model(store), song_model(store), keep_unknown=False)
 
 
+def predict_listened_pairs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Set the stored model's prediction beside the plays of every user and song in the listening log.
+
+    The model has not seen these plays. ``predicted`` is null where it lacks the user or the song.
+    """
+    store = Store(spark, data_dir, store_dir)
+    pairs = listens.count_plays(store.source(schemas.LISTENS)).withColumn("triplet_id", F.xxhash64(*listens.PAIR))
+    return model.predict(pairs, user_model(store), song_model(store)).drop("triplet_id")
+
+
 def stored_model_error(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Tell how many records the stored model can score and how far off it is, as a cue to retrain."""
     store = Store(spark, data_dir, store_dir)

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -72,6 +73,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`; the rows are counted while they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("n_rows")))
+    return stored, written.get["n_rows"]
+
+
 def spill(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Like :func:`materialize`, as a Parquet table: slower to write, but Spark then knows its true size."""
     path = scratch_path(rows.sparkSession)

@@ -4,38 +4,72 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playlens.schemas import TableSpec
+from playlens.schemas import LONG, TEXT, TableSpec, record
 
 URI_SCHEMES = ("mongodb://", "mongodb+srv://")
 
 # A collection has no version, so whoever holds on to its content reloads it after this long.
 RELOAD_SECONDS = 60
 
+# What tables and columns are called in the database, where that differs. A key of one column is the id.
+COLLECTION_NAMES = {"song_vectors": "results", "request_history": "historyRequests"}
+FIELD_NAMES = {"user_id": "user", "play_count": "count", "songs": "vectors"}
+ID_FIELD = "_id"
+
 
 class Collection:
-    """The collection ``spec.name`` in the database of ``uri``, one document per row.
+    """A table in the database of ``uri``, one document per row.
 
     Read preference and other client settings go into the URI.
     """
 
     def __init__(self, spark: SparkSession, uri: str, spec: TableSpec) -> None:
         self.spark, self.spec = spark, spec
-        self._options = {"connection.uri": uri, "collection": spec.name}
+        self._options = {"connection.uri": uri, "collection": COLLECTION_NAMES.get(spec.name, spec.name)}
+        self._fields = {
+            name: ID_FIELD if spec.key == (name,) else FIELD_NAMES.get(name, name) for name in spec.schema.fieldNames()
+        }
 
     def version(self) -> int:
         return int(time.monotonic() // RELOAD_SECONDS)
 
     def read(self) -> DataFrame:
-        return self.spark.read.format("mongodb").schema(self.spec.schema).options(**self._options).load()
+        documents = self.spark.read.load(format="mongodb", schema=self._document_schema(), **self._options)
+        rows = documents.toDF(*self._fields)
+        for column in self.spec.schema:
+            if self._fields[column.name] == ID_FIELD and column.dataType == LONG:
+                rows = rows.withColumn(column.name, _id_number(F.col(column.name)))
+        return rows
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite", operationType="insert")
+        self._write(rows, "overwrite")
 
     def upsert(self, rows: DataFrame) -> None:
-        self._write(rows, "append", operationType="replace", idFieldList=",".join(self.spec.key))
+        self._write(rows, "append")
+
+    def _document_schema(self) -> StructType:
+        kinds = {self._fields[column.name]: column.dataType for column in self.spec.schema}
+        return record(**{field: TEXT if field == ID_FIELD else kind for field, kind in kinds.items()})
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Documents replace those with their key, so a task that is retried adds none twice."""
+        options = {**self._options, "writeConcern.w": "majority", "operationType": "insert"}
+        if self.spec.key:
+            options |= {"operationType": "replace", "idFieldList": ",".join(map(self._fields.get, self.spec.key))}
+        documents = rows.select(*self._fields).toDF(*self._fields.values())
+        documents.write.save(format="mongodb", mode=mode, **options)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = rows.select(self.spec.schema.fieldNames()).write.format("mongodb").mode(mode)
-        writer.options(**self._options, **options).option("writeConcern.w", "majority").save()
+
+def _id_number(document_id: Column) -> Column:
+    """A document's id as a ``bigint``.
+
+    Documents from other loaders have an ObjectId of 24 hex digits. Its seconds and its last 31 bits, which hold
+    the counter, make a number that keeps their order of loading.
+    """
+    seconds, tail = (F.conv(F.substring(document_id, start, 8), 16, 10).cast("bigint") for start in (1, 17))
+    is_object_id = F.length(document_id) == 24
+    return F.when(is_object_id, F.shiftleft(seconds, 31) + tail % 2**31).otherwise(document_id.cast("bigint"))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlens.operators.ordering import number_rows, row_in_task
+from playlens.operators.ordering import ROW_BITS, number_rows, row_in_task
+from playlens.operators.skew import broadcast_if_small
 from playlens.schemas import TRIPLET_CSV_HEADER, TRIPLET_FIELDS, TableSpec
 from playlens.sources.folders import Folder
 
@@ -41,21 +43,33 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
     return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], schema.fieldNames()), schema)
 
 
-def find_input(folder: Folder, spec: TableSpec) -> DataFrame | None:
-    """The table ``spec`` from a data folder, or None if the folder lacks it.
+@dataclass(frozen=True)
+class InputTable:
+    """A table in a data folder: a file or a folder of files called ``<name>.parquet``, ``.orc`` or ``.json``.
 
-    A table is a file or folder called ``<name>.parquet``, ``.orc`` or ``.json``. A table of numbered
-    lines may also be the raw text itself, as ``<name>.txt``, ``.tsv`` or ``.csv``.
+    A table of numbered lines may also be the raw text itself, as ``<name>.txt``, ``.tsv`` or ``.csv``.
     """
-    columns = spec.schema.fieldNames()
-    for suffix in TABLE_FORMATS + (RAW_SUFFIXES if len(columns) == 2 and columns[0] == "line_no" else ()):
-        source = folder / f"{spec.name}.{suffix}"
-        if not source.exists():
-            continue
-        if suffix in RAW_SUFFIXES:
-            return read_lines(source).toDF(*columns)
-        return folder.spark.read.schema(spec.schema).format(suffix).load(source.path)
-    return None
+
+    spec: TableSpec
+    source: Folder
+    suffix: str
+
+    @classmethod
+    def find(cls, folder: Folder, spec: TableSpec) -> InputTable | None:
+        holds_lines = len(spec.schema) == 2 and spec.schema[0].name == "line_no"
+        suffixes = TABLE_FORMATS + RAW_SUFFIXES if holds_lines else TABLE_FORMATS
+        candidates = (cls(spec, folder / f"{spec.name}.{suffix}", suffix) for suffix in suffixes)
+        return next((table for table in candidates if table.source.exists()), None)
+
+    def read(self) -> DataFrame:
+        if self.suffix in RAW_SUFFIXES:
+            return read_lines(self.source).toDF(*self.spec.schema.fieldNames())
+        return self.source.spark.read.load(self.source.path, self.suffix, self.spec.schema)
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The files of a folder, those that arrive later included."""
+        reader = self.source.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.load(self.source.path, self.suffix, self.spec.schema)
 
 
 def read_lines(source: Folder) -> DataFrame:
@@ -66,10 +80,11 @@ def read_lines(source: Folder) -> DataFrame:
     split = ["file_path", "file_block_start"]
     lines = source.spark.read.text(source.path).select("value", *(f"_metadata.{name}" for name in split))
     splits = number_rows(lines.select(split).distinct(), split, "split_no", start=0)
+    n_splits, longest_path = splits.agg(F.count("*"), F.max(F.octet_length("file_path"))).first()
     return (
         lines.withColumn("row_no", row_in_task() + 1)
-        .join(splits, split)
-        .select((F.shiftleft("split_no", 33) + F.col("row_no")).alias("line_no"), "value")
+        .join(broadcast_if_small(splits, n_splits, longest_path or 0), split)
+        .select((F.shiftleft("split_no", ROW_BITS) + F.col("row_no")).alias("line_no"), "value")
         .withColumnRenamed("value", "line_text")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -22,6 +23,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isDirectory()
+
     def create(self) -> Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -47,6 +52,13 @@ class Folder:
         if file_system.exists(target) or not file_system.rename(finished._resolve()[1], target):
             raise OSError(f"could not publish {finished.path} as {(self / name).path}")
 
+    def pinned(self, name: str, choose: Callable[[], int]) -> int:
+        """A number that is chosen the first time and noted here, so that every later run gets the same."""
+        note = self / name
+        if not note.children():
+            (note / str(choose())).create()
+        return int(note.children()[0])
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

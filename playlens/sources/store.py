@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.schemas import TableSpec
 from playlens.session import scratch_path, shared_root
 from playlens.sources.documents import URI_SCHEMES, Collection
-from playlens.sources.files import find_input
+from playlens.sources.files import InputTable
 from playlens.sources.folders import Folder
 from playlens.sources.tables import ParquetTable, Table
 from playlens.sources.topics import Topic, open_topic
@@ -46,7 +46,7 @@ class Store:
 
     def folder_table(self, spec: TableSpec, required: bool = False) -> ParquetTable:
         """A table that is kept as files wherever the store is, because it needs labels or deletions."""
-        return ParquetTable(self.root, spec, lambda: self._input(spec, required))
+        return ParquetTable(self.root, spec, lambda: self._initial(spec, required))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current content of a table that jobs maintain."""
@@ -54,7 +54,14 @@ class Store:
 
     def source(self, spec: TableSpec) -> DataFrame:
         """Input that is only ever delivered in the data folder, such as a raw file or a log."""
-        return self._input(spec, required=True)
+        return self.input_table(spec).read()
+
+    def input_table(self, spec: TableSpec) -> InputTable:
+        """Where and how the data folder holds a table."""
+        found = InputTable.find(self._data, spec)
+        if found is None:
+            raise FileNotFoundError(f"no table called {spec.name} in {self._data.path}")
+        return found
 
     def save(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table's content and return it as stored."""
@@ -70,8 +77,5 @@ class Store:
         """Where the stream consumer of this name keeps its checkpoint and its logs."""
         return self.root / "streams" / consumer
 
-    def _input(self, spec: TableSpec, required: bool) -> DataFrame | None:
-        rows = find_input(self._data, spec)
-        if rows is None and required:
-            raise FileNotFoundError(f"no table called {spec.name} in {self._data.path}")
-        return rows
+    def _initial(self, spec: TableSpec, required: bool) -> DataFrame | None:
+        return self.source(spec) if required or InputTable.find(self._data, spec) else None

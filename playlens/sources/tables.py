@@ -55,16 +55,19 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         spark, schema, key = self.folder.spark, self.spec.schema, list(self.spec.key)
-        current = [(self.folder / name).path for name in self._current()]
+        current = self._current()
         if not current:
             initial = self._initial()
             return no_rows(spark, schema) if initial is None else initial
-        snapshot, upserts = spark.read.schema(schema).parquet(current[0]), current[1:]
-        if not upserts:
+        paths = [(self.folder / name).path for name in current]
+        # Without a snapshot, the table began empty.
+        has_snapshot = _kind(current[0]) == _SNAPSHOT
+        snapshot = spark.read.schema(schema).parquet(paths.pop(0)) if has_snapshot else no_rows(spark, schema)
+        if not paths:
             return snapshot
-        changes = spark.read.schema(StructType([*schema, *_CHANGE_FIELDS])).parquet(*upserts)
+        changes = spark.read.schema(StructType([*schema, *_CHANGE_FIELDS])).parquet(*paths)
         untouched = snapshot.join(changes, key, "left_anti").select(schema.fieldNames())
-        if len(upserts) > 1:
+        if len(paths) > 1:
             age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("change_no")))
             changes = changes.withColumn("age", age).where("age = 1")
         return untouched.unionByName(changes.where("NOT is_deleted").select(schema.fieldNames()))
@@ -79,7 +82,8 @@ class ParquetTable:
         Rows for which ``delete_when`` holds take their key out instead. Only the change is written.
         ``label`` is recorded together with it, for :meth:`has_applied`.
         """
-        if not 0 < len(self._current()) <= UPSERTS_PER_SNAPSHOT:
+        current = self._current()
+        if len(current) > UPSERTS_PER_SNAPSHOT or (not current and self._initial() is not None):
             self.replace(self.read())
         changes = rows.select(
             *self.spec.schema.fieldNames(),
@@ -127,9 +131,9 @@ class ParquetLog:
         if not (self.folder / label).exists():
             self.folder.publish(label, rows.select(self.schema.fieldNames()).write.format("parquet"))
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The whole log, or the batch with this label."""
-        source = self.folder if label is None else self.folder / label
-        if not source.exists():
-            return no_rows(source.spark, self.schema)
-        return source.spark.read.schema(self.schema).parquet(source.path, recursiveFileLookup=True)
+    def read(self, *labels: str) -> DataFrame:
+        """The batches with these labels, or the whole log."""
+        if not self.folder.exists():
+            return no_rows(self.folder.spark, self.schema)
+        paths = [(self.folder / label).path for label in labels] or [self.folder.path]
+        return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)

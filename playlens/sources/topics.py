@@ -21,6 +21,8 @@ KAFKA_MESSAGES_PER_BATCH = 50_000_000
 
 
 class Topic(Protocol):
+    """What producers and consumers need from a topic, wherever it is kept."""
+
     def publish(self, messages: DataFrame, label: str) -> None:
         """Send ``msg_seq, msg_key, msg_value`` rows as the batch called ``label``."""
 
@@ -41,12 +43,20 @@ def open_topic(spark: SparkSession, location: str, name: str) -> Topic:
     return FolderTopic(Folder(spark, location), name)
 
 
+def next_seq(topic: Topic, if_empty: int = 0) -> int:
+    """The ``msg_seq`` that follows those in the topic."""
+    last = topic.last_seq()
+    return if_empty if last is None else last + 1
+
+
 class FolderTopic:
     """A topic as a folder of Parquet batches. A batch appears at once and is never taken twice."""
 
     def __init__(self, parent: Folder, name: str) -> None:
         self._log = ParquetLog(parent, TableSpec(name, MESSAGE))
         self.folder = self._log.folder
+        self._last_seq: int | None = None
+        self._scanned: set[str] = set()
 
     def publish(self, messages: DataFrame, label: str) -> None:
         self._log.append(messages.withColumn("arrived_at", F.current_timestamp()), label)
@@ -57,18 +67,19 @@ class FolderTopic:
     def stream(self, checkpoint: Folder, skip_backlog: bool = False) -> DataFrame:
         reader = self.folder.spark.readStream.schema(MESSAGE)
         messages = reader.parquet(self.folder.create().path, recursiveFileLookup=True)
-        backlog_end = self._backlog_end(checkpoint / "backlog_end") if skip_backlog else None
-        return messages if backlog_end is None else messages.where(F.col("msg_seq") > backlog_end)
+        if not skip_backlog:
+            return messages
+        first_wanted = checkpoint.pinned("first_wanted", lambda: next_seq(self, if_empty=-(2**63)))
+        return messages.where(F.col("msg_seq") >= first_wanted)
 
     def last_seq(self) -> int | None:
-        return self.read().agg(F.max("msg_seq")).first()[0] if self.folder.children() else None
-
-    def _backlog_end(self, note: Folder) -> int | None:
-        """The last message at the first start. It is noted so that a restart skips nothing more."""
-        if not note.children():
-            (note / str(self.last_seq())).create()
-        noted = note.children()[0]
-        return None if noted == str(None) else int(noted)
+        """Reads only the batches that have appeared since the last call."""
+        fresh = set(self.folder.children()) - self._scanned
+        if fresh:
+            greatest = F.greatest(F.max("msg_seq"), F.lit(self._last_seq))
+            self._last_seq = self._log.read(*fresh).agg(greatest).first()[0]
+            self._scanned |= fresh
+        return self._last_seq
 
 
 class KafkaTopic:

@@ -12,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlens.sources.folders import Folder
 
-# State grows with the data, so it is kept off the heap unless the session has chosen otherwise.
+# Unless the session has chosen otherwise: state grows with the data, so it is kept off the heap, and
+# what has expired is dropped by the next batch that brings data instead of by a batch of its own.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -70,15 +72,6 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the block. They keep their lineage, so a lost executor costs only time."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]

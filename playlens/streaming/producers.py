@@ -15,7 +15,7 @@ from playlens.functions.text import strip_blanks
 from playlens.operators import ingest
 from playlens.operators.ordering import number_rows
 from playlens.sources.folders import Folder
-from playlens.sources.topics import Topic
+from playlens.sources.topics import Topic, next_seq
 from playlens.streaming.batches import Batch, start_stream
 
 REQUEST_PAUSE_SECONDS = 3.0
@@ -35,7 +35,7 @@ class RequestProducer:
 
         With a pause they go out one by one, like a listener's clicks; without, in one parallel write.
         """
-        first = _next_seq(self.topic)
+        first = next_seq(self.topic)
         numbered = number_rows(songs, [order], "msg_seq", start=first)
         if not pause_seconds:
             self._publish(numbered)
@@ -58,17 +58,19 @@ def request_startup_songs(lines: DataFrame, topic: Topic, pause_seconds: float =
     return RequestProducer(topic).send(lines.where("song != ''"), "line_no", pause_seconds)
 
 
-def start_song_replay(lines: DataFrame, checkpoint: Folder, topic: Topic, interval_seconds: float = 0.0) -> StreamingQuery:
-    """Publish the song of every record in a stream of CSV lines, at most one batch per interval."""
+def exported_songs(lines: DataFrame) -> DataFrame:
+    """The CSV lines that are records, each with its trimmed ``song``. Works on batches and on streams."""
     records = ingest.accepted(ingest.parse_triplet_csv(lines))
-    messages = records.select(F.lit(REPLAY_KEY).alias("msg_key"), strip_blanks(F.col("song")).alias("msg_value"))
+    return records.select(*lines.columns, strip_blanks(F.col("song")).alias("song"))
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        topic.publish(rows.withColumn("msg_seq", F.monotonically_increasing_id() + _next_seq(topic)), batch.label)
 
-    return start_stream(messages, checkpoint, handle, interval_seconds=interval_seconds)
+def start_song_replay(
+    lines: DataFrame, checkpoint: Folder, topic: Topic, interval_seconds: float = 0.0
+) -> StreamingQuery:
+    """Publish the song of every record in a stream of CSV lines, at most one batch per interval."""
+    messages = exported_songs(lines).select(F.lit(REPLAY_KEY).alias("msg_key"), F.col("song").alias("msg_value"))
 
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        topic.publish(rows.withColumn("msg_seq", F.monotonically_increasing_id() + next_seq(topic)), batch.label)
 
-def _next_seq(topic: Topic) -> int:
-    last = topic.last_seq()
-    return 0 if last is None else last + 1
+    return start_stream(messages, checkpoint, handle, interval_seconds=interval_seconds)

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlens.operators.ordering import quantile_cuts, with_slice
+from playlens.operators.ordering import quantile_cuts, row_in_task, with_slice
+from playlens.sources.files import InputTable
 from playlens.sources.folders import Folder
 from playlens.streaming.batches import running
 
 # An archive arrives in a few deliveries, and in more if that is needed to bound a micro-batch.
 MIN_DELIVERIES = 3
 ROWS_PER_DELIVERY = 500_000_000
+FILES_PER_BATCH = 4000
 
 WAITING, DELIVERED = "waiting", "delivered"
 
@@ -76,8 +78,23 @@ class Replay:
         self.run(consumer)
 
 
+def catch_up(table: InputTable, folder: Folder, consumer: Consumer) -> None:
+    """Feed ``consumer`` those rows of an input table that it has not seen yet, in any order.
+
+    A folder of files is streamed where it lies, so a later run takes up the files that have arrived since.
+    A single file has to be cut into deliveries first, which are kept in ``folder``.
+    """
+    if not table.source.is_folder():
+        Replay(table.read(), folder).run_with_restart(consumer)
+        return
+    files_per_batch = min(max(len(table.read().inputFiles()) // MIN_DELIVERIES, 1), FILES_PER_BATCH)
+    with running(consumer(table.stream(files_per_batch))) as query:
+        query.processAllAvailable()
+
+
 def _with_delivery(archive: DataFrame, order: str | None) -> DataFrame:
     deliveries = max(MIN_DELIVERIES, math.ceil(archive.count() / ROWS_PER_DELIVERY))
-    if order is None:
-        return archive.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    return with_slice(archive, order, quantile_cuts(archive, order, deliveries)[1], "delivery")
+    if order is not None:
+        return with_slice(archive, order, quantile_cuts(archive, order, deliveries), "delivery")
+    # A task deals its rows to only a few of the deliveries, or their files would be tiny.
+    return archive.withColumn("delivery", (F.spark_partition_id() + row_in_task() % MIN_DELIVERIES) % deliveries)

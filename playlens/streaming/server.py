@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.messages import list_text
+from playlens.operators import skew
 from playlens.operators.model import servable
 from playlens.operators.related import RelatedSongs
+from playlens.session import cached
 from playlens.sources.tables import ParquetLog, Table
 from playlens.sources.topics import Topic
-from playlens.streaming.batches import Batch, Handler, cached
+from playlens.streaming.batches import Batch, Handler
 
 FROM_MODEL, FROM_HISTORY = "model", "history"
 
@@ -34,8 +36,6 @@ class LiveModel:
         """``song, songs``, once for each requested song that the model knows."""
         version = self._table.version()
         if self._related is None or version != self.version:
-            if self._related is not None:
-                self._related.release()
             self._related, self.version = RelatedSongs(servable(self._table.read())), version
         return self._related.answers(requests)
 
@@ -49,7 +49,7 @@ def log_answers(model: LiveModel, log: ParquetLog) -> Handler:
     """Append one answer per request to a log."""
 
     def handle(passed: DataFrame, batch: Batch) -> None:
-        answered = passed.join(model.answers(passed), "song")
+        answered = _with_answers(passed, model.answers(passed))
         log.append(answered.withColumn("answered_from", F.lit(FROM_MODEL)), batch.label)
 
     return handle
@@ -60,7 +60,7 @@ def publish_answers(model: LiveModel, results: Topic) -> Handler:
 
     def handle(passed: DataFrame, batch: Batch) -> None:
         texts = model.answers(passed).select("song", list_text(F.col("songs")).alias("msg_value"))
-        results.publish(passed.join(texts, "song").withColumnRenamed("song", "msg_key"), batch.label)
+        results.publish(_with_answers(passed, texts).withColumnRenamed("song", "msg_key"), batch.label)
 
     return handle
 
@@ -81,7 +81,11 @@ def answer_through_history(model: LiveModel, history: Table, log: ParquetLog) ->
             computed = missing.join(model.answers(missing), "song")
             answers = computed.unionByName(stored.join(wanted, "song", "left_semi"), allowMissingColumns=True)
             origin = F.when(F.col("msg_seq") == F.col("first_request"), FROM_MODEL).otherwise(FROM_HISTORY)
-            log.append(passed.join(answers, "song").withColumn("answered_from", origin), batch.label)
+            log.append(_with_answers(passed, answers).withColumn("answered_from", origin), batch.label)
         history.upsert(log.read(batch.label).where(F.col("answered_from") == FROM_MODEL))
 
     return handle
+
+
+def _with_answers(passed: DataFrame, answers: DataFrame) -> DataFrame:
+    return skew.look_up(passed, "msg_seq", {"song": answers})
