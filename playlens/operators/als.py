@@ -43,6 +43,8 @@ class AlsSettings:
     def __post_init__(self) -> None:
         if self.rank < 1 or self.rounds < 1:
             raise ValueError("rank and rounds must be at least 1")
+        if self.penalty <= 0:
+            raise ValueError("the penalty must be positive")
 
 
 class Factors(NamedTuple):

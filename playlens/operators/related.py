@@ -79,6 +79,14 @@ def recommend(users: DataFrame, model: DataFrame, played: DataFrame, size: int =
     return as_rows(found.toDF("user_id", "matches"), "song", "predicted")
 
 
+def hit_rates(recommended: DataFrame, listened: DataFrame) -> DataFrame:
+    """Per ``place`` of :func:`recommend`, how many of its songs are among the distinct pairs ``listened``."""
+    hits = listened.select("user_id", "song", F.lit(True).alias("is_hit"))
+    per_place = recommended.join(hits, ["user_id", "song"], "left").groupBy("place")
+    counted = per_place.agg(F.count("*").alias("n_recommended"), F.count("is_hit").alias("n_listened"))
+    return counted.withColumn("hit_rate", F.col("n_listened") / F.col("n_recommended"))
+
+
 def _with_distance_to(model: DataFrame, song: str | None) -> DataFrame:
     entry = model.where(F.col("song") == F.lit(song)).select("vectors").first()
     if entry is None:

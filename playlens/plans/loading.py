@@ -45,6 +45,13 @@ def profile_tsv_to_csv(spark: SparkSession, data_dir: str, store_dir: str | None
     return convert_profile(Store(spark, data_dir, store_dir))
 
 
+def profile_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Quarantine the lines of a provider's file that a conversion would set aside, to send them back."""
+    store = Store(spark, data_dir, store_dir)
+    parsed = ingest.parse_profile(store.source(schemas.PROFILE_LINES))
+    return store.save(schemas.PROFILE_REJECTS, ingest.rejected(parsed))
+
+
 def profile_head_to_csv(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, lines: int = HEAD_LINES
 ) -> DataFrame:

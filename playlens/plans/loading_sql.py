@@ -43,6 +43,11 @@ PROFILE_TSV_TO_CSV = """
 SELECT f[1] AS user_id, f[2] AS song, f[3] AS play_count
 FROM (SELECT string_split(line_text, chr(9)) AS f FROM profile_lines) WHERE len(f) = 3"""
 
+PROFILE_REJECTS = """
+SELECT line_no, line_text, len(string_split(line_text, chr(9)))::INTEGER AS n_fields,
+       if(n_fields < 3, 'too_few_fields', 'too_many_fields') AS reason
+FROM profile_lines WHERE n_fields <> 3"""
+
 PROFILE_HEAD_TO_CSV = _head(200_000)
 
 PROFILE_REPLAY_FILE = f"SELECT user_id, song, play_count FROM ({_head(20_000)})"

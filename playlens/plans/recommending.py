@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens import schemas
 from playlens.functions.messages import list_text
-from playlens.operators import history, model, popularity, related
+from playlens.operators import history, listens, model, popularity, related
 from playlens.operators.related import RelatedSongs
 from playlens.plans.inputs import requests, song_model, user_model
-from playlens.schemas import RELATED_SONGS, REQUEST_HISTORY, SONG_REQUESTS, SONG_VECTORS, STARTUP_SONGS, TRIPLETS
 from playlens.session import materialize
 from playlens.sources.store import Store
 
 
 def load_song_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Audit the stored model: which songs can be served, and which have a short or broken vector."""
-    return model.audit(Store(spark, data_dir, store_dir).read(SONG_VECTORS))
+    return model.audit(Store(spark, data_dir, store_dir).read(schemas.SONG_VECTORS))
 
 
 def answer_song_request(
@@ -26,7 +26,7 @@ def answer_song_request(
     store = Store(spark, data_dir, store_dir)
     answer = materialize(related.nearest_to(song_model(store), _chosen(store, song)))
     if not answer.isEmpty():
-        store.table(REQUEST_HISTORY).upsert(history.from_entries(answer))
+        store.table(schemas.REQUEST_HISTORY).upsert(history.from_entries(answer))
     return answer
 
 
@@ -56,7 +56,7 @@ def related_songs_cosine(
 ) -> DataFrame:
     """Find the songs most like each startup song by direction alone, which ignores how much they are played."""
     store = Store(spark, data_dir, store_dir)
-    return related.most_similar(song_model(store), store.source(STARTUP_SONGS), size)
+    return related.most_similar(song_model(store), store.source(schemas.STARTUP_SONGS), size)
 
 
 def related_songs_all_approx(
@@ -70,7 +70,7 @@ def related_songs_all_approx(
     matches = RelatedSongs(song_model(store), slack=slack).matches()
     lists = matches.select("song", F.col("matches.song").alias("songs"), F.col("matches.score").alias("distances"))
     entries = F.arrays_zip(F.col("songs").alias("song"), F.col("distances").alias("score"))
-    return related.as_rows(store.save(RELATED_SONGS, lists).select("song", entries.alias("matches")))
+    return related.as_rows(store.save(schemas.RELATED_SONGS, lists).select("song", entries.alias("matches")))
 
 
 def recommend_songs_per_user(
@@ -78,22 +78,36 @@ def recommend_songs_per_user(
 ) -> DataFrame:
     """Give every user the unheard songs that the model expects them to play most."""
     store = Store(spark, data_dir, store_dir)
-    return related.recommend(user_model(store), song_model(store), store.read(TRIPLETS), size)
+    return related.recommend(user_model(store), song_model(store), store.read(schemas.TRIPLETS), size)
+
+
+def recommendation_hit_rate(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, size: int = related.USER_LIST_SIZE
+) -> DataFrame:
+    """Tell, place by place, how often the users of the listening log played what the model recommends to them.
+
+    The play counts don't contain that log, so this judges a model by its lists rather than by its error.
+    """
+    store = Store(spark, data_dir, store_dir)
+    listened = listens.count_plays(store.source(schemas.LISTENS))
+    listeners = user_model(store).join(listened.select("user_id").distinct(), "user_id", "left_semi")
+    recommended = related.recommend(listeners, song_model(store), store.read(schemas.TRIPLETS), size)
+    return related.hit_rates(recommended, listened)
 
 
 def related_for_popular_songs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Put answers for the songs of the chart into the history before anyone asks."""
     store = Store(spark, data_dir, store_dir)
-    chart = materialize(popularity.chart(store.read(TRIPLETS)).select("song", F.col("place").alias("chart_place")))
+    chart = materialize(popularity.chart(store.read(schemas.TRIPLETS)).select("song", F.col("place").alias("chart_place")))
     matches = materialize(chart.join(RelatedSongs(song_model(store)).matches(chart), "song"))
-    store.table(REQUEST_HISTORY).upsert(related.as_answers(matches))
+    store.table(schemas.REQUEST_HISTORY).upsert(related.as_answers(matches))
     return related.as_rows(matches)
 
 
 def refresh_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Renew the stored answers after a change of model, and tell how much each has moved."""
     store = Store(spark, data_dir, store_dir)
-    table = store.table(REQUEST_HISTORY)
+    table = store.table(schemas.REQUEST_HISTORY)
     stored = table.read()
     compared = materialize(history.compare(stored, RelatedSongs(song_model(store)).answers(stored)))
     table.upsert(compared.where("outcome = 'changed'"))
@@ -103,16 +117,17 @@ def refresh_history(spark: SparkSession, data_dir: str, store_dir: str | None =
 def history_cache_hits(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the requested songs that the history can answer, with the answer and how often it is wanted."""
     store = Store(spark, data_dir, store_dir)
-    return history.hits(store.source(SONG_REQUESTS), store.table(REQUEST_HISTORY).read())
+    return history.hits(store.source(schemas.SONG_REQUESTS), store.table(schemas.REQUEST_HISTORY).read())
 
 
 def history_cache_misses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the requested songs that the history lacks, and whether the model could fill the gap."""
     store = Store(spark, data_dir, store_dir)
-    return history.misses(store.source(SONG_REQUESTS), store.table(REQUEST_HISTORY).read(), song_model(store))
+    stored = store.table(schemas.REQUEST_HISTORY).read()
+    return history.misses(store.source(schemas.SONG_REQUESTS), stored, song_model(store))
 
 
 def _chosen(store: Store, song: str | None) -> str | None:
     if song is not None:
         return song
-    return store.source(STARTUP_SONGS).agg(F.min_by("song", "line_no")).first()[0]
+    return store.source(schemas.STARTUP_SONGS).agg(F.min_by("song", "line_no")).first()[0]

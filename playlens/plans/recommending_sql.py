@@ -1,6 +1,6 @@
 """The results of :mod:`playlens.plans.recommending` in DuckDB's SQL."""
 
-from playlens.plans.inputs_sql import DISTANCE, DOT, MODEL, USER_MODEL, joined, nearest
+from playlens.plans.inputs_sql import DISTANCE, DOT, LISTENED, MODEL, USER_MODEL, joined, nearest
 from playlens.plans.popularity_sql import POPULAR_SONGS_CHART
 
 _FIRST_STARTUP_SONG = "(SELECT song FROM startup_songs ORDER BY line_no LIMIT 1)"
@@ -45,6 +45,11 @@ FROM user_model a, model b
 WHERE NOT EXISTS (SELECT 1 FROM triplets t WHERE t.user_id = a.user_id AND t.song = b.song)
 QUALIFY place <= 10"""
 
+RECOMMENDATION_HIT_RATE = f"""WITH {LISTENED}
+SELECT place, count(*) AS n_recommended, count(plays) AS n_listened, count(plays) / count(*) AS hit_rate
+FROM ({RECOMMEND_SONGS_PER_USER}) LEFT JOIN listened USING (user_id, song)
+WHERE user_id IN (SELECT user_id FROM listened) GROUP BY place"""
+
 RELATED_FOR_POPULAR_SONGS = f"""WITH {MODEL}, chart AS ({POPULAR_SONGS_CHART}), {nearest("chart")}
 SELECT song, chart.place AS chart_place, nearest.place, related_song, distance
 FROM chart JOIN nearest USING (song)"""

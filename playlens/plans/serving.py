@@ -31,7 +31,7 @@ def gate_requests_stream(spark: SparkSession, data_dir: str, store_dir: str | No
     store = Store(spark, data_dir, store_dir)
     work = store.stream_folder("gate")
     log = ParquetLog(work, schemas.PASSED_REQUESTS)
-    _replay(store, work).run_with_restart(_gate(work, lambda passed, batch: log.append(passed, batch.label)))
+    _replay(store, work).run_with_restart(_gate(work, server.log_requests(log)))
     return log.read()
 
 
@@ -45,7 +45,7 @@ def gate_requests_expiring_stream(
     store = Store(spark, data_dir, store_dir)
     work = store.stream_folder("expiring_gate")
     log, idle = ParquetLog(work, schemas.PASSED_REQUESTS), timedelta(hours=idle_hours)
-    _replay(store, work).run(_gate(work, lambda passed, batch: log.append(passed, batch.label), forget_after=idle))
+    _replay(store, work).run(_gate(work, server.log_requests(log), forget_after=idle))
     return log.read()
 
 

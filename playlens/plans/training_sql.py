@@ -1,6 +1,6 @@
 """The results of :mod:`playlens.plans.training` in DuckDB's SQL, where they need no matrix solve."""
 
-from playlens.plans.inputs_sql import DOT, LOADED_LISTENS, MODEL, RATINGS, USER_MODEL, constant_start_factors
+from playlens.plans.inputs_sql import DOT, LISTENED, LOADED_LISTENS, MODEL, RATINGS, USER_MODEL, constant_start_factors
 
 _FIVE_EQUAL_FACTORS = f"SELECT song, {', '.join(f'factor AS f{j}' for j in range(5))} FROM factors"
 
@@ -15,6 +15,10 @@ LISTENS_TO_SONG_MODEL = f"WITH {LOADED_LISTENS}, {constant_start_factors()} {_FI
 
 PREDICT_PLAY_COUNTS = f"WITH {_PREDICTED} SELECT * FROM predictions WHERE predicted IS NOT NULL"
 
+PREDICT_LISTENED_PAIRS = f"""WITH {LISTENED}, {MODEL}, {USER_MODEL}
+SELECT user_id, song, plays, {DOT} AS predicted
+FROM listened LEFT JOIN user_model a USING (user_id) LEFT JOIN model b USING (song)"""
+
 STORED_MODEL_ERROR = f"""WITH {_PREDICTED}
 SELECT count(predicted) AS n_scored, count(*) - count(predicted) AS n_unscored,
        avg((plays - predicted) * (plays - predicted)) AS mse

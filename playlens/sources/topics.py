@@ -37,9 +37,10 @@ class Topic(Protocol):
 
 
 def open_topic(spark: SparkSession, location: str, name: str) -> Topic:
-    """The topic ``name`` at ``location``, which is ``kafka://host:port[,host:port]`` or a folder."""
+    """The topic ``name`` in a folder, or at ``kafka://host:port[,host:port][/another-name]``."""
     if location.startswith(KAFKA_SCHEME):
-        return KafkaTopic(spark, location.removeprefix(KAFKA_SCHEME), name)
+        servers, _, own_name = location.removeprefix(KAFKA_SCHEME).partition("/")
+        return KafkaTopic(spark, servers, own_name or name)
     return FolderTopic(Folder(spark, location), name)
 
 
@@ -91,30 +92,28 @@ class KafkaTopic:
 
     def __init__(self, spark: SparkSession, servers: str, name: str) -> None:
         self.spark, self.name = spark, name
-        self._options = {"kafka.bootstrap.servers": servers}
+        self._options = {"format": "kafka", "kafka.bootstrap.servers": servers}
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        writer = to_kafka_records(messages).write.format("kafka")
-        writer.options(**self._options, topic=self.name).save()
+        _as_records(messages).write.save(**self._options, topic=self.name)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._options, subscribe=self.name)
-        return from_kafka_records(reader.load())
+        return _as_messages(self.spark.read.load(**self._options, subscribe=self.name))
 
     def stream(self, checkpoint: Folder, skip_backlog: bool = False) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(
+        records = self.spark.readStream.load(
             **self._options,
             subscribe=self.name,
             startingOffsets="latest" if skip_backlog else "earliest",
             maxOffsetsPerTrigger=KAFKA_MESSAGES_PER_BATCH,
         )
-        return from_kafka_records(reader.load())
+        return _as_messages(records)
 
     def last_seq(self) -> None:
         return None
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def _as_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. The sender's ``msg_seq`` goes into a header, to spot repeats by."""
     header = F.struct(
         F.lit("msg_seq").alias("key"), F.col("msg_seq").cast("string").cast("binary").alias("value")
@@ -124,7 +123,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def _as_messages(records: DataFrame) -> DataFrame:
     return records.select(
         (F.shiftleft("offset", KAFKA_PARTITION_BITS) + F.col("partition")).alias("msg_seq"),
         F.col("key").cast("string").alias("msg_key"),

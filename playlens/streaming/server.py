@@ -40,6 +40,11 @@ class LiveModel:
         return self._related.answers(requests)
 
 
+def log_requests(log: ParquetLog) -> Handler:
+    """Append the requests to a log without answering them."""
+    return lambda passed, batch: log.append(passed, batch.label)
+
+
 def update_history(model: LiveModel, history: Table) -> Handler:
     """Store each answer in the history, in place of the song's earlier one."""
     return lambda passed, batch: history.upsert(model.answers(passed))

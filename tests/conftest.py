@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from playlens.session import build_session
 from playlens.sources.folders import Folder
 from tests import awkward
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,42 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The data set that an indirect parameter names: tiny, small, awkward or empty."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make a few hundred rows take the paths meant for billions: no broadcasts, salted keys, many cells."""
+    limits = {
+        "operators.skew.ROWS_PER_SALT": 10,
+        "operators.skew.SAMPLE_SHARE": 0.5,
+        "operators.skew.NEGLIGIBLE_BYTES": 0,
+        "operators.skew.BROADCAST_BYTES": 0,
+        "operators.ordering.ROWS_PER_WINDOW": 0,
+        "operators.indexed_als.RATINGS_PER_BLOCK": 50,
+        "operators.fm.training.BROADCAST_FEATURES": 0,
+        "operators.neighbours.cells.SONGS_PER_CELL": 8,
+        "operators.neighbours.index.SMALL_CATALOGUE": 8,
+        "operators.neighbours.index.MEDIUM_CATALOGUE": 8,
+        "operators.neighbours.index.FEW_QUERIES": 5,
+        "operators.neighbours.index.QUERIES_PER_LANE": 16,
+    }
+    for name, value in limits.items():
+        monkeypatch.setattr(f"playlens.{name}", value)
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, shuffled):
+        yield
+
+
+@pytest.fixture
+def log(caplog: pytest.LogCaptureFixture) -> pytest.LogCaptureFixture:
+    caplog.set_level(logging.INFO, "playlens")
+    return caplog
+
+
 @pytest.fixture
 def store_dir(tmp_path: Path) -> str:
     return str(tmp_path / "store")

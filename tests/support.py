@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from playlens import schemas
+from playlens.sources.folders import Folder
+from playlens.sources.tables import ParquetTable
 
 INPUT_TABLES = (
     schemas.TRIPLETS,
@@ -66,6 +68,21 @@ def servable_vectors(data_dir: str, name: str) -> dict[str, np.ndarray]:
     return {key: vector for key, vector in cut if len(vector) == 5 and np.isfinite(vector).all()}
 
 
+def stored_rows(spark: SparkSession, store_dir: str, spec: schemas.TableSpec) -> list[tuple]:
+    """What jobs have written to a table of the store."""
+    return rows_of(ParquetTable(Folder(spark, store_dir), spec).read())
+
+
+def part_files(folder: str | Path) -> list[str]:
+    """The text of each file that Spark wrote to a folder, by name."""
+    return [path.read_bytes().decode() for path in sorted(Path(folder).glob("part-*"))]
+
+
+def is_about(count: int, share: float, total: int) -> bool:
+    """Whether ``count`` is within five standard deviations of a random ``share`` of ``total``."""
+    return abs(count - share * total) <= 5 * math.sqrt(total * share * (1 - share))
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     return in_order(table.collect())
 
@@ -96,8 +113,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def final_plan(table: DataFrame) -> str:
-    """The physical plan as it was run, after adaptive execution."""
-    table.collect()
+    """The physical plan; once ``table`` has been collected, as it was run after adaptive execution."""
     return table._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
 
 

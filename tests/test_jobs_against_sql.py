@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from playlens.cli import jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, final_plan
 
 
 def sql_of(job) -> str | None:
@@ -19,14 +19,36 @@ def sql_of(job) -> str | None:
 STATED = [name for name, job in jobs().items() if sql_of(job)]
 UNSTATED = [name for name in jobs() if name not in STATED]
 
+# These take another path when their tables are large or their keys are hot.
+SIZE_DEPENDENT = [
+    "popular_songs",
+    "encode_ratings",
+    "train_song_model",
+    "predict_play_counts",
+    "related_songs_for_requests",
+    "related_songs_cosine",
+    "recommend_songs_per_user",
+    "request_outcomes",
+    "recommendation_report",
+    "fm_gradient",
+]
+
 ROWS_WITHOUT_INPUT = {"split_play_totals": 10, "triplet_domain_counts_approx": 1, "fm_training_curve": 51}
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("data_dir", ["small", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, tables):
-    job, data_dir = jobs()[name], request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), sql_of(job), data_dir)
+def test_job_matches_its_sql(spark, name, data_dir):
+    job = jobs()[name]
+    result = job(spark, data_dir)
+    assert_matches_sql(result, sql_of(job), data_dir)
+    assert "Cartesian" not in final_plan(result) and "NestedLoop" not in final_plan(result)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_job_matches_its_sql_at_scale(spark, awkward_dir, at_scale, name):
+    job = jobs()[name]
+    assert_matches_sql(job(spark, awkward_dir), sql_of(job), awkward_dir)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
