@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -11,18 +10,15 @@ from pyspark.sql import SparkSession
 from playlens import schemas
 from playlens.plans.inputs import ratings
 from playlens.plans.training import retrain
-from playlens.session import build_session
+from playlens.session import build_session, log_to_console
 from playlens.sources.store import Store
 from playlens.sources.tables import ParquetLog
 from playlens.sources.topics import REQUEST_TOPIC
-from playlens.streaming.batches import running
+from playlens.streaming.batches import LIVE_INTERVAL_SECONDS, running
 from playlens.streaming.gate import start_gate
 from playlens.streaming.producers import REQUEST_PAUSE_SECONDS, request_startup_songs
 from playlens.streaming.server import LiveModel, update_history
 
-# How often a server that stays up looks for new requests.
-POLL_SECONDS = 1.0
-
 
 def run(
     spark: SparkSession,
@@ -51,7 +47,7 @@ def run(
         work / "checkpoint",
         update_history(model, store.table(schemas.REQUEST_HISTORY)),
         quarantine=ParquetLog(work, schemas.INVALID_REQUESTS),
-        interval_seconds=POLL_SECONDS if keep_serving else 0.0,
+        interval_seconds=LIVE_INTERVAL_SECONDS if keep_serving else 0.0,
     )
     with running(server):
         request_startup_songs(store.source(schemas.STARTUP_SONGS), topic, pause_seconds)
@@ -73,8 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--master", help="Spark master, when not started by spark-submit")
     args = parser.parse_args(argv)
 
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("playlens").setLevel(logging.INFO)
+    log_to_console()
     spark = build_session(args.master)
     options = {"pause_seconds": args.pause, "keep_serving": args.keep_serving}
     store = run(spark, args.data, args.store, args.stream, args.train, **options)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -23,7 +22,7 @@ from playlens.plans import (
     serving,
     training,
 )
-from playlens.session import build_session
+from playlens.session import build_session, log_to_console
 
 Job = Callable[..., DataFrame]
 
@@ -88,8 +87,7 @@ def options_of(args: argparse.Namespace) -> dict[str, object]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("playlens").setLevel(logging.INFO)
+    log_to_console()
     result = args.job(build_session(args.master), args.data, args.store, **options_of(args))
     if args.output:
         result.write.parquet(args.output)

@@ -10,10 +10,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playlens.functions.chance import DEFAULT_SEED
 from playlens.session import materialize, parallelism
 
 # Up to this many rows, a window may take a key whole, whatever share of the rows it holds.
 ROWS_PER_WINDOW = 200_000
+SLICES_PER_TASK = 4
+SAMPLE_PER_SLICE = 100
 
 # monotonically_increasing_id() holds the row's position in its lower 33 bits and the task above them.
 ROW_BITS = 33
@@ -68,12 +71,15 @@ def among_smallest(rows: DataFrame, key: Column, count: int) -> Column:
     return key <= F.lit(high)
 
 
-def quantile_cuts(rows: DataFrame, order: str, slices: int, uncut_rows: int = 0) -> list[float]:
-    """The values of ``order`` that cut the rows into about equal slices; none for ``uncut_rows`` or fewer."""
+def quantile_cuts(rows: DataFrame, n_rows: int, order: str, slices: int) -> list[float]:
+    """The values of ``order`` that cut ``n_rows`` rows into about equal slices.
+
+    They are taken from a sample, because one task would have to merge the summaries of all the others.
+    """
+    sample = rows.select(order).sample(min(SAMPLE_PER_SLICE * slices / max(n_rows, 1), 1.0), seed=DEFAULT_SEED)
     shares = F.expr(f"array({', '.join(f'{step / slices!r}D' for step in range(1, slices + 1))})")
-    quantiles = F.percentile_approx(F.col(order).cast("double"), shares, max(1000, 4 * slices))
-    n_rows, cuts = rows.agg(F.count(order), quantiles).first()
-    return sorted(set(cuts[:-1])) if n_rows > uncut_rows else []
+    quantiles = sample.agg(F.percentile_approx(F.col(order).cast("double"), shares, 100 * slices)).first()[0]
+    return sorted(set((quantiles or [])[:-1]))
 
 
 def with_slice(rows: DataFrame, order: str, cuts: Sequence[float], name: str) -> DataFrame:
@@ -87,7 +93,8 @@ def with_slice(rows: DataFrame, order: str, cuts: Sequence[float], name: str) ->
 
 def window_cuts(rows: DataFrame, order: str) -> list[float]:
     """Cuts that make a slice of ``order`` smaller than a task's share; none if the rows are few anyway."""
-    return quantile_cuts(rows, order, 4 * parallelism(rows.sparkSession), ROWS_PER_WINDOW)
+    n_rows, slices = rows.count(), SLICES_PER_TASK * parallelism(rows.sparkSession)
+    return quantile_cuts(rows, n_rows, order, slices) if n_rows > ROWS_PER_WINDOW else []
 
 
 def with_running_max(

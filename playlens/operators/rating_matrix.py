@@ -54,7 +54,9 @@ class RatingMatrix:
         flat = factors.select("song_ix", *components(F.col("vectors"), self._rank, "s"))
         if self._by_song is None:
             return self.by_user.join(F.broadcast(flat), "song_ix")
-        return _join_in_place(self._by_song, flat, self._song_salting)
+        # A task holds hardly two ratings of one user, so rows are smaller to shuffle than their sums would be.
+        rated = _join_in_place(self._by_song, flat, self._song_salting)
+        return rated.repartition(self._tasks, *self._user_salting.columns)
 
     def with_users(self, rated: DataFrame, factors: DataFrame) -> DataFrame:
         """``by_user``, or the result of :meth:`with_songs`, beside the users' factors as ``user_columns``.

@@ -1,16 +1,23 @@
 """One small ridge regression per key, as a single aggregation.
 
-A key's normal equations are plain sums, so every task adds up its own rows before the shuffle and a
-key with any number of rows costs the same to solve. The solve is column arithmetic in the JVM.
+A key's normal equations ``(A + ridge·I) w = b`` are plain sums, so every task adds up its own rows before
+the shuffle and a key with any number of rows costs the same to solve. They are solved by symmetric
+elimination. A has no negative pivot; cutting rounding errors off at zero keeps huge counts from dividing by 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this rank the solve is column arithmetic. Above it, the code that Spark generates for that grows
+# too long for the JVM to compile, and batches in NumPy are faster.
+MAX_COLUMN_RANK = 5
+
 
 def ridge_per_key(
     rows: DataFrame,
@@ -39,30 +46,44 @@ def ridge_per_key(
     terms |= {f"b{i}": f"{scale}{features[i]} * {target}" for i in range(rank)}
     sums = (F.expr(f"sum({term}) AS {name}") for name, term in {**terms, **totals}.items())
     equations = rows.groupBy(key).agg(F.count("*").alias("n_rows"), *sums)
-    ridge = f"{penalty!r}D * n_rows" if penalty_per_row else f"{penalty!r}D"
-    return _solve(equations, rank, ridge).selectExpr(
-        key,
-        "n_rows",
-        f"array({', '.join(f'w{p}' for p in range(rank))}) AS vectors",
-        f"{' + '.join(f'b{p} * b{p} / pivot{p}' for p in range(rank))} AS explained",
-        *totals,
-    )
+    ridge = f"{float(penalty)}D * n_rows" if penalty_per_row else f"{float(penalty)}D"
+    solve = _solve_in_columns if rank <= MAX_COLUMN_RANK else _solve_in_batches
+    return solve(equations, rank, ridge, [key, "n_rows", *totals])
 
 
-def _solve(equations: DataFrame, rank: int, ridge: str) -> DataFrame:
-    """Solve ``(A + ridge·I) w = b`` by symmetric elimination on the lower triangle of A."""
+def _solve_in_columns(equations: DataFrame, rank: int, ridge: str, kept: list[str]) -> DataFrame:
     columns = equations.columns
     for p in range(rank):
-        # A has no negative pivot. Cutting rounding errors off at zero keeps huge counts from dividing by 0.
         pivot = f"(greatest(a{p}_{p}, 0D) + {ridge})"
-        reduced = {}
+        reduced = {f"a{p}_{p}": pivot}
         for i in range(p + 1, rank):
             reduced[f"b{i}"] = f"b{i} - a{i}_{p} / {pivot} * b{p}"
             reduced |= {f"a{i}_{j}": f"a{i}_{j} - a{i}_{p} / {pivot} * a{j}_{p}" for j in range(p + 1, i + 1)}
-        kept = (f"{reduced[name]} AS {name}" if name in reduced else name for name in columns)
-        equations = equations.selectExpr(*kept, f"{pivot} AS pivot{p}")
-        columns = [*columns, f"pivot{p}"]
+        equations = equations.selectExpr(*(f"{reduced[c]} AS {c}" if c in reduced else c for c in columns))
     for p in reversed(range(rank)):
         known = "".join(f" - a{i}_{p} * w{i}" for i in range(p + 1, rank))
-        equations = equations.selectExpr("*", f"(b{p}{known}) / pivot{p} AS w{p}")
-    return equations
+        equations = equations.selectExpr("*", f"(b{p}{known}) / a{p}_{p} AS w{p}")
+    vector = ", ".join(f"w{p}" for p in range(rank))
+    explained = " + ".join(f"b{p} * b{p} / a{p}_{p}" for p in range(rank))
+    return equations.selectExpr(*kept, f"array({vector}) AS vectors", f"{explained} AS explained")
+
+
+def _solve_in_batches(equations: DataFrame, rank: int, ridge: str, kept: list[str]) -> DataFrame:
+    @F.arrow_udf("vectors array<double>, explained double")
+    def solve(lower: pa.Array, right: pa.Array, ridges: pa.Array) -> pa.Array:
+        n_keys = len(ridges)
+        a, b = np.zeros((rank, rank, n_keys)), right.flatten().to_numpy().reshape(n_keys, rank).T
+        a[np.tril_indices(rank)], w = lower.flatten().to_numpy().reshape(n_keys, -1).T, b.copy()
+        for p in range(rank):
+            a[p, p] = np.maximum(a[p, p], 0) + ridges.to_numpy()
+            shares = a[p + 1 :, p] / a[p, p]
+            a[p + 1 :, p + 1 :] -= shares[:, None] * a[p + 1 :, p]
+            w[p + 1 :] -= shares * w[p]
+        for p in reversed(range(rank)):
+            w[p] = (w[p] - (a[p + 1 :, p] * w[p + 1 :]).sum(axis=0)) / a[p, p]
+        vectors = pa.FixedSizeListArray.from_arrays(w.T.ravel(), rank).cast(pa.list_(pa.float64()))
+        return pa.record_batch({"vectors": vectors, "explained": (w * b).sum(axis=0)}).to_struct_array()
+
+    lower = F.array(*(f"a{i}_{j}" for i in range(rank) for j in range(i + 1)))
+    solution = solve(lower, F.array(*(f"b{i}" for i in range(rank))), F.expr(ridge))
+    return equations.withColumn("solution", solution).select(*kept, "solution.*")

@@ -14,6 +14,9 @@ FREQUENT_PLAYS = 5
 # 2^15 registers estimate a distinct count with a standard error of about 0.6%.
 SKETCH_BITS = 15
 
+# The tasks' sketches are merged in two steps, so that no task has to read all of them.
+SKETCHES_PER_MERGE = 1000
+
 
 def plays() -> Column:
     """A triplet's count as a number that is safe to sum; null unless the text is a 32-bit integer."""
@@ -88,11 +91,13 @@ def domain_counts(triplets: DataFrame) -> DataFrame:
 def estimated_domain_counts(triplets: DataFrame) -> DataFrame:
     """Like :func:`domain_counts`, from sketches: one scan, and no key is shuffled."""
 
-    def distinct(name: str) -> Column:
+    def sketch(name: str) -> Column:
         # The sketch ignores empty text, so it is fed hashes.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
+        return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), SKETCH_BITS).alias(name)
 
-    return triplets.agg(
-        F.count("*").alias("n_rows"), distinct("user_id").alias("n_users"), distinct("song").alias("n_songs")
+    grouped = triplets.withColumn("group", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)).groupBy("group")
+    return grouped.agg(F.count("*").alias("n_rows"), sketch("user_id"), sketch("song")).agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("user_id")).alias("n_users"),
+        F.hll_sketch_estimate(F.hll_union_agg("song")).alias("n_songs"),
     )

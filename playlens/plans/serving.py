@@ -22,7 +22,7 @@ from playlens.sources.topics import RESULT_TOPIC, FolderTopic
 from playlens.streaming import server
 from playlens.streaming.batches import Handler, running
 from playlens.streaming.gate import start_gate
-from playlens.streaming.monitor import FirstArrival
+from playlens.streaming.monitor import FirstArrival, drain
 from playlens.streaming.replay import Consumer, Replay
 
 
@@ -80,12 +80,12 @@ def serve_with_history_cache_stream(spark: SparkSession, data_dir: str, store_di
 
 
 def publish_recommendations_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Answer each served request with a message on the result topic. Returns all that the topic holds."""
+    """Answer each served request with a message on the result topic. Returns what a consumer receives."""
     store = Store(spark, data_dir, store_dir)
     work = store.stream_folder("publishing_server")
     results = FolderTopic(work, RESULT_TOPIC)
     _replay(store, work).run(_gate(work, server.publish_answers(_live_model(store), results)))
-    return results.read().drop("arrived_at")
+    return drain(results, work / "consumer", ParquetLog(work, schemas.RECEIVED_MESSAGES)).drop("arrived_at")
 
 
 def await_first_recommendations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -99,6 +99,7 @@ RELATED_SONGS = TableSpec(
 
 # Append-only logs that streams write.
 INVALID_REQUESTS = TableSpec("invalid_requests", MESSAGE)
+RECEIVED_MESSAGES = TableSpec("received_messages", MESSAGE)
 PASSED_REQUESTS = TableSpec(
     "passed_requests", record(msg_seq=LONG, song=TEXT, requester=INT, sent_epoch=LONG)
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -31,6 +32,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def log_to_console() -> None:
+    """Print what jobs report, such as their counters and the progress of training."""
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("playlens").setLevel(logging.INFO)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks to spread work over: every core, or more if the session asks for more."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

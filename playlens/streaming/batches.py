@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playlens.session import parallelism
 from playlens.sources.folders import Folder
 
 # Unless the session has chosen otherwise: state grows with the data, so it is kept off the heap, and
@@ -22,6 +23,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# How often a stream that stays up looks for new messages.
+LIVE_INTERVAL_SECONDS = 1.0
+
 
 class Batch(NamedTuple):
     """A micro-batch. Its ``label`` is the same when it is run again and differs from every other's."""
@@ -59,7 +63,7 @@ def start_stream(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
-    with _defaults(spark, STATE_SETTINGS):
+    with _defaults(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}):
         return writer.start(checkpointLocation=checkpoint.path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,32 +13,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlens.sources.folders import Folder
 from playlens.sources.tables import ParquetLog
+from playlens.sources.topics import Topic
 from playlens.streaming.batches import Batch, running, start_stream
 
 logger = logging.getLogger(__name__)
 
 MESSAGES_SHOWN = 10
-POLL_SECONDS = 0.05
+POLL_SECONDS = 0.2
 
 
-def start_monitor(messages: DataFrame, checkpoint: Folder, log: ParquetLog, interval_seconds: float = 0.0) -> StreamingQuery:
+def start_monitor(
+    messages: DataFrame, checkpoint: Folder, log: ParquetLog | None = None, interval_seconds: float = 0.0
+) -> StreamingQuery:
     """Report every batch's size and first messages, and record in ``log`` which batch brought what."""
-    return start_stream(
-        messages, checkpoint, lambda rows, batch: _report(rows, batch, log), interval_seconds=interval_seconds
-    )
+    return start_stream(messages, checkpoint, partial(_report, log=log), interval_seconds=interval_seconds)
+
+
+def drain(topic: Topic, checkpoint: Folder, log: ParquetLog) -> DataFrame:
+    """Consume all that ``topic`` holds beyond ``checkpoint`` into ``log``, stop, and return the log."""
+    consumer = start_stream(topic.stream(checkpoint), checkpoint, lambda rows, batch: log.append(rows, batch.label))
+    with running(consumer):
+        consumer.processAllAvailable()
+    return log.read()
 
 
 class FirstArrival:
     """Listens from now on, and reports and records only the first batch that holds a message."""
 
-    def __init__(self, messages: DataFrame, checkpoint: Folder, log: ParquetLog) -> None:
+    def __init__(self, messages: DataFrame, checkpoint: Folder, log: ParquetLog | None = None) -> None:
         self._arrived = threading.Event()
 
         def handle(rows: DataFrame, batch: Batch) -> None:
             if not self._arrived.is_set() and _report(rows, batch, log):
                 self._arrived.set()
 
-        self.query = start_stream(messages, checkpoint, handle)
+        self.query = start_stream(messages, checkpoint, handle, interval_seconds=POLL_SECONDS)
 
     def wait(self, timeout_seconds: float = float("inf")) -> bool:
         """Block until that batch has come or time is up, then stop listening. Returns whether it came."""
@@ -50,11 +60,12 @@ class FirstArrival:
         return self._arrived.is_set()
 
 
-def _report(rows: DataFrame, batch: Batch, log: ParquetLog) -> int:
+def _report(rows: DataFrame, batch: Batch, log: ParquetLog | None) -> int:
     size = rows.count()
     logger.info("batch %d: %d messages", batch.number, size)
     for message in rows.orderBy("msg_seq").take(MESSAGES_SHOWN):
         logger.info("  %r: %r", message.msg_key, message.msg_value)
-    stamps = {"batch_no": F.lit(batch.number).cast("bigint"), "batch_rows": F.lit(size).cast("bigint")}
-    log.append(rows.withColumns(stamps), batch.label)
+    if log is not None:
+        stamps = {"batch_no": F.lit(batch.number).cast("bigint"), "batch_rows": F.lit(size).cast("bigint")}
+        log.append(rows.withColumns(stamps), batch.label)
     return size

@@ -93,8 +93,9 @@ def catch_up(table: InputTable, folder: Folder, consumer: Consumer) -> None:
 
 
 def _with_delivery(archive: DataFrame, order: str | None) -> DataFrame:
-    deliveries = max(MIN_DELIVERIES, math.ceil(archive.count() / ROWS_PER_DELIVERY))
+    n_rows = archive.count()
+    deliveries = max(MIN_DELIVERIES, math.ceil(n_rows / ROWS_PER_DELIVERY))
     if order is not None:
-        return with_slice(archive, order, quantile_cuts(archive, order, deliveries), "delivery")
+        return with_slice(archive, order, quantile_cuts(archive, n_rows, order, deliveries), "delivery")
     # A task deals its rows to only a few of the deliveries, or their files would be tiny.
     return archive.withColumn("delivery", (F.spark_partition_id() + row_in_task() % MIN_DELIVERIES) % deliveries)

@@ -18,7 +18,13 @@ def flat(vectors, *prefix):
     return [(*prefix, key, *map(float, vector)) for key, vector in dict(vectors).items()]
 
 
-def test_ridge_solves_weighted_regressions_per_key(spark):
+@pytest.fixture(params=["in columns", "in batches"])
+def either_solver(request, monkeypatch):
+    if request.param == "in batches":
+        monkeypatch.setattr("playlens.operators.ridge.MAX_COLUMN_RANK", 0)
+
+
+def test_ridge_solves_weighted_regressions_per_key(spark, either_solver):
     draw = np.random.default_rng(1)
     keys, values = draw.integers(0, 6, 40), draw.uniform(0.1, 2, (40, 5))
     rows = spark.createDataFrame(flat(enumerate(values)), "id long, a double, b double, c double, y double, w double")
@@ -33,7 +39,7 @@ def test_ridge_solves_weighted_regressions_per_key(spark):
         assert (row.n_rows, row.explained, row.total) == pytest.approx((len(target), expected @ right, target.sum()))
 
 
-def test_ridge_stays_finite_when_huge_values_swamp_the_penalty(spark):
+def test_ridge_stays_finite_when_huge_values_swamp_the_penalty(spark, either_solver):
     rows = spark.createDataFrame([(1, 3e9, 1e9, 2e9)], "key long, a double, b double, y double")
     vector = ridge_per_key(rows, "key", ["a", "b"], "y", 1.0).first().vectors
     assert np.dot(vector, [3e9, 1e9]) == pytest.approx(2e9)

@@ -2,9 +2,11 @@
 
 import pytest
 
-from playlens import app, cli, schemas
+from playlens import app, cli, schemas, watch
 from playlens.operators.als import AlsSettings
 from playlens.plans import popularity_sql
+from playlens.sources.topics import FolderTopic
+from playlens.streaming.producers import RequestProducer
 from tests.support import assert_matches_sql, stored_rows, write_tables
 
 
@@ -27,6 +29,12 @@ def test_a_result_is_shown_or_written(spark, tiny_dir, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "ranking")), popularity_sql.POPULAR_SONGS, tiny_dir)
 
 
+def test_watching_a_topic_shows_its_messages(spark, folder, log):
+    RequestProducer(FolderTopic(folder, "songs")).send(spark.sql("SELECT 'a song' AS song"), "song")
+    watch.main(["--stream", folder.path, "--topic", "songs", "--from-start", "--first"])
+    assert "1 messages" in log.text and "'a song'" in log.text
+
+
 def test_the_application_trains_only_when_told_to(spark, tmp_path, store_dir):
     data_dir = write_tables(
         tmp_path / "data",

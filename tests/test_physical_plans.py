@@ -33,7 +33,7 @@ def shuffles(plan: str) -> list[str]:
         ("top_three_triplets", []),
         ("predict_play_counts", []),
         ("explore_triplets", ["SinglePartition"]),
-        ("triplet_domain_counts_approx", ["SinglePartition"]),
+        ("triplet_domain_counts_approx", ["SinglePartition", "hashpartitioning"]),
         ("plays_per_song", ["hashpartitioning"]),
         ("popular_songs_chart", ["hashpartitioning"]),
         ("als_user_step", ["hashpartitioning"]),
