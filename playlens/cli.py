@@ -98,4 +98,5 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: str, default: object) -> None:
     kind = {"bool": bool, "int": int, "float": float, "str": str}[annotation.removesuffix(" | None")]
     parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-    command.add_argument(f"--{name.replace('_', '-')}", dest=name, default=default, help=f"default: {default}", **parsing)
+    flag = f"--{name.replace('_', '-')}"
+    command.add_argument(flag, dest=name, default=default, help=f"default: {default}", **parsing)

@@ -24,7 +24,9 @@ def request_value(sent_epoch: Column, requester: Column) -> Column:
 def requester_of(value: Column) -> Column:
     """The requester of a request value; null unless the whole value is well formed."""
     well_formed = value.rlike(rf"\A[0-9]{{{EPOCH_DIGITS}}}[+-]?[0-9]+\z")
-    return F.when(well_formed, F.substr(value, F.lit(EPOCH_DIGITS + 1)).try_cast("int"))
+    # A cast that fails is slow, so the range is checked on a wider number.
+    requester = F.substr(value, F.lit(EPOCH_DIGITS + 1)).try_cast("bigint")
+    return F.when(well_formed & requester.between(-(2**31), 2**31 - 1), requester.try_cast("int"))
 
 
 def sent_epoch_of(value: Column) -> Column:

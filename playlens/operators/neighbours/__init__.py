@@ -1,8 +1,8 @@
 """Exact top-k search among song vectors, without comparing every query with every song.
 
 Spark sorts the catalogue into cells of bounded size and joins each query with the cells' bounding boxes
-(:mod:`.cells`). It then shuffles the query only to the cells that can hold one of its matches, and merges
-what it finds there (:mod:`.index`). Python's one part is to rank a single cell (:mod:`.block`).
+(:mod:`.cells`). It shuffles the query only to the cells that can hold one of its matches (:mod:`.visits`),
+and merges what it finds there (:mod:`.index`). Python's one part is to rank a single cell (:mod:`.block`).
 """
 
 from playlens.operators.neighbours.index import SongIndex

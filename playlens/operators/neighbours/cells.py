@@ -8,7 +8,7 @@ value gives every cell the same size, however many songs share a vector.
 from __future__ import annotations
 
 import math
-from itertools import count, cycle
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ class Cells:
         self._bytes_per_box = longest_name + 16 * rank
 
     def rivals(self, queries: DataFrame) -> DataFrame:
-        """Repeat each query for every ``cell`` that may hold a song to improve its list.
+        """Repeat each query for every ``cell`` that may improve its list, with its ``bound`` and ``first_song``.
 
         A query has ``vectors``; ``to_beat`` and ``last_song``, the cost and the name of its list's last entry;
         and ``depth``, how many copies of one vector it can have a use for. It descends from the largest
@@ -61,20 +61,20 @@ class Cells:
         for level in reversed(range(self._levels)):
             n_boxes = math.ceil(self.n_cells / SLABS_PER_CUT**level)
             boxes = broadcast_if_small(self._boxes.where(F.col("level") == level), n_boxes, self._bytes_per_box)
-            visits = (
+            promising = (
                 visits.withColumn("cell", F.explode(F.sequence(first_part, first_part + SLABS_PER_CUT - 1)))
                 .join(boxes, "cell")
                 .withColumn("bound", bound)
                 .where(may_improve)
-                .select(visits.columns)
             )
-        return visits.select(*queries.columns, "cell")
+            visits = promising.select(visits.columns)
+        return promising.select(*queries.columns, "cell", "bound", "first_song")
 
     def _tile(self, songs: DataFrame, widest_axes_first: list[int]) -> DataFrame:
         rim_order = _rim_order(songs) if self._measure.favours_outliers else None
         songs = songs.withColumn("cell", F.lit(RIM_CELL))
-        for level, axis in zip(reversed(range(self._levels)), cycle(widest_axes_first)):
-            along = F.col("vectors")[axis]
+        for level in reversed(range(self._levels)):
+            along = F.col("vectors")[widest_axes_first[level % len(self._axes)]]
             if rim_order is not None:
                 along = F.when(F.col("cell") == RIM_CELL, rim_order).otherwise(along)
             ranked = number_rows(songs.withColumn("along", along), ["cell", "along", "song"], "position", start=0)

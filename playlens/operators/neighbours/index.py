@@ -1,20 +1,19 @@
-"""Bringing queries and songs together in blocks of bounded size, and merging what the blocks yield."""
+"""Choosing the cells that each query visits, and merging what it finds in them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.operators import skew
-from playlens.operators.neighbours.block import MATCHES, best_matches
+from playlens.operators.neighbours import visits
 from playlens.operators.neighbours.cells import RIM_CELL, Cells
 from playlens.operators.neighbours.measures import Measure
-from playlens.session import materialize, materialize_and_count, parallelism, spill
+from playlens.session import materialize, materialize_and_count, spill
 
 # Tiling is not worth its sorts for a small catalogue, nor for a medium one with few pairs to rank.
 # Either then counts as a single cell.
@@ -25,11 +24,8 @@ FEW_PAIRS = 2**32
 # So few queries are not worth it for any catalogue: they travel to it, and it is scanned where it lies.
 FEW_QUERIES = 256
 
-# A cell that more queries visit is copied, and each copy (a lane) serves about this many of them.
-QUERIES_PER_LANE = 8192
-
-# A single cell is also copied to keep idle cores busy, as long as every lane has this much to do.
-MIN_PAIRS_PER_LANE = 2**25
+# Queries from outside the catalogue visit their cells in waves, each this many times as large as the last.
+WAVE_GROWTH = 16
 
 
 class SongIndex:
@@ -49,14 +45,19 @@ class SongIndex:
         most_queries, is_small = self._n_songs, self._n_songs <= SMALL_CATALOGUE
         if wanted is not None:
             wanted = wanted.select("song").distinct()
-            if not is_small:
-                wanted, most_queries = materialize_and_count(wanted)
-                if most_queries <= FEW_QUERIES:
-                    return self._scan(_as_queries(self._songs, F.broadcast(wanted)).toArrow(), count)
+        if wanted is not None and not is_small:
+            wanted, most_queries = materialize_and_count(wanted)
+            if most_queries <= FEW_QUERIES:
+                few = _as_queries(self._songs, F.broadcast(wanted)).toArrow()
+                return _merge(visits.to_every_split(few, self._songs, self._measure, count), count)
+
         if is_small or (self._n_songs <= MEDIUM_CATALOGUE and most_queries * self._n_songs <= FEW_PAIRS):
-            return self._visit_one(self._songs, _as_queries(self._songs, wanted), most_queries, count).drop("vectors")
-        at_home = self._visit(_as_queries(self._cells.songs, wanted).withColumn("home", F.col("cell")), count)
-        return self._improve(at_home.withColumn("depth", F.lit(count)), count)
+            queries = _as_queries(self._songs, wanted)
+            lists = visits.to_one_cell(queries, most_queries, self._songs, self._n_songs, self._measure, count)
+        else:
+            queries = _as_queries(self._cells.songs, wanted).withColumns({"home": F.col("cell"), "depth": F.lit(count)})
+            lists = self._improve(visits.to_cells(queries, self._cells, self._measure, count), count)
+        return lists.select("query", "matches")
 
     def best_for(self, queries: DataFrame, count: int, excluded: DataFrame) -> DataFrame:
         """The best ``count`` songs for each row of ``queries``, which are ``query`` (unique) and ``vectors``.
@@ -72,71 +73,37 @@ class SongIndex:
             .agg(F.collect_set("in_rim").alias("excluded"), (F.count("*") + count).alias("depth"))
         )
         asking = queries.select("query", "vectors").join(per_query, "query", "left").fillna({"depth": count})
-        at_rim = self._visit_one(rim, asking, queries.count(), count)
-        if not is_tiled:
-            return at_rim.select("query", "matches")
-        return self._improve(at_rim.withColumn("home", F.lit(RIM_CELL)), count, excluded)
+        most_songs = min(self._n_songs, SMALL_CATALOGUE)
+        lists = visits.to_one_cell(asking, queries.count(), rim, most_songs, self._measure, count)
+        if is_tiled:
+            lists = lists.withColumn("home", F.lit(RIM_CELL))
+            for wave in _waves(self._cells.n_cells):
+                lists = self._improve(lists, count, excluded, wave)
+        return lists.select("query", "matches")
 
     @cached_property
     def _cells(self) -> Cells:
         return Cells(self._songs, self._n_songs, self._rank, self._measure)
 
-    def _scan(self, queries: pa.Table, count: int) -> DataFrame:
-        measure = self._measure
-
-        def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for songs in batches:
-                yield from _with_matches(queries, pa.table(songs), measure, count, ["query"]).to_batches()
-
-        return _merge(self._songs.mapInArrow(rank_batches, f"query string, matches {MATCHES}"), count)
-
-    def _improve(self, at_home: DataFrame, count: int, excluded: DataFrame | None = None) -> DataFrame:
-        """Complete the lists found in each query's ``home`` cell with what the cells that rival it hold."""
-        at_home, last = materialize(at_home), F.get("matches", count - 1)
+    def _improve(
+        self, lists: DataFrame, count: int, excluded: DataFrame | None = None, wave: tuple[int, int] | None = None
+    ) -> DataFrame:
+        """Better each query's ``matches`` from the cells that rival its ``home``, or from one wave of them."""
+        lists, last = materialize(lists), F.get("matches", count - 1)
         to_beat = {"to_beat": F.coalesce(last["cost"], F.lit(math.inf)), "last_song": last["song"]}
-        rivals = self._cells.rivals(at_home.withColumns(to_beat).drop("matches")).where("cell != home")
-        visits = materialize(rivals.select("query", "vectors", "to_beat", "cell"))
+        rivals = self._cells.rivals(lists.withColumns(to_beat).drop("matches")).where("cell != home")
+        if wave is not None:
+            turn = F.row_number().over(Window.partitionBy("query").orderBy("bound", "first_song"))
+            rivals = rivals.withColumn("turn", turn).where(F.col("turn").between(*wave))
+        due = materialize(rivals.select("query", "vectors", "to_beat", "cell"))
         if excluded is not None:
-            unsettled, cell_of = spill(visits.select("query").distinct()), self._cells.songs.select("song", "cell")
+            unsettled, cell_of = spill(due.select("query").distinct()), self._cells.songs.select("song", "cell")
             located = skew.look_up(excluded, "pair_id", {"query": unsettled, "song": cell_of})
             per_visit = located.groupBy("query", "cell").agg(F.collect_set("song").alias("excluded"))
-            visits = visits.join(per_visit, ["query", "cell"], "left")
-        elsewhere = _merge(self._visit(visits, count), count).withColumnRenamed("matches", "more")
+            due = due.join(per_visit, ["query", "cell"], "left")
+        found = _merge(visits.to_cells(due, self._cells, self._measure, count), count).toDF("query", "more")
         best = F.coalesce(F.slice(F.sort_array(F.concat("matches", "more")), 1, count), "matches")
-        return at_home.join(elsewhere, "query", "left").select("query", best.alias("matches"))
-
-    def _visit(self, visits: DataFrame, count: int) -> DataFrame:
-        """Rank the ``cell`` of each query. Cells that nobody visits are not shuffled."""
-        lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_LANE).alias("lanes"))
-        lanes = skew.broadcast_if_small(lanes, self._cells.n_cells)
-        return self._rank_blocks(visits.join(lanes, "cell"), self._cells.songs.join(lanes, "cell"), count)
-
-    def _visit_one(self, cell: DataFrame, queries: DataFrame, most_queries: int, count: int) -> DataFrame:
-        busy_cores = min(parallelism(cell.sparkSession), most_queries * self._n_songs // MIN_PAIRS_PER_LANE + 1)
-        lanes = max(math.ceil(most_queries / QUERIES_PER_LANE), busy_cores)
-        place = {"cell": F.lit(0).cast("bigint"), "lanes": F.lit(lanes)}
-        return self._rank_blocks(queries.withColumns(place), cell.withColumns(place), count)
-
-    def _rank_blocks(self, visits: DataFrame, songs: DataFrame, count: int) -> DataFrame:
-        """Deal each ``cell``'s visits into its ``lanes``, copy its songs to all of them, and rank every lane."""
-        measure, tasks = self._measure, parallelism(visits.sparkSession)
-        carried = visits.drop("cell", "lanes", "excluded", "to_beat")
-        names, schema = carried.columns, carried.withColumn("matches", F.lit(None).cast(MATCHES)).schema
-
-        def in_blocks(rows: DataFrame, lane: Column) -> GroupedData:
-            """Blocks are few and heavy, so they go to the tasks in turn; hashing would leave some tasks idle."""
-            keys = {"task": F.expr(f"int((cell + lane) % {tasks})"), "block": F.expr("shiftleft(cell, 32) + lane")}
-            keyed = rows.withColumn("lane", lane).withColumns(keys).drop("cell", "lanes", "lane")
-            return keyed.repartitionById(tasks, "task").groupBy("task", "block")
-
-        def rank_block(queries: pa.Table, cell: pa.Table) -> pa.Table:
-            return _with_matches(queries, cell, measure, count, names)
-
-        dealt = in_blocks(visits, F.pmod(F.xxhash64("query"), "lanes"))
-        # Both sides may come from one table, and a cogroup can tell their columns apart only if they are made anew.
-        spread = songs.toDF(*songs.columns).repartition(tasks, "song")
-        copied = in_blocks(spread, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        return dealt.cogroup(copied).applyInArrow(rank_block, schema)
+        return lists.join(found, "query", "left").withColumn("matches", best).drop("more")
 
 
 def _as_queries(songs: DataFrame, wanted: DataFrame | None) -> DataFrame:
@@ -144,10 +111,12 @@ def _as_queries(songs: DataFrame, wanted: DataFrame | None) -> DataFrame:
     return chosen.withColumnRenamed("song", "query")
 
 
-def _with_matches(queries: pa.Table, songs: pa.Table, measure: Measure, count: int, carried: list[str]) -> pa.Table:
-    if queries.num_rows == 0 or songs.num_rows == 0:
-        return pa.table({})
-    return queries.select(carried).append_column("matches", best_matches(queries, songs, measure, count))
+def _waves(n_cells: int) -> list[tuple[int, int]]:
+    """The first and last turn of each wave. What the most promising cells yield spares most later visits."""
+    ends = [0]
+    while (end := max(ends[-1], 1) * WAVE_GROWTH) * WAVE_GROWTH < n_cells:
+        ends.append(end)
+    return [(done + 1, last) for done, last in pairwise([*ends, n_cells])]
 
 
 def _merge(lists: DataFrame, count: int) -> DataFrame:

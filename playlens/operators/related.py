@@ -47,9 +47,8 @@ def as_answers(matches: DataFrame) -> DataFrame:
 def as_rows(matches: DataFrame, song_name: str = "related_song", score_name: str = "distance") -> DataFrame:
     """One row per list entry: the other columns, ``place`` from 1, the entry's song and its score."""
     kept = [name for name in matches.columns if name != "matches"]
-    return matches.select(*kept, F.posexplode("matches")).select(
-        *kept, (F.col("pos") + 1).alias("place"), F.col("col.song").alias(song_name), F.col("col.score").alias(score_name)
-    )
+    entry = F.col("col.song").alias(song_name), F.col("col.score").alias(score_name)
+    return matches.select(*kept, F.posexplode("matches")).select(*kept, (F.col("pos") + 1).alias("place"), *entry)
 
 
 def nearest_to(model: DataFrame, song: str | None, size: int = ANSWER_SIZE) -> DataFrame:

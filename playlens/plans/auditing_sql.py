@@ -11,7 +11,7 @@ REQUEST_OUTCOMES = f"""WITH {MODEL}, {PASSED}
 SELECT requester, count(*) FILTER (is_late) AS n_late,
        count(*) FILTER (NOT is_late AND v IS NULL) AS n_unknown,
        count(*) FILTER (NOT is_late AND v IS NOT NULL) AS n_served, max(sent_epoch) AS last_epoch
-FROM judged LEFT JOIN model USING (song) GROUP BY requester"""
+FROM marked LEFT JOIN model USING (song) GROUP BY requester"""
 
 LATEST_REQUEST_PER_SONG = f"""WITH {MODEL}, {PASSED}
 SELECT song, msg_seq, requester, sent_epoch, count(*) OVER (PARTITION BY song) AS n_served

@@ -27,7 +27,7 @@ def fm_predict(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 
 
 def fm_logloss(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Judge the stored weights by their mean log-loss over all samples."""
+    """Evaluate the stored weights by their mean log-loss over all samples."""
     store = Store(spark, data_dir, store_dir)
     return scoring.evaluate(store.source(FM_SAMPLES), store.read(FM_WEIGHTS))
 

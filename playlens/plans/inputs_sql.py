@@ -45,13 +45,13 @@ decoded AS (
     FROM song_requests)"""
 
 PASSED = f"""{DECODED},
-judged AS (
+marked AS (
     SELECT *, EXISTS (
         SELECT 1 FROM decoded earlier
         WHERE earlier.requester = d.requester AND earlier.msg_seq < d.msg_seq
           AND earlier.sent_epoch > d.sent_epoch) AS is_late
     FROM decoded d WHERE requester IS NOT NULL),
-passed AS (SELECT msg_seq, song, requester, sent_epoch FROM judged WHERE NOT is_late)"""
+passed AS (SELECT msg_seq, song, requester, sent_epoch FROM marked WHERE NOT is_late)"""
 
 
 def joined(songs: str) -> str:

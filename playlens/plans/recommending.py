@@ -86,7 +86,7 @@ def recommendation_hit_rate(
 ) -> DataFrame:
     """Tell, place by place, how often the users of the listening log played what the model recommends to them.
 
-    The play counts don't contain that log, so this judges a model by its lists rather than by its error.
+    The play counts don't contain that log, so this rates a model by its lists rather than by its error.
     """
     store = Store(spark, data_dir, store_dir)
     listened = listens.count_plays(store.source(schemas.LISTENS))
@@ -98,7 +98,8 @@ def recommendation_hit_rate(
 def related_for_popular_songs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Put answers for the songs of the chart into the history before anyone asks."""
     store = Store(spark, data_dir, store_dir)
-    chart = materialize(popularity.chart(store.read(schemas.TRIPLETS)).select("song", F.col("place").alias("chart_place")))
+    chart = popularity.chart(store.read(schemas.TRIPLETS))
+    chart = materialize(chart.select("song", F.col("place").alias("chart_place")))
     matches = materialize(chart.join(RelatedSongs(song_model(store)).matches(chart), "song"))
     store.table(schemas.REQUEST_HISTORY).upsert(related.as_answers(matches))
     return related.as_rows(matches)

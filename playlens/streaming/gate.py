@@ -3,7 +3,7 @@
 Grouping the requests by requester in a stateful operator would send all messages of a busy requester
 through one task, and call Python once per requester. Here only summaries are grouped, and many requesters
 share a key. Spark's state store holds their latest times and, for every batch, adds one row per returning
-requester that says what it was before. The requests themselves bypass the state and are judged by the
+requester that says what it was before. The requests themselves bypass the state and are checked by the
 batch rule, which spreads a hot requester over all tasks.
 """
 

@@ -12,8 +12,8 @@ from datetime import UTC, datetime, timedelta
 
 NAMES = [
     "plain", "Plain", " padded ", " ", "NA", "null", "a,b", 'say "hi"', '"', '""', '"quoted"', "back\\",
-    '\\"', "#hash", "pipe|", "café", "café", "～", "\U0001f3b5", "﻿mark", "nul\x00",
-    "\x01low\x1f", "next\x85line ", "100%s", "x" * 2500,
+    '\\"', "#hash", "pipe|", "café", "cafe\u0301", "～", "\U0001f3b5", "\ufeffmark", "nul\x00",
+    "\x01low\x1f", "next\x85line\u2028", "100%s", "x" * 2500,
 ]
 MULTILINE_NAMES = ["two\nlines", "carriage\rreturn", "both\r\nends\r\n", "tab\tbed"]
 COUNTS = [
@@ -24,7 +24,7 @@ COUNTS = [
 HIT = "Velvo Tarn|||Hit"
 SONGS = [HIT, "", "VELVO TARN|||loud", "Velvo  Tarn|||wide", *NAMES, *MULTILINE_NAMES]
 SONGS += [f"Band {n % 7}|||Track {n}" for n in range(90)]
-USERS = ["radio", "", " ", "#1", '"q', "﻿u", "u" * 12, "u" * 13, "\U0001f3b5" * 12, "f" * 40, "f" * 41]
+USERS = ["radio", "", " ", "#1", '"q', "\ufeffu", "u" * 12, "u" * 13, "\U0001f3b5" * 12, "f" * 40, "f" * 41]
 USERS += [f"fan{n}" for n in range(25)]
 
 BROKEN_CSV_LINES = [
@@ -89,13 +89,15 @@ def _listens(draw: random.Random) -> list[tuple]:
 
 def _listen_lines(draw: random.Random) -> list[tuple]:
     names = [*NAMES, ""]
-    records = [[_skewed(draw, USERS), "bad time", "", _skewed(draw, names), "", _skewed(draw, names)] for _ in range(400)]
+    records = [
+        [_skewed(draw, USERS), "bad time", "", _skewed(draw, names), "", _skewed(draw, names)] for _ in range(400)
+    ]
     return [("\t".join(fields),) for fields in [*records, [""], [""] * 5, [""] * 6, ["x"] * 7, ["x"] * 11]]
 
 
 def _profile_lines(draw: random.Random) -> list[tuple]:
     records = [[_skewed(draw, USERS), _skewed(draw, [*NAMES, ""]), draw.choice(COUNTS)] for _ in range(400)]
-    odd = [["﻿first", "s", "1"], [""], ["", "", ""], ["a", "b"], ["a"] * 4, ["user", "song", "count"], [" "] * 3]
+    odd = [["\ufefffirst", "s", "1"], [""], ["", "", ""], ["a", "b"], ["a"] * 4, ["user", "song", "count"], [" "] * 3]
     return [("\t".join(fields),) for fields in odd + records]
 
 
@@ -105,7 +107,7 @@ def _triplet_lines(draw: random.Random) -> list[tuple]:
 
     records = [(_skewed(draw, USERS), _skewed(draw, NAMES), draw.choice(COUNTS)) for _ in range(400)]
     lines = [",".join(map(field, record)) for record in records]
-    return [(line,) for line in ["﻿user,song,count", *lines, *BROKEN_CSV_LINES * 2]]
+    return [(line,) for line in ["\ufeffuser,song,count", *lines, *BROKEN_CSV_LINES * 2]]
 
 
 def _vectors(draw: random.Random, keys: list[str]) -> list[tuple]:

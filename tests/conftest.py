@@ -70,7 +70,7 @@ def at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[N
         "operators.neighbours.index.SMALL_CATALOGUE": 8,
         "operators.neighbours.index.MEDIUM_CATALOGUE": 8,
         "operators.neighbours.index.FEW_QUERIES": 5,
-        "operators.neighbours.index.QUERIES_PER_LANE": 16,
+        "operators.neighbours.visits.QUERIES_PER_LANE": 16,
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"playlens.{name}", value)

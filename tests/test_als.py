@@ -55,7 +55,8 @@ def test_settings_that_cannot_work_are_refused(wrong):
 def test_single_steps_fit_one_side_to_the_stored_other(spark, data_dir):
     rated = usable_ratings(data_dir).values()
     songs, users = servable_vectors(data_dir, "song_vectors"), servable_vectors(data_dir, "user_vectors")
-    user_step, song_step = training.als_user_step(spark, data_dir).collect(), training.als_song_step(spark, data_dir).collect()
+    user_step = training.als_user_step(spark, data_dir).collect()
+    song_step = training.als_song_step(spark, data_dir).collect()
     assert_same_rows([(row[0], *row[2:]) for row in user_step], flat(brute_force.fit_users(rated, songs)))
     assert_same_rows([(row[0], *row[2:]) for row in song_step], flat(brute_force.fit_songs(rated, users)))
     assert sum(row.n_triplets for row in user_step) == sum(song in songs for _, song, _ in rated)

@@ -40,7 +40,7 @@ def load_from(spark, monkeypatch):
 
 
 def test_an_answer_replaces_the_document_of_its_song(spark, store, saved):
-    store.table(schemas.REQUEST_HISTORY).upsert(spark.createDataFrame([(["b"], "a")], "songs array<string>, song string"))
+    store.table(schemas.REQUEST_HISTORY).upsert(spark.createDataFrame([(["b"], "a")], ["songs", "song"]))
     ((documents, options),) = saved
     assert documents.first().asDict() == {"_id": "a", "vectors": ["b"]}
     assert options == {
@@ -68,7 +68,8 @@ def test_messages_become_kafka_records_in_order(spark, store, saved):
     messages = spark.createDataFrame([(2, None, "y"), (1, "a", "x")], "msg_seq long, msg_key string, msg_value string")
     store.topic("requests", BROKER).publish(messages.coalesce(1), "any label")
     ((records, options),) = saved
-    assert [(row.key, row.value, row.headers[0].value) for row in records.collect()] == [("a", "x", b"1"), (None, "y", b"2")]
+    sent = [(row.key, row.value, row.headers[0].value) for row in records.collect()]
+    assert sent == [("a", "x", b"1"), (None, "y", b"2")]
     assert options == {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", "topic": "requests"}
 
 

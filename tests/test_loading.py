@@ -45,7 +45,8 @@ def test_a_load_replaces_the_table_and_accounts_for_every_line(spark, awkward_di
 
 def test_no_line_of_a_profile_is_lost_on_the_way_to_the_ranking(spark, awkward_dir, store_dir):
     popularity.profile_to_popular_songs(spark, awkward_dir, store_dir)
-    ends = [stored_rows(spark, store_dir, spec) for spec in (schemas.PROFILE_REJECTS, schemas.LOAD_REJECTS, schemas.TRIPLETS)]
+    tables = schemas.PROFILE_REJECTS, schemas.LOAD_REJECTS, schemas.TRIPLETS
+    ends = [stored_rows(spark, store_dir, spec) for spec in tables]
     assert all(ends) and sum(map(len, ends)) == len(input_rows(awkward_dir, "profile_lines"))
     assert len({row[0] for row in ends[1] + ends[2]}) == len(ends[1] + ends[2])
 

@@ -28,8 +28,9 @@ def test_the_smallest_keys_are_found_however_they_are_spaced(spark, count):
 
 def test_a_running_maximum_spreads_a_hot_key_over_all_tasks(spark, at_scale):
     # The sequence numbers are so large that neighbours are the same as doubles.
-    columns = "if(id % 3 = 0, 0, id % 50) AS key", f"if(id < 3, NULL, {2**60} + id) AS seq", "id + hash(id) % 200 AS value"
-    rows = spark.range(6000).selectExpr(*columns)
+    rows = spark.range(6000).selectExpr(
+        "if(id % 3 = 0, 0, id % 50) AS key", f"if(id < 3, NULL, {2**60} + id) AS seq", "id + hash(id) % 200 AS value"
+    )
     sliced = with_running_max(rows, ["key"], "seq", window_cuts(rows, "seq"), "value", "so_far")
     whole = rows.withColumn("so_far", F.max("value").over(Window.partitionBy("key").orderBy("seq")))
     assert rows_of(sliced) == rows_of(whole)

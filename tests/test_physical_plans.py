@@ -57,7 +57,8 @@ def test_looking_a_song_up_reaches_the_scan(spark, tiny_dir):
 
 def test_a_round_of_training_shuffles_only_sums_per_song(spark, tiny_dir):
     with RatingMatrix(ratings(Store(spark, tiny_dir)), rank=2) as matrix:
-        users = ridge_per_key(matrix.with_songs(als.varied_start(matrix.songs, 2)), "user_id", ["s0", "s1"], "plays", 1.0)
+        songs = als.varied_start(matrix.songs, 2)
+        users = ridge_per_key(matrix.with_songs(songs), "user_id", matrix.song_columns, "plays", 1.0)
         rated = matrix.with_users(matrix.by_user, users.select("user_id", "vectors"))
         plan = final_plan(ridge_per_key(rated, "song_ix", matrix.user_columns, "plays", 1.0))
     assert re.findall(r"Exchange hashpartitioning\((\w+).*ENSURE_REQUIREMENTS", plan) == ["song_ix"]

@@ -38,7 +38,8 @@ def traffic():
 
 
 def on_a_line(spark, **positions):
-    return small_table(spark, [(song, [x, 0.0, 0.0, 0.0, 0.0]) for song, x in positions.items()], schemas.SONG_VECTORS.schema)
+    rows = [(song, [x, 0.0, 0.0, 0.0, 0.0]) for song, x in positions.items()]
+    return small_table(spark, rows, schemas.SONG_VECTORS.schema)
 
 
 def passed_requests(spark, *songs):
@@ -89,7 +90,8 @@ def test_answers_are_logged_and_published_once_per_batch(spark, folder):
 def test_a_running_server_takes_up_a_new_model_and_sets_garbled_messages_aside(spark, folder):
     model, history = ParquetTable(folder, schemas.SONG_VECTORS), ParquetTable(folder, schemas.REQUEST_HISTORY)
     topic, checkpoint = FolderTopic(folder, "requests"), folder / "checkpoint"
-    handler, garbled = server.update_history(server.LiveModel(model), history), ParquetLog(folder, schemas.INVALID_REQUESTS)
+    handler = server.update_history(server.LiveModel(model), history)
+    garbled = ParquetLog(folder, schemas.INVALID_REQUESTS)
     with running(start_gate(topic.stream(checkpoint), checkpoint, handler, quarantine=garbled)) as query:
         for n, (song, position_of_c) in enumerate([("a", 5.0), ("b", 1.5)]):
             model.replace(on_a_line(spark, a=0.0, b=1.0, c=position_of_c))
