@@ -13,7 +13,7 @@ from playlens.plans.training import retrain
 from playlens.session import build_session, log_to_console
 from playlens.sources.store import Store
 from playlens.sources.tables import ParquetLog
-from playlens.sources.topics import REQUEST_TOPIC
+from playlens.sources.topics import REQUEST_TOPIC, RESULT_TOPIC
 from playlens.streaming.batches import LIVE_INTERVAL_SECONDS, running
 from playlens.streaming.gate import start_gate
 from playlens.streaming.producers import REQUEST_PAUSE_SECONDS, request_startup_songs
@@ -29,12 +29,14 @@ def run(
     *,
     pause_seconds: float = REQUEST_PAUSE_SECONDS,
     keep_serving: bool = False,
+    results_location: str | None = None,
 ) -> Store:
     """Run the application and return the store that holds its model and history.
 
     ``store_location`` is a folder or a MongoDB URI, by default a new folder. ``stream_location`` is a
     folder or ``kafka://host:port``, by default a folder in the store. The model is retrained first if
     ``train`` is "true" in any case. The run ends once the topic is drained, unless ``keep_serving``.
+    With a ``results_location``, answers are also sent to the result topic there.
     """
     store = Store(spark, data_dir, store_location)
     if train.lower() == "true":
@@ -42,10 +44,11 @@ def run(
 
     work, topic = store.stream_folder("app"), store.topic(REQUEST_TOPIC, stream_location)
     model = LiveModel(store.table(schemas.SONG_VECTORS, required=True))
+    results = store.topic(RESULT_TOPIC, results_location) if results_location else None
     server = start_gate(
         topic.stream(work / "checkpoint"),
         work / "checkpoint",
-        update_history(model, store.table(schemas.REQUEST_HISTORY)),
+        update_history(model, store.table(schemas.REQUEST_HISTORY), results),
         quarantine=ParquetLog(work, schemas.INVALID_REQUESTS),
         interval_seconds=LIVE_INTERVAL_SECONDS if keep_serving else 0.0,
     )
@@ -63,6 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder of input tables; never written to")
     parser.add_argument("--store", help="folder or MongoDB URI for the model and the history")
     parser.add_argument("--stream", help="folder or kafka://host:port of the request topic")
+    parser.add_argument("--results", help="folder or kafka://host:port of a topic to send the answers to")
     parser.add_argument("--train", default="false", help="'true' to retrain the model first")
     parser.add_argument("--pause", type=float, default=REQUEST_PAUSE_SECONDS, help="seconds between startup requests")
     parser.add_argument("--keep-serving", action="store_true", help="stay up when the topic is drained")
@@ -71,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     log_to_console()
     spark = build_session(args.master)
-    options = {"pause_seconds": args.pause, "keep_serving": args.keep_serving}
+    options = {"pause_seconds": args.pause, "keep_serving": args.keep_serving, "results_location": args.results}
     store = run(spark, args.data, args.store, args.stream, args.train, **options)
     print(f"All requests are served; files are in {store.root.path}")
 

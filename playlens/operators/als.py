@@ -19,6 +19,7 @@ from playlens.functions import chance
 from playlens.functions.vectors import components, dot
 from playlens.operators import skew
 from playlens.operators.model import RANK
+from playlens.operators.ordering import number_rows
 from playlens.operators.rating_matrix import RatingMatrix
 from playlens.operators.ridge import ridge_per_key
 from playlens.session import materialize
@@ -27,7 +28,7 @@ logger = logging.getLogger(__name__)
 
 START_VALUE = 0.5
 
-# Adds first ``vectors`` of the given rank to a table of ``song, song_ix``.
+# Adds first ``vectors`` of the given rank to a table of ``song, song_id``.
 Start = Callable[[DataFrame, int], DataFrame]
 
 
@@ -65,9 +66,9 @@ def constant_start(value: float = START_VALUE) -> Start:
 
 
 def varied_start(songs: DataFrame, rank: int) -> DataFrame:
-    """A repeatable start that differs from song to song and from component to component."""
-    waves = (START_VALUE + 0.25 * F.sin((j + 1) * F.col("song_ix")) for j in range(rank))
-    return songs.withColumn("vectors", F.array(*waves))
+    """A repeatable start that differs from component to component, and with a song's position by name."""
+    waves = (START_VALUE + 0.25 * F.sin((j + 1) * F.col("position")) for j in range(rank))
+    return number_rows(songs, ["song"], "position", start=0).withColumn("vectors", F.array(*waves))
 
 
 def random_start(seed: int) -> Start:
@@ -168,7 +169,7 @@ def _fit_songs(
     matrix: RatingMatrix, users: DataFrame, settings: AlsSettings, totals: Mapping[str, str] | None = None
 ) -> DataFrame:
     rated = matrix.with_users(matrix.by_user, users)
-    return materialize(_fit(rated, "song_ix", matrix.user_columns, settings, totals))
+    return materialize(_fit(rated, "song_id", matrix.user_columns, settings, totals))
 
 
 def _fit(

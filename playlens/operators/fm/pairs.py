@@ -19,7 +19,7 @@ from playlens.operators.als import Factors, random_start
 from playlens.operators.fm import FACTORS
 from playlens.operators.rating_matrix import RatingMatrix
 from playlens.operators.ridge import ridge_per_key
-from playlens.session import materialize
+from playlens.session import spill
 
 ROUNDS = 3
 PENALTY = 0.1
@@ -41,7 +41,7 @@ def fit(
             rated = matrix.with_songs(songs)
             scored, so_far = (rated, overall_log_odds) if users is None else (matrix.with_users(rated, users), score)
             users = _improve(scored, "user_id", matrix.song_columns, is_positive, so_far)
-            songs = _improve(matrix.with_users(rated, users), "song_ix", matrix.user_columns, is_positive, score)
+            songs = _improve(matrix.with_users(rated, users), "song_id", matrix.user_columns, is_positive, score)
         return Factors(users, matrix.named(songs))
 
 
@@ -51,4 +51,5 @@ def _improve(rated: DataFrame, key: str, fixed: Sequence[str], is_positive: Colu
     lowest_point = F.when(is_positive, 0.25).otherwise(-0.25) / F.col("curvature")
     bounded = rated.withColumn("score", score).withColumn("curvature", curvature).withColumn("target", lowest_point)
     fitted = ridge_per_key(bounded, key, fixed, "target", PENALTY, weight="curvature")
-    return materialize(fitted.select(key, "vectors"))
+    # A checkpoint would keep the size estimated for its joins, and such estimates multiply from step to step.
+    return spill(fitted.select(key, "vectors"))

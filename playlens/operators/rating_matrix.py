@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.vectors import components
 from playlens.operators.ids import Dictionary
 from playlens.operators.skew import Salting, fits_broadcast
-from playlens.session import parallelism
+from playlens.session import materialize, parallelism
 
 # This also bounds the users and songs that a task meets, so it can keep their factors in a hash table.
 RATINGS_PER_TASK = 2_000_000
@@ -20,26 +20,35 @@ RATINGS_PER_TASK = 2_000_000
 class RatingMatrix:
     """``triplet_id, user_id, song, plays`` rows, cached for training. Use it in a ``with``.
 
-    Songs go by a number, ``song_ix``, because their names are long; ``songs`` maps one to the other.
+    Songs go by a number, ``song_id``, because their names are long; ``songs`` maps one to the other. The number
+    is a hash of the name, which takes no join, unless two names turn out to share one.
+
     The ratings are partitioned by user. While the song factors can be broadcast, that is enough: a task
     fits its own users, and only sums per song are shuffled. Otherwise a second copy is partitioned by
     song. Hot users and songs are salted.
     """
 
     def __init__(self, ratings: DataFrame, rank: int) -> None:
-        dictionary = Dictionary(ratings, "song", id_type="bigint")
-        self.songs = dictionary.table.withColumnRenamed("ix", "song_ix")
+        counted = materialize(ratings.groupBy("song").agg(F.count("*").alias("n_rows")))
+        n_songs, n_hashes, n_ratings = counted.agg(F.count("*"), F.count_distinct(song_hash()), F.sum("n_rows")).first()
+        if n_hashes == n_songs:
+            self.songs, encoded = (rows.withColumn("song_id", song_hash()) for rows in (counted, ratings))
+        else:
+            dictionary = Dictionary(ratings, "song", id_type="bigint")
+            self.songs = dictionary.table.withColumnRenamed("ix", "song_id")
+            encoded = dictionary.encode(ratings, "triplet_id", "song_id")
+
         self.user_columns, self.song_columns = ([f"{side}{j}" for j in range(rank)] for side in "us")
-        self._rank, sizes = rank, dictionary.sizes
-        self._tasks = max(parallelism(ratings.sparkSession), math.ceil(sizes.n_rows / RATINGS_PER_TASK))
+        self._rank = rank
+        self._tasks = max(parallelism(ratings.sparkSession), math.ceil((n_ratings or 0) / RATINGS_PER_TASK))
 
         self._user_salting = Salting.from_sample(ratings, "user_id")
-        encoded = dictionary.encode(ratings, "triplet_id", "song_ix").drop("song")
-        encoded = self._user_salting.spread(encoded.withColumn("plays", F.col("plays").cast("double")), "triplet_id")
-        self.by_user, self._by_song = self._lay_out(encoded, self._user_salting), None
-        if not fits_broadcast(sizes.n_values, 8 * rank):
-            self._song_salting = Salting.from_counts(self.songs, "song_ix")
-            self._by_song = self._lay_out(self._song_salting.spread(encoded, "triplet_id"), self._song_salting)
+        compact = encoded.select("triplet_id", "user_id", "song_id", F.col("plays").cast("double"))
+        compact = self._user_salting.spread(compact, "triplet_id")
+        self.by_user, self._by_song = self._lay_out(compact, self._user_salting), None
+        if not fits_broadcast(n_songs, 8 * rank):
+            self._song_salting = Salting.from_counts(self.songs, "song_id")
+            self._by_song = self._lay_out(self._song_salting.spread(compact, "triplet_id"), self._song_salting)
 
     def __enter__(self) -> Self:
         return self
@@ -50,10 +59,10 @@ class RatingMatrix:
             self._by_song.unpersist()
 
     def with_songs(self, factors: DataFrame) -> DataFrame:
-        """Every rating beside its song's factors, from ``song_ix, vectors``, as ``song_columns``."""
-        flat = factors.select("song_ix", *components(F.col("vectors"), self._rank, "s"))
+        """Every rating beside its song's factors, from ``song_id, vectors``, as ``song_columns``."""
+        flat = factors.select("song_id", *components(F.col("vectors"), self._rank, "s"))
         if self._by_song is None:
-            return self.by_user.join(F.broadcast(flat), "song_ix")
+            return self.by_user.join(F.broadcast(flat), "song_id")
         # A task holds hardly two ratings of one user, so rows are smaller to shuffle than their sums would be.
         rated = _join_in_place(self._by_song, flat, self._song_salting)
         return rated.repartition(self._tasks, *self._user_salting.columns)
@@ -67,8 +76,8 @@ class RatingMatrix:
         return _join_in_place(rated, flat, self._user_salting)
 
     def named(self, factors: DataFrame) -> DataFrame:
-        """``song, vectors`` from ``song_ix, vectors``."""
-        return factors.select("song_ix", "vectors").join(self.songs, "song_ix").select("song", "vectors")
+        """``song, vectors`` from ``song_id, vectors``."""
+        return factors.select("song_id", "vectors").join(self.songs, "song_id").select("song", "vectors")
 
     def _lay_out(self, ratings: DataFrame, salting: Salting) -> DataFrame:
         laid_out = ratings.drop("triplet_id").repartition(self._tasks, *salting.columns).persist()
@@ -77,5 +86,9 @@ class RatingMatrix:
         return laid_out
 
 
+def song_hash() -> Column:
+    return F.xxhash64("song")
+
+
 def _join_in_place(laid_out: DataFrame, factors: DataFrame, salting: Salting) -> DataFrame:
     return laid_out.join(salting.copy(factors).hint("shuffle_hash"), salting.columns)

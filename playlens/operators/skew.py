@@ -26,7 +26,7 @@ MAX_SALTS = 2**20
 MAX_HOT_KEYS = 10_000
 
 # Hot keys are found in a sample of this share, unless the input is too small for them to matter.
-SAMPLE_SHARE = 0.01
+SAMPLE_SHARE = 0.002
 NEGLIGIBLE_BYTES = 2 * 2**20
 
 # The library asks for a broadcast only if a table is counted to be this small, hash table included.

@@ -37,14 +37,15 @@ def request_popular_sample(
     *,
     wanted: int = SONGS_TO_REQUEST,
     seed: int = DEFAULT_SEED,
+    stream_location: str | None = None,
 ) -> DataFrame:
     """Request about ``wanted`` popular songs picked at random, as realistic traffic for the server."""
     store = Store(spark, data_dir, store_dir)
-    topic = store.topic(REQUEST_TOPIC)
+    producer = producers.RequestProducer(store.topic(REQUEST_TOPIC, stream_location))
     popular = materialize(popularity.popular(store.read(schemas.TRIPLETS)))
-    picked = sampling.about(popular, "song", wanted, seed, "n_popular")
-    sent = producers.RequestProducer(topic).send(picked, "song", pause_seconds=0)
-    return topic.read().join(sent, "msg_seq").select("msg_key", "msg_value", "plays", "n_popular")
+    picked = producer.send(sampling.about(popular, "song", wanted, seed, "n_popular"), "song", pause_seconds=0)
+    sent = producer.sent().join(picked.withColumnRenamed("song", "msg_key"), "msg_key")
+    return sent.select("msg_key", "msg_value", "plays", "n_popular")
 
 
 def replay_csv_to_topic(
@@ -70,16 +71,18 @@ def replay_csv_to_topic(
     return topic.read().select("msg_key", "msg_value")
 
 
-def replay_csv_as_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def replay_csv_as_requests(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, stream_location: str | None = None
+) -> DataFrame:
     """Request the song of every record in the waiting CSV exports, in file order, as a load test for the server.
 
     Returns the messages as the request topic holds them.
     """
     store = Store(spark, data_dir, store_dir)
-    topic = store.topic(REQUEST_TOPIC)
+    producer = producers.RequestProducer(store.topic(REQUEST_TOPIC, stream_location))
     songs = producers.exported_songs(store.source(schemas.TRIPLET_LINES))
-    sent = producers.RequestProducer(topic).send(songs.select("line_no", "song"), "line_no", pause_seconds=0)
-    return topic.read().join(sent, "msg_seq").select("line_no", "msg_key", "msg_value")
+    producer.send(songs.select("line_no", "song"), "line_no", pause_seconds=0)
+    return producer.sent().drop("arrived_at")
 
 
 def monitor_topic_stream(

@@ -10,7 +10,7 @@ from playlens.functions.messages import list_text
 from playlens.operators import history, listens, model, popularity, related
 from playlens.operators.related import RelatedSongs
 from playlens.plans.inputs import requests, song_model, user_model
-from playlens.session import materialize
+from playlens.session import materialize, spill
 from playlens.sources.store import Store
 
 
@@ -89,7 +89,7 @@ def recommendation_hit_rate(
     The play counts don't contain that log, so this rates a model by its lists rather than by its error.
     """
     store = Store(spark, data_dir, store_dir)
-    listened = listens.count_plays(store.source(schemas.LISTENS))
+    listened = spill(listens.count_plays(store.source(schemas.LISTENS)))
     listeners = user_model(store).join(listened.select("user_id").distinct(), "user_id", "left_semi")
     recommended = related.recommend(listeners, song_model(store), store.read(schemas.TRIPLETS), size)
     return related.hit_rates(recommended, listened)

@@ -15,7 +15,7 @@ from playlens.operators.ingest import LengthLimits
 from playlens.plans import loading
 from playlens.plans.inputs import ratings, song_model, user_model
 from playlens.plans.sampling import DEVELOPMENT_SHARE, store_sample
-from playlens.session import materialize
+from playlens.session import materialize, spill
 from playlens.sources.files import small_table
 from playlens.sources.store import Store
 
@@ -141,7 +141,8 @@ def predict_listened_pairs(spark: SparkSession, data_dir: str, store_dir: str |
     The model has not seen these plays. ``predicted`` is null where it lacks the user or the song.
     """
     store = Store(spark, data_dir, store_dir)
-    pairs = listens.count_plays(store.source(schemas.LISTENS)).withColumn("triplet_id", F.xxhash64(*listens.PAIR))
+    counted = spill(listens.count_plays(store.source(schemas.LISTENS)))
+    pairs = counted.withColumn("triplet_id", F.xxhash64(*listens.PAIR))
     return model.predict(pairs, user_model(store), song_model(store)).drop("triplet_id")
 
 

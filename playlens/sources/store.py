@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,16 @@ from playlens.sources.folders import Folder
 from playlens.sources.tables import ParquetTable, Table
 from playlens.sources.topics import Topic, open_topic
 
+logger = logging.getLogger(__name__)
+
 
 class Store:
     """A writable location laid over a read-only data folder.
 
     A table is read from ``data_dir`` until a job has written it to ``location``, so jobs that share a
     location build on each other's results while the input stays untouched. ``location`` is a folder or
-    a MongoDB URI; without one, output goes to a new folder under ``spark.checkpoint.dir``.
+    a MongoDB URI; without one, output goes to a new folder under ``spark.checkpoint.dir``. A database is
+    the only source of the tables that jobs maintain, so it has to be loaded first.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, location: str | None = None) -> None:
@@ -32,11 +36,14 @@ class Store:
     def root(self) -> Folder:
         """The folder for everything that is kept as files."""
         if self._location is None:
-            return Folder(self.spark, scratch_path(self.spark))
-        if self._in_database:
+            root = Folder(self.spark, scratch_path(self.spark))
+        elif self._in_database:
             digest = hashlib.sha256(self._location.encode()).hexdigest()[:32]
-            return Folder(self.spark, shared_root(self.spark)) / f"playlens-{digest}"
-        return Folder(self.spark, self._location)
+            root = Folder(self.spark, shared_root(self.spark)) / f"playlens-{digest}"
+        else:
+            root = Folder(self.spark, self._location)
+        logger.info("any files of this job go to %s", root.path)
+        return root
 
     def table(self, spec: TableSpec, required: bool = False) -> Table:
         """A table to read or write. One found nowhere is empty, or fails on reading if ``required``."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlens.functions.messages import request_value
+from playlens.functions.messages import request_value, requester_of
 from playlens.functions.text import strip_blanks
 from playlens.operators import ingest
 from playlens.operators.ordering import number_rows
@@ -46,6 +46,10 @@ class RequestProducer:
             self._publish(numbered.where(F.col("msg_seq") == msg_seq))
         return numbered
 
+    def sent(self) -> DataFrame:
+        """This producer's messages, as the topic holds them."""
+        return self.topic.read().where(requester_of(F.col("msg_value")) == self.requester)
+
     def _publish(self, songs: DataFrame) -> None:
         self._last_epoch = max(self._last_epoch, int(time.time()))
         value = request_value(F.lit(self._last_epoch), F.lit(self.requester))

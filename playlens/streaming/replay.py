@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,10 +44,13 @@ class Replay:
         self._waiting, self._delivered = folder / WAITING, (folder / DELIVERED).create()
         self._format = "text" if text_column else "parquet"
         self._schema = (archive.select(text_column) if text_column else archive).schema
+        n_rows = archive.count()
+        if folder.pinned("n_rows", lambda: n_rows) != n_rows:
+            raise ValueError(f"{folder.path} holds the replay of another archive; use a new store for this one")
         if not self._waiting.exists():
-            writer = _with_delivery(archive, order).select(*self._schema.fieldNames(), "delivery").write
-            writer = writer.format(self._format).partitionBy("delivery").option("maxRecordsPerFile", rows_per_file)
-            folder.publish(WAITING, writer)
+            columns = [_as_line(F.col(text_column))] if text_column else archive.columns
+            writer = _with_delivery(archive, n_rows, order).select(*columns, "delivery").write.format(self._format)
+            folder.publish(WAITING, writer.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """What has been and will be delivered. Limit ``files_per_batch`` only if order doesn't matter."""
@@ -92,8 +95,12 @@ def catch_up(table: InputTable, folder: Folder, consumer: Consumer) -> None:
         query.processAllAvailable()
 
 
-def _with_delivery(archive: DataFrame, order: str | None) -> DataFrame:
-    n_rows = archive.count()
+def _as_line(text: Column) -> Column:
+    """Readers drop a U+FEFF at the start of a file, so a line that begins with one gets an empty line before it."""
+    return F.when(text.startswith("\ufeff"), F.concat(F.lit("\n"), text)).otherwise(text)
+
+
+def _with_delivery(archive: DataFrame, n_rows: int, order: str | None) -> DataFrame:
     deliveries = max(MIN_DELIVERIES, math.ceil(n_rows / ROWS_PER_DELIVERY))
     if order is not None:
         return with_slice(archive, order, quantile_cuts(archive, n_rows, order, deliveries), "delivery")

@@ -45,9 +45,17 @@ def log_requests(log: ParquetLog) -> Handler:
     return lambda passed, batch: log.append(passed, batch.label)
 
 
-def update_history(model: LiveModel, history: Table) -> Handler:
-    """Store each answer in the history, in place of the song's earlier one."""
-    return lambda passed, batch: history.upsert(model.answers(passed))
+def update_history(model: LiveModel, history: Table, results: Topic | None = None) -> Handler:
+    """Store each answer in the history, in place of the song's earlier one, and send it to ``results`` if given."""
+    if results is None:
+        return lambda passed, batch: history.upsert(model.answers(passed))
+
+    def handle(passed: DataFrame, batch: Batch) -> None:
+        with cached(model.answers(passed)) as answers:
+            history.upsert(answers)
+            results.publish(_as_messages(passed, answers), batch.label)
+
+    return handle
 
 
 def log_answers(model: LiveModel, log: ParquetLog) -> Handler:
@@ -62,12 +70,7 @@ def log_answers(model: LiveModel, log: ParquetLog) -> Handler:
 
 def publish_answers(model: LiveModel, results: Topic) -> Handler:
     """Send one message per request: the song as its key and the list as its value."""
-
-    def handle(passed: DataFrame, batch: Batch) -> None:
-        texts = model.answers(passed).select("song", list_text(F.col("songs")).alias("msg_value"))
-        results.publish(_with_answers(passed, texts).withColumnRenamed("song", "msg_key"), batch.label)
-
-    return handle
+    return lambda passed, batch: results.publish(_as_messages(passed, model.answers(passed)), batch.label)
 
 
 def answer_through_history(model: LiveModel, history: Table, log: ParquetLog) -> Handler:
@@ -94,3 +97,8 @@ def answer_through_history(model: LiveModel, history: Table, log: ParquetLog) ->
 
 def _with_answers(passed: DataFrame, answers: DataFrame) -> DataFrame:
     return skew.look_up(passed, "msg_seq", {"song": answers})
+
+
+def _as_messages(passed: DataFrame, answers: DataFrame) -> DataFrame:
+    texts = answers.select("song", list_text(F.col("songs")).alias("msg_value"))
+    return _with_answers(passed, texts).withColumnRenamed("song", "msg_key")

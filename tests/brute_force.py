@@ -14,6 +14,23 @@ Rating = tuple[str, str, int]
 Vectors = Mapping[object, np.ndarray]
 
 
+def csv_record(line: str) -> tuple | None:
+    """The first three fields of a line, or None if it is malformed."""
+    fields, rest = [], line + ","
+    for _ in range(3):
+        if rest.startswith('"'):
+            at = 1
+            while at < len(rest) and (rest[at] != '"' or rest[at + 1] == '"'):
+                at += 2 if rest[at] == '"' else 1
+            field, comma, rest = rest[1:at].replace('""', '"'), rest[at + 1 : at + 2], rest[at + 2 :]
+        else:
+            field, comma, rest = rest.partition(",")
+        if comma != ",":
+            return None
+        fields.append(field)
+    return tuple(fields)
+
+
 def varied_start(ratings: Iterable[Rating], rank: int = 5) -> Vectors:
     songs = sorted({song for _, song, _ in ratings})
     return {song: 0.5 + 0.25 * np.sin(np.arange(1, rank + 1) * number) for number, song in enumerate(songs)}

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playlens import schemas
 from playlens.operators import als
@@ -81,6 +82,13 @@ def test_salted_shuffles_train_the_same_model(spark, awkward_dir, at_scale):
     assert_same_rows(flat(trained.songs.collect()), flat(songs))
 
 
+def test_songs_that_share_a_hash_stay_apart(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("playlens.operators.rating_matrix.song_hash", lambda: F.xxhash64("song") % 100)
+    rated = usable_ratings(awkward_dir).values()
+    trained = als.train_songs(ratings(Store(spark, awkward_dir)), als.varied_start, AlsSettings(rank=2, rounds=1))
+    assert_same_rows(flat(trained.collect()), flat(brute_force.als(rated, brute_force.varied_start(rated, 2), 1)[1]))
+
+
 def test_warm_start_goes_on_from_the_stored_model(spark, awkward_dir, store_dir):
     rated, known = usable_ratings(awkward_dir).values(), servable_vectors(awkward_dir, "song_vectors")
     _, songs = brute_force.als(rated, {song: known.get(song, np.full(5, 0.5)) for _, song, _ in rated})

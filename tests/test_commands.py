@@ -5,9 +5,9 @@ import pytest
 from playlens import app, cli, schemas, watch
 from playlens.operators.als import AlsSettings
 from playlens.plans import popularity_sql
-from playlens.sources.topics import FolderTopic
+from playlens.sources.topics import RESULT_TOPIC, FolderTopic
 from playlens.streaming.producers import RequestProducer
-from tests.support import assert_matches_sql, stored_rows, write_tables
+from tests.support import assert_matches_sql, rows_of, stored_rows, write_tables
 
 
 @pytest.mark.parametrize("name", cli.jobs())
@@ -35,7 +35,7 @@ def test_watching_a_topic_shows_its_messages(spark, folder, log):
     assert "1 messages" in log.text and "'a song'" in log.text
 
 
-def test_the_application_trains_only_when_told_to(spark, tmp_path, store_dir):
+def test_the_application_trains_only_when_told_to(spark, tmp_path, folder, store_dir):
     data_dir = write_tables(
         tmp_path / "data",
         song_vectors=[("a", [0.0] * 5), ("old", [1.0] * 5)],
@@ -46,6 +46,7 @@ def test_the_application_trains_only_when_told_to(spark, tmp_path, store_dir):
     app.main(words)
     assert stored_rows(spark, store_dir, schemas.SONG_VECTORS) == []
     assert stored_rows(spark, store_dir, schemas.REQUEST_HISTORY) == [("a", ["a", "old"])]
-    app.main([*words, "--train", "TRUE"])
+    app.main([*words, "--train", "TRUE", "--results", folder.path])
+    assert rows_of(FolderTopic(folder, RESULT_TOPIC).read().select("msg_key", "msg_value")) == [("a", "a, near, far")]
     assert stored_rows(spark, store_dir, schemas.REQUEST_HISTORY) == [("a", ["a", "near", "far"])]
     assert not spark.streams.active

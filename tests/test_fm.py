@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlens import schemas
-from playlens.operators.fm import training
+from playlens.operators.fm import pairs, training
 from playlens.operators.fm.descent import SgdSettings
 from playlens.plans import factorization
+from playlens.plans.inputs import ratings
+from playlens.session import estimated_bytes
 from playlens.sources.store import Store
 from tests import brute_force
 from tests.support import assert_same_rows, input_rows, stored_rows, usable_ratings
@@ -58,6 +60,8 @@ def test_rounds_with_a_penalty_learn_only_from_the_training_samples(spark, reque
             losses = [brute_force.fm_loss(side, weights, MAX_LOSS) for side in (train, valid)]
             assert list(trainer.run_round()) == pytest.approx(losses, abs=1e-9)
             weights = brute_force.fm_round(shards_of(train), weights, passes=2, penalty=0.1)
+            # As if the executors that hold the shards were lost.
+            spark.catalog.clearCache()
         assert_same_rows(flat(trainer.weights().collect()), flat(weights))
 
 
@@ -109,3 +113,8 @@ def test_users_and_songs_as_features_beat_the_base_rate(spark, data_dir):
     assert len(pairs) == len({rating[:2] for rating in usable.values()})
     share = np.mean([row.is_positive for row in scored])
     assert log_loss(scored) <= -0.95 * (share * math.log(share) + (1 - share) * math.log(1 - share))
+
+
+def test_size_estimates_do_not_compound_over_rounds(spark, awkward_dir):
+    users, songs = pairs.fit(ratings(Store(spark, awkward_dir)), F.col("plays") > 5, rounds=6, factors=1)
+    assert max(estimated_bytes(users), estimated_bytes(songs)) < 10**100

@@ -60,5 +60,5 @@ def test_a_round_of_training_shuffles_only_sums_per_song(spark, tiny_dir):
         songs = als.varied_start(matrix.songs, 2)
         users = ridge_per_key(matrix.with_songs(songs), "user_id", matrix.song_columns, "plays", 1.0)
         rated = matrix.with_users(matrix.by_user, users.select("user_id", "vectors"))
-        plan = final_plan(ridge_per_key(rated, "song_ix", matrix.user_columns, "plays", 1.0))
-    assert re.findall(r"Exchange hashpartitioning\((\w+).*ENSURE_REQUIREMENTS", plan) == ["song_ix"]
+        plan = final_plan(ridge_per_key(rated, "song_id", matrix.user_columns, "plays", 1.0))
+    assert re.findall(r"Exchange hashpartitioning\((\w+).*ENSURE_REQUIREMENTS", plan) == ["song_id"]

@@ -3,10 +3,11 @@
 import time
 from collections import Counter
 
-from playlens.plans import messaging, messaging_sql, popularity
+from playlens.plans import messaging, popularity
 from playlens.sources.store import Store
 from playlens.sources.topics import REQUEST_TOPIC, SONG_TOPIC
-from tests.support import assert_matches_sql, input_rows, rows_of, write_tables
+from tests import brute_force
+from tests.support import input_rows, rows_of, write_tables
 
 
 def assert_sent_now_by_one_requester(values):
@@ -39,13 +40,18 @@ def test_a_few_popular_songs_are_requested(spark, small_dir):
     assert_sent_now_by_one_requester([row.msg_value for row in sent])
 
 
-def test_exported_records_are_requested_in_file_order(spark, awkward_dir, store_dir):
-    sent = messaging.replay_csv_as_requests(spark, awkward_dir, store_dir)
-    songs = sent.selectExpr("'key' AS msg_key", "msg_key AS msg_value")
-    assert_matches_sql(songs, messaging_sql.REPLAY_CSV_TO_TOPIC, awkward_dir)
-    held = rows_of(Store(spark, awkward_dir, store_dir).topic(REQUEST_TOPIC).read())
-    assert [row[1:3] for row in held] == [row[1:] for row in rows_of(sent)]
-    assert_sent_now_by_one_requester([row[2] for row in held])
+def test_exported_records_are_requested_in_file_order(spark, awkward_dir):
+    sent = rows_of(messaging.replay_csv_as_requests(spark, awkward_dir))
+    lines = sorted((row["line_no"], row["line_text"]) for row in input_rows(awkward_dir, "triplet_lines"))
+    records = [brute_force.csv_record(text) for _, text in lines if text != "user,song,count"]
+    blanks = "".join(map(chr, range(33)))
+    assert [row[1] for row in sent] == [record[1].strip(blanks) for record in records if record]
+    assert_sent_now_by_one_requester([row[2] for row in sent])
+
+
+def test_a_line_keeps_its_byte_order_mark_when_it_opens_a_replayed_file(spark, tmp_path):
+    data_dir = write_tables(tmp_path, triplet_lines=[(1, "\ufeffuser,song,count")])
+    assert rows_of(messaging.replay_csv_to_topic(spark, data_dir)) == [("key", "song")]
 
 
 def test_a_replay_keeps_to_its_pace(spark, tmp_path, store_dir):

@@ -62,6 +62,12 @@ def test_the_gate_follows_the_rule_across_batches_and_a_restart(spark, folder, a
     assert remembered == everyone if forget_after is None else 7 in remembered and remembered < everyone
 
 
+def test_a_replay_refuses_to_carry_on_with_another_archive(spark, folder):
+    Replay(spark.range(5), folder)
+    with pytest.raises(ValueError, match="another archive"):
+        Replay(spark.range(6), folder)
+
+
 def test_a_batch_that_fails_halfway_is_served_once(spark, awkward_dir, store_dir, monkeypatch):
     upsert, calls = ParquetTable.upsert, []
 

@@ -8,7 +8,7 @@ from playlens import schemas
 from playlens.functions.messages import request_value, requester_of, sent_epoch_of
 from playlens.functions.text import as_int32
 from playlens.operators import ingest
-from tests import awkward
+from tests import awkward, brute_force
 from tests.support import count_of, final_plan
 
 
@@ -20,22 +20,6 @@ def as_lines(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), schemas.LINES)
 
 
-def first_three_fields(line: str) -> tuple | None:
-    fields, rest = [], line + ","
-    for _ in range(3):
-        if rest.startswith('"'):
-            at = 1
-            while at < len(rest) and (rest[at] != '"' or rest[at + 1] == '"'):
-                at += 2 if rest[at] == '"' else 1
-            field, comma, rest = rest[1:at].replace('""', '"'), rest[at + 1 : at + 2], rest[at + 2 :]
-        else:
-            field, comma, rest = rest.partition(",")
-        if comma != ",":
-            return None
-        fields.append(field)
-    return tuple(fields)
-
-
 def test_only_a_sign_and_ascii_digits_make_a_count(spark):
     texts = [*all_strings("+-07 .e\n\x00\x7f٣", 3), *awkward.COUNTS, "2147483647", "-2147483648", None]
     parsed = as_lines(spark, texts).select("line_text", as_int32(F.col("line_text")))
@@ -47,7 +31,7 @@ def test_csv_lines_are_read_strictly(spark):
     for row in ingest.parse_triplet_csv(as_lines(spark, texts)).collect():
         if row.line_text in ("", "user,song,count"):
             assert row.reason == ingest.SKIPPED
-        elif fields := first_three_fields(row.line_text):
+        elif fields := brute_force.csv_record(row.line_text):
             assert (row.user_id, row.song, row.play_count, row.reason) == (*fields, None)
         else:
             assert (row.user_id, row.song, row.play_count, row.reason) == (None, None, None, ingest.MALFORMED)
