@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from playlens import schemas
-from playlens.plans.inputs import ratings
+from playlens.plans.inputs import live_model, ratings
 from playlens.plans.training import retrain
 from playlens.session import build_session, log_to_console
 from playlens.sources.store import Store
@@ -17,7 +17,7 @@ from playlens.sources.topics import REQUEST_TOPIC, RESULT_TOPIC
 from playlens.streaming.batches import LIVE_INTERVAL_SECONDS, running
 from playlens.streaming.gate import start_gate
 from playlens.streaming.producers import REQUEST_PAUSE_SECONDS, request_startup_songs
-from playlens.streaming.server import LiveModel, update_history
+from playlens.streaming.server import update_history
 
 
 def run(
@@ -43,12 +43,11 @@ def run(
         retrain(store, ratings(store))
 
     work, topic = store.stream_folder("app"), store.topic(REQUEST_TOPIC, stream_location)
-    model = LiveModel(store.table(schemas.SONG_VECTORS, required=True))
     results = store.topic(RESULT_TOPIC, results_location) if results_location else None
     server = start_gate(
         topic.stream(work / "checkpoint"),
         work / "checkpoint",
-        update_history(model, store.table(schemas.REQUEST_HISTORY), results),
+        update_history(live_model(store), store.table(schemas.REQUEST_HISTORY), results),
         quarantine=ParquetLog(work, schemas.INVALID_REQUESTS),
         interval_seconds=LIVE_INTERVAL_SECONDS if keep_serving else 0.0,
     )

@@ -7,18 +7,31 @@ from pyspark.sql import DataFrame
 from playlens import schemas
 from playlens.operators import gate, model, triplets
 from playlens.sources.store import Store
+from playlens.streaming.server import LiveModel
 
 
 def ratings(store: Store) -> DataFrame:
     return triplets.usable(store.read(schemas.TRIPLETS))
 
 
+def model_rank(store: Store) -> int:
+    """The number of factors in the served model: the usual one, unless training has noted another."""
+    table = store.table(schemas.MODEL_RANK)
+    noted = table.read().first() if table.version() else None
+    return noted.rank if noted else model.RANK
+
+
 def song_model(store: Store) -> DataFrame:
-    return model.servable(store.read(schemas.SONG_VECTORS))
+    return model.servable(store.read(schemas.SONG_VECTORS), model_rank(store))
 
 
 def user_model(store: Store) -> DataFrame:
-    return model.servable(store.read(schemas.USER_VECTORS))
+    return model.servable(store.read(schemas.USER_VECTORS), model_rank(store))
+
+
+def live_model(store: Store) -> LiveModel:
+    """The song model for a server, which follows the stored one as it is replaced."""
+    return LiveModel(store.table(schemas.SONG_VECTORS, required=True), lambda: model_rank(store))
 
 
 def requests(store: Store) -> DataFrame:

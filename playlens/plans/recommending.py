@@ -9,14 +9,15 @@ from playlens import schemas
 from playlens.functions.messages import list_text
 from playlens.operators import history, listens, model, popularity, related
 from playlens.operators.related import RelatedSongs
-from playlens.plans.inputs import requests, song_model, user_model
+from playlens.plans.inputs import model_rank, requests, song_model, user_model
 from playlens.session import materialize, spill
 from playlens.sources.store import Store
 
 
 def load_song_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Audit the stored model: which songs can be served, and which have a short or broken vector."""
-    return model.audit(Store(spark, data_dir, store_dir).read(schemas.SONG_VECTORS))
+    store = Store(spark, data_dir, store_dir)
+    return model.audit(store.read(schemas.SONG_VECTORS), model_rank(store))
 
 
 def answer_song_request(
@@ -56,7 +57,7 @@ def related_songs_cosine(
 ) -> DataFrame:
     """Find the songs most like each startup song by direction alone, which ignores how much they are played."""
     store = Store(spark, data_dir, store_dir)
-    return related.most_similar(song_model(store), store.source(schemas.STARTUP_SONGS), size)
+    return related.most_similar(song_model(store), store.source(schemas.STARTUP_SONGS), size, model_rank(store))
 
 
 def related_songs_all_approx(

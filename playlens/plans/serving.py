@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playlens import app, schemas
 from playlens.functions.messages import list_text
 from playlens.operators import history
+from playlens.plans.inputs import live_model
 from playlens.sources.folders import Folder
 from playlens.sources.store import Store
 from playlens.sources.tables import ParquetLog
@@ -53,7 +54,7 @@ def serve_requests_stream(spark: SparkSession, data_dir: str, store_dir: str | N
     """Answer the request stream into the history, setting garbled messages aside. Returns the history."""
     store = Store(spark, data_dir, store_dir)
     work, answers = store.stream_folder("history_server"), store.table(schemas.REQUEST_HISTORY)
-    handler = server.update_history(_live_model(store), answers)
+    handler = server.update_history(live_model(store), answers)
     _replay(store, work).run_with_restart(_gate(work, handler, quarantine=ParquetLog(work, schemas.INVALID_REQUESTS)))
     return history.entries(answers.read())
 
@@ -65,7 +66,7 @@ def serve_requests_restart(
     store = Store(spark, data_dir, store_dir)
     work = store.stream_folder("logging_server")
     log = ParquetLog(work, schemas.ANSWERS)
-    _replay(store, work).run_with_restart(_gate(work, server.log_answers(_live_model(store), log)), stop_after_batches)
+    _replay(store, work).run_with_restart(_gate(work, server.log_answers(live_model(store), log)), stop_after_batches)
     return log.read().select("msg_seq", "requester", "song", list_text(F.col("songs")).alias("related"))
 
 
@@ -74,7 +75,7 @@ def serve_with_history_cache_stream(spark: SparkSession, data_dir: str, store_di
     store = Store(spark, data_dir, store_dir)
     work = store.stream_folder("caching_server")
     log = ParquetLog(work, schemas.ANSWERS)
-    handler = server.answer_through_history(_live_model(store), store.table(schemas.REQUEST_HISTORY), log)
+    handler = server.answer_through_history(live_model(store), store.table(schemas.REQUEST_HISTORY), log)
     _replay(store, work).run(_gate(work, handler))
     return log.read().select("msg_seq", "song", "answered_from", list_text(F.col("songs")).alias("related"))
 
@@ -84,7 +85,7 @@ def publish_recommendations_stream(spark: SparkSession, data_dir: str, store_dir
     store = Store(spark, data_dir, store_dir)
     work = store.stream_folder("publishing_server")
     results = FolderTopic(work, RESULT_TOPIC)
-    _replay(store, work).run(_gate(work, server.publish_answers(_live_model(store), results)))
+    _replay(store, work).run(_gate(work, server.publish_answers(live_model(store), results)))
     return drain(results, work / "consumer", ParquetLog(work, schemas.RECEIVED_MESSAGES)).drop("arrived_at")
 
 
@@ -99,7 +100,7 @@ def await_first_recommendations(spark: SparkSession, data_dir: str, store_dir: s
     results, heard = FolderTopic(work, RESULT_TOPIC), ParquetLog(work, schemas.MONITORED_MESSAGES)
     listener = FirstArrival(results.stream(work / "listener"), work / "listener", heard)
     with running(listener.query):
-        _replay(store, work).run(_gate(work, server.publish_answers(_live_model(store), results)))
+        _replay(store, work).run(_gate(work, server.publish_answers(live_model(store), results)))
         listener.wait(timeout_seconds=0)
     return heard.read().select("msg_seq", "msg_key", "msg_value")
 
@@ -126,7 +127,3 @@ def _replay(store: Store, work: Folder) -> Replay:
 
 def _gate(work: Folder, on_passed: Handler, **options: object) -> Consumer:
     return partial(start_gate, checkpoint=work / "checkpoint", on_passed=on_passed, **options)
-
-
-def _live_model(store: Store) -> server.LiveModel:
-    return server.LiveModel(store.table(schemas.SONG_VECTORS, required=True))

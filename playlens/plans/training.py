@@ -13,7 +13,7 @@ from playlens.operators import als, listens, model, sampling, skew, triplets
 from playlens.operators.als import AlsSettings
 from playlens.operators.ingest import LengthLimits
 from playlens.plans import loading
-from playlens.plans.inputs import ratings, song_model, user_model
+from playlens.plans.inputs import model_rank, ratings, song_model, user_model
 from playlens.plans.sampling import DEVELOPMENT_SHARE, store_sample
 from playlens.session import materialize, spill
 from playlens.sources.files import small_table
@@ -66,7 +66,7 @@ def als_varied_start(
     """Train and store user and song factors from a start that lets every factor learn something else."""
     store = Store(spark, data_dir, store_dir)
     users, songs = als.train(ratings(store), als.varied_start, settings)
-    stored = store.save(schemas.USER_VECTORS, users), store.save(schemas.SONG_VECTORS, songs)
+    stored = store.save(schemas.USER_VECTORS, users), _replace_song_model(store, songs, settings.rank)
     return model.as_columns(model.both_sides(*stored), settings.rank)
 
 
@@ -76,7 +76,8 @@ def als_warm_start(
     """Bring the stored song model up to date by training on from it. Songs that nobody plays drop out."""
     store = Store(spark, data_dir, store_dir)
     previous = materialize(model.servable(store.read(schemas.SONG_VECTORS), settings.rank))
-    stored = store.save(schemas.SONG_VECTORS, als.train_songs(ratings(store), als.stored_start(previous), settings))
+    songs = als.train_songs(ratings(store), als.stored_start(previous), settings)
+    stored = _replace_song_model(store, songs, settings.rank)
     flagged = stored.join(previous.select("song", F.lit(True).alias("was_known")), "song", "left")
     return model.as_columns(flagged.fillna({"was_known": False}), settings.rank)
 
@@ -92,7 +93,7 @@ def als_until_converged(
     """Train until a round hardly lowers the objective, store the songs' factors and report every round."""
     store = Store(spark, data_dir, store_dir)
     songs, progress = als.train_until_converged(ratings(store), als.varied_start, settings, stop_ratio)
-    store.table(schemas.SONG_VECTORS).replace(songs)
+    _replace_song_model(store, songs, settings.rank)
     columns = schemas.record(round_no=schemas.INT, objective=schemas.DOUBLE, mse=schemas.DOUBLE)
     return small_table(spark, progress, columns)
 
@@ -100,13 +101,13 @@ def als_until_converged(
 def als_user_step(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fit every user's factors to the stored song model, so that new users need no retraining."""
     store = Store(spark, data_dir, store_dir)
-    return model.as_columns(als.fit_side(ratings(store), "user_id", song_model(store)))
+    return _fit_side(store, "user_id", song_model(store))
 
 
 def als_song_step(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fit every played song's factors to the stored user factors, so that new songs need no retraining."""
     store = Store(spark, data_dir, store_dir)
-    return model.as_columns(als.fit_side(ratings(store), "song", user_model(store)))
+    return _fit_side(store, "song", user_model(store))
 
 
 def als_holdout_predictions(
@@ -132,7 +133,7 @@ def als_holdout_predictions(
 def predict_play_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Predict every recorded count whose user and song the stored model knows."""
     store = Store(spark, data_dir, store_dir)
-    return model.predict(ratings(store), user_model(store), song_model(store), keep_unknown=False)
+    return _predict(store, ratings(store), keep_unknown=False)
 
 
 def predict_listened_pairs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -143,17 +144,33 @@ def predict_listened_pairs(spark: SparkSession, data_dir: str, store_dir: str |
     store = Store(spark, data_dir, store_dir)
     counted = spill(listens.count_plays(store.source(schemas.LISTENS)))
     pairs = counted.withColumn("triplet_id", F.xxhash64(*listens.PAIR))
-    return model.predict(pairs, user_model(store), song_model(store)).drop("triplet_id")
+    return _predict(store, pairs).drop("triplet_id")
 
 
 def stored_model_error(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Tell how many records the stored model can score and how far off it is, as a cue to retrain."""
     store = Store(spark, data_dir, store_dir)
-    return model.prediction_error(model.predict(ratings(store), user_model(store), song_model(store)))
+    return model.prediction_error(_predict(store, ratings(store)))
 
 
 def retrain(store: Store, usable: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """Train the served model on ``usable`` ratings, store it and return it as stored."""
-    stored = store.save(schemas.SONG_VECTORS, als.train_songs_from_constant(usable, settings))
+    stored = _replace_song_model(store, als.train_songs_from_constant(usable, settings), settings.rank)
     logger.info("trained %d songs", stored.count())
     return stored
+
+
+def _replace_song_model(store: Store, songs: DataFrame, rank: int) -> DataFrame:
+    """The rank is noted first, so that a running server which finds the new model finds its rank too."""
+    if rank != model_rank(store):
+        store.table(schemas.MODEL_RANK).replace(small_table(store.spark, [(rank,)], schemas.MODEL_RANK.schema))
+    return store.save(schemas.SONG_VECTORS, songs)
+
+
+def _fit_side(store: Store, key: str, fixed: DataFrame) -> DataFrame:
+    settings = AlsSettings(rank=model_rank(store))
+    return model.as_columns(als.fit_side(ratings(store), key, fixed, settings), settings.rank)
+
+
+def _predict(store: Store, rated: DataFrame, keep_unknown: bool = True) -> DataFrame:
+    return model.predict(rated, user_model(store), song_model(store), model_rank(store), keep_unknown)

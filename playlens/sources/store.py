@@ -35,13 +35,13 @@ class Store:
     @cached_property
     def root(self) -> Folder:
         """The folder for everything that is kept as files."""
-        if self._location is None:
-            root = Folder(self.spark, scratch_path(self.spark))
-        elif self._in_database:
+        if self._in_database:
             digest = hashlib.sha256(self._location.encode()).hexdigest()[:32]
             root = Folder(self.spark, shared_root(self.spark)) / f"playlens-{digest}"
+        elif self._location is None:
+            root = Folder(self.spark, scratch_path(self.spark))
         else:
-            root = Folder(self.spark, self._location)
+            return Folder(self.spark, self._location)
         logger.info("any files of this job go to %s", root.path)
         return root
 

@@ -6,12 +6,14 @@ again after a failure leaves logs, folder topics and the history as a single run
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.messages import list_text
 from playlens.operators import skew
-from playlens.operators.model import servable
+from playlens.operators.model import RANK, servable
 from playlens.operators.related import RelatedSongs
 from playlens.session import cached
 from playlens.sources.tables import ParquetLog, Table
@@ -24,11 +26,11 @@ FROM_MODEL, FROM_HISTORY = "model", "history"
 class LiveModel:
     """Answers from whatever the model table holds at the moment. It is indexed anew only after a change.
 
-    ``version`` is the version of the table that gave the latest answers.
+    ``rank`` tells how many factors the table has now. ``version`` is the version that gave the latest answers.
     """
 
-    def __init__(self, table: Table) -> None:
-        self._table = table
+    def __init__(self, table: Table, rank: Callable[[], int] = lambda: RANK) -> None:
+        self._table, self._rank = table, rank
         self.version: object = None
         self._related: RelatedSongs | None = None
 
@@ -36,7 +38,7 @@ class LiveModel:
         """``song, songs``, once for each requested song that the model knows."""
         version = self._table.version()
         if self._related is None or version != self.version:
-            self._related, self.version = RelatedSongs(servable(self._table.read())), version
+            self._related, self.version = RelatedSongs(servable(self._table.read(), self._rank())), version
         return self._related.answers(requests)
 
 

@@ -9,9 +9,10 @@ from playlens.operators import als
 from playlens.operators.als import AlsSettings
 from playlens.operators.ridge import ridge_per_key
 from playlens.plans import training
-from playlens.plans.inputs import ratings
+from playlens.plans.inputs import live_model, ratings
 from playlens.sources.store import Store
 from tests import brute_force
+from tests.awkward import HIT
 from tests.support import assert_same_rows, is_about, servable_vectors, stored_rows, usable_ratings
 
 
@@ -89,6 +90,17 @@ def test_songs_that_share_a_hash_stay_apart(spark, awkward_dir, monkeypatch):
     assert_same_rows(flat(trained.collect()), flat(brute_force.als(rated, brute_force.varied_start(rated, 2), 1)[1]))
 
 
+def test_a_model_of_another_rank_is_used_with_all_its_factors(spark, awkward_dir, store_dir):
+    usable = usable_ratings(awkward_dir)
+    users, songs = brute_force.als(usable.values(), brute_force.varied_start(usable.values(), 7), rounds=1)
+    training.als_varied_start(spark, awkward_dir, store_dir, settings=AlsSettings(rank=7, rounds=1))
+    expected = [(key, user, song, n, float(users[user] @ songs[song])) for key, (user, song, n) in usable.items()]
+    assert_same_rows(training.predict_play_counts(spark, awkward_dir, store_dir).collect(), expected)
+    answer = live_model(Store(spark, awkward_dir, store_dir)).answers(spark.sql(f"SELECT '{HIT}' AS song")).first()
+    nearest = sorted(np.linalg.norm(vector - songs[HIT]) for vector in songs.values())[:20]
+    assert [np.linalg.norm(songs[song] - songs[HIT]) for song in answer.songs] == pytest.approx(nearest)
+
+
 def test_warm_start_goes_on_from_the_stored_model(spark, awkward_dir, store_dir):
     rated, known = usable_ratings(awkward_dir).values(), servable_vectors(awkward_dir, "song_vectors")
     _, songs = brute_force.als(rated, {song: known.get(song, np.full(5, 0.5)) for _, song, _ in rated})
