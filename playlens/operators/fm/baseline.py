@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from playlens.functions import chance
 from playlens.operators.fm import FACTORS, scoring, training
 from playlens.operators.fm.descent import SgdSettings
-from playlens.operators.ids import Dictionary
 from playlens.schemas import DOUBLE, record
-from playlens.session import spill
+from playlens.session import materialize, parallelism, spill
 
 STEPS = 30
 STEP_SIZE = 0.05
@@ -23,17 +22,18 @@ START_SPREAD = 0.05
 def fit(samples: DataFrame, seed: int = chance.DEFAULT_SEED, factors: int = FACTORS) -> DataFrame:
     """``feature_ix, weights`` for every feature of the samples that has a non-negative index.
 
-    MLlib keeps all weights in one process, so with too many features the sharded training takes over.
+    MLlib keeps all weights in one process, so with too large a matrix the sharded training takes over.
     """
-    entries = scoring.entries(samples, "sample_id", "y").where("feature_ix >= 0")
-    features = Dictionary(entries, "feature_ix", id_type="bigint").table.drop("n_rows")
-    n_features = features.count()
-    if not 0 < n_features <= training.BROADCAST_FEATURES:
+    features = materialize(scoring.entries(samples).where("feature_ix >= 0").select("feature_ix").distinct())
+    last_feature = features.agg(F.max("feature_ix")).first()[0]
+    if last_feature is None or last_feature >= training.BROADCAST_FEATURES:
         settings = SgdSettings(passes=1, rate=STEP_SIZE, shuffle_seed=seed)
         shard = training.random_shards(samples.count(), seed)
-        drawn = chance.vector(F.col("feature_ix"), factors, 2 * START_SPREAD, seed).alias("weights")
-        return training.train(samples, features.select("feature_ix", drawn), shard, STEPS, settings, factors)
+        drawn = chance.vector(F.col("feature_ix"), factors, 2 * START_SPREAD, seed)
+        return training.train(samples, features.withColumn("weights", drawn), shard, STEPS, settings, factors)
 
+    # Every step is a pass over the samples, so it pays to spread them over all tasks first.
+    spread = samples.repartition(parallelism(samples.sparkSession), "sample_id")
     fitted = FMClassifier(
         factorSize=factors,
         fitIntercept=False,
@@ -42,19 +42,20 @@ def fit(samples: DataFrame, seed: int = chance.DEFAULT_SEED, factors: int = FACT
         maxIter=STEPS,
         stepSize=STEP_SIZE,
         seed=seed,
-    ).fit(_as_sparse_vectors(entries.join(F.broadcast(features), "feature_ix"), n_features))
-    by_position = training.weight_table(samples.sparkSession, np.arange(n_features), fitted.factors.toArray())
-    return features.join(by_position.withColumnRenamed("feature_ix", "ix"), "ix").drop("ix")
+    ).fit(_as_sparse_vectors(spread, last_feature + 1))
+    matrix = training.weight_table(samples.sparkSession, np.arange(last_feature + 1), fitted.factors.toArray())
+    return matrix.join(features, "feature_ix", "left_semi")
 
 
-def _as_sparse_vectors(entries: DataFrame, n_features: int) -> DataFrame:
+def _as_sparse_vectors(samples: DataFrame, size: int) -> DataFrame:
     """MLlib's ``label, features``. The vectors are written in their Parquet form, which needs no Python."""
-    gathered = entries.groupBy("sample_id", "y").agg(F.sort_array(F.collect_list(F.struct("ix", "x"))).alias("row"))
+    row = F.sort_array(F.filter("features", lambda entry: (entry["feature_ix"] >= 0) & scoring.has_effect(entry["x"])))
     vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
-        F.lit(n_features).alias("size"),
-        F.col("row.ix").cast("array<int>").alias("indices"),
+        F.lit(size).alias("size"),
+        F.col("row.feature_ix").cast("array<int>").alias("indices"),
         F.col("row.x").alias("values"),
     )
-    labelled = gathered.select((F.col("y") == 1).cast("double").alias("label"), vector.alias("features"))
+    label = (F.col("y") == 1).cast("double")
+    labelled = samples.withColumn("row", row).select(label.alias("label"), vector.alias("features"))
     return spill(labelled, read_as=record(label=DOUBLE, features=VectorUDT()))

@@ -6,7 +6,7 @@ salts for the features that many samples have.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.logistic import log_loss, sigmoid, signed_label
@@ -15,16 +15,21 @@ from playlens.operators import skew
 from playlens.operators.fm import FACTORS
 
 
+def has_effect(x: Column) -> Column:
+    """Whether an entry with this value counts."""
+    return is_finite(x) & (x != 0)
+
+
 def entries(samples: DataFrame, *carried: str) -> DataFrame:
     """``feature_ix, x`` and the ``carried`` columns for every entry that can affect a score."""
     listed = samples.select(*carried, F.inline("features"))
-    return listed.where(F.col("feature_ix").isNotNull() & is_finite(F.col("x")) & (F.col("x") != 0))
+    return listed.where(F.col("feature_ix").isNotNull() & has_effect(F.col("x")))
 
 
 def scores(samples: DataFrame, weights: DataFrame, factors: int = FACTORS) -> DataFrame:
     """Per sample: ``sign`` (its label), ``n_entries`` that count, ``score``, and ``sum<f>`` of x·weight."""
     listed = samples.select("sample_id", signed_label(F.col("y")).alias("sign"), F.inline_outer("features"))
-    counts = is_finite(F.col("x")) & (F.col("x") != 0) & F.col("weights").isNotNull()
+    counts = has_effect(F.col("x")) & F.col("weights").isNotNull()
     weighted = skew.look_up(listed, "sample_id", {"feature_ix": weights}, "left")
     weighted = weighted.withColumn("x", F.when(counts, F.col("x")))
     terms = [f"(x * weights[{f}])" for f in range(factors)]
@@ -68,5 +73,5 @@ def gradient(samples: DataFrame, weights: DataFrame, penalty: float, factors: in
         *(F.expr(f"sum(slope * x * sum{f}) AS pull{f}") for f in range(factors)),
     )
     # A sample's sums include the entry's own term, which is taken out again here.
-    gradients = (f"pull{f} + ({penalty!r}D * n_samples - own_pull) * weights[{f}] AS g{f}" for f in range(factors))
+    gradients = (f"pull{f} + ({penalty}D * n_samples - own_pull) * weights[{f}] AS g{f}" for f in range(factors))
     return weights.join(per_feature, "feature_ix", "left").fillna(0).selectExpr("feature_ix", "n_samples", *gradients)

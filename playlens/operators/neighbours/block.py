@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,8 +16,15 @@ MATCHES = "array<struct<cost: double, song: string, score: double>>"
 # This many queries are screened at a time, which bounds the memory that their pairs take.
 QUERIES_PER_STEP = 32
 
-# Generous for a matrix product of a few dozen terms, relative to the squared lengths of the vectors.
-_SCREENING_ERROR = 1e-13
+# Far more than what rounding, or underflow, can do to a product of vectors with hundreds of components.
+_RELATIVE_ERROR, _ABSOLUTE_ERROR = 1e-12, 1e-300
+
+
+class Pairs(NamedTuple):
+    """Positions of songs, and of the queries that they go with."""
+
+    song: np.ndarray
+    query: np.ndarray
 
 
 def best_matches(queries: pa.Table, songs: pa.Table, measure: Measure, count: int) -> pa.ListArray:
@@ -23,27 +33,13 @@ def best_matches(queries: pa.Table, songs: pa.Table, measure: Measure, count: in
     If ``queries`` has these columns, songs in ``excluded`` and songs dearer than ``to_beat`` are left out.
     A matrix product screens the pairs; the few that remain are scored exactly.
     """
-    songs = songs.sort_by("song")
-    names, points, asking = songs["song"].combine_chunks(), _as_matrix(songs), _as_matrix(queries)
-    to_beat = queries["to_beat"].to_numpy() if "to_beat" in queries.column_names else np.full(len(asking), np.inf)
-    excluded = queries["excluded"] if "excluded" in queries.column_names else pa.nulls(1, pa.list_(pa.string()))
-    n_excluded = pc.list_value_length(excluded).fill_null(0).to_numpy()
-
-    needed = _copy_numbers(points) < count + n_excluded.max()
-    names, points = names.filter(needed), points[needed]
-    barred = pc.index_in(pc.list_flatten(excluded), names).fill_null(-1).to_numpy()
-    barring, barred = np.arange(len(n_excluded)).repeat(n_excluded)[barred >= 0], barred[barred >= 0]
-
-    of_queries, of_songs = measure.as_product(asking, points)
-    lengths = np.linalg.norm(asking, axis=1) + np.linalg.norm(points, axis=1).max()
-    margins = _SCREENING_ERROR * lengths**2 + measure.tie_width
+    asking, given = _as_matrix(queries), queries.column_names
+    to_beat = queries["to_beat"].to_numpy() if "to_beat" in given else np.full(len(asking), np.inf)
+    excluded = queries["excluded"] if "excluded" in given else pa.nulls(len(asking), pa.list_(pa.string()))
+    names, points, barred = _contenders(songs, excluded, count)
 
-    found, step = [], QUERIES_PER_STEP
-    for start in range(0, len(asking), step):
-        some, bars = slice(start, start + step), slice(*barring.searchsorted([start, start + step]))
-        rough = of_songs @ of_queries[some].T.copy()
-        song, query = _screen(rough, margins[some], (barred[bars], barring[bars] - start), count)
-        query += start
+    found = []
+    for song, query in _screen(asking, points, barred, measure, count):
         scores = measure.scores(asking.take(query, axis=0), points.take(song, axis=0))
         costs = measure.costs(scores)
         ranked = np.lexsort((costs, query))
@@ -55,20 +51,39 @@ def best_matches(queries: pa.Table, songs: pa.Table, measure: Measure, count: in
     return pa.ListArray.from_arrays(pa.array(query.searchsorted(np.arange(len(asking) + 1)), pa.int32()), matches)
 
 
-def _screen(
-    rough: np.ndarray, margins: np.ndarray, barred: tuple[np.ndarray, np.ndarray], count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of all entries that may be among the ``count`` smallest of their column.
+def _contenders(songs: pa.Table, excluded: pa.Array, count: int) -> tuple[pa.Array, np.ndarray, Pairs]:
+    """The names and vectors of the songs that can make a list, by name, and the excluded pairs among them."""
+    songs, n_excluded = songs.sort_by("song"), pc.list_value_length(excluded).fill_null(0).to_numpy()
+    points = _as_matrix(songs)
+    needed = _copy_numbers(points) < count + n_excluded.max()
+    names = songs["song"].combine_chunks().filter(needed)
+    song = pc.index_in(pc.list_flatten(excluded), names).fill_null(-1).to_numpy()
+    query = np.arange(len(n_excluded)).repeat(n_excluded)
+    return names, points[needed], Pairs(song[song >= 0], query[song >= 0])
+
+
+def _screen(asking: np.ndarray, points: np.ndarray, barred: Pairs, measure: Measure, count: int) -> Iterator[Pairs]:
+    """For a few queries at a time, all pairs that may be among their query's best ``count``, in the songs' order.
 
-    The rows are dealt into groups; at least ``count`` entries are as small as the ``count``-th of their minima.
+    The songs are dealt into groups; at least ``count`` of them are as good as the ``count``-th best group.
     """
-    n_rows, n_columns = rough.shape
-    groups = min(4 * count, n_rows)
-    rough[barred] = np.inf
-    minima = rough[: n_rows - n_rows % groups].reshape(-1, groups, n_columns).min(axis=0)
-    is_out = rough > np.sort(minima, axis=0)[min(count, groups) - 1] + margins
-    is_out[barred] = True
-    return np.divmod(np.flatnonzero(~is_out), n_columns)
+    of_queries, of_songs = measure.as_product(asking, points)
+    term_sizes = measure.term_sizes(asking, points)
+    groups = min(4 * count, len(points))
+    for start in range(0, len(asking), QUERIES_PER_STEP):
+        some = slice(start, start + QUERIES_PER_STEP)
+        their_bars = slice(*barred.query.searchsorted([some.start, some.stop]))
+        bars = barred.song[their_bars], barred.query[their_bars] - start
+
+        rough = of_songs @ of_queries[some].T.copy()
+        rough[bars] = np.inf
+        minima = rough[: len(rough) - len(rough) % groups].reshape(-1, groups, rough.shape[1]).min(axis=0)
+        cut = np.sort(minima, axis=0)[min(count, groups) - 1]
+        margin = _RELATIVE_ERROR * (term_sizes[some] + abs(cut)) + _ABSOLUTE_ERROR + measure.tie_width
+        is_out = rough > cut + margin
+        is_out[bars] = True
+        song, query = np.divmod(np.flatnonzero(~is_out), rough.shape[1])
+        yield Pairs(song, query + start)
 
 
 def _copy_numbers(points: np.ndarray) -> np.ndarray:

@@ -43,6 +43,10 @@ class Measure(ABC):
         """Vectors whose dot products put each query's songs in the order of their costs, but for rounding."""
         return queries, -songs
 
+    def term_sizes(self, queries: np.ndarray, songs: np.ndarray) -> np.ndarray:
+        """Per query, how large the terms can be that cancel in those products; their rounding errors remain."""
+        return abs(queries).sum(axis=1) * abs(songs).max()
+
     @abstractmethod
     def bound(self, centre: Sequence[float]) -> Column:
         """``centre`` is the point from which the boxes' ``reach`` is measured."""
@@ -67,6 +71,10 @@ class Distance(Measure):
     def as_product(self, queries: np.ndarray, songs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.c_[queries, np.ones(len(queries))], np.c_[-2 * songs, np.square(songs).sum(axis=1)]
 
+    def term_sizes(self, queries: np.ndarray, songs: np.ndarray) -> np.ndarray:
+        """Terms cancel only for songs that are about as long as the query."""
+        return np.square(2 * queries).sum(axis=1)
+
     def bound(self, centre: Sequence[float]) -> Column:
         gap = "greatest(low{j} - x{j}, x{j} - high{j}, 0D)"
         return _summed(f"{gap} * {gap}", len(centre)) * self.slack

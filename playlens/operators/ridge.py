@@ -52,19 +52,18 @@ def ridge_per_key(
 
 
 def _solve_in_columns(equations: DataFrame, rank: int, ridge: str, kept: list[str]) -> DataFrame:
-    columns = equations.columns
+    """``c<i>_<p>`` is an entry of A once the columns before p are eliminated; b is treated as one more row of A."""
     for p in range(rank):
-        pivot = f"(greatest(a{p}_{p}, 0D) + {ridge})"
-        reduced = {f"a{p}_{p}": pivot}
-        for i in range(p + 1, rank):
-            reduced[f"b{i}"] = f"b{i} - a{i}_{p} / {pivot} * b{p}"
-            reduced |= {f"a{i}_{j}": f"a{i}_{j} - a{i}_{p} / {pivot} * a{j}_{p}" for j in range(p + 1, i + 1)}
-        equations = equations.selectExpr(*(f"{reduced[c]} AS {c}" if c in reduced else c for c in columns))
+        column = {i: f"a{i}_{p}" for i in range(p, rank)} | {rank: f"b{p}"}
+        for i in column:
+            column[i] += "".join(f" - c{i}_{q} / c{q}_{q} * c{p}_{q}" for q in range(p))
+        column[p] = f"greatest({column[p]}, 0D) + {ridge}"
+        equations = equations.selectExpr("*", *(f"{entry} AS c{i}_{p}" for i, entry in column.items()))
     for p in reversed(range(rank)):
-        known = "".join(f" - a{i}_{p} * w{i}" for i in range(p + 1, rank))
-        equations = equations.selectExpr("*", f"(b{p}{known}) / a{p}_{p} AS w{p}")
+        known = "".join(f" - c{i}_{p} * w{i}" for i in range(p + 1, rank))
+        equations = equations.selectExpr("*", f"(c{rank}_{p}{known}) / c{p}_{p} AS w{p}")
     vector = ", ".join(f"w{p}" for p in range(rank))
-    explained = " + ".join(f"b{p} * b{p} / a{p}_{p}" for p in range(rank))
+    explained = " + ".join(f"c{rank}_{p} * c{rank}_{p} / c{p}_{p}" for p in range(rank))
     return equations.selectExpr(*kept, f"array({vector}) AS vectors", f"{explained} AS explained")
 
 
