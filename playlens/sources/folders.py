@@ -32,13 +32,11 @@ class Folder:
         file_system.mkdirs(path)
         return self
 
-    def children(self) -> list[str]:
-        """The sorted names of the entries that Spark does not treat as hidden."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def children(self, pattern: str = "[^_.]*", last: int | None = None) -> list[str]:
+        """The sorted names that match a glob, or the ``last`` of them; by default all that Spark does not hide."""
+        file_system, path = (self / pattern)._resolve()
+        found = file_system.globStatus(path) or []
+        return [found[at].getPath().getName() for at in range(len(found))[-last if last else 0 :]]
 
     def publish(self, name: str, writer: DataFrameWriter) -> None:
         """Write the new subfolder ``name`` so that readers see all of its files or none."""

@@ -21,7 +21,9 @@ from playlens.sources.folders import Folder
 # After this many upserts the table is rewritten as one snapshot, which keeps reads cheap.
 UPSERTS_PER_SNAPSHOT = 32
 
+# A write's folder is called <version>-snapshot, <version>-upsert or <version>-upsert-<label>.
 _SNAPSHOT, _UPSERT = "snapshot", "upsert"
+_VERSION_DIGITS = 10
 _CHANGE_FIELDS = record(change_no=LONG, is_deleted=BooleanType())
 
 
@@ -50,7 +52,7 @@ class ParquetTable:
 
     def version(self) -> int:
         """A number that grows with every write; 0 before the first."""
-        writes = self.folder.children()
+        writes = self.folder.children(last=1)
         return int(writes[-1].split("-")[0]) if writes else 0
 
     def read(self) -> DataFrame:
@@ -94,19 +96,25 @@ class ParquetTable:
 
     def has_applied(self, label: str) -> bool:
         """Whether an upsert with this label has been completed."""
-        return any(_kind(name) == _upsert_name(label) for name in self.folder.children())
+        return bool(self.folder.children(f"{'?' * _VERSION_DIGITS}-{_upsert_name(label)}"))
 
     def superseded(self) -> list[str]:
-        """Paths that new readers no longer need, for a retention job to clear. The library keeps them."""
+        """Paths that new readers no longer need, for a retention job to clear. The library keeps them.
+
+        Labelled upserts are not among them, because :meth:`has_applied` goes by their names.
+        """
         writes = self.folder.children()
-        return [(self.folder / name).path for name in writes[: _last_snapshot(writes)]]
+        old = writes[: _last_snapshot(writes)]
+        return [(self.folder / name).path for name in old if _kind(name) in (_SNAPSHOT, _UPSERT)]
 
     def _current(self) -> list[str]:
-        writes = self.folder.children()
+        writes = self.folder.children(last=UPSERTS_PER_SNAPSHOT + 1)
+        if _SNAPSHOT not in map(_kind, writes) and len(writes) > UPSERTS_PER_SNAPSHOT:
+            writes = self.folder.children()
         return writes[_last_snapshot(writes) :]
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        self.folder.publish(f"{self.version() + 1:010d}-{kind}", rows.write.format("parquet"))
+        self.folder.publish(f"{self.version() + 1:0{_VERSION_DIGITS}d}-{kind}", rows.write.format("parquet"))
 
 
 def _kind(name: str) -> str:

@@ -55,8 +55,9 @@ def start_gate(
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             on_passed(gate.passing(rows, forget_after), batch)
-            if quarantine is not None:
-                quarantine.append(rows.where("NOT is_valid"), batch.label)
+            garbled = rows.where("NOT is_valid")
+            if quarantine is not None and not garbled.isEmpty():
+                quarantine.append(garbled, batch.label)
 
     return start_stream(with_memory, checkpoint, handle, interval_seconds=interval_seconds)
 

@@ -42,7 +42,8 @@ def test_a_reader_keeps_its_state_and_a_failed_write_changes_nothing(spark, fold
         table.upsert(before.withColumn("plays", F.raise_error("on purpose").cast("long")), label="July")
     assert rows_of(before) == [("a", 1), ("b", 2)]
     assert rows_of(table.read()) == [("a", 10), ("b", 20)]
-    assert table.has_applied("May/June") and not table.has_applied("July")
+    assert table.has_applied("May/June") and not any(map(table.has_applied, ["July", "May", "*"]))
+    assert [Path(path).name for path in table.superseded()] == ["0000000001-snapshot"]
 
 
 def test_a_log_takes_each_batch_once(spark, folder):
