@@ -117,6 +117,14 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Forget all shuffle output and all cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

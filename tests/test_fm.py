@@ -15,7 +15,7 @@ from playlens.plans.inputs import ratings
 from playlens.session import estimated_bytes
 from playlens.sources.store import Store
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, stored_rows, usable_ratings
+from tests.support import assert_same_rows, input_rows, lose_executors, stored_rows, usable_ratings
 
 MAX_LOSS = math.log(1e15)
 
@@ -60,8 +60,7 @@ def test_rounds_with_a_penalty_learn_only_from_the_training_samples(spark, reque
             losses = [brute_force.fm_loss(side, weights, MAX_LOSS) for side in (train, valid)]
             assert list(trainer.run_round()) == pytest.approx(losses, abs=1e-9)
             weights = brute_force.fm_round(shards_of(train), weights, passes=2, penalty=0.1)
-            # As if the executors that hold the shards were lost.
-            spark.catalog.clearCache()
+            lose_executors(spark)
         assert_same_rows(flat(trainer.weights().collect()), flat(weights))
 
 

@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from playlens.cli import jobs
-from tests.support import assert_matches_sql, final_plan
+from tests.support import assert_matches_sql, final_plan, lose_executors
 
 
 def sql_of(job) -> str | None:
@@ -51,6 +51,20 @@ def test_job_matches_its_sql_at_scale(spark, awkward_dir, at_scale, name):
     assert_matches_sql(job(spark, awkward_dir), sql_of(job), awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["encode_ratings", "train_song_model", "related_songs_for_requests"])
+def test_job_survives_losing_its_executors_after_every_checkpoint(spark, awkward_dir, at_scale, monkeypatch, name):
+    frame = type(spark.range(0))
+    checkpoint, job = frame.checkpoint, jobs()[name]
+
+    def checkpoint_and_lose(rows):
+        stored = checkpoint(rows)
+        lose_executors(spark)
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint_and_lose)
+    assert_matches_sql(job(spark, awkward_dir), sql_of(job), awkward_dir)
+
+
 @pytest.mark.parametrize("name", UNSTATED)
 def test_other_jobs_cope_with_empty_tables(spark, empty_dir, name):
     assert len(jobs()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
