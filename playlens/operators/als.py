@@ -62,6 +62,7 @@ class Progress(NamedTuple):
 
 
 def constant_start(value: float = START_VALUE) -> Start:
+    """The same value in every component of every song; see :func:`train_songs_from_constant`."""
     return lambda songs, rank: songs.withColumn("vectors", F.array_repeat(F.lit(value), rank))
 
 

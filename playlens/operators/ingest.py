@@ -30,6 +30,7 @@ class LengthLimits:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The lines that are good records."""
     return parsed.where("reason IS NULL")
 
 

@@ -11,6 +11,7 @@ from playlens.streaming.server import LiveModel
 
 
 def ratings(store: Store) -> DataFrame:
+    """The play counts that models can learn from."""
     return triplets.usable(store.read(schemas.TRIPLETS))
 
 
@@ -22,10 +23,12 @@ def model_rank(store: Store) -> int:
 
 
 def song_model(store: Store) -> DataFrame:
+    """The stored song factors that can be served."""
     return model.servable(store.read(schemas.SONG_VECTORS), model_rank(store))
 
 
 def user_model(store: Store) -> DataFrame:
+    """The stored user factors that can be served."""
     return model.servable(store.read(schemas.USER_VECTORS), model_rank(store))
 
 

@@ -139,6 +139,7 @@ def export(store: Store, name: str, records: DataFrame, header: bool = True) ->
 
 
 def convert_profile(store: Store) -> DataFrame:
+    """Export the provider's records as CSV and read them back; its other lines go to a quarantine."""
     parsed = ingest.parse_profile(store.source(schemas.PROFILE_LINES))
     store.table(schemas.PROFILE_REJECTS).replace(ingest.rejected(parsed))
     return export(store, "profile_csv", ingest.accepted(parsed).select(schemas.TRIPLET_FIELDS.fieldNames()))

@@ -62,4 +62,5 @@ def split_play_totals(
 
 
 def store_sample(store: Store, share: float, seed: int) -> DataFrame:
+    """Refill the development table and return it as stored."""
     return store.save(SAMPLED_TRIPLETS, sampling.bernoulli(store.read(TRIPLETS), "triplet_id", share, seed))
