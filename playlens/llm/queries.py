@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import bpe, pii, quality, secret_scan, spans, text_measures, token_store
+from playlens.llm import (
+    bpe,
+    exact_dedup,
+    jaccard,
+    language,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    spans,
+    text_measures,
+    token_store,
+)
 from playlens.llm.corpus import read_documents
 from playlens.llm.tokens import tokenizer_file
 from playlens.session import scratch_path
@@ -14,6 +26,24 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of five-word shingles and the smallest id that a chain of near copies leads to."""
+    return jaccard.near_copy_groups(read_documents(spark, data_dir))
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language by a model that never saw the labels of the quarter that is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    documents = read_documents(spark, data_dir)
+    identified = language.identify(documents, language.fit(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document, its length, checksum and place in a sequence of at most 2,048 tokens."""
+    return packing.pack(read_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its e-mail addresses, IP addresses, cards and phone numbers counted, and all personal data listed."""
     found = pii.find(read_documents(spark, data_dir)).select("doc_id", "spans")
@@ -27,6 +57,11 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return token_store.with_checksums(token_store.read(spark, path))
 
 
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many have its text but for white space, and which of them stays."""
+    return exact_dedup.copy_groups(read_documents(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the text decoded from them."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)

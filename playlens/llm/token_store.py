@@ -7,7 +7,6 @@ rows it wants. ``parts`` has a row per writing task with the number of ids befor
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -20,16 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlens.llm.batches import as_lists, bounded, flattened
+from playlens.llm.blocks import tasks_for
 from playlens.llm.tokens import END_ID, LibraryEncoder, checksums
-from playlens.session import estimated_bytes, parallelism
 from playlens.sources.files import small_table
 
-INPUT_BYTES_PER_PART = 256 * 2**20
-
-# Bounds the table of parts, which is collected and broadcast.
-MAX_PARTS = 1_000_000
-
 _TOKENS = "doc_id bigint, part int, start_in_part bigint, n_tokens bigint, ids array<int>"
+
+# The number of tasks is capped, which bounds this table. It is collected and broadcast.
 _PARTS = "part int, part_start bigint"
 
 
@@ -84,7 +80,7 @@ def write(
     # Texts are sorted before they are encoded: they are smaller than their ids, and a range sort reads its input twice.
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     order = F.col("doc_id"), F.xxhash64("text")
-    in_order = texts.repartitionByRange(_n_parts(texts), *order).sortWithinPartitions(*order)
+    in_order = texts.repartitionByRange(tasks_for(texts), *order).sortWithinPartitions(*order)
     in_order.mapInArrow(encoded, _TOKENS).write.options(**layout.options()).save(f"{path}/tokens", "orc")
 
     sizes = sorted(_tokens(spark, path).groupBy("part").sum("n_tokens").collect())
@@ -118,9 +114,3 @@ def with_checksums(stored: DataFrame) -> DataFrame:
 
 def _tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_TOKENS).orc(f"{path}/tokens")
-
-
-def _n_parts(texts: DataFrame) -> int:
-    """By the size of the input. The optimizer overestimates joins wildly, so its number of tasks is a ceiling."""
-    by_size = min(math.ceil(estimated_bytes(texts) / INPUT_BYTES_PER_PART), texts.rdd.getNumPartitions())
-    return min(max(parallelism(texts.sparkSession), by_size), MAX_PARTS)
