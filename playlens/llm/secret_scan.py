@@ -91,19 +91,15 @@ class Ownership:
 
 
 def scan(
-    documents: DataFrame,
-    ownership: Ownership = Ownership(),
-    detectors: Sequence[Detector] = DETECTORS,
-    carried: Sequence[str] = ("doc_id",),
+    documents: DataFrame, ownership: Ownership = Ownership(), detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
-    """The ``carried`` columns of every row, and ``spans``: its secrets by start, then in the order of ``detectors``.
+    """The ``doc_id`` of every row, and ``spans``: its secrets by start, then in the order of ``detectors``.
 
     A span has ``kind, start, end, secret_start, secret_sha256, looks_live, n_repositories, n_owners`` and a
     ``verdict``: example, live or unclear. A null or empty text has none. Repeated rows get equal results and add
-    nothing to the counts. Columns that are not carried are ignored, whatever their names.
+    nothing to the counts. Other columns are ignored, whatever their names.
     """
-    judged = _judged(documents, ownership, detectors, carried)
-    return judged.select(*(F.col("row")[name].alias(name) for name in carried if name != "spans"), "spans")
+    return _judged(documents, ownership, detectors, carried="doc_id").select("row.doc_id", "spans")
 
 
 def redact(
@@ -114,7 +110,7 @@ def redact(
     A null text stays null. If there is a column ``n_chars``, it follows the texts that change.
     """
     private = F.filter("spans", lambda span: span["verdict"] != EXAMPLE)
-    judged = _judged(documents, ownership, detectors, documents.columns).withColumn("spans", private)
+    judged = _judged(documents, ownership, detectors, carried="*").withColumn("spans", private)
     masked = judged.withColumn("masked", spans.masked(F.col("row.text"), F.col("spans"), start="secret_start"))
     changed = {
         "text": F.col("masked"),
@@ -128,15 +124,13 @@ def _looks_live(secret: Column) -> Column:
     return secret.rlike("[0-9]") & secret.rlike("[A-Za-z]") & ~secret.rlike(_PLACEHOLDER) & varied
 
 
-def _judged(
-    documents: DataFrame, ownership: Ownership, detectors: Sequence[Detector], carried: Sequence[str]
-) -> DataFrame:
-    """``row, spans``. The texts are searched once, and rows without candidates are never shuffled."""
+def _judged(documents: DataFrame, ownership: Ownership, detectors: Sequence[Detector], carried: str) -> DataFrame:
+    """``carried`` as the struct ``row``, and ``spans``. Texts are searched once; those without a match never move."""
     found = spans.in_text_order([detector.find(text_or_empty()) for detector in detectors])
     scanned = spill(
         documents.select(
             F.monotonically_increasing_id().alias("row_id"),
-            F.struct(*carried).alias("row"),
+            F.struct(carried).alias("row"),
             F.col(ownership.repository).alias("repository"),
             F.col(ownership.owner).alias("owner"),
             found.alias("candidates"),
