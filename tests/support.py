@@ -6,6 +6,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -117,6 +118,23 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the physical plan of every query run in it, those of writes included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_first() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList().reverseIterator()
+        while executions.hasNext():
+            yield executions.next()
+
+    last_before = next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    for execution in takewhile(lambda execution: execution.executionId() > last_before, newest_first()):
+        plans.insert(0, execution.physicalPlanDescription())
+
+
 def lose_executors(spark: SparkSession) -> None:
     """Forget all shuffle output and all cached blocks, as the loss of every executor would."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
