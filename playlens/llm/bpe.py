@@ -104,7 +104,10 @@ class BpeCodec(ChunkEncoder):
     def vocabulary(self) -> Vocabulary:
         return Vocabulary(json.loads(self.definition))
 
-    def encode_chunk(self, chunk: str) -> list[int]:
+    def encode_chunks(self, chunks: Sequence[str]) -> Iterator[list[int]]:
+        return map(self._ids, chunks)
+
+    def _ids(self, chunk: str) -> list[int]:
         ids = []
         for at, part in enumerate(self._special_pattern.split(chunk)):
             if at % 2:

@@ -1,16 +1,16 @@
 """Token ids of whole texts, at the cost of encoding only their distinct words.
 
-Tokenizers that split text into words never merge across a space that follows other text. So texts are cut there into
-chunks, each distinct chunk is encoded once, and the ids are put together by array operations.
+Tokenizers that split text into words never merge across the start of white space, nor from a letter into a comma or
+full stop. So texts are cut there into chunks, each distinct chunk is encoded once, and array operations join the ids.
 """
 
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -18,22 +18,30 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from playlens.llm.batches import as_lists, flattened, offsets_of, pieces_of, utf8
+from playlens.llm.batches import as_lists, cuts_by_size, flattened, pieces_of, utf8
 
 END_ID = 0
 
-# A worker remembers the ids of so many short chunks, and starts afresh beyond that.
-REMEMBERED_CHUNKS = 600_000
-_LONGEST_REMEMBERED = 40
+# A worker remembers the ids of so many short chunks, those that it has met most recently.
+REMEMBERED_CHUNKS = 1_000_000
+_LONGEST_REMEMBERED = 32
+_MEMORY = pa.schema({"chunk": pa.large_string(), "ids": pa.list_(pa.int32())})
+
+_CHARACTERS_PER_CALL = 2**14
+
+_IS_SPACE, _IS_LETTER, _IS_STOP = (
+    np.isin(np.arange(256), list(characters.encode())) for characters in (string.whitespace, string.ascii_letters, ",.")
+)
 
 # The last byte but one of every white-space character beyond ASCII is among these.
 _MAYBE_WIDE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xC2))
 
-_PROBE = "It's  a test of the cuts: 12 345 ,\n \n ünïcode  ends. "
+_PROBE = "It's  a test,of the.cuts: 12 345 ,\n \n ünïcode  ends.\n\nSo\tit, too... "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -46,14 +54,15 @@ class ChunkEncoder(ABC):
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self._remembered: dict[str, bytes] = {}
+        self._memory = pa.record_batch([[], []], schema=_MEMORY)
 
     @classmethod
     def shared(cls, spark: SparkSession, path: str) -> Broadcast[Self]:
         """One encoder for each Python worker. Only the machine that submits the job needs the file."""
         definition = Path(path).read_text(encoding="utf-8")
         trial = cls(definition)
-        if trial.encode(pa.array([_PROBE]))[0].tolist() != trial.library.encode(_PROBE, add_special_tokens=False).ids:
+        probe = _PROBE + " x ".join(token.content for token in trial.library.get_added_tokens_decoder().values())
+        if trial.encode(pa.array([probe]))[0].tolist() != trial.library.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"{path} does not encode word by word")
         return spark.sparkContext.broadcast(cls(definition))
 
@@ -65,36 +74,51 @@ class ChunkEncoder(ABC):
         return tokenizer
 
     @abstractmethod
-    def encode_chunk(self, chunk: str) -> Sequence[int]:
-        """The ids of a word with the white space before it, or of any longer text."""
+    def encode_chunks(self, chunks: Sequence[str]) -> Iterable[Sequence[int]]:
+        """The ids of each chunk, which is a word with the white space before it or any longer text."""
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end_id`` if given, and the offsets between the texts."""
         chunks, first_chunks = _chunks(texts)
         distinct = chunks.dictionary_encode()
-        packed = [self._remembered.get(chunk) or self._learn(chunk) for chunk in distinct.dictionary.to_numpy(False)]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        by_chunk = as_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes))
-        ids, chunk_offsets = flattened(by_chunk.take(distinct.indices))
+        ids, chunk_offsets = flattened(self._ids_of(distinct.dictionary).take(distinct.indices))
         offsets = chunk_offsets[first_chunks]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _learn(self, chunk: str) -> bytes:
-        packed = array("i", self.encode_chunk(chunk)).tobytes()
-        if len(self._remembered) >= REMEMBERED_CHUNKS:
-            self._remembered.clear()
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            self._remembered[chunk] = packed
-        return packed
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """Encode the chunks that are not remembered, and move all of them to the front of the memory."""
+        places = pc.index_in(self._memory["chunk"], distinct).fill_null(-1).to_numpy()
+        is_recalled, is_new = places >= 0, np.ones(len(distinct), bool)
+        is_new[places[is_recalled]] = False
+        new = distinct.filter(is_new)
+        learned = pa.record_batch([new, list(self.encode_chunks(new.to_pylist()))], schema=_MEMORY)
+        current = pa.concat_batches([self._memory.filter(is_recalled), learned])
+
+        short = current.filter(pc.binary_length(current["chunk"]).to_numpy() <= _LONGEST_REMEMBERED)
+        self._memory = pa.concat_batches([short, self._memory.filter(~is_recalled)])[:REMEMBERED_CHUNKS]
+        return current["ids"].take(np.append(places[is_recalled], np.flatnonzero(is_new)).argsort())
 
 
 class LibraryEncoder(ChunkEncoder):
     """Leaves the encoding itself to the ``tokenizers`` library."""
 
-    def encode_chunk(self, chunk: str) -> Sequence[int]:
-        return self.library.encode(chunk, add_special_tokens=False).ids
+    def encode_chunks(self, chunks: Sequence[str]) -> Iterator[Sequence[int]]:
+        """A call costs more than a word does, so one call takes many chunks, kept apart by a special token."""
+        special = [(token.content, token_id) for token_id, token in self.library.get_added_tokens_decoder().items()]
+        separator, separator_id = min(special, default=("", None))
+        for start, stop in cuts_by_size(np.fromiter(map(len, chunks), np.int64, len(chunks)), _CHARACTERS_PER_CALL):
+            some = chunks[start:stop]
+            if separator_id is None or separator in "".join(some):
+                yield from map(self._ids, some)
+            else:
+                ids = self._ids(separator.join(some))
+                ends = [-1, *np.flatnonzero(np.equal(ids, separator_id)).tolist(), len(ids)]
+                yield from (ids[before + 1 : end] for before, end in pairwise(ends))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def checksums(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -106,10 +130,11 @@ def checksums(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All chunks of the texts, and the offsets between the chunks of one text and the next."""
     data, offsets = utf8(texts)
-    spaces = np.flatnonzero(data[1:] == 0x20) + 1
-    last = data[spaces - 1]
-    follows_text = (last > 0x20) & ((last < 0x80) | ~_MAYBE_WIDE_SPACE[data[spaces - 2]])
+    places = np.flatnonzero(data[1:] <= ord(".")) + 1
+    last, following = data[places - 1], data[places]
+    follows_text = (last > 0x20) & ((last < 0x80) | ~_MAYBE_WIDE_SPACE[data[places - 2]])
+    ends_word = (follows_text & _IS_SPACE[following]) | (_IS_LETTER[last] & _IS_STOP[following])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[follows_text]] = is_cut[offsets] = True
+    is_cut[places[ends_word]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return pieces_of(data, cuts), cuts.searchsorted(offsets)
