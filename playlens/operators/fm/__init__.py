@@ -5,5 +5,5 @@ Samples are ``sample_id, y, features``, the features a list of ``feature_ix, x``
 values and of their weight vectors; its probability is the logistic function of that score.
 """
 
-# Weights per feature.
+# Weights per feature, unless a job or the stored weights say otherwise.
 FACTORS = 4

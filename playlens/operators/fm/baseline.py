@@ -1,61 +1,49 @@
-"""A factorization machine fitted from nothing by full-batch AdamW, to compare the sharded training with."""
+"""A factorization machine fitted from nothing by full-batch Adam, to compare the sharded training with."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.classification import FMClassifier
-from pyspark.ml.linalg import VectorUDT
+import math
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions import chance
+from playlens.functions.logistic import signed_label
 from playlens.operators.fm import FACTORS, scoring, training
-from playlens.operators.fm.descent import SgdSettings
-from playlens.schemas import DOUBLE, record
-from playlens.session import materialize, parallelism, spill
+from playlens.operators.fm.descent import loss_slopes
+from playlens.operators.fm.weights import Weights
+from playlens.session import materialize
 
 STEPS = 30
 STEP_SIZE = 0.05
-START_SPREAD = 0.05
+
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 
 def fit(samples: DataFrame, seed: int = chance.DEFAULT_SEED, factors: int = FACTORS) -> DataFrame:
     """``feature_ix, weights`` for every feature of the samples that has a non-negative index.
 
-    MLlib keeps all weights in one process, so with too large a matrix the sharded training takes over.
+    Adam scales each weight's step by its own gradients, so rare features learn as fast as common ones.
     """
-    features = materialize(scoring.entries(samples).where("feature_ix >= 0").select("feature_ix").distinct())
-    last_feature = features.agg(F.max("feature_ix")).first()[0]
-    if last_feature is None or last_feature >= training.BROADCAST_FEATURES:
-        settings = SgdSettings(passes=1, rate=STEP_SIZE, shuffle_seed=seed)
-        shard = training.random_shards(samples.count(), seed)
-        drawn = chance.vector(F.col("feature_ix"), factors, 2 * START_SPREAD, seed)
-        return training.train(samples, features.withColumn("weights", drawn), shard, STEPS, settings, factors)
-
-    # Every step is a pass over the samples, so it pays to spread them over all tasks first.
-    spread = samples.repartition(parallelism(samples.sparkSession), "sample_id")
-    fitted = FMClassifier(
-        factorSize=factors,
-        fitIntercept=False,
-        fitLinear=False,
-        initStd=START_SPREAD,
-        maxIter=STEPS,
-        stepSize=STEP_SIZE,
-        seed=seed,
-    ).fit(_as_sparse_vectors(spread, last_feature + 1))
-    matrix = training.weight_table(samples.sparkSession, np.arange(last_feature + 1), fitted.factors.toArray())
-    return matrix.join(features, "feature_ix", "left_semi")
-
-
-def _as_sparse_vectors(samples: DataFrame, size: int) -> DataFrame:
-    """MLlib's ``label, features``. The vectors are written in their Parquet form, which needs no Python."""
-    row = F.sort_array(F.filter("features", lambda entry: (entry["feature_ix"] >= 0) & scoring.has_effect(entry["x"])))
-    vector = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(size).alias("size"),
-        F.col("row.feature_ix").cast("array<int>").alias("indices"),
-        F.col("row.x").alias("values"),
-    )
-    label = (F.col("y") == 1).cast("double")
-    labelled = samples.withColumn("row", row).select(label.alias("label"), vector.alias("features"))
-    return spill(labelled, read_as=record(label=DOUBLE, features=VectorUDT()))
+    n_samples, n_entries = samples.agg(F.count("*"), F.sum(F.size("features"))).first()
+    dealt = samples.withColumns({"shard": training.random_shards(n_samples, seed), "sign": signed_label(F.col("y"))})
+    entries = scoring.entries(dealt, "shard", "sample_id", "sign").where("feature_ix >= 0")
+    with_moments = F.concat(training.random_weights(factors, seed), F.array_repeat(F.lit(0.0), 2 * factors))
+    start = materialize(entries.select("feature_ix").distinct().withColumn("weights", with_moments))
+    n_shards = math.ceil(n_samples / training.SAMPLES_PER_SHARD)
+    with Weights.beside(entries, n_entries or 0, n_shards, start, factors) as weights:
+        for step in range(1, STEPS + 1):
+            weights.update(loss_slopes, partial(_adam, step=step))
+        return weights.table().withColumn("weights", F.slice("weights", 1, factors))
+
+
+def _adam(state: Sequence, slopes: Sequence, step: int) -> list:
+    """``state`` is the factors, then the running means of their gradients, then those of the squared gradients."""
+    factors = len(slopes)
+    means = [_MEAN_DECAY * mean + (1 - _MEAN_DECAY) * slope for mean, slope in zip(state[factors:], slopes)]
+    squares = [_SQUARE_DECAY * old + (1 - _SQUARE_DECAY) * slope**2 for old, slope in zip(state[2 * factors :], slopes)]
+    rate = STEP_SIZE * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
+    moved = [weight - rate * mean / (square**0.5 + _EPSILON) for weight, mean, square in zip(state, means, squares)]
+    return [*moved, *means, *squares]

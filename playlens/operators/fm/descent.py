@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 
 from playlens.functions.logistic import MAX_LOSS
 
+# A term up to this many times the sum of the others costs that sum no more than four of its sixteen digits.
+_DWARFING = 1e4
+
 
 @dataclass(frozen=True)
 class SgdSettings:
@@ -57,8 +60,7 @@ def train_shards(shards: pa.ListArray, weights: np.ndarray, settings: SgdSetting
     columns add up to the samples' loss at those weights, less ln 2 per sample.
     """
     entries, shard_no = pa.record_batch(shards.flatten()), pc.list_parent_indices(shards).to_numpy()
-    sample_id, x, sign = (entries[name].to_numpy() for name in ("sample_id", "x", "sign"))
-    firsts = np.flatnonzero(np.append(True, sample_id[1:] != sample_id[:-1]))
+    firsts, x, sign = _columns(entries)
     trains = entries["trains"].to_numpy(zero_copy_only=False)[firsts]
     features, feature_no = _numbered(entries["feature_ix"])
 
@@ -79,6 +81,21 @@ def train_shards(shards: pa.ListArray, weights: np.ndarray, settings: SgdSetting
     return pa.record_batch(report)
 
 
+def loss_slopes(shards: pa.ListArray, weights: np.ndarray) -> pa.RecordBatch:
+    """A report whose changes are the gradient of the samples' summed loss. It measures no loss."""
+    entries = pa.record_batch(shards.flatten())
+    (firsts, x, sign), (features, feature_no) = _columns(entries), _numbered(entries["feature_ix"])
+    gradient = _gradient(x, weights, firsts, np.diff(firsts, append=len(x)), sign[firsts])
+    report = {"feature_ix": features} | dict.fromkeys(("train_excess", "valid_excess"), np.zeros(len(features)))
+    return pa.record_batch(report | {f"change{f}": np.bincount(feature_no, part) for f, part in enumerate(gradient.T)})
+
+
+def _columns(entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each sample's entries begin, and every entry's value and label."""
+    sample_id, x, sign = (entries[name].to_numpy() for name in ("sample_id", "x", "sign"))
+    return np.flatnonzero(np.append(True, sample_id[1:] != sample_id[:-1])), x, sign
+
+
 def _numbered(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and each value's position among them."""
     encoded = values.dictionary_encode()
@@ -109,16 +126,28 @@ def _descend(
         span, size = slice(offsets[start], offsets[stop]), samples.size[start:stop]
         slot, x = samples.slot[span], samples.x[span]
         current = weights.take(slot, axis=0)
-        score, others = _scores(x[:, None] * current, offsets[start:stop] - span.start, size)
-        slope = (np.tanh(score / 2) - samples.sign[start:stop]) / 2
-        gradient = (slope.repeat(size) * x)[:, None] * others
+        gradient = _gradient(x, current, offsets[start:stop] - span.start, size, samples.sign[start:stop])
         if settings.penalty:
             gradient += settings.penalty * current
         accumulators[slot] = accumulated = accumulators.take(slot, axis=0) + gradient * gradient
         weights[slot] = current - settings.rate * gradient / np.sqrt(accumulated)
 
 
+def _gradient(x: np.ndarray, weights: np.ndarray, firsts: np.ndarray, size: np.ndarray, sign: np.ndarray) -> np.ndarray:
+    """For each entry, the derivative of its sample's loss by its weights."""
+    score, others = _scores(x[:, None] * weights, firsts, size)
+    slope = -sign * np.exp(-np.logaddexp(0, sign * score))
+    return (slope.repeat(size) * x)[:, None] * others
+
+
 def _scores(terms: np.ndarray, firsts: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each sample's score, and for each entry the sum of the other terms of its sample."""
+    """Each sample's score, and for each entry the sum of the other terms of its sample.
+
+    Taking a term out of a total wipes out the others if it dwarfs them, so for such a term they are summed anew.
+    """
     others = np.add.reduceat(terms, firsts).repeat(size, axis=0) - terms
+    dwarfs = _DWARFING * abs(others) < abs(terms)
+    if dwarfs.any():
+        large = terms * dwarfs
+        others = sum(np.add.reduceat(part, firsts).repeat(size, axis=0) - part for part in (terms - large, large))
     return np.add.reduceat((terms * others).ravel(), firsts * terms.shape[1]) / 2, others

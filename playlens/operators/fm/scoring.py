@@ -1,12 +1,15 @@
 """Scores, loss and gradient as joins and sums, in time linear in the number of entries.
 
 The weights are joined as a table: they are broadcast if they are small, and otherwise shuffled, with
-salts for the features that many samples have.
+salts for the features that many samples have. Each term is multiplied by the sum of those before it, or before and
+after it. No term is added and taken out again, which would wipe out small values beside a large one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.logistic import log_loss, sigmoid, signed_label
@@ -14,6 +17,9 @@ from playlens.functions.vectors import is_finite
 from playlens.operators import skew
 from playlens.operators.fm import FACTORS
 
+# Products that overflow are taken again with both sides divided by this, so that the score keeps its sign.
+_HUGE = 2.0**520
+
 
 def has_effect(x: Column) -> Column:
     """Whether an entry with this value counts."""
@@ -27,20 +33,9 @@ def entries(samples: DataFrame, *carried: str) -> DataFrame:
 
 
 def scores(samples: DataFrame, weights: DataFrame, factors: int = FACTORS) -> DataFrame:
-    """Per sample: ``sign`` (its label), ``n_entries`` that count, ``score``, and ``sum<f>`` of x·weight."""
-    listed = samples.select("sample_id", signed_label(F.col("y")).alias("sign"), F.inline_outer("features"))
-    counts = has_effect(F.col("x")) & F.col("weights").isNotNull()
-    weighted = skew.look_up(listed, "sample_id", {"feature_ix": weights}, "left")
-    weighted = weighted.withColumn("x", F.when(counts, F.col("x")))
-    terms = [f"(x * weights[{f}])" for f in range(factors)]
-    summed = weighted.groupBy("sample_id", "sign").agg(
-        F.count("x").cast("int").alias("n_entries"),
-        F.expr(f"sum({' + '.join(f'{term} * {term}' for term in terms)})").alias("own_products"),
-        *(F.expr(f"sum({term})").alias(f"sum{f}") for f, term in enumerate(terms)),
-    )
-    all_products = F.expr(" + ".join(f"sum{f} * sum{f}" for f in range(factors)))
-    score = F.when(F.col("n_entries") > 1, (all_products - F.col("own_products")) / 2).otherwise(0.0)
-    return summed.withColumn("score", score).drop("own_products")
+    """Per sample: ``sign`` (its label), ``n_entries`` that count, and ``score``."""
+    by_sample = _terms(samples, weights, factors).groupBy("sample_id", "sign")
+    return by_sample.agg(F.count("x").cast("int").alias("n_entries"), _score(F.sum, factors).alias("score"))
 
 
 def predict(samples: DataFrame, weights: DataFrame, factors: int = FACTORS) -> DataFrame:
@@ -64,14 +59,35 @@ def gradient(samples: DataFrame, weights: DataFrame, penalty: float, factors: in
 
     A sample penalises only the weights of its own features.
     """
-    slope = F.when(F.col("n_entries") > 1, -F.col("sign") * sigmoid(-F.col("sign") * F.col("score"))).otherwise(0.0)
-    per_sample = scores(samples, weights, factors).withColumn("slope", slope)
-    per_entry = entries(per_sample.join(samples, "sample_id"), *per_sample.columns)
-    per_feature = per_entry.groupBy("feature_ix").agg(
-        F.count("*").alias("n_samples"),
-        F.expr("sum(slope * x * x) AS own_pull"),
-        *(F.expr(f"sum(slope * x * sum{f}) AS pull{f}") for f in range(factors)),
-    )
-    # A sample's sums include the entry's own term, which is taken out again here.
-    gradients = (f"pull{f} + ({penalty}D * n_samples - own_pull) * weights[{f}] AS g{f}" for f in range(factors))
-    return weights.join(per_feature, "feature_ix", "left").fillna(0).selectExpr("feature_ix", "n_samples", *gradients)
+    score = _score(lambda products: F.sum(products).over(Window.partitionBy("sample_id")), factors)
+    terms = _with_sums_so_far(_terms(samples, weights, factors), "after", F.desc("feature_ix"), factors)
+    sloped = terms.withColumn("score", score).withColumn("slope", -F.col("sign") * sigmoid(-F.expr("sign * score")))
+    pulls = (F.expr(f"sum(slope * x * (before{f} + after{f})) AS pull{f}") for f in range(factors))
+    per_feature = sloped.groupBy("feature_ix").agg(F.count("x").alias("n_samples"), *pulls)
+    summed = weights.join(per_feature, "feature_ix", "left").fillna({"n_samples": 0})
+    gradients = (f"coalesce(pull{f}, 0D) + {penalty}D * n_samples * weights[{f}] AS g{f}" for f in range(factors))
+    return summed.selectExpr("feature_ix", "n_samples", *gradients)
+
+
+def _terms(samples: DataFrame, weights: DataFrame, factors: int) -> DataFrame:
+    """A row per entry with ``term<f>``, its x·weight, and their sum ``before<f>`` it. ``x`` is null unless it counts."""
+    listed = samples.select("sample_id", signed_label(F.col("y")).alias("sign"), F.inline_outer("features"))
+    x = F.when(has_effect(F.col("x")) & F.col("weights").isNotNull(), F.col("x"))
+    terms = ((x * F.col("weights")[f]).alias(f"term{f}") for f in range(factors))
+    weighted = skew.look_up(listed, "sample_id", {"feature_ix": weights}, "left")
+    weighted = weighted.select("sample_id", "sign", "feature_ix", x.alias("x"), *terms)
+    return _with_sums_so_far(weighted, "before", F.asc("feature_ix"), factors)
+
+
+def _with_sums_so_far(terms: DataFrame, prefix: str, order: Column, factors: int) -> DataFrame:
+    earlier = Window.partitionBy("sample_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    sums = (F.coalesce(F.sum(f"term{f}").over(earlier), F.lit(0.0)).alias(f"{prefix}{f}") for f in range(factors))
+    return terms.select("*", *sums)
+
+
+def _score(total: Callable[[Column], Column], factors: int) -> Column:
+    def summed(scale: float) -> Column:
+        return total(sum((F.col(f"term{f}") * scale) * (F.col(f"before{f}") * scale) for f in range(factors)))
+
+    plain = F.coalesce(summed(1.0), F.lit(0.0))
+    return F.when(is_finite(plain), plain).otherwise(summed(1 / _HUGE) * _HUGE * _HUGE)

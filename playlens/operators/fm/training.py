@@ -5,38 +5,24 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple, Self
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions import chance
 from playlens.functions.logistic import signed_label
 from playlens.operators.fm import FACTORS, scoring
-from playlens.operators.fm.descent import SgdSettings, report_schema, train_shards
-from playlens.operators.skew import Salting
-from playlens.session import parallelism, spill
+from playlens.operators.fm.descent import SgdSettings, train_shards
+from playlens.operators.fm.weights import Weights
 
 logger = logging.getLogger(__name__)
 
 ROUNDS = 50
 SAMPLES_PER_SHARD = 250
-
-# The number of tasks grows with the data, and a task trains this many of its shards at a time.
-ENTRIES_PER_TASK = 2_000_000
-SHARDS_AT_ONCE = 256
-
-# Up to this many features the weights are broadcast; beyond it they stay a table and are joined.
-BROADCAST_FEATURES = 500_000
-
-# Takes shards and their entries' weights to a report; see :func:`train_shards`.
-Descent = Callable[[pa.ListArray, np.ndarray], pa.RecordBatch]
+START_SPREAD = 0.1
 
 
 class Losses(NamedTuple):
@@ -56,6 +42,16 @@ def random_shards(n_samples: int, seed: int, size: int = SAMPLES_PER_SHARD) -> C
     return chance.one_of(max(math.ceil(n_samples / size), 1), F.xxhash64("sample_id"), seed)
 
 
+def random_weights(factors: int, seed: int) -> Column:
+    """Small weights for a ``feature_ix`` to start from."""
+    return chance.vector(F.col("feature_ix"), factors, START_SPREAD, seed)
+
+
+def resized(weights: DataFrame, factors: int, seed: int) -> DataFrame:
+    """The weights cut to ``factors``, or filled up to that many with small random ones."""
+    return weights.withColumn("weights", F.slice(F.concat("weights", random_weights(factors, seed)), 1, factors))
+
+
 class ShardedTrainer:
     """Keeps the sharded samples cached between rounds. Use it in a ``with``.
 
@@ -81,19 +77,15 @@ class ShardedTrainer:
             F.count_distinct(F.when(F.col("trains"), F.col("shard"))),
             F.sum(F.size("features")),
         ).first()
-        tasks = max(
-            min(parallelism(samples.sparkSession), self._n_shards), math.ceil((n_entries or 1) / ENTRIES_PER_TASK)
-        )
         entries = scoring.entries(dealt, "shard", "sample_id", "sign", "trains")
-        kind = _BroadcastWeights if weights.count() <= BROADCAST_FEATURES else _JoinedWeights
-        self._weights = kind(entries, weights, tasks, factors)
+        self._weights = Weights.beside(entries, n_entries or 0, self._n_shards, weights, factors)
         self._settings, self._round_no = settings, 0
 
     def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *_: object) -> None:
-        self._weights.release()
+    def __exit__(self, *error: object) -> None:
+        self._weights.__exit__(*error)
 
     def run_round(self) -> Losses:
         """Train for one round. Returns the losses from before it, which the same pass yields for free."""
@@ -108,8 +100,8 @@ class ShardedTrainer:
         return self._weights.table()
 
     def _run(self, settings: SgdSettings) -> Losses:
-        descent = partial(train_shards, settings=settings, round_no=self._round_no)
-        excess = self._weights.update(descent, max(self._n_shards, 1))
+        descent, n_shards = partial(train_shards, settings=settings, round_no=self._round_no), max(self._n_shards, 1)
+        excess = self._weights.update(descent, lambda old, changes: [w + c / n_shards for w, c in zip(old, changes)])
         sizes = self.n_train, self.n_valid
         return Losses(*(math.log(2) + total / size if size else None for total, size in zip(excess, sizes)))
 
@@ -133,94 +125,3 @@ def learning_curve(trainer: ShardedTrainer, rounds: int) -> list[Losses]:
         logger.info("round %d took %.2f s: training loss %s, validation loss %s", round_no, seconds, *curve[-1])
         seconds = time.perf_counter() - started
     return curve
-
-
-def weight_table(spark: SparkSession, features: np.ndarray, values: np.ndarray) -> DataFrame:
-    """``feature_ix, weights`` from a matrix with one row per feature."""
-    lists = pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(pa.list_(pa.float64()))
-    return spark.createDataFrame(pa.table({"feature_ix": features, "weights": lists}))
-
-
-def _by_shard(entries: DataFrame, tasks: int) -> DataFrame:
-    """One row per shard. Shards are bounded, and whole ones reach Python far faster than single entries."""
-    fields = ["sample_id", "feature_ix", *entries.drop("shard", "sample_id", "feature_ix").columns]
-    listed = F.sort_array(F.collect_list(F.struct(*fields))).alias("entries")
-    return entries.repartition(tasks, "shard").groupBy("shard").agg(listed).sortWithinPartitions("shard")
-
-
-def _descend_in_tasks(
-    shards: DataFrame, descent: Descent, weights_of: Callable[[pa.StructArray], np.ndarray], factors: int
-) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, SHARDS_AT_ONCE):
-                some = batch["entries"].slice(start, SHARDS_AT_ONCE)
-                yield descent(some, weights_of(some.flatten()))
-
-    return shards.mapInArrow(run, report_schema(factors))
-
-
-def _sum_by_feature(reports: DataFrame) -> DataFrame:
-    return reports.groupBy("feature_ix").sum(*reports.columns[1:]).toDF(*reports.columns)
-
-
-def _as_matrix(weights: pa.Array | pa.ChunkedArray, factors: int) -> np.ndarray:
-    return pc.list_flatten(weights).to_numpy().reshape(len(weights), factors)
-
-
-class _BroadcastWeights:
-    """Few features: the samples are shuffled once, and a round sends out the weights and sums the changes."""
-
-    def __init__(self, entries: DataFrame, weights: DataFrame, tasks: int, factors: int) -> None:
-        known = entries.join(F.broadcast(weights), "feature_ix", "left_semi")
-        self._shards, self._factors = _by_shard(known, tasks).persist(), factors
-        stored = weights.toArrow().sort_by("feature_ix")
-        self._features, self._values = stored["feature_ix"].to_numpy(), _as_matrix(stored["weights"], factors)
-        self._reports_are_few = tasks * stored.num_rows <= BROADCAST_FEATURES
-
-    def update(self, descent: Descent, n_shards: int) -> tuple[float, float]:
-        features, values = self._features, self._values
-
-        def weights_of(entries: pa.StructArray) -> np.ndarray:
-            return values.take(features.searchsorted(entries.field("feature_ix").to_numpy()), axis=0)
-
-        reports = _descend_in_tasks(self._shards, descent, weights_of, self._factors)
-        report = (reports if self._reports_are_few else _sum_by_feature(reports)).toArrow()
-        changed, train_excess, valid_excess, *changes = (column.to_numpy() for column in report.columns)
-        self._values = values.copy()
-        np.add.at(self._values, features.searchsorted(changed), np.stack(changes, axis=1) / n_shards)
-        return float(train_excess.sum()), float(valid_excess.sum())
-
-    def table(self) -> DataFrame:
-        return weight_table(self._shards.sparkSession, self._features, self._values)
-
-    def release(self) -> None:
-        self._shards.unpersist()
-
-
-class _JoinedWeights:
-    """Any number of features: a round joins the weights to the entries and writes the new ones as a table."""
-
-    def __init__(self, entries: DataFrame, weights: DataFrame, tasks: int, factors: int) -> None:
-        self._entries, self._table, self._tasks, self._factors = entries.persist(), weights, tasks, factors
-        self._salting = Salting.from_sample(entries, "feature_ix")
-
-    def update(self, descent: Descent, n_shards: int) -> tuple[float, float]:
-        factors = self._factors
-        shards = _by_shard(self._salting.join(self._entries, "sample_id", self._table), self._tasks)
-        reports = _descend_in_tasks(shards, descent, lambda rows: _as_matrix(rows.field("weights"), factors), factors)
-        moved = (F.col("weights")[f] + F.col(f"change{f}") / n_shards for f in range(factors))
-        updated = spill(
-            self._table.join(_sum_by_feature(reports), "feature_ix", "left")
-            .fillna(0.0)
-            .select("feature_ix", F.array(*moved).alias("weights"), "train_excess", "valid_excess")
-        )
-        self._table = updated.select("feature_ix", "weights")
-        train_excess, valid_excess = updated.agg(F.sum("train_excess"), F.sum("valid_excess")).first()
-        return train_excess or 0.0, valid_excess or 0.0
-
-    def table(self) -> DataFrame:
-        return self._table
-
-    def release(self) -> None:
-        self._entries.unpersist()

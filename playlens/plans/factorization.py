@@ -23,13 +23,13 @@ SHUFFLED = SgdSettings(shuffle_seed=DEFAULT_SEED)
 def fm_predict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give every sample its probability of being played through, under the stored weights."""
     store = Store(spark, data_dir, store_dir)
-    return scoring.predict(store.source(FM_SAMPLES), store.read(FM_WEIGHTS)).drop("is_positive")
+    return scoring.predict(store.source(FM_SAMPLES), *_stored(store)).drop("is_positive")
 
 
 def fm_logloss(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Evaluate the stored weights by their mean log-loss over all samples."""
     store = Store(spark, data_dir, store_dir)
-    return scoring.evaluate(store.source(FM_SAMPLES), store.read(FM_WEIGHTS))
+    return scoring.evaluate(store.source(FM_SAMPLES), *_stored(store))
 
 
 def fm_gradient(
@@ -37,7 +37,8 @@ def fm_gradient(
 ) -> DataFrame:
     """Compute the full gradient of the penalised loss at the stored weights."""
     store = Store(spark, data_dir, store_dir)
-    return scoring.gradient(store.source(FM_SAMPLES), store.read(FM_WEIGHTS), penalty)
+    weights, factors = _stored(store)
+    return scoring.gradient(store.source(FM_SAMPLES), weights, penalty, factors)
 
 
 def fm_sgd_round(
@@ -50,8 +51,8 @@ def fm_sgd_round(
 ) -> DataFrame:
     """Show the weights after one round of training that involves no chance. Nothing is stored."""
     store = Store(spark, data_dir, store_dir)
-    shard = training.shards_by_id(ids_per_shard)
-    return _as_columns(training.train(store.source(FM_SAMPLES), store.read(FM_WEIGHTS), shard, 1, settings))
+    shard, (weights, factors) = training.shards_by_id(ids_per_shard), _stored(store)
+    return _as_columns(training.train(store.source(FM_SAMPLES), weights, shard, 1, settings, factors), factors)
 
 
 def fm_train(
@@ -62,12 +63,16 @@ def fm_train(
     rounds: int = training.ROUNDS,
     settings: SgdSettings = SHUFFLED,
     seed: int = DEFAULT_SEED,
+    factors: int | None = None,
 ) -> DataFrame:
-    """Train on from the stored weights by averaging over random shards, and store the result in their place."""
+    """Train on from the stored weights by averaging over random shards, and store the result in their place.
+
+    ``factors`` changes the number of weights per feature; the other jobs follow the stored number.
+    """
     store = Store(spark, data_dir, store_dir)
-    samples = store.source(FM_SAMPLES)
-    shard = training.random_shards(samples.count(), seed)
-    return _as_columns(store.save(FM_WEIGHTS, training.train(samples, store.read(FM_WEIGHTS), shard, rounds, settings)))
+    samples, (weights, factors) = store.source(FM_SAMPLES), _stored(store, factors, seed)
+    trained = training.train(samples, weights, training.random_shards(samples.count(), seed), rounds, settings, factors)
+    return _as_columns(store.save(FM_WEIGHTS, trained), factors)
 
 
 def fm_training_curve(
@@ -78,14 +83,15 @@ def fm_training_curve(
     rounds: int = training.ROUNDS,
     settings: SgdSettings = SHUFFLED,
     seed: int = DEFAULT_SEED,
+    factors: int | None = None,
 ) -> DataFrame:
     """Train without a random tenth of the samples and trace both losses, to see where overfitting starts."""
     store = Store(spark, data_dir, store_dir)
     samples = store.source(FM_SAMPLES)
     n_samples = samples.count()
     validates = sampling.exact_draw(samples, "sample_id", n_samples // 10, seed)
-    shard = training.random_shards(n_samples, seed)
-    with training.ShardedTrainer(samples, store.read(FM_WEIGHTS), shard, settings, trains=~validates) as trainer:
+    shard, (weights, factors) = training.random_shards(n_samples, seed), _stored(store, factors, seed)
+    with training.ShardedTrainer(samples, weights, shard, settings, ~validates, factors) as trainer:
         curve = training.learning_curve(trainer, rounds)
     points = [(round_no, trainer.n_train, trainer.n_valid, *losses) for round_no, losses in enumerate(curve)]
     columns = record(round_no=INT, n_train=LONG, n_valid=LONG, train_logloss=DOUBLE, valid_logloss=DOUBLE)
@@ -93,11 +99,16 @@ def fm_training_curve(
 
 
 def fm_fit_and_score(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    seed: int = DEFAULT_SEED,
+    factors: int = FACTORS,
 ) -> DataFrame:
     """Fit fresh weights with a full-batch optimiser and score the samples, as a yardstick for the training."""
     samples = Store(spark, data_dir, store_dir).source(FM_SAMPLES)
-    return scoring.predict(samples, baseline.fit(samples, seed)).drop("n_entries")
+    return scoring.predict(samples, baseline.fit(samples, seed, factors), factors).drop("n_entries")
 
 
 def fm_train_on_triplets(
@@ -107,13 +118,23 @@ def fm_train_on_triplets(
     *,
     rounds: int = pairs.ROUNDS,
     seed: int = DEFAULT_SEED,
+    factors: int = FACTORS,
 ) -> DataFrame:
     """Learn from the play counts how likely a user is to play a song often, and score every record."""
     usable, is_positive = ratings(Store(spark, data_dir, store_dir)), F.col("plays") > FREQUENT_PLAYS
-    scored = model.predict(usable, *pairs.fit(usable, is_positive, rounds, seed), FACTORS)
+    scored = model.predict(usable, *pairs.fit(usable, is_positive, rounds, seed, factors), factors)
     probability = sigmoid(F.col("predicted"))
     return scored.select("triplet_id", is_positive.alias("is_positive"), probability.alias("probability"))
 
 
-def _as_columns(weights: DataFrame) -> DataFrame:
-    return weights.select("feature_ix", *components(F.col("weights"), FACTORS, "w"))
+def _stored(store: Store, factors: int | None = None, seed: int = DEFAULT_SEED) -> tuple[DataFrame, int]:
+    """The stored weights and their number per feature, which is changed to ``factors`` if given."""
+    weights = store.read(FM_WEIGHTS)
+    if factors is not None:
+        return training.resized(weights, factors, seed), factors
+    first = weights.first()
+    return weights, len(first.weights) if first else FACTORS
+
+
+def _as_columns(weights: DataFrame, factors: int) -> DataFrame:
+    return weights.select("feature_ix", *components(F.col("weights"), factors, "w"))

@@ -14,6 +14,12 @@ from tests import awkward
 from tests.support import settings, write_tables
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample input {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
@@ -31,12 +37,12 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,8 +70,7 @@ def at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[N
         "operators.skew.NEGLIGIBLE_BYTES": 0,
         "operators.skew.BROADCAST_BYTES": 0,
         "operators.ordering.ROWS_PER_WINDOW": 0,
-        "operators.indexed_als.RATINGS_PER_BLOCK": 50,
-        "operators.fm.training.BROADCAST_FEATURES": 0,
+        "operators.fm.weights.BROADCAST_FEATURES": 0,
         "operators.neighbours.cells.SONGS_PER_CELL": 8,
         "operators.neighbours.index.SMALL_CATALOGUE": 8,
         "operators.neighbours.index.MEDIUM_CATALOGUE": 8,

@@ -1,6 +1,7 @@
 """Training factorization machines, against a sample-by-sample descent and by the loss that they reach."""
 
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -8,16 +9,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlens import schemas
-from playlens.operators.fm import pairs, training
+from playlens.operators.fm import baseline, pairs, training
 from playlens.operators.fm.descent import SgdSettings
-from playlens.plans import factorization
+from playlens.plans import factorization, factorization_sql
 from playlens.plans.inputs import ratings
 from playlens.session import estimated_bytes
 from playlens.sources.store import Store
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, lose_executors, stored_rows, usable_ratings
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plans,
+    input_rows,
+    lose_executors,
+    stored_rows,
+    usable_ratings,
+    write_tables,
+)
 
 MAX_LOSS = math.log(1e15)
+WEIGHTS = [[0.3, 0.2, 0.1, 0.4], [0.5, 0.1, 0.2, 0.3], [0.2, -0.6, 0.1, 0.0]]
 
 
 def samples_and_weights(data_dir):
@@ -100,8 +111,52 @@ def test_a_fresh_fit_beats_guessing(spark, data_dir):
     assert log_loss(scored) <= 0.95 * math.log(2)
 
 
-def test_a_fresh_fit_needs_no_broadcast_of_the_weights(spark, tiny_dir, at_scale):
-    assert log_loss(factorization.fm_fit_and_score(spark, tiny_dir).collect()) <= 0.95 * math.log(2)
+@pytest.mark.parametrize("shift", [0, 500_000, 2**40])
+def test_a_fresh_fit_learns_rare_features_whatever_their_ids(spark, tmp_path, shift):
+    draw = np.random.default_rng(1)
+    features = (shift + draw.integers(2000, size=(20_000, 2)) + [0, 2000]).tolist()
+    samples = [(n, float(draw.random() < 0.85), [(ix, 1.0) for ix in pair]) for n, pair in enumerate(features)]
+    assert log_loss(factorization.fm_fit_and_score(spark, write_tables(tmp_path, fm_samples=samples)).collect()) < 0.4
+
+
+def test_a_fresh_fit_is_the_same_with_joined_weights(spark, small_dir, request, monkeypatch):
+    monkeypatch.setattr(baseline, "STEPS", 3)
+    with_broadcast = factorization.fm_fit_and_score(spark, small_dir, factors=2).collect()
+    request.getfixturevalue("at_scale")
+    with executed_plans(spark) as plans:
+        assert_same_rows(factorization.fm_fit_and_score(spark, small_dir, factors=2).collect(), with_broadcast)
+    assert sum("FlatMapCoGroupsInArrow" in plan for plan in plans) == 3
+    assert not any(re.search(r"Exchange\nInput .*entries#", plan) for plan in plans)
+
+
+@pytest.mark.parametrize("values", [(1e6, 1e-6), (1e9, 1e-9), (1e-9, 1e9, 3e-9), (1e200, 1.0)])
+def test_a_large_value_does_not_wipe_out_a_small_one(spark, tmp_path, values):
+    data_dir = write_tables(tmp_path, fm_samples=[(1, 1.0, list(enumerate(values)))], fm_weights=enumerate(WEIGHTS))
+    for job in factorization.fm_predict, factorization.fm_logloss, factorization.fm_gradient:
+        assert_matches_sql(job(spark, data_dir), getattr(factorization_sql, job.__name__.upper()), data_dir)
+    samples, weights = samples_and_weights(data_dir)
+    expected = brute_force.fm_round([samples], weights)
+    assert_same_rows(factorization.fm_sgd_round(spark, data_dir).collect(), flat(expected), tolerance=1e-13)
+
+
+def test_a_score_that_overflows_keeps_its_sign(spark, tmp_path):
+    samples = [(n, 1.0, [(0, 1e200), (2, x)]) for n, x in enumerate([1e200, -1e200])]
+    data_dir = write_tables(tmp_path, fm_samples=samples, fm_weights=enumerate(WEIGHTS))
+    assert_same_rows(factorization.fm_predict(spark, data_dir).collect(), [(0, 2, 0.0), (1, 2, 1.0)])
+
+
+def test_a_broken_weight_shows_in_the_gradient(spark, tmp_path):
+    weights = [(0, WEIGHTS[0]), (1, [math.nan] * 4)]
+    data_dir = write_tables(tmp_path, fm_samples=[(1, 1.0, [(0, 1.0), (1, 1.0)])], fm_weights=weights)
+    assert all(math.isnan(row.g0) for row in factorization.fm_gradient(spark, data_dir).collect())
+
+
+def test_later_jobs_follow_the_number_of_factors_that_was_trained(spark, tiny_dir, store_dir):
+    trained = factorization.fm_train(spark, tiny_dir, store_dir, rounds=2, factors=6).collect()
+    weights, (samples, _) = {row[0]: np.array(row[1:]) for row in trained}, samples_and_weights(tiny_dir)
+    assert {len(vector) for vector in weights.values()} == {6}
+    measured = factorization.fm_logloss(spark, tiny_dir, store_dir).first().logloss
+    assert measured == pytest.approx(brute_force.fm_loss(samples, weights, MAX_LOSS))
 
 
 @pytest.mark.parametrize("data_dir", ["small", "awkward"], indirect=True)
