@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -27,6 +28,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getFileStatus(path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes in all files below."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def create(self) -> Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -40,9 +46,19 @@ class Folder:
 
     def publish(self, name: str, writer: DataFrameWriter) -> None:
         """Write the new subfolder ``name`` so that readers see all of its files or none."""
+        with self.draft(writer) as written:
+            self.adopt(name, written)
+
+    @contextmanager
+    def draft(self, writer: DataFrameWriter) -> Iterator[Folder]:
+        """Write a new, hidden subfolder. It is removed again after the block, unless it has been adopted."""
         pending = self / f"_pending-{uuid.uuid4().hex}"
-        writer.save(pending.path)
-        self.adopt(name, pending)
+        try:
+            writer.save(pending.path)
+            yield pending
+        finally:
+            file_system, path = pending._resolve()
+            file_system.delete(path, True)
 
     def adopt(self, name: str, finished: Folder) -> None:
         """Make ``finished`` the new subfolder ``name``, in one rename."""

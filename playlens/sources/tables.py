@@ -10,7 +10,7 @@ from collections.abc import Callable
 from typing import Protocol
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -18,12 +18,15 @@ from playlens.schemas import LONG, TableSpec, record
 from playlens.sources.files import no_rows
 from playlens.sources.folders import Folder
 
-# After this many upserts the table is rewritten as one snapshot, which keeps reads cheap.
-UPSERTS_PER_SNAPSHOT = 32
+# So many upserts are folded into one, which keeps reads cheap. The snapshot is rewritten instead only if they have
+# reached this share of its size.
+UPSERTS_PER_FOLD = 32
+REWRITE_SHARE = 0.25
 
-# A write's folder is called <version>-snapshot, <version>-upsert or <version>-upsert-<label>.
-_SNAPSHOT, _UPSERT = "snapshot", "upsert"
+# A write's folder is called <version>-snapshot, <version>-fold, <version>-upsert or <version>-upsert-<label>.
+_SNAPSHOT, _FOLD, _UPSERT = "snapshot", "fold", "upsert"
 _VERSION_DIGITS = 10
+_ANY_VERSION = "?" * _VERSION_DIGITS
 _CHANGE_FIELDS = record(change_no=LONG, is_deleted=BooleanType())
 
 
@@ -56,23 +59,17 @@ class ParquetTable:
         return int(writes[-1].split("-")[0]) if writes else 0
 
     def read(self) -> DataFrame:
-        spark, schema, key = self.folder.spark, self.spec.schema, list(self.spec.key)
-        current = self._current()
-        if not current:
-            initial = self._initial()
-            return no_rows(spark, schema) if initial is None else initial
-        paths = [(self.folder / name).path for name in current]
-        # Without a snapshot, the table began empty.
-        has_snapshot = _kind(current[0]) == _SNAPSHOT
-        snapshot = spark.read.schema(schema).parquet(paths.pop(0)) if has_snapshot else no_rows(spark, schema)
-        if not paths:
-            return snapshot
-        changes = spark.read.schema(StructType([*schema, *_CHANGE_FIELDS])).parquet(*paths)
-        untouched = snapshot.join(changes, key, "left_anti").select(schema.fieldNames())
-        if len(paths) > 1:
-            age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("change_no")))
-            changes = changes.withColumn("age", age).where("age = 1")
-        return untouched.unionByName(changes.where("NOT is_deleted").select(schema.fieldNames()))
+        spark, schema, (snapshot, changes) = self.folder.spark, self.spec.schema, self._current()
+        if snapshot:
+            rows = spark.read.schema(schema).parquet(snapshot.path)
+        else:
+            # If there are changes but no snapshot, the table began empty.
+            initial = None if changes else self._initial()
+            rows = no_rows(spark, schema) if initial is None else initial
+        if not changes:
+            return rows
+        untouched = rows.join(self._read_changes(changes), list(self.spec.key), "left_anti").select(schema.fieldNames())
+        return untouched.unionByName(self._latest(changes).where("NOT is_deleted").select(schema.fieldNames()))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -81,40 +78,72 @@ class ParquetTable:
     def upsert(self, rows: DataFrame, delete_when: Column | None = None, label: str = "") -> None:
         """Add ``rows``, one per key, each in place of any stored row with its key.
 
-        Rows for which ``delete_when`` holds take their key out instead. Only the change is written.
-        ``label`` is recorded together with it, for :meth:`has_applied`.
+        Rows for which ``delete_when`` holds take their key out instead. Only the change is written, and no
+        rows leave no trace. ``label`` is recorded together with it, for :meth:`has_applied`.
         """
-        current = self._current()
-        if len(current) > UPSERTS_PER_SNAPSHOT or (not current and self._initial() is not None):
-            self.replace(self.read())
         changes = rows.select(
             *self.spec.schema.fieldNames(),
             F.lit(self.version() + 1).cast(LONG).alias("change_no"),
             (F.lit(False) if delete_when is None else delete_when).alias("is_deleted"),
         )
-        self._write(changes, _upsert_name(label))
+        counted = Observation()
+        with self.folder.draft(changes.observe(counted, F.count("*").alias("n")).write.format("parquet")) as written:
+            if counted.get["n"]:
+                self._tidy()
+                self.folder.adopt(self._next_name(_upsert_name(label)), written)
 
     def has_applied(self, label: str) -> bool:
         """Whether an upsert with this label has been completed."""
-        return bool(self.folder.children(f"{'?' * _VERSION_DIGITS}-{_upsert_name(label)}"))
+        return bool(self.folder.children(f"{_ANY_VERSION}-{_upsert_name(label)}"))
 
     def superseded(self) -> list[str]:
         """Paths that new readers no longer need, for a retention job to clear. The library keeps them.
 
         Labelled upserts are not among them, because :meth:`has_applied` goes by their names.
         """
-        writes = self.folder.children()
-        old = writes[: _last_snapshot(writes)]
-        return [(self.folder / name).path for name in old if _kind(name) in (_SNAPSHOT, _UPSERT)]
+        snapshot, changes = self._current()
+        unlabelled = (name for name in self.folder.children() if _kind(name) in (_SNAPSHOT, _FOLD, _UPSERT))
+        return [(self.folder / name).path for name in unlabelled if self.folder / name not in (snapshot, *changes)]
+
+    def _current(self) -> tuple[Folder | None, list[Folder]]:
+        """The last snapshot, and the changes since: at most one fold, and the upserts after it."""
+        recent, changes = self.folder.children(last=UPSERTS_PER_FOLD + 1), []
+        if len(recent) > UPSERTS_PER_FOLD and {_SNAPSHOT, _FOLD}.isdisjoint(map(_kind, recent)):
+            recent = self.folder.children()
+        for name in reversed(recent):
+            if _kind(name) == _SNAPSHOT:
+                return self.folder / name, changes
+            changes.append(self.folder / name)
+            if _kind(name) == _FOLD:
+                snapshots = self.folder.children(f"{_ANY_VERSION}-{_SNAPSHOT}")
+                return self.folder / max(snapshot for snapshot in snapshots if snapshot < name), changes
+        return None, changes
+
+    def _tidy(self) -> None:
+        """Make room for one more upsert."""
+        snapshot, changes = self._current()
+        if len(changes) < UPSERTS_PER_FOLD:
+            if not snapshot and not changes and self._initial() is not None:
+                self.replace(self.read())
+        elif snapshot and sum(change.size() for change in changes) < REWRITE_SHARE * snapshot.size():
+            self._write(self._latest(changes), _FOLD)
+        else:
+            self.replace(self.read())
+
+    def _read_changes(self, changes: list[Folder]) -> DataFrame:
+        reader = self.folder.spark.read.schema(StructType([*self.spec.schema, *_CHANGE_FIELDS]))
+        return reader.parquet(*(change.path for change in changes))
 
-    def _current(self) -> list[str]:
-        writes = self.folder.children(last=UPSERTS_PER_SNAPSHOT + 1)
-        if _SNAPSHOT not in map(_kind, writes) and len(writes) > UPSERTS_PER_SNAPSHOT:
-            writes = self.folder.children()
-        return writes[_last_snapshot(writes) :]
+    def _latest(self, changes: list[Folder]) -> DataFrame:
+        rows = self._read_changes(changes)
+        age = F.row_number().over(Window.partitionBy(*self.spec.key).orderBy(F.desc("change_no")))
+        return rows.withColumn("age", age).where("age = 1").drop("age") if len(changes) > 1 else rows
+
+    def _next_name(self, kind: str) -> str:
+        return f"{self.version() + 1:0{_VERSION_DIGITS}d}-{kind}"
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        self.folder.publish(f"{self.version() + 1:0{_VERSION_DIGITS}d}-{kind}", rows.write.format("parquet"))
+        self.folder.publish(self._next_name(kind), rows.write.format("parquet"))
 
 
 def _kind(name: str) -> str:
@@ -125,10 +154,6 @@ def _upsert_name(label: str) -> str:
     return f"{_UPSERT}-{quote(label, safe='')}" if label else _UPSERT
 
 
-def _last_snapshot(writes: list[str]) -> int:
-    return max((at for at, name in enumerate(writes) if _kind(name) == _SNAPSHOT), default=0)
-
-
 class ParquetLog:
     """An append-only table that takes each labelled batch once, however often it is offered."""
 

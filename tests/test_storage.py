@@ -22,10 +22,12 @@ def totals(spark, **plays):
     return files.small_table(spark, list(plays.items()), TOTALS.schema)
 
 
-def test_upserts_replace_add_and_delete_across_snapshots(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_SNAPSHOT", 2)
+@pytest.mark.parametrize("rewrite_share", [0, 1000])
+def test_upserts_replace_add_and_delete_across_snapshots_and_folds(spark, folder, monkeypatch, rewrite_share):
+    monkeypatch.setattr(tables, "UPSERTS_PER_FOLD", 2)
+    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
     table, expected = ParquetTable(folder, TOTALS), {}
-    for change in {"a": 1, "b": 2}, {"a": -1, "c": 3}, {}, {"a": 4, "x": -1}, {"b": 5}, {"c": -1}:
+    for change in {"a": 1, "b": 2}, {"a": -1, "c": 3}, {}, {"a": 4, "x": -1}, {"b": 5}, {"c": -1}, {"a": 6}:
         table.upsert(totals(spark, **change), delete_when=F.col("plays") < 0)
         expected = {song: plays for song, plays in (expected | change).items() if plays >= 0}
         assert rows_of(table.read()) == sorted(expected.items())
@@ -33,6 +35,20 @@ def test_upserts_replace_add_and_delete_across_snapshots(spark, folder, monkeypa
     assert not any(path in file for path in table.superseded() for file in table.read().inputFiles())
 
 
+def test_small_upserts_leave_a_large_snapshot_alone_and_empty_ones_write_nothing(spark, folder):
+    table = ParquetTable(folder, TOTALS)
+    table.replace(spark.range(200_000).selectExpr("string(id) AS song", "0L AS plays"))
+    for n in range(100):
+        table.upsert(totals(spark, **{str(n % 70): n}))
+    written = set(Path(table.folder.path).iterdir())
+    table.upsert(totals(spark))
+    table.upsert(table.read().where("plays < 0"))
+    assert set(Path(table.folder.path).iterdir()) == written
+    assert table.folder.children("*-snapshot") == ["0000000001-snapshot"]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= tables.UPSERTS_PER_FOLD + 1
+    assert tuple(table.read().agg(F.count("*"), F.sum("plays")).first()) == (200_000, sum(range(30, 100)))
+
+
 def test_a_reader_keeps_its_state_and_a_failed_write_changes_nothing(spark, folder):
     table = ParquetTable(folder, TOTALS, initial=lambda: totals(spark, a=1))
     table.upsert(totals(spark, b=2), label="May/June")
