@@ -30,3 +30,8 @@ def one_of(count: int | Column, row_id: Column, seed: int) -> Column:
 def vector(row_id: Column, length: int, reach: float, seed: int) -> Column:
     """``length`` random numbers between ``-reach`` and ``reach``."""
     return F.array(*((2 * uniform(F.xxhash64(row_id, F.lit(j)), seed) - 1) * reach for j in range(length)))
+
+
+def summable_hash(*columns: Column | str) -> Column:
+    """A hash whose sum over any number of rows cannot overflow, as a checksum that ignores their order."""
+    return F.xxhash64(*columns).cast("decimal(28, 0)")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,15 +11,6 @@ from playlens.operators.ordering import number_rows
 from playlens.operators.skew import Salting, fits_broadcast
 
 
-class Sizes(NamedTuple):
-    """``n_rows`` counts the occurrences of all values."""
-
-    n_values: int
-    n_rows: int
-    rows_of_hottest: int
-    bytes_per_value: float
-
-
 class Dictionary:
     """The distinct non-null values of ``key``, numbered from 0 in code-point order so that every run agrees.
 
@@ -34,17 +24,12 @@ class Dictionary:
         ix = F.coalesce(F.col("ix").try_cast(id_type), overflow).alias("ix")
         self.key, self.table = key, number_rows(counted, [key], "ix", start=0).select(key, ix, "n_rows")
 
-    @cached_property
-    def sizes(self) -> Sizes:
-        length = F.octet_length(F.col(self.key).cast("string"))
-        measured = self.table.agg(F.count("*"), F.sum("n_rows"), F.max("n_rows"), F.avg(length)).first()
-        return Sizes(*(size or 0 for size in measured))
-
     def encode(self, rows: DataFrame, row_id: str, name: str) -> DataFrame:
         """Add each row's number as the column ``name``. Rows whose key has none are left out."""
         numbers = self.table.select(self.key, F.col("ix").alias(name))
+        n_values, length = numbers.agg(F.count("*"), F.avg(F.octet_length(F.col(self.key).cast("string")))).first()
         # A hash table holds every value twice, as a key and within its row.
-        if fits_broadcast(self.sizes.n_values, 2 * self.sizes.bytes_per_value):
+        if fits_broadcast(n_values, 2 * (length or 0)):
             joined = rows.join(F.broadcast(numbers), self.key)
         else:
             joined = Salting.from_counts(self.table, self.key).join(rows, row_id, numbers)

@@ -39,6 +39,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason") != SKIPPED)
 
 
+def slimmed(parsed: DataFrame) -> DataFrame:
+    """Parsed lines without the text of the good ones, which their fields repeat."""
+    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+
+
 def parse_tab_separated(lines: DataFrame, schema: StructType) -> DataFrame:
     """Split lines at every tab into the fields of ``schema``. Quotes mean nothing in these files."""
     split = lines.withColumn("fields", evaluated_once(F.split("line_text", "\t")))

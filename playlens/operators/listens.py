@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.functions.chance import summable_hash
 from playlens.functions.text import song_key
+from playlens.session import spill
 
 PAIR = ["user_id", "song"]
 
@@ -22,8 +24,7 @@ def count_plays(listens: DataFrame) -> DataFrame:
 
 def fingerprint(listens: DataFrame) -> str:
     """A name for a delivery that depends on its rows, but not on their order or their files."""
-    row_hash = F.xxhash64(*listens.columns).cast("decimal(28, 0)")
-    size, checksum = listens.agg(F.count("*"), F.sum(row_hash)).first()
+    size, checksum = listens.agg(F.count("*"), F.sum(summable_hash(*listens.columns))).first()
     return f"{size}-{int(checksum or 0) % 2**64:016x}"
 
 
@@ -34,20 +35,26 @@ def opening_totals(ratings: DataFrame) -> DataFrame:
 
 
 def changed_totals(totals: DataFrame, listens: DataFrame, delivery: str) -> DataFrame:
-    """The new totals of the pairs that a delivery of listens touches."""
-    before = totals.select(*PAIR, F.col("plays").alias("before"))
-    return (
-        count_plays(listens)
-        .join(before, PAIR, "left")
-        .select(
-            *PAIR,
-            (F.col("plays") + F.coalesce("before", F.lit(0))).alias("plays"),
-            F.lit(delivery).alias("last_delivery"),
-            F.when(F.col("before").isNull(), "inserted").otherwise("updated").alias("last_change"),
-        )
+    """The new totals of the pairs that a delivery of listens touches.
+
+    The delivery's counts are stored first, so that Spark knows if they are few enough to spare the totals a shuffle.
+    """
+    counted = spill(count_plays(listens))
+    before = totals.join(counted, PAIR, "left_semi").select(*PAIR, F.col("plays").alias("before"))
+    return counted.join(before, PAIR, "left").select(
+        *PAIR,
+        (F.col("plays") + F.coalesce("before", F.lit(0))).alias("plays"),
+        F.lit(delivery).alias("last_delivery"),
+        F.when(F.col("before").isNull(), "inserted").otherwise("updated").alias("last_change"),
     )
 
 
+def as_triplets(totals: DataFrame) -> DataFrame:
+    """Totals in the shape of stored records: the id is a hash of the pair, and counts stop at the 32-bit limits."""
+    count = F.greatest(F.least("plays", F.lit(2**31 - 1)), F.lit(-(2**31)))
+    return totals.select(F.xxhash64(*PAIR).alias("triplet_id"), *PAIR, count.cast("string").alias("play_count"))
+
+
 def delivery_outcomes(totals: DataFrame, delivery: str) -> DataFrame:
     """Every total with what the latest delivery did to it."""
     outcome = F.when(F.col("last_delivery") == delivery, F.col("last_change")).otherwise("unchanged")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playlens.functions.vectors import components
 from playlens.operators.ids import Dictionary
 from playlens.operators.skew import Salting, fits_broadcast
-from playlens.session import materialize, parallelism
+from playlens.session import cached, materialize, parallelism
 
 # This also bounds the users and songs that a task meets, so it can keep their factors in a hash table.
 RATINGS_PER_TASK = 2_000_000
@@ -42,13 +42,13 @@ class RatingMatrix:
         self._rank = rank
         self._tasks = max(parallelism(ratings.sparkSession), math.ceil((n_ratings or 0) / RATINGS_PER_TASK))
 
-        self._user_salting = Salting.from_sample(ratings, "user_id")
-        compact = encoded.select("triplet_id", "user_id", "song_id", F.col("plays").cast("double"))
-        compact = self._user_salting.spread(compact, "triplet_id")
-        self.by_user, self._by_song = self._lay_out(compact, self._user_salting), None
-        if not fits_broadcast(n_songs, 8 * rank):
-            self._song_salting = Salting.from_counts(self.songs, "song_id")
-            self._by_song = self._lay_out(self._song_salting.spread(compact, "triplet_id"), self._song_salting)
+        with cached(encoded.select("triplet_id", "user_id", "song_id", F.col("plays").cast("double"))) as compact:
+            self._user_salting = Salting.from_sample(compact, "user_id")
+            salted = self._user_salting.spread(compact, "triplet_id")
+            self.by_user, self._by_song = self._lay_out(salted, self._user_salting), None
+            if not fits_broadcast(n_songs, 8 * rank):
+                self._song_salting = Salting.from_counts(self.songs, "song_id")
+                self._by_song = self._lay_out(self._song_salting.spread(salted, "triplet_id"), self._song_salting)
 
     def __enter__(self) -> Self:
         return self

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.text import as_int32, is_integer
 from playlens.operators.ordering import number_rows, top_rows
+from playlens.session import materialize
 
 # A record is frequent when its count exceeds this.
 FREQUENT_PLAYS = 5
@@ -29,21 +30,21 @@ def usable(triplets: DataFrame) -> DataFrame:
     return typed.where("user_id IS NOT NULL AND song IS NOT NULL AND plays IS NOT NULL")
 
 
-def unusable(triplets: DataFrame) -> DataFrame:
-    """The records that :func:`usable` leaves out, each with the first ``reason`` that applies."""
+def checked(triplets: DataFrame) -> DataFrame:
+    """All records with their ``plays`` and, if :func:`usable` leaves them out, the first ``reason`` that applies."""
     reason = (
         F.when(F.col("user_id").isNull(), "no_user")
         .when(F.col("song").isNull(), "no_song")
         .when(F.col("play_count").isNull(), "no_count")
         .when(~is_integer(F.col("play_count")), "not_integer")
-        .when(plays().isNull(), "out_of_range")
+        .when(F.col("plays").isNull(), "out_of_range")
     )
-    return triplets.withColumn("reason", reason).where("reason IS NOT NULL")
+    return triplets.withColumn("plays", plays()).withColumn("reason", reason)
 
 
-def require_valid_counts(triplets: DataFrame) -> None:
-    """Raise ``ValueError`` if any count is missing or not a 32-bit integer."""
-    bad = triplets.where(plays().isNull()).first()
+def require_valid_counts(records: DataFrame) -> None:
+    """Raise ``ValueError`` if the count of any :func:`checked` record is missing or not a 32-bit integer."""
+    bad = records.where("plays IS NULL").first()
     if bad is not None:
         raise ValueError(f"triplet {bad.triplet_id} has the bad count {bad.play_count!r}")
 
@@ -68,7 +69,8 @@ def overview(triplets: DataFrame) -> DataFrame:
 def search(triplets: DataFrame, pattern: str) -> DataFrame:
     """The records whose song matches a regular expression in any case, ranked by their count."""
     found = triplets.where(F.col("song").rlike(f"(?iu){pattern}"))
-    typed = found.select("triplet_id", "user_id", "song", plays().alias("plays"))
+    # A range sort reads its input twice, so the matches are stored first.
+    typed = materialize(found.select("triplet_id", "user_id", "song", plays().alias("plays")))
     return number_rows(typed, [F.desc_nulls_last("plays"), "triplet_id"], "place")
 
 

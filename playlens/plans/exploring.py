@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.operators import triplets
-from playlens.schemas import FREQUENT_TRIPLETS, TRIPLETS
+from playlens.plans.inputs import play_counts
+from playlens.schemas import FREQUENT_TRIPLETS
 from playlens.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -20,7 +21,7 @@ def explore_triplets(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     The schema and a preview of frequent records go to the log.
     """
-    stored = Store(spark, data_dir, store_dir).read(TRIPLETS)
+    stored = play_counts(Store(spark, data_dir, store_dir))
     logger.info("schema: %s", stored.schema.simpleString())
     for record in triplets.frequent(stored).take(PREVIEW_ROWS):
         logger.info("frequent: %s", record.asDict())
@@ -33,7 +34,7 @@ def save_frequent_triplets(
     """Keep the often played records in a table of their own. They are saved by id, so reruns add nothing."""
     store = Store(spark, data_dir, store_dir)
     target = store.table(FREQUENT_TRIPLETS)
-    target.upsert(triplets.frequent(store.read(TRIPLETS), more_than))
+    target.upsert(triplets.frequent(play_counts(store), more_than))
     return target.read()
 
 
@@ -41,19 +42,19 @@ def search_triplets_by_song(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pattern: str = "velvo tarn"
 ) -> DataFrame:
     """Find the records whose artist or track matches a regular expression in any case, most played first."""
-    return triplets.search(Store(spark, data_dir, store_dir).read(TRIPLETS), pattern)
+    return triplets.search(play_counts(Store(spark, data_dir, store_dir)), pattern)
 
 
 def triplet_domain_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count records, users and songs exactly, which tells how large a model will be."""
-    return triplets.domain_counts(Store(spark, data_dir, store_dir).read(TRIPLETS))
+    return triplets.domain_counts(play_counts(Store(spark, data_dir, store_dir)))
 
 
 def triplet_domain_counts_approx(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count records and estimate the numbers of users and songs, in one scan with no shuffle of keys."""
-    return triplets.estimated_domain_counts(Store(spark, data_dir, store_dir).read(TRIPLETS))
+    return triplets.estimated_domain_counts(play_counts(Store(spark, data_dir, store_dir)))
 
 
 def top_three_triplets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show the three records that sort last as text, a spot check that is the same on every run."""
-    return triplets.greatest(Store(spark, data_dir, store_dir).read(TRIPLETS), 3)
+    return triplets.greatest(play_counts(Store(spark, data_dir, store_dir)), 3)

@@ -2,24 +2,66 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from playlens import schemas
-from playlens.operators import gate, model, triplets
+from playlens.operators import gate, listens, model, triplets
+from playlens.sources.files import small_table
 from playlens.sources.store import Store
+from playlens.sources.tables import ParquetTable
 from playlens.streaming.server import LiveModel
 
+# The store has a subfolder here for every time that its play counts were replaced.
+_LOADS = "loads"
+
+
+class ModelNote(NamedTuple):
+    """The number of factors of the served model, and whether the user factors come from the same training."""
+
+    rank: int = model.RANK
+    users_match: bool = True
+
+    def save(self, store: Store) -> None:
+        store.table(schemas.MODEL_NOTE).replace(small_table(store.spark, [self], schemas.MODEL_NOTE.schema))
+
+
+def replace_play_counts(store: Store, records: DataFrame) -> None:
+    """Store new play counts. Totals that were merged into the old ones no longer count."""
+    store.table(schemas.TRIPLETS).replace(records)
+    loads = store.root / _LOADS
+    (loads / str(len(loads.children()))).create()
+
+
+def play_totals(store: Store) -> ParquetTable:
+    """The current play counts with the listens merged into them; not written before the first merge."""
+    spec, n_loads = schemas.PLAY_TOTALS, len((store.root / _LOADS).children())
+    return store.folder_table(replace(spec, name=f"{spec.name}_{n_loads}") if n_loads else spec)
+
+
+def play_counts(store: Store) -> DataFrame:
+    """The stored records or, once listens have been merged into them, one record per user and song."""
+    totals = play_totals(store)
+    return listens.as_triplets(totals.read()) if totals.version() else store.read(schemas.TRIPLETS)
+
 
 def ratings(store: Store) -> DataFrame:
     """The play counts that models can learn from."""
-    return triplets.usable(store.read(schemas.TRIPLETS))
+    return triplets.usable(play_counts(store))
 
 
-def model_rank(store: Store) -> int:
-    """The number of factors in the served model: the usual one, unless training has noted another."""
-    table = store.table(schemas.MODEL_RANK)
+def model_note(store: Store) -> ModelNote:
+    """What the last training noted, or what holds for a model in the data folder."""
+    table = store.table(schemas.MODEL_NOTE)
     noted = table.read().first() if table.version() else None
-    return noted.rank if noted else model.RANK
+    return ModelNote(*noted) if noted else ModelNote()
+
+
+def model_rank(store: Store) -> int:
+    """The number of factors in the served model."""
+    return model_note(store).rank
 
 
 def song_model(store: Store) -> DataFrame:
@@ -28,8 +70,11 @@ def song_model(store: Store) -> DataFrame:
 
 
 def user_model(store: Store) -> DataFrame:
-    """The stored user factors that can be served."""
-    return model.servable(store.read(schemas.USER_VECTORS), model_rank(store))
+    """The stored user factors that can be served. Those of an earlier training than the songs' are refused."""
+    rank, users_match = model_note(store)
+    if not users_match:
+        raise ValueError("the stored user factors do not belong to the song model; train both with als_varied_start")
+    return model.servable(store.read(schemas.USER_VECTORS), rank)
 
 
 def live_model(store: Store) -> LiveModel:

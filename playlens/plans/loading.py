@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from playlens import schemas
 from playlens.operators import ingest, listens, triplets
 from playlens.operators.ingest import LengthLimits
+from playlens.plans.inputs import play_totals, replace_play_counts
+from playlens.session import cached
 from playlens.sources.files import read_triplet_csv, small_table, write_triplet_csv
 from playlens.sources.store import Store
 
@@ -105,11 +107,11 @@ def unusable_triplets(
     With ``strict``, one bad count fails the job before anything is written.
     """
     store = Store(spark, data_dir, store_dir)
-    stored = store.read(schemas.TRIPLETS)
-    if strict:
-        triplets.require_valid_counts(stored)
-    store.table(schemas.TYPED_TRIPLETS).replace(triplets.usable(stored))
-    return store.save(schemas.UNUSABLE_TRIPLETS, triplets.unusable(stored))
+    with cached(triplets.checked(store.read(schemas.TRIPLETS))) as checked:
+        if strict:
+            triplets.require_valid_counts(checked)
+        store.table(schemas.TYPED_TRIPLETS).replace(ingest.accepted(checked))
+        return store.save(schemas.UNUSABLE_TRIPLETS, ingest.rejected(checked))
 
 
 def merge_listens_into_triplets(
@@ -117,11 +119,12 @@ def merge_listens_into_triplets(
 ) -> DataFrame:
     """Add a delivery of listens to the play totals, writing only the pairs that it changes.
 
-    The totals start from the stored play counts. A delivery is applied once: it is known by the name
-    ``delivery`` or, without one, by its content. Returns every total with its ``outcome``.
+    The totals start from the stored play counts, and other jobs read them in their place until the next load.
+    A delivery is applied once: it is known by the name ``delivery`` or, without one, by its content. Returns
+    every total with its ``outcome``.
     """
     store = Store(spark, data_dir, store_dir)
-    delivered, totals = store.source(schemas.LISTENS), store.folder_table(schemas.PLAY_TOTALS)
+    delivered, totals = store.source(schemas.LISTENS), play_totals(store)
     if totals.version() == 0:
         totals.replace(listens.opening_totals(triplets.usable(store.read(schemas.TRIPLETS))))
     delivery = delivery or listens.fingerprint(delivered)
@@ -140,9 +143,9 @@ def export(store: Store, name: str, records: DataFrame, header: bool = True) ->
 
 def convert_profile(store: Store) -> DataFrame:
     """Export the provider's records as CSV and read them back; its other lines go to a quarantine."""
-    parsed = ingest.parse_profile(store.source(schemas.PROFILE_LINES))
-    store.table(schemas.PROFILE_REJECTS).replace(ingest.rejected(parsed))
-    return export(store, "profile_csv", ingest.accepted(parsed).select(schemas.TRIPLET_FIELDS.fieldNames()))
+    with cached(ingest.slimmed(ingest.parse_profile(store.source(schemas.PROFILE_LINES)))) as parsed:
+        store.table(schemas.PROFILE_REJECTS).replace(ingest.rejected(parsed))
+        return export(store, "profile_csv", ingest.accepted(parsed).select(schemas.TRIPLET_FIELDS.fieldNames()))
 
 
 def load_export(store: Store, exported: DataFrame, limits: LengthLimits) -> DataFrame:
@@ -162,10 +165,11 @@ def _checked_exports(store: Store, limits: LengthLimits) -> DataFrame:
 
 
 def _load(store: Store, checked: DataFrame) -> dict[str, int]:
-    """Quarantine the rejects and store the rest. The counters are taken during that write."""
-    store.table(schemas.LOAD_REJECTS).replace(ingest.rejected(checked))
+    """Parse once, quarantine the rejects and store the rest. The counters are taken during that write."""
     counters = Observation()
-    good = ingest.accepted(checked.observe(counters, *ingest.load_counters()))
-    store.table(schemas.TRIPLETS).replace(good.withColumnRenamed("line_no", "triplet_id"))
+    with cached(ingest.slimmed(checked)) as parsed:
+        store.table(schemas.LOAD_REJECTS).replace(ingest.rejected(parsed))
+        good = ingest.accepted(parsed.observe(counters, *ingest.load_counters()))
+        replace_play_counts(store, good.withColumnRenamed("line_no", "triplet_id"))
     logger.info("loaded %d records: %s", counters.get["n_loaded"], counters.get)
     return counters.get

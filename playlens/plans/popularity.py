@@ -9,7 +9,7 @@ from playlens.operators import popularity
 from playlens.operators.ingest import LengthLimits
 from playlens.operators.popularity import CHART_SIZE, POPULAR_PLAYS
 from playlens.plans import loading
-from playlens.schemas import TRIPLETS
+from playlens.plans.inputs import play_counts
 from playlens.sources.store import Store
 
 # The other provider's user ids have 40 characters.
@@ -18,28 +18,28 @@ PROFILE_LIMITS = LengthLimits(user=41)
 
 def plays_per_song(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Sum the plays of every song, however rarely it is played."""
-    return popularity.song_totals(Store(spark, data_dir, store_dir).read(TRIPLETS))
+    return popularity.song_totals(play_counts(Store(spark, data_dir, store_dir)))
 
 
 def popular_songs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, more_than: int = POPULAR_PLAYS
 ) -> DataFrame:
     """Rank every song whose plays exceed the threshold."""
-    return popularity.ranking(Store(spark, data_dir, store_dir).read(TRIPLETS), more_than)
+    return popularity.ranking(play_counts(Store(spark, data_dir, store_dir)), more_than)
 
 
 def popular_songs_chart(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, size: int = CHART_SIZE
 ) -> DataFrame:
     """List the most played of the popular songs."""
-    return popularity.chart(Store(spark, data_dir, store_dir).read(TRIPLETS), size)
+    return popularity.chart(play_counts(Store(spark, data_dir, store_dir)), size)
 
 
 def popular_songs_from_sample(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, one_in: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Estimate the popular songs and their plays from a random share of the records."""
-    return popularity.estimated_popular(Store(spark, data_dir, store_dir).read(TRIPLETS), one_in, seed)
+    return popularity.estimated_popular(play_counts(Store(spark, data_dir, store_dir)), one_in, seed)
 
 
 def listens_to_popular_songs(

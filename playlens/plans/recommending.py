@@ -9,7 +9,7 @@ from playlens import schemas
 from playlens.functions.messages import list_text
 from playlens.operators import history, listens, model, popularity, related
 from playlens.operators.related import RelatedSongs
-from playlens.plans.inputs import model_rank, requests, song_model, user_model
+from playlens.plans.inputs import model_rank, play_counts, requests, song_model, user_model
 from playlens.session import materialize, spill
 from playlens.sources.store import Store
 
@@ -36,7 +36,7 @@ def rank_catalog_by_distance(
 ) -> DataFrame:
     """Rank all songs by their distance from one, by default the first startup song."""
     store = Store(spark, data_dir, store_dir)
-    return model.as_columns(related.ranked_by_distance(song_model(store), _chosen(store, song)))
+    return model.as_columns(related.ranked_by_distance(song_model(store), _chosen(store, song)), model_rank(store))
 
 
 def related_songs_for_requests(
@@ -61,9 +61,9 @@ def related_songs_cosine(
 
 
 def related_songs_all_approx(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, slack: float = 2.0
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, slack: float = 1.0
 ) -> DataFrame:
-    """Store near neighbours for the whole catalogue, giving up a little accuracy for speed.
+    """Store the nearest songs for the whole catalogue; exact at any size, unless ``slack`` trades accuracy for speed.
 
     The song at each place is at most ``slack`` times as far, in squared distance, as the true one.
     """
@@ -79,7 +79,7 @@ def recommend_songs_per_user(
 ) -> DataFrame:
     """Give every user the unheard songs that the model expects them to play most."""
     store = Store(spark, data_dir, store_dir)
-    return related.recommend(user_model(store), song_model(store), store.read(schemas.TRIPLETS), size)
+    return related.recommend(user_model(store), song_model(store), play_counts(store), size)
 
 
 def recommendation_hit_rate(
@@ -92,14 +92,14 @@ def recommendation_hit_rate(
     store = Store(spark, data_dir, store_dir)
     listened = spill(listens.count_plays(store.source(schemas.LISTENS)))
     listeners = user_model(store).join(listened.select("user_id").distinct(), "user_id", "left_semi")
-    recommended = related.recommend(listeners, song_model(store), store.read(schemas.TRIPLETS), size)
+    recommended = related.recommend(listeners, song_model(store), play_counts(store), size)
     return related.hit_rates(recommended, listened)
 
 
 def related_for_popular_songs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Put answers for the songs of the chart into the history before anyone asks."""
     store = Store(spark, data_dir, store_dir)
-    chart = popularity.chart(store.read(schemas.TRIPLETS))
+    chart = popularity.chart(play_counts(store))
     chart = materialize(chart.select("song", F.col("place").alias("chart_place")))
     matches = materialize(chart.join(RelatedSongs(song_model(store)).matches(chart), "song"))
     store.table(schemas.REQUEST_HISTORY).upsert(related.as_answers(matches))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlens.functions.chance import DEFAULT_SEED
 from playlens.operators import sampling
-from playlens.schemas import LISTEN_LINES, SAMPLED_TRIPLETS, SONG_VECTORS, TRIPLETS
+from playlens.plans.inputs import play_counts
+from playlens.schemas import LISTEN_LINES, SAMPLED_TRIPLETS, SONG_VECTORS
 from playlens.sources.store import Store
 
 DEVELOPMENT_SHARE = 0.1
@@ -51,16 +52,16 @@ def split_triplets_ten_ways(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Deal every record into one of ten splits, as folds for cross-validation."""
-    return sampling.with_split(Store(spark, data_dir, store_dir).read(TRIPLETS), "triplet_id", SPLITS, seed)
+    return sampling.with_split(play_counts(Store(spark, data_dir, store_dir)), "triplet_id", SPLITS, seed)
 
 
 def split_play_totals(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Sum the plays of each of the ten splits and of all, to see that they are even and complete."""
-    return sampling.split_totals(Store(spark, data_dir, store_dir).read(TRIPLETS), SPLITS, seed)
+    return sampling.split_totals(play_counts(Store(spark, data_dir, store_dir)), SPLITS, seed)
 
 
 def store_sample(store: Store, share: float, seed: int) -> DataFrame:
     """Refill the development table and return it as stored."""
-    return store.save(SAMPLED_TRIPLETS, sampling.bernoulli(store.read(TRIPLETS), "triplet_id", share, seed))
+    return store.save(SAMPLED_TRIPLETS, sampling.bernoulli(play_counts(store), "triplet_id", share, seed))

@@ -13,7 +13,7 @@ from playlens.operators import als, listens, model, sampling, skew, triplets
 from playlens.operators.als import AlsSettings
 from playlens.operators.ingest import LengthLimits
 from playlens.plans import loading
-from playlens.plans.inputs import model_rank, ratings, song_model, user_model
+from playlens.plans.inputs import ModelNote, model_rank, ratings, song_model, user_model
 from playlens.plans.sampling import DEVELOPMENT_SHARE, store_sample
 from playlens.session import materialize, spill
 from playlens.sources.files import small_table
@@ -66,8 +66,10 @@ def als_varied_start(
     """Train and store user and song factors from a start that lets every factor learn something else."""
     store = Store(spark, data_dir, store_dir)
     users, songs = als.train(ratings(store), als.varied_start, settings)
-    stored = store.save(schemas.USER_VECTORS, users), _replace_song_model(store, songs, settings.rank)
-    return model.as_columns(model.both_sides(*stored), settings.rank)
+    songs = _replace_song_model(store, songs, settings.rank)
+    users = store.save(schemas.USER_VECTORS, users)
+    ModelNote(settings.rank, users_match=True).save(store)
+    return model.as_columns(model.both_sides(users, songs), settings.rank)
 
 
 def als_warm_start(
@@ -161,9 +163,8 @@ def retrain(store: Store, usable: DataFrame, settings: AlsSettings = AlsSettings
 
 
 def _replace_song_model(store: Store, songs: DataFrame, rank: int) -> DataFrame:
-    """The rank is noted first, so that a running server which finds the new model finds its rank too."""
-    if rank != model_rank(store):
-        store.table(schemas.MODEL_RANK).replace(small_table(store.spark, [(rank,)], schemas.MODEL_RANK.schema))
+    """The note comes first, so that whoever finds the new model knows its rank and leaves the old users alone."""
+    ModelNote(rank, users_match=False).save(store)
     return store.save(schemas.SONG_VECTORS, songs)
 
 

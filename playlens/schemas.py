@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -80,7 +81,7 @@ UNUSABLE_TRIPLETS = TableSpec(
 # Models.
 SONG_VECTORS = TableSpec("song_vectors", record(song=TEXT, vectors=VECTOR), ("song",))
 USER_VECTORS = TableSpec("user_vectors", record(user_id=TEXT, vectors=VECTOR), ("user_id",))
-MODEL_RANK = TableSpec("model_rank", record(rank=INT))
+MODEL_NOTE = TableSpec("model_rank", record(rank=INT, users_match=BooleanType()))
 TRIAL_SONG_VECTORS = TableSpec("trial_song_vectors", SONG_VECTORS.schema, ("song",))
 INDEXED_MODEL = TableSpec(
     "indexed_model", record(side=TEXT, entity_id=TEXT, ix=INT, vectors=VECTOR), ("side", "ix")

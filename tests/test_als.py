@@ -8,7 +8,7 @@ from playlens import schemas
 from playlens.operators import als
 from playlens.operators.als import AlsSettings
 from playlens.operators.ridge import ridge_per_key
-from playlens.plans import training
+from playlens.plans import recommending, training
 from playlens.plans.inputs import live_model, ratings
 from playlens.sources.store import Store
 from tests import brute_force
@@ -99,6 +99,15 @@ def test_a_model_of_another_rank_is_used_with_all_its_factors(spark, awkward_dir
     answer = live_model(Store(spark, awkward_dir, store_dir)).answers(spark.sql(f"SELECT '{HIT}' AS song")).first()
     nearest = sorted(np.linalg.norm(vector - songs[HIT]) for vector in songs.values())[:20]
     assert [np.linalg.norm(songs[song] - songs[HIT]) for song in answer.songs] == pytest.approx(nearest)
+    first = recommending.rank_catalog_by_distance(spark, awkward_dir, store_dir, song=HIT).first()
+    assert first[3:] == pytest.approx(songs[first.song])
+
+
+def test_user_factors_of_an_earlier_training_are_refused(spark, tiny_dir, store_dir):
+    training.train_song_model(spark, tiny_dir, store_dir, settings=AlsSettings(rounds=1))
+    for job in training.predict_play_counts, training.als_song_step, recommending.recommend_songs_per_user:
+        with pytest.raises(ValueError, match="do not belong to the song model"):
+            job(spark, tiny_dir, store_dir)
 
 
 def test_warm_start_goes_on_from_the_stored_model(spark, awkward_dir, store_dir):

@@ -13,7 +13,9 @@ from playlens.plans import indexed
 from playlens.plans.inputs import ratings
 from playlens.sources.store import Store
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, stored_rows, usable_ratings
+from tests.support import assert_same_rows, input_rows, rows_of, stored_rows, usable_ratings, write_tables
+
+MODEL_COLUMNS = schemas.INDEXED_MODEL.schema
 
 
 def sides_of(model_rows):
@@ -49,7 +51,7 @@ def test_every_record_is_predicted_with_a_small_error(spark, data_dir):
 
 
 def test_the_saved_model_replaces_the_last_and_is_exported_as_saved(spark, awkward_dir, store_dir, log):
-    earlier = spark.createDataFrame([("song", "gone", 0, [1.0])], schemas.INDEXED_MODEL.schema)
+    earlier = spark.createDataFrame([("song", "gone", 0, [1.0])], MODEL_COLUMNS)
     Store(spark, awkward_dir, store_dir).save(schemas.INDEXED_MODEL, earlier)
     exported = indexed.indexed_als_saved_factors(spark, awkward_dir, store_dir).collect()
     saved, rated = stored_rows(spark, store_dir, schemas.INDEXED_MODEL), usable_ratings(awkward_dir).values()
@@ -73,10 +75,20 @@ def test_requests_are_answered_from_the_ten_factors(spark, awkward_dir, store_di
     }
 
 
-def test_a_key_too_hot_for_one_block_is_split(spark, awkward_dir, at_scale, log):
+def test_a_saved_model_predicts_without_being_trained_again(spark, tmp_path, store_dir):
+    data_dir = write_tables(tmp_path / "data", triplets=[(1, "fan", "hit", "5"), (2, "fan", "new", "1")])
+    saved = [("user", "fan", 0, [1.0, 2.0]), ("song", "hit", 0, [3.0, 4.0])]
+    Store(spark, data_dir, store_dir).save(schemas.INDEXED_MODEL, spark.createDataFrame(saved, MODEL_COLUMNS))
+    predictions = indexed.indexed_als_saved_predictions(spark, data_dir, store_dir)
+    assert rows_of(predictions) == [(1, "fan", "hit", 5, 11.0), (2, "fan", "new", 1, None)]
+
+
+def test_splitting_hot_keys_gives_the_same_model(spark, awkward_dir, request):
     settings, rated = replace(indexed_als.SETTINGS, rounds=2), usable_ratings(awkward_dir).values()
+    _, unsplit = sides_of(indexed_als.train(ratings(Store(spark, awkward_dir)), settings).collect())
+    request.getfixturevalue("at_scale")
     users, songs = sides_of(indexed_als.train(ratings(Store(spark, awkward_dir)), settings).collect())
-    assert "split keys" in log.text
+    assert all(songs[song] == pytest.approx(vector, abs=1e-7) for song, vector in unsplit.items())
     for song, vector in brute_force.fit_songs(rated, users, settings.penalty, per_rating=True).items():
         assert songs[song] == pytest.approx(vector, abs=1e-7)
     assert brute_force.squared_error(rated, users, songs) / len(rated) <= acceptable_error(rated)

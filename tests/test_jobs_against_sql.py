@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from playlens.cli import jobs
-from tests.support import assert_matches_sql, final_plan, lose_executors
+from tests.support import assert_matches_sql, executed_plans, lose_executors
 
 
 def sql_of(job) -> str | None:
@@ -40,9 +40,9 @@ ROWS_WITHOUT_INPUT = {"split_play_totals": 10, "triplet_domain_counts_approx": 1
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(spark, name, data_dir):
     job = jobs()[name]
-    result = job(spark, data_dir)
-    assert_matches_sql(result, sql_of(job), data_dir)
-    assert "Cartesian" not in final_plan(result) and "NestedLoop" not in final_plan(result)
+    with executed_plans(spark) as plans:
+        assert_matches_sql(job(spark, data_dir), sql_of(job), data_dir)
+    assert plans and not any("Cartesian" in plan or "NestedLoop" in plan for plan in plans)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

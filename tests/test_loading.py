@@ -7,7 +7,7 @@ import pytest
 
 from playlens import schemas
 from playlens.operators.ingest import LengthLimits
-from playlens.plans import auditing, exploring, loading, popularity, recommending
+from playlens.plans import auditing, exploring, loading, popularity, recommending, training
 from tests import awkward
 from tests.support import input_rows, part_files, rows_of, stored_rows, usable_ratings, write_tables
 
@@ -78,6 +78,24 @@ def test_a_delivery_counts_once_and_the_next_adds_to_it(spark, tmp_path, store_d
     assert merge("tuesday", "new") == [("Band|||new", 2, "updated"), ("Band|||old", 12, "unchanged")]
 
 
+def test_merged_plays_reach_ranking_and_training_until_the_next_load(spark, tmp_path, store_dir):
+    data_dir = write_tables(
+        tmp_path / "data",
+        triplets=[(1, "fan", "Band|||old", "150")],
+        listens=[("fan", None, None, "Band", None, track) for track in ("old", "new")],
+        triplet_lines=[(1, "fan,Band|||old,200")],
+    )
+
+    def ranking_after(job):
+        job(spark, data_dir, store_dir)
+        return rows_of(popularity.popular_songs(spark, data_dir, store_dir))
+
+    assert ranking_after(loading.merge_listens_into_triplets) == [("Band|||old", 151, 1)]
+    assert training.train_song_model(spark, data_dir, store_dir).count() == 2
+    assert ranking_after(loading.load_triplets) == [("Band|||old", 200, 1)]
+    assert ranking_after(loading.merge_listens_into_triplets) == [("Band|||old", 201, 1)]
+
+
 def test_saving_frequent_records_again_adds_nothing(spark, awkward_dir, store_dir):
     first = rows_of(exploring.save_frequent_triplets(spark, awkward_dir, store_dir))
     assert rows_of(exploring.save_frequent_triplets(spark, awkward_dir, store_dir)) == first

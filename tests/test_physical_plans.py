@@ -9,6 +9,7 @@ from playlens.operators import als
 from playlens.operators.rating_matrix import RatingMatrix
 from playlens.operators.ridge import ridge_per_key
 from playlens.plans.inputs import ratings, song_model
+from playlens.sources.files import InputTable
 from playlens.sources.store import Store
 from tests.support import final_plan, settings
 
@@ -51,6 +52,21 @@ def test_the_chart_reads_two_columns_sums_early_and_sorts_nothing_whole(spark, t
     assert "partial_sum" in plan and "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["search_triplets_by_song", "load_triplets", "unusable_triplets", "profile_tsv_to_csv"]
+)
+def test_jobs_read_their_input_once(spark, tiny_dir, monkeypatch, name):
+    read, scans = InputTable.read, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    monkeypatch.setattr(InputTable, "read", lambda table: read(table).mapInArrow(counted, table.spec.schema))
+    jobs()[name](spark, tiny_dir).collect()
+    assert scans.value == 1
+
+
 def test_looking_a_song_up_reaches_the_scan(spark, tiny_dir):
     assert "EqualTo(song,wanted)" in final_plan(song_model(Store(spark, tiny_dir)).where("song = 'wanted'"))
 
