@@ -1,8 +1,8 @@
 """Tiling a catalogue into cells of neighbouring songs, and finding the cells that a query has to visit.
 
-The tiling is sort-tile-recursive (Leutenegger, Lopez and Edgington, 1997): sort the songs along one axis,
-cut them into slabs, and do the same to every slab along the next axis. Cutting by position rather than by
-value gives every cell the same size, however many songs share a vector.
+The songs are sorted along their widest axis and cut into slabs, and so on within every slab (Leutenegger, Lopez and
+Edgington, 1997). Slabs that fit a task are only ever halved, as in a k-d tree, so that cells get bounds on as many axes
+as possible. Cutting by position rather than by value gives every cell the same size, however many songs share a vector.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from playlens.session import materialize
 SONGS_PER_CELL = 4096
 SLABS_PER_CUT = 8
 
+# The last levels are cut within a task, which then holds at most 64 cells.
+LOCAL_LEVELS = 2
+
 # Under a measure that favours outliers, this cell holds the outermost songs and alone settles most queries.
 RIM_CELL = 0
 
@@ -39,11 +42,11 @@ class Cells:
         self._measure, self._axes = measure, range(rank)
 
         values = [F.col("vectors")[axis] for axis in self._axes]
-        longest_name, self._centre, spreads = catalogue.agg(
+        longest_name, self._centre, variances = catalogue.agg(
             F.max(F.octet_length("song")), F.array(*map(F.avg, values)), F.array(*map(F.var_pop, values))
         ).first()
         reach = safe_root(squared_distance(F.col("vectors"), F.lit(self._centre), rank))
-        tiled = self._tile(catalogue.withColumn("reach", reach), sorted(self._axes, key=lambda axis: -spreads[axis]))
+        tiled = self._tile(catalogue.withColumn("reach", reach), variances)
         self.songs, self._boxes = tiled.drop("reach"), materialize(self._enclose(tiled))
         self._bytes_per_box = longest_name + 16 * rank
 
@@ -70,17 +73,28 @@ class Cells:
             visits = promising.select(visits.columns)
         return promising.select(*queries.columns, "cell", "bound", "first_song")
 
-    def _tile(self, songs: DataFrame, widest_axes_first: list[int]) -> DataFrame:
+    def _tile(self, songs: DataFrame, variances: list[float]) -> DataFrame:
         rim_order = _rim_order(songs) if self._measure.favours_outliers else None
-        songs = songs.withColumn("cell", F.lit(RIM_CELL))
-        for level in reversed(range(self._levels)):
-            along = F.col("vectors")[widest_axes_first[level % len(self._axes)]]
-            if rim_order is not None:
-                along = F.when(F.col("cell") == RIM_CELL, rim_order).otherwise(along)
-            ranked = number_rows(songs.withColumn("along", along), ["cell", "along", "song"], "position", start=0)
+
+        def along_widest_axis(parts: int) -> Column:
+            axis = max(self._axes, key=variances.__getitem__)
+            variances[axis] /= parts**2
+            along = F.col("vectors")[axis]
+            return along if rim_order is None else F.when(F.col("cell") == RIM_CELL, rim_order).otherwise(along)
+
+        songs = songs.withColumn("cell", F.lit(RIM_CELL).cast("bigint"))
+        for level in reversed(range(LOCAL_LEVELS, self._levels)):
+            keyed = songs.withColumn("along", along_widest_axis(SLABS_PER_CUT))
+            ranked = number_rows(keyed, ["cell", "along", "song"], "position", start=0)
             slab = F.expr(f"position div {SONGS_PER_CELL * SLABS_PER_CUT**level}")
             songs = ranked.withColumn("cell", slab).drop("along", "position")
-        return songs
+
+        # One shuffle serves all the halvings.
+        songs = songs.withColumn("slab", F.col("cell")).repartition("slab")
+        for halvings_left in reversed(range((min(self.n_cells, SLABS_PER_CUT**LOCAL_LEVELS) - 1).bit_length())):
+            place = F.row_number().over(Window.partitionBy("slab", "cell").orderBy(along_widest_axis(2), "song"))
+            songs = songs.withColumn("cell", 2 * F.col("cell") + (place > SONGS_PER_CELL << halvings_left).cast("int"))
+        return materialize(songs.drop("slab"))
 
     def _enclose(self, tiled: DataFrame) -> DataFrame:
         """The bounding box of every cell (level 0) and of every slab above.

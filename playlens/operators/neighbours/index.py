@@ -45,6 +45,9 @@ class SongIndex:
         most_queries, is_small = self._n_songs, self._n_songs <= SMALL_CATALOGUE
         if wanted is not None:
             wanted = wanted.select("song").distinct()
+        # The shortcuts are exact, so with them an approximate search would change its method with the size.
+        if self._measure.slack > 1 and self._n_songs:
+            return self._through_cells(count, wanted)
         if wanted is not None and not is_small:
             wanted, most_queries = materialize_and_count(wanted)
             if most_queries <= FEW_QUERIES:
@@ -54,10 +57,8 @@ class SongIndex:
         if is_small or (self._n_songs <= MEDIUM_CATALOGUE and most_queries * self._n_songs <= FEW_PAIRS):
             queries = _as_queries(self._songs, wanted)
             lists = visits.to_one_cell(queries, most_queries, self._songs, self._n_songs, self._measure, count)
-        else:
-            queries = _as_queries(self._cells.songs, wanted).withColumns({"home": F.col("cell"), "depth": F.lit(count)})
-            lists = self._improve(visits.to_cells(queries, self._cells, self._measure, count), count)
-        return lists.select("query", "matches")
+            return lists.select("query", "matches")
+        return self._through_cells(count, wanted)
 
     def best_for(self, queries: DataFrame, count: int, excluded: DataFrame) -> DataFrame:
         """The best ``count`` songs for each row of ``queries``, which are ``query`` (unique) and ``vectors``.
@@ -85,6 +86,11 @@ class SongIndex:
     def _cells(self) -> Cells:
         return Cells(self._songs, self._n_songs, self._rank, self._measure)
 
+    def _through_cells(self, count: int, wanted: DataFrame | None) -> DataFrame:
+        queries = _as_queries(self._cells.songs, wanted).withColumns({"home": F.col("cell"), "depth": F.lit(count)})
+        at_home = visits.to_cells(queries, self._cells, self._measure, count)
+        return self._improve(at_home, count).select("query", "matches")
+
     def _improve(
         self, lists: DataFrame, count: int, excluded: DataFrame | None = None, wave: tuple[int, int] | None = None
     ) -> DataFrame:

@@ -32,6 +32,9 @@ class Measure(ABC):
     # Whether good matches lie at the rim of the catalogue rather than around the query.
     favours_outliers = False
 
+    # Above 1, bounds are overstated by this factor, and the search is approximate.
+    slack = 1.0
+
     def scores(self, queries: np.ndarray, songs: np.ndarray) -> np.ndarray:
         """The score of each query with the song in the same row."""
         return sum((queries * songs).T)
