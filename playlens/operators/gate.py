@@ -28,13 +28,13 @@ def mark_late(requests: DataFrame, forget_after: timedelta | None = None) -> Dat
 
     With ``forget_after``, a requester from whom nothing arrived for longer than that starts afresh.
     A row without ``msg_seq`` stands for what its requester sent before these requests: it can make
-    them late and is not returned.
+    them late and is not returned. Requests go by ``msg_seq``, or by ``msg_order`` if they have that column.
     """
     valid, keys = requests.where("requester IS NOT NULL"), ["requester"]
     if forget_after is not None:
         valid, keys = _with_visit(valid, forget_after), ["requester", "visit"]
-    cuts = window_cuts(requests, "msg_seq")
-    timed = with_running_max(valid, keys, "msg_seq", cuts, "sent_epoch", "latest_epoch")
+    order = "msg_order" if "msg_order" in requests.columns else "msg_seq"
+    timed = with_running_max(valid, keys, order, window_cuts(requests, order), "sent_epoch", "latest_epoch")
     is_late = F.col("sent_epoch") < F.col("latest_epoch")
     return timed.where("msg_seq IS NOT NULL").select(*requests.columns, is_late.alias("is_late"))
 

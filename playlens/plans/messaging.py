@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens import schemas
 from playlens.functions.chance import DEFAULT_SEED
 from playlens.operators import popularity, sampling
+from playlens.plans.inputs import play_counts
 from playlens.plans.sampling import SONGS_TO_REQUEST
 from playlens.session import materialize
 from playlens.sources.store import Store
@@ -42,7 +43,7 @@ def request_popular_sample(
     """Request about ``wanted`` popular songs picked at random, as realistic traffic for the server."""
     store = Store(spark, data_dir, store_dir)
     producer = producers.RequestProducer(store.topic(REQUEST_TOPIC, stream_location))
-    popular = materialize(popularity.popular(store.read(schemas.TRIPLETS)))
+    popular = materialize(popularity.popular(play_counts(store)))
     picked = producer.send(sampling.about(popular, "song", wanted, seed, "n_popular"), "song", pause_seconds=0)
     sent = producer.sent().join(picked.withColumnRenamed("song", "msg_key"), "msg_key")
     return sent.select("msg_key", "msg_value", "plays", "n_popular")
@@ -59,14 +60,14 @@ def replay_csv_to_topic(
 ) -> DataFrame:
     """Stream the waiting CSV exports and publish every record's song, to put load on a topic's consumers.
 
-    The pace is at most ``lines_per_batch`` lines every ``interval_seconds``; 0 sets no limit.
+    The pace is at most ``lines_per_batch`` lines every ``interval_seconds``, in file order; 0 sets no limit.
+    Run again with the same store, it sends the lines that have been appended since.
     """
     store = Store(spark, data_dir, store_dir)
     work, topic = store.stream_folder("song_replay"), store.topic(SONG_TOPIC, stream_location)
     exports = store.source(schemas.TRIPLET_LINES)
     replay = Replay(exports, work / "replay", order="line_no", text_column="line_text", rows_per_file=lines_per_batch)
-    lines = replay.stream(files_per_batch=1 if lines_per_batch else None)
-    with running(producers.start_song_replay(lines, work / "checkpoint", topic, interval_seconds)) as query:
+    with running(producers.start_song_replay(replay.stream(), work / "checkpoint", topic, interval_seconds)) as query:
         replay.feed(query)
     return topic.read().select("msg_key", "msg_value")
 
@@ -82,7 +83,7 @@ def replay_csv_as_requests(
     producer = producers.RequestProducer(store.topic(REQUEST_TOPIC, stream_location))
     songs = producers.exported_songs(store.source(schemas.TRIPLET_LINES))
     producer.send(songs.select("line_no", "song"), "line_no", pause_seconds=0)
-    return producer.sent().drop("arrived_at")
+    return producer.sent().select("msg_seq", "msg_key", "msg_value")
 
 
 def monitor_topic_stream(

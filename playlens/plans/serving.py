@@ -90,7 +90,7 @@ def publish_recommendations_stream(spark: SparkSession, data_dir: str, store_dir
 
 
 def await_first_recommendations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Listen on the result topic while the server works, and return the first answers to come through.
+    """Listen on the result topic while the server works, and stop both at the first answers to come through.
 
     It shows that the whole path from request to result is alive. If no request can be answered, it
     ends with the requests and returns no rows.
@@ -100,7 +100,8 @@ def await_first_recommendations(spark: SparkSession, data_dir: str, store_dir: s
     results, heard = FolderTopic(work, RESULT_TOPIC), ParquetLog(work, schemas.MONITORED_MESSAGES)
     listener = FirstArrival(results.stream(work / "listener"), work / "listener", heard)
     with running(listener.query):
-        _replay(store, work).run(_gate(work, server.publish_answers(live_model(store), results)))
+        serve = _gate(work, server.publish_answers(live_model(store), results))
+        _replay(store, work).run(serve, until=listener.has_heard)
         listener.wait(timeout_seconds=0)
     return heard.read().select("msg_seq", "msg_key", "msg_value")
 

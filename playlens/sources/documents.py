@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,15 @@ ID_FIELD = "_id"
 class Collection:
     """A table in the database of ``uri``, one document per row.
 
-    Read preference and other client settings go into the URI.
+    Read preference and other client settings go into the URI. Its fragment may give tables other collections, also
+    in another database: ``mongodb://host/music#song_vectors=factors&sampled_triplets=dev/triplets``.
     """
 
     def __init__(self, spark: SparkSession, uri: str, spec: TableSpec) -> None:
         self.spark, self.spec = spark, spec
-        self._options = {"connection.uri": uri, "collection": COLLECTION_NAMES.get(spec.name, spec.name)}
+        uri, _, names = uri.partition("#")
+        database, _, collection = (COLLECTION_NAMES | dict(parse_qsl(names))).get(spec.name, spec.name).rpartition("/")
+        self._options = {"connection.uri": uri, "collection": collection} | ({"database": database} if database else {})
         self._fields = {
             name: ID_FIELD if spec.key == (name,) else FIELD_NAMES.get(name, name) for name in spec.schema.fieldNames()
         }

@@ -86,8 +86,10 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. Needs ``spark-sql-kafka`` on the classpath.
 
-    The broker numbers the messages: ``msg_seq`` keeps the order within each partition, which is all the
-    order that Kafka has. A batch that is retried may be sent twice.
+    The broker numbers the messages: ``msg_seq`` is unique and keeps the order within each partition. Offsets say
+    nothing across partitions, so messages also get ``msg_order``: by time, then partition, then offset. Set the
+    topic's ``message.timestamp.type`` to ``LogAppendTime``, so that this time is the broker's. A batch that is
+    retried may be sent twice.
     """
 
     def __init__(self, spark: SparkSession, servers: str, name: str) -> None:
@@ -124,9 +126,11 @@ def _as_records(messages: DataFrame) -> DataFrame:
 
 
 def _as_messages(records: DataFrame) -> DataFrame:
+    place = F.format_string("%d%05d%019d", F.greatest(F.unix_millis("timestamp"), F.lit(0)), "partition", "offset")
     return records.select(
         (F.shiftleft("offset", KAFKA_PARTITION_BITS) + F.col("partition")).alias("msg_seq"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
         F.col("timestamp").alias("arrived_at"),
+        place.cast("decimal(38, 0)").alias("msg_order"),
     )

@@ -1,10 +1,10 @@
 """The lateness rule on a stream.
 
 Grouping the requests by requester in a stateful operator would send all messages of a busy requester
-through one task, and call Python once per requester. Here only summaries are grouped, and many requesters
-share a key. Spark's state store holds their latest times and, for every batch, adds one row per returning
-requester that says what it was before. The requests themselves bypass the state and are checked by the
-batch rule, which spreads a hot requester over all tasks.
+through one task. Here only each task's summaries are grouped. Spark's state store holds one small entry per
+requester, so a batch costs what it touches, and for every returning requester it adds a row that says what the
+entry was before. The requests themselves bypass the state and are checked by the batch rule, which spreads a
+hot requester over all tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,17 +22,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from playlens.operators import gate
-from playlens.session import cached, parallelism
+from playlens.session import cached
 from playlens.sources.folders import Folder
 from playlens.sources.tables import ParquetLog
 from playlens.streaming.batches import Batch, Handler, start_stream
 
-# The 2^32 possible requesters are shared out evenly over this many state keys per task. Like the number of
-# state partitions, the number of keys is fixed when a stream first starts from its checkpoint.
-STATE_KEYS_PER_TASK = 8
-
-_SPELL = ["state_key", "requester", "first_micros", "last_micros", "sent_epoch"]
-_MEMORY = ["requester", "sent_epoch", "last_micros"]
+_SPELL = ["requester", "first_micros", "last_micros", "sent_epoch"]
+_STATE = ["sent_epoch", "last_micros"]
+_MEMORY = ["requester", *_STATE]
 
 
 def start_gate(
@@ -49,8 +47,7 @@ def start_gate(
     requester who is silent for longer than that, by the broker's clock, starts afresh and leaves the state.
     """
     requests = gate.decode(messages)
-    n_keys = checkpoint.pinned("state_keys", lambda: STATE_KEYS_PER_TASK * parallelism(messages.sparkSession))
-    with_memory = requests.unionByName(_remembered(requests, n_keys, forget_after), allowMissingColumns=True)
+    with_memory = requests.unionByName(_remembered(requests, forget_after), allowMissingColumns=True)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
@@ -62,25 +59,24 @@ def start_gate(
     return start_stream(with_memory, checkpoint, handle, interval_seconds=interval_seconds)
 
 
-def _remembered(requests: DataFrame, n_keys: int, forget_after: timedelta | None) -> DataFrame:
+def _remembered(requests: DataFrame, forget_after: timedelta | None) -> DataFrame:
     """For each returning requester of a batch, the greatest time and the last arrival before that batch."""
     timed = requests.where("is_valid").select(
-        F.pmod(F.hash("requester"), F.lit(n_keys)).cast("bigint").alias("state_key"),
         F.col("requester").cast("bigint"),
         (F.lit(0) if forget_after is None else gate.arrival_period(forget_after)).alias("period"),
         F.unix_micros("arrived_at").alias("micros"),
         "sent_epoch",
     )
-    spells = timed.mapInArrow(_summarise, _schema(_SPELL, "bigint"))
+    spells = timed.mapInArrow(_summarise, _schema(_SPELL))
     idle_micros, timeout = None, GroupStateTimeout.NoTimeout
     if forget_after is not None:
         idle_micros, timeout = gate.micros(forget_after), GroupStateTimeout.EventTimeTimeout
         spells = spells.withColumn("last_arrival", F.timestamp_micros("last_micros"))
         spells = spells.withWatermark("last_arrival", f"{idle_micros} microseconds")
-    recalled = spells.groupBy("state_key").applyInPandasWithState(
+    recalled = spells.groupBy("requester").applyInPandasWithState(
         partial(_recall, idle_micros=idle_micros),
-        outputStructType=_schema(_MEMORY, "bigint"),
-        stateStructType=_schema(_MEMORY, "array<bigint>"),
+        outputStructType=_schema(_MEMORY),
+        stateStructType=_schema(_STATE),
         outputMode="append",
         timeoutConf=timeout,
     )
@@ -91,46 +87,33 @@ def _remembered(requests: DataFrame, n_keys: int, forget_after: timedelta | None
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pre-aggregate before the shuffle. A streaming ``groupBy`` could not feed the stateful operator."""
     for batch in batches:
-        groups = pa.table(batch).group_by(["state_key", "requester", "period"], use_threads=False)
+        groups = pa.table(batch).group_by(["requester", "period"], use_threads=False)
         summary = groups.aggregate([("micros", "min"), ("micros", "max"), ("sent_epoch", "max")])
-        summary = summary.select(["state_key", "requester", "micros_min", "micros_max", "sent_epoch_max"])
+        summary = summary.select(["requester", "micros_min", "micros_max", "sent_epoch_max"])
         yield from summary.rename_columns(_SPELL).to_batches()
 
 
 def _recall(
     key: tuple[int], parts: Iterable[pd.DataFrame], state: GroupState, idle_micros: int | None
 ) -> Iterator[pd.DataFrame]:
-    """Report what ``state`` knows of the requesters in ``parts``, and bring it up to date."""
-    known = pd.DataFrame(dict(zip(_MEMORY, state.getOption or ([], [], []), strict=True)), dtype="int64")
-    timeline = known.assign(first_micros=known["last_micros"])
-    if not state.hasTimedOut:
-        spells = pd.concat(parts)[timeline.columns]
-        yield known[known["requester"].isin(spells["requester"])]
-        timeline = pd.concat([timeline, spells], ignore_index=True)
-
-    if idle_micros is not None:
-        timeline = _since_last_pause(timeline, idle_micros)
-    latest = timeline.groupby("requester", as_index=False).max()
-    if idle_micros is not None:
-        expiry_millis = (latest["last_micros"] + idle_micros) // 1000 + 1
-        latest = latest[expiry_millis > state.getCurrentWatermarkMs()]
-
-    if latest.empty:
+    """Report what ``state`` knows of a requester, and add the spells of activity in ``parts`` to it."""
+    if state.hasTimedOut:
         state.remove()
         return
-    state.update(tuple(latest[name].tolist() for name in _MEMORY))
+    spells = [spell for part in parts for spell in zip(*(part[name].tolist() for name in _SPELL[1:]))]
+    if state.exists:
+        latest, last_seen = state.get
+        yield pd.DataFrame(np.array([[*key, latest, last_seen]]), columns=_MEMORY)
+        spells.append((last_seen, last_seen, latest))
+
+    _, last_seen, latest = min(spells)
+    for first, last, sent_epoch in sorted(spells):
+        was_forgotten = idle_micros is not None and first - last_seen > idle_micros
+        latest, last_seen = sent_epoch if was_forgotten else max(latest, sent_epoch), max(last_seen, last)
+    state.update((latest, last_seen))
     if idle_micros is not None:
-        state.setTimeoutTimestamp(int(expiry_millis.max()))
-
-
-def _since_last_pause(timeline: pd.DataFrame, idle_micros: int) -> pd.DataFrame:
-    """Each requester's spells of activity after the last silence that was long enough to be forgotten."""
-    timeline = timeline.sort_values(["requester", "first_micros"])
-    requester, first = timeline["requester"], timeline["first_micros"]
-    last_seen = timeline["last_micros"].groupby(requester).cummax().shift(fill_value=0)
-    visit = ((requester != requester.shift()) | (first - last_seen > idle_micros)).cumsum()
-    return timeline[visit == visit.groupby(requester).transform("max")]
+        state.setTimeoutTimestamp(max((last_seen + idle_micros) // 1000, state.getCurrentWatermarkMs()) + 1)
 
 
-def _schema(names: list[str], kind: str) -> str:
-    return ", ".join(f"{name} {kind}" for name in names)
+def _schema(names: list[str]) -> str:
+    return ", ".join(f"{name} bigint" for name in names)

@@ -49,15 +49,19 @@ class FirstArrival:
 
         self.query = start_stream(messages, checkpoint, handle, interval_seconds=POLL_SECONDS)
 
+    def has_heard(self) -> bool:
+        """Catch up with the topic, and tell whether that batch has come."""
+        if not self._arrived.is_set():
+            self.query.processAllAvailable()
+        return self._arrived.is_set()
+
     def wait(self, timeout_seconds: float = float("inf")) -> bool:
         """Block until that batch has come or time is up, then stop listening. Returns whether it came."""
         deadline = time.monotonic() + timeout_seconds
         with running(self.query):
             while self.query.isActive and not self._arrived.is_set() and time.monotonic() < deadline:
                 self._arrived.wait(POLL_SECONDS)
-            if not self._arrived.is_set():
-                self.query.processAllAvailable()
-        return self._arrived.is_set()
+            return self.has_heard()
 
 
 def _report(rows: DataFrame, batch: Batch, log: ParquetLog | None) -> int:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlens.functions.chance import summable_hash
 from playlens.operators.ordering import quantile_cuts, row_in_task, with_slice
 from playlens.sources.files import InputTable
 from playlens.sources.folders import Folder
@@ -23,14 +26,18 @@ WAITING, DELIVERED = "waiting", "delivered"
 
 # Starts a consumer on the stream that it is given.
 Consumer = Callable[[DataFrame], StreamingQuery]
+Condition = Callable[[], bool]
 
 
 class Replay:
     """All rows of ``archive``, unchanged, as deliveries that appear in a watched folder one at a time.
 
-    With ``order``, every row of a delivery comes before every row of the next. With ``text_column``,
-    only that column is delivered, as the lines of text files. A replay that is given the folder of an
-    interrupted one carries on where that stopped.
+    With ``order``, every row of a delivery comes before every row of the next. With ``rows_per_file`` too, a
+    delivery is one sorted file of at most that many rows. With ``text_column``, only that column is delivered,
+    as the lines of text files.
+
+    A replay that is given the folder of an earlier one carries on where that stopped, and takes up rows that have
+    been appended in ``order`` since. If the archive has changed in any other way, it is refused.
     """
 
     def __init__(
@@ -41,36 +48,38 @@ class Replay:
         text_column: str | None = None,
         rows_per_file: int = 0,
     ) -> None:
-        self._waiting, self._delivered = folder / WAITING, (folder / DELIVERED).create()
-        self._format = "text" if text_column else "parquet"
+        self._waiting, self._delivered = (folder / WAITING).create(), (folder / DELIVERED).create()
+        self._format, self._file_by_file = "text" if text_column else "parquet", rows_per_file > 0
         self._schema = (archive.select(text_column) if text_column else archive).schema
-        n_rows = archive.count()
-        if folder.pinned("n_rows", lambda: n_rows) != n_rows:
-            raise ValueError(f"{folder.path} holds the replay of another archive; use a new store for this one")
-        if not self._waiting.exists():
+        new, n_new, intake = self._new_rows(archive, order)
+        if n_new:
+            dealt = _with_delivery(new, n_new, order)
+            dealt = dealt.orderBy("delivery", order) if self._file_by_file else dealt
             columns = [_as_line(F.col(text_column))] if text_column else archive.columns
-            writer = _with_delivery(archive, n_rows, order).select(*columns, "delivery").write.format(self._format)
-            folder.publish(WAITING, writer.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file))
+            writer = dealt.select(*columns, "delivery").write.format(self._format)
+            self._waiting.publish(intake, writer.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file))
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """What has been and will be delivered. Limit ``files_per_batch`` only if order doesn't matter."""
+    def stream(self) -> DataFrame:
+        """What has been and will be delivered."""
         reader = self._delivered.spark.readStream.format(self._format).schema(self._schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.load(self._delivered.path, recursiveFileLookup=True)
 
-    def feed(self, query: StreamingQuery, deliveries: int | None = None) -> None:
-        """Make the next ``deliveries``, or all, each after ``query`` has dealt with the one before."""
-        numbers = sorted(int(name.removeprefix("delivery=")) for name in self._waiting.children())
+    def feed(self, query: StreamingQuery, deliveries: int | None = None, until: Condition = lambda: False) -> None:
+        """Make the next ``deliveries``, or all, each after ``query`` has dealt with the one before.
+
+        It ends early as soon as ``until`` holds.
+        """
         query.processAllAvailable()
-        for number in numbers[:deliveries]:
-            self._delivered.adopt(f"{number:010d}", self._waiting / f"delivery={number}")
+        for name, delivery in islice(self._due(), deliveries):
+            if until():
+                return
+            self._delivered.adopt(name, delivery)
             query.processAllAvailable()
 
-    def run(self, consumer: Consumer, deliveries: int | None = None) -> None:
+    def run(self, consumer: Consumer, deliveries: int | None = None, until: Condition = lambda: False) -> None:
         """Start ``consumer``, feed it and stop it."""
         with running(consumer(self.stream())) as query:
-            self.feed(query, deliveries)
+            self.feed(query, deliveries, until)
 
     def run_with_restart(self, consumer: Consumer, after_deliveries: int = 1) -> None:
         """Like :meth:`run`, but stop ``consumer`` early once and resume it from its checkpoint.
@@ -80,6 +89,32 @@ class Replay:
         self.run(consumer, after_deliveries)
         self.run(consumer)
 
+    def _new_rows(self, archive: DataFrame, order: str | None) -> tuple[DataFrame, int, str]:
+        """The rows not yet taken in, their number, and a name for their intake.
+
+        That name is the size, the checksum and the last position of the whole archive so far.
+        """
+        intakes, position = self._waiting.children(last=1), F.col(order) if order else F.lit(0)
+        size, checksum, last = map(int, intakes[0].split("_")) if intakes else (0, 0, None)
+        is_known = F.lit(False) if last is None else position <= last
+        row_hash = summable_hash(*archive.columns, *(F.col(name).isNull() for name in archive.columns))
+        n_known, known_sum, n_rows, whole_sum, end = archive.agg(
+            F.count_if(is_known), F.sum(F.when(is_known, row_hash)), F.count("*"), F.sum(row_hash), F.max(position)
+        ).first()
+        if (n_known, known_sum or 0) != (size, checksum):
+            raise ValueError(f"{self._waiting.path} holds the replay of another archive; use a new store for this one")
+        return archive.where(~is_known), n_rows - n_known, f"{n_rows:019d}_{whole_sum}_{end}"
+
+    def _due(self) -> Iterator[tuple[str, Folder]]:
+        """The deliveries that are waiting, in order, each with the name that it is delivered under."""
+        for intake in self._waiting.children():
+            for part in sorted((self._waiting / intake).children(), key=_numbers_in):
+                name, folder = f"{intake.split('_')[0]}-{_numbers_in(part)[0]:010d}", self._waiting / intake / part
+                if self._file_by_file:
+                    yield from ((f"{name}-{file}", folder / file) for file in sorted(folder.children(), key=_numbers_in))
+                else:
+                    yield name, folder
+
 
 def catch_up(table: InputTable, folder: Folder, consumer: Consumer) -> None:
     """Feed ``consumer`` those rows of an input table that it has not seen yet, in any order.
@@ -95,6 +130,10 @@ def catch_up(table: InputTable, folder: Folder, consumer: Consumer) -> None:
         query.processAllAvailable()
 
 
+def _numbers_in(name: str) -> list[int]:
+    return [int(digits) for digits in re.findall("[0-9]+", name)]
+
+
 def _as_line(text: Column) -> Column:
     """Readers drop a U+FEFF at the start of a file, so a line that begins with one gets an empty line before it."""
     return F.when(text.startswith("\ufeff"), F.concat(F.lit("\n"), text)).otherwise(text)

@@ -1,16 +1,19 @@
 """What is handed to the MongoDB and Kafka connectors and made of their rows. No server is involved."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from playlens import schemas
+from playlens.operators import gate
 from playlens.sources.store import Store
 from tests.support import rows_of
 
 # Made-up addresses.
 DATABASE, BROKER = "mongodb://db.invalid/music?readPreference=primary", "kafka://broker.invalid:9092"
+KAFKA_RECORD = "key binary, value binary, partition int, offset long, timestamp timestamp"
 
 
 @pytest.fixture
@@ -34,6 +37,7 @@ def load_from(spark, monkeypatch):
 
         asked = {}
         monkeypatch.setattr(DataFrameReader, "load", load)
+        monkeypatch.setattr(DataStreamReader, "load", load)
         return asked
 
     return install
@@ -54,6 +58,14 @@ def test_an_answer_replaces_the_document_of_its_song(spark, store, saved):
     }
 
 
+def test_tables_can_go_to_other_collections_and_databases(spark, empty_dir, saved):
+    store = Store(spark, empty_dir, f"{DATABASE}#song_vectors=factors&sampled_triplets=dev/triplets")
+    for spec in schemas.SONG_VECTORS, schemas.SAMPLED_TRIPLETS, schemas.TRIPLETS:
+        store.table(spec).replace(spark.createDataFrame([], spec.schema))
+    targets = [(options["connection.uri"], options.get("database"), options["collection"]) for _, options in saved]
+    assert targets == [(DATABASE, None, "factors"), (DATABASE, "dev", "triplets"), (DATABASE, None, "triplets")]
+
+
 def test_play_counts_are_read_with_numbers_for_their_ids(store, load_from):
     ids = ["7", "5ab000000102030405fffffe", "5ab000000102030405ffffff", "5ab000010102030405000000"]
     asked = load_from([(document_id, f"user {n}", "song", "1") for n, document_id in enumerate(ids)])
@@ -76,8 +88,24 @@ def test_messages_become_kafka_records_in_order(spark, store, saved):
 def test_kafka_records_become_messages_in_order(store, load_from):
     now = datetime(2025, 2, 1, tzinfo=UTC)
     records = [("é".encode(), b"third", 0, 1, now), (None, b"second", 1, 0, now), (b"a", b"first", 0, 0, now)]
-    asked = load_from(records, "key binary, value binary, partition int, offset long, timestamp timestamp")
+    asked = load_from(records, KAFKA_RECORD)
     messages = store.topic("requests", f"{BROKER}/other").read()
-    assert messages.schema == schemas.MESSAGE
+    assert messages.drop("msg_order").schema == schemas.MESSAGE
     assert [row[1:3] for row in rows_of(messages)] == [("a", "first"), (None, "second"), ("é", "third")]
     assert (asked["subscribe"], asked["kafka.bootstrap.servers"]) == ("other", "broker.invalid:9092")
+
+
+@pytest.mark.parametrize("scale", [None, "at_scale"])
+def test_requests_on_two_partitions_are_gated_in_the_order_of_arrival(store, load_from, folder, request, scale):
+    if scale:
+        request.getfixturevalue(scale)
+    now = datetime(2025, 2, 1, tzinfo=UTC)
+    records = [
+        (b"hit", b"17384000007", 0, 900, now),
+        (b"rare", b"17384000017", 1, 5, now + timedelta(seconds=1)),
+        (b"late", b"17384000007", 2, 0, now + timedelta(seconds=1)),
+    ]
+    asked = load_from(records, KAFKA_RECORD)
+    messages = store.topic("requests", BROKER).stream(folder, skip_backlog=True)
+    assert {row.song for row in gate.passing(gate.decode(messages)).collect()} == {"hit", "rare"}
+    assert (asked["subscribe"], asked["startingOffsets"]) == ("requests", "latest")

@@ -3,6 +3,8 @@
 import time
 from collections import Counter
 
+import pytest
+
 from playlens.plans import messaging, popularity
 from playlens.sources.store import Store
 from playlens.sources.topics import REQUEST_TOPIC, SONG_TOPIC
@@ -54,10 +56,23 @@ def test_a_line_keeps_its_byte_order_mark_when_it_opens_a_replayed_file(spark, t
     assert rows_of(messaging.replay_csv_to_topic(spark, data_dir)) == [("key", "song")]
 
 
-def test_a_replay_keeps_to_its_pace(spark, tmp_path, store_dir):
-    data_dir = write_tables(tmp_path / "data", triplet_lines=[(n, f"fan,song {n},1") for n in range(9)])
+def test_a_replay_keeps_to_its_pace_and_to_file_order(spark, tmp_path, store_dir):
+    lines = [(n, f"fan,song {n},1") for n in (4, 8, 2, 0, 7, 5, 1, 6, 3)]
+    data_dir = write_tables(tmp_path / "data", triplet_lines=lines)
     replayed = messaging.replay_csv_to_topic(spark, data_dir, store_dir, lines_per_batch=2)
     assert rows_of(replayed) == [("key", f"song {n}") for n in range(9)]
-    held = Store(spark, data_dir, store_dir).topic(SONG_TOPIC).read().collect()
+    held = sorted(Store(spark, data_dir, store_dir).topic(SONG_TOPIC).read().collect())
     assert len({row.msg_seq for row in held}) == 9
+    assert [row.msg_value for row in held] == [f"song {n}" for n in range(9)]
     assert max(Counter(row.arrived_at for row in held).values()) == 2
+
+
+def test_a_replay_takes_up_appended_lines_once_and_refuses_changed_ones(spark, tmp_path, store_dir):
+    def replayed(songs):
+        lines = [(n - 1, f"fan,{song},1") for n, song in enumerate(songs)]
+        sent = messaging.replay_csv_to_topic(spark, write_tables(tmp_path / songs, triplet_lines=lines), store_dir)
+        return "".join(song for _, song in rows_of(sent))
+
+    assert [replayed(songs) for songs in ("abc", "abcde", "abcde")] == ["abc", "abcde", "abcde"]
+    with pytest.raises(ValueError, match="another archive"):
+        replayed("abxde")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,15 +12,16 @@ from pyspark.errors import StreamingQueryException
 from playlens import schemas
 from playlens.plans import messaging, serving, serving_sql
 from playlens.sources.files import small_table
+from playlens.sources.store import Store
 from playlens.sources.tables import ParquetLog, ParquetTable
-from playlens.sources.topics import FolderTopic
+from playlens.sources.topics import RESULT_TOPIC, FolderTopic
 from playlens.streaming import server
 from playlens.streaming.batches import Batch, running
 from playlens.streaming.gate import start_gate
 from playlens.streaming.monitor import FirstArrival, start_monitor
 from playlens.streaming.replay import Replay
 from tests import brute_force
-from tests.support import assert_matches_sql, input_rows, rows_of, settings
+from tests.support import assert_matches_sql, input_rows, rows_of, settings, write_tables
 
 START = datetime(2025, 2, 1, tzinfo=UTC)
 
@@ -56,16 +58,27 @@ def test_the_gate_follows_the_rule_across_batches_and_a_restart(spark, folder, a
         replay.run(gate)
     assert [row[0] for row in rows_of(log.read())] == brute_force.passing(traffic(), forget_after or timedelta.max)
 
-    state = spark.read.load(checkpoint.path, "statestore").selectExpr("explode(value.groupState.requester)")
+    state = spark.read.load(checkpoint.path, "statestore").select("key.requester")
     remembered = {requester for (requester,) in state.collect()}
     everyone = {requester for _, requester, _, _ in traffic()}
     assert remembered == everyone if forget_after is None else 7 in remembered and remembered < everyone
 
 
-def test_a_replay_refuses_to_carry_on_with_another_archive(spark, folder):
-    Replay(spark.range(5), folder)
+def test_a_batch_writes_as_much_state_however_many_requesters_are_known(spark, folder):
+    topic, checkpoint = FolderTopic(folder, "requests"), folder / "checkpoint"
+    with running(start_gate(topic.stream(checkpoint), checkpoint, lambda passed, batch: passed.count())) as query:
+        for number, n_requesters in enumerate([200, 10_000, 200]):
+            topic.publish(messages_of(spark, [(n, n, number, START) for n in range(n_requesters)]), str(number))
+            query.processAllAvailable()
+    few, many = (sum(f.stat().st_size for f in Path(checkpoint.path).rglob(f"{batch}.changelog")) for batch in (1, 3))
+    assert 0 < many < 1.5 * few
+
+
+@pytest.mark.parametrize(("order", "other"), [(None, range(6)), (None, range(1, 6)), ("id", range(1, 6)), ("id", [])])
+def test_a_replay_refuses_to_carry_on_with_another_archive(spark, folder, order, other):
+    Replay(spark.range(5), folder, order)
     with pytest.raises(ValueError, match="another archive"):
-        Replay(spark.range(6), folder)
+        Replay(spark.createDataFrame([(n,) for n in other], "id long"), folder, order)
 
 
 def test_a_batch_that_fails_halfway_is_served_once(spark, awkward_dir, store_dir, monkeypatch):
@@ -147,6 +160,14 @@ def test_the_first_recommendations_are_the_beginning_of_all(spark, awkward_dir):
     assert not spark.streams.active
 
 
+def test_serving_stops_at_the_first_delivery_that_yields_an_answer(spark, tmp_path, store_dir):
+    requests = [(n, "unknown" if n < 3 else "a", f"{n:010d}7", START) for n in range(9)]
+    data_dir = write_tables(tmp_path / "data", song_requests=requests, song_vectors=[("a", [0.0] * 5)])
+    first = rows_of(serving.await_first_recommendations(spark, data_dir, store_dir))
+    published = FolderTopic(Store(spark, data_dir, store_dir).stream_folder("first_answers"), RESULT_TOPIC).read()
+    assert first == rows_of(published.drop("arrived_at")) == [(n, "a", "a") for n in (3, 4, 5)]
+
+
 def test_waiting_on_a_silent_topic_times_out(folder):
     messages = FolderTopic(folder, "results").stream(folder / "checkpoint")
     listener = FirstArrival(messages, folder / "checkpoint", ParquetLog(folder, schemas.MONITORED_MESSAGES))
