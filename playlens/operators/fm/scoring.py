@@ -70,7 +70,7 @@ def gradient(samples: DataFrame, weights: DataFrame, penalty: float, factors: in
 
 
 def _terms(samples: DataFrame, weights: DataFrame, factors: int) -> DataFrame:
-    """A row per entry with ``term<f>``, its x·weight, and their sum ``before<f>`` it. ``x`` is null unless it counts."""
+    """A row per entry with ``term<f>``, its x·weight, and their sum ``before<f>`` it. A null ``x`` has no effect."""
     listed = samples.select("sample_id", signed_label(F.col("y")).alias("sign"), F.inline_outer("features"))
     x = F.when(has_effect(F.col("x")) & F.col("weights").isNotNull(), F.col("x"))
     terms = ((x * F.col("weights")[f]).alias(f"term{f}") for f in range(factors))

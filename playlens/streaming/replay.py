@@ -111,7 +111,8 @@ class Replay:
             for part in sorted((self._waiting / intake).children(), key=_numbers_in):
                 name, folder = f"{intake.split('_')[0]}-{_numbers_in(part)[0]:010d}", self._waiting / intake / part
                 if self._file_by_file:
-                    yield from ((f"{name}-{file}", folder / file) for file in sorted(folder.children(), key=_numbers_in))
+                    for file in sorted(folder.children(), key=_numbers_in):
+                        yield f"{name}-{file}", folder / file
                 else:
                     yield name, folder
 
