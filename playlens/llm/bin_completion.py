@@ -91,7 +91,7 @@ class _Search:
         self._put_back([largest])
 
     def _completions(self, room: int) -> Iterator[Bin]:
-        """Sets that fit ``room``: exact fits first, then ever wider bands of waste, and in each the fewest items first."""
+        """Sets that fit ``room``: exact fits, then ever wider bands of waste, each with the fewest items first."""
         least_gap = 0
         while least_gap <= min(self._spare(), room):
             most_gap = min(2 * least_gap, self._spare(), room)
@@ -100,7 +100,10 @@ class _Search:
             least_gap = max(most_gap, least_gap) + 1
 
     def _subsets(self, count: int, low: int, high: int, ceiling: int) -> Iterator[Bin]:
-        """``count`` items up to ``ceiling`` that sum to between ``low`` and ``high``; even ones first, to save small ones."""
+        """``count`` items up to ``ceiling`` with a sum from ``low`` to ``high``.
+
+        Sets of similar items come first, which saves the small ones for gaps that nothing else fits.
+        """
         if count == 0:
             if low <= 0 <= high:
                 yield []

@@ -1,4 +1,4 @@
-"""Reports of the corpus operators on the ``documents`` table of a data folder, with digests in place of bulky output."""
+"""Reports of the corpus operators on the ``documents`` of a data folder, with digests in place of bulky output."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its e-mail addresses, IP addresses, cards and phone numbers counted, and all personal data listed."""
+    """Per document, its e-mail and IP addresses, cards and phone numbers counted, and all personal data listed."""
     found = pii.find(read_documents(spark, data_dir)).select("doc_id", "spans")
     return _span_report(found, "email", "ip", "card", "phone")
 

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from playlens.llm.batches import as_lists, cuts_by_size, flattened, pieces_of, utf8
+from playlens.llm.batches import cuts_by_size, flattened, pieces_of, utf8
 
 END_ID = 0
 
@@ -41,7 +41,7 @@ _IS_SPACE, _IS_LETTER, _IS_STOP = (
 # The last byte but one of every white-space character beyond ASCII is among these.
 _MAYBE_WIDE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xC2))
 
-_PROBE = "It's  a test,of the.cuts: 12 345 ,\n \n ünïcode  ends.\n\nSo\tit, too... "
+_PROBE = "It's  a test,of the.cuts: 12 345 ,\n \n ünïcode\u00a0 ends.\n\nSo\tit, too... "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

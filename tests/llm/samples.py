@@ -45,11 +45,11 @@ ODD_TEXTS = [
     " one",
     "one two three four",
     "one\ttwo  three\r\nfour",
-    "one two three  four\u0085 　 five",
+    "one\u00a0two three\u2003 four\u0085 \u3000 five",
     "one two three four five",
     "12345 !!! ...",
-    "﻿a mark, a \x00 and a \x01 inside\x1f them",
-    "É é İ ΟΔΟΣ é ﬁ ß 日本語のテキスト 🎵🎵 𝒳",
+    "\ufeffa mark, a \x00 and a \x01 inside\x1f them",
+    "É é İ ΟΔΟΣ e\u0301 ﬁ ß 日本語のテキスト 🎵🎵 𝒳",
     "It's they'RE  <|endoftext|>  x<|startoftext|><|endoftext|> <|ENDOFTEXT|>\n\n\nend.  ",
     "x" * 30_000,
     "la " * 500,

@@ -103,7 +103,7 @@ def test_personal_data_is_masked_in_place(spark):
     expected = {
         None: None,
         "": "",
-        "﻿🎵\x00 a@b.example, 🎵 10.0.0.1": "﻿🎵\x00 [EMAIL], 🎵 [IP]",
+        "\ufeff🎵\x00 a@b.example, 🎵 10.0.0.1": "\ufeff🎵\x00 [EMAIL], 🎵 [IP]",
         "10.0.0.1@b.example and x.10.0.0.1.y@b.example!": "[IP] and [EMAIL]!",
     }
     masked = pii.redact(with_clashes(documents(spark, enumerate(expected))))

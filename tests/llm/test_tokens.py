@@ -18,7 +18,8 @@ from playlens.llm.tokens import LibraryEncoder, tokenizer_file
 from tests import support
 from tests.llm.samples import ODD_ROWS, bag, documents, library_ids, prose, texts_of, tokenizer, with_clashes
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0    　,.'!<|aZé日Σİ́₁7🎵", "'s", "<|endoftext|>", "the"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0    　"
+FRAGMENTS = [*SPACES, *",.'!<|aZé日Σİ́₁7🎵", "'s", "<|endoftext|>", "the"]
 TEXTS = strategies.lists(strategies.sampled_from(FRAGMENTS) | strategies.text(max_size=3), max_size=20).map("".join)
 
 
@@ -63,7 +64,7 @@ def test_a_byte_level_vocabulary_restores_every_text_and_skips_unknown_ids(spark
     path = tokenizer_file(BYTE_TOKENIZER)
     broken = spark.createDataFrame([(-1, None), (-2, [64, None, -3, 10**6, 65, 127])], "doc_id long, ids array<int>")
     decoded = bpe.decode(bpe.encode(with_clashes(documents(spark, ODD_ROWS)), path).union(broken), path)
-    assert bag(decoded) == bag([(-1, ""), (-2, "ab�"), *((doc_id, text or "") for doc_id, text in ODD_ROWS)])
+    assert bag(decoded) == bag([(-1, ""), (-2, "ab\ufffd"), *((doc_id, text or "") for doc_id, text in ODD_ROWS)])
 
 
 def test_tokenizers_that_would_be_encoded_wrongly_are_refused(spark, tmp_path):
