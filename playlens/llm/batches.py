@@ -25,6 +25,7 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in cuts_by_size(sizes, TEXT_BYTES_AT_ONCE):
             yield batch.slice(start, stop - start)
+            _release_free_memory()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,3 +63,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def places_within(sizes: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... up to each of ``sizes``, one after the other."""
     return np.arange(sizes.sum()) - offsets_of(sizes)[:-1].repeat(sizes)
+
+
+def _release_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would otherwise hold on to the most that any has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

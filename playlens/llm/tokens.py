@@ -10,6 +10,7 @@ import os
 import string
 import zlib
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
@@ -23,14 +24,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from playlens.llm.batches import cuts_by_size, flattened, pieces_of, utf8
+from playlens.llm.batches import cuts_by_size, flattened, offsets_of, pieces_of, utf8
 
 END_ID = 0
 
 # A worker remembers the ids of so many short chunks, those that it has met most recently.
 REMEMBERED_CHUNKS = 1_000_000
 _LONGEST_REMEMBERED = 32
-_MEMORY = pa.schema({"chunk": pa.large_string(), "ids": pa.list_(pa.int32())})
+_MOST_PAGES = 100
+_PAGE = pa.schema({"chunk": pa.large_string(), "ids": pa.list_(pa.int32())})
 
 _CHARACTERS_PER_CALL = 2**14
 
@@ -54,7 +56,7 @@ class ChunkEncoder(ABC):
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self._memory = pa.record_batch([[], []], schema=_MEMORY)
+        self._pages: deque[pa.RecordBatch] = deque(maxlen=_MOST_PAGES)
 
     @classmethod
     def shared(cls, spark: SparkSession, path: str) -> Broadcast[Self]:
@@ -88,17 +90,26 @@ class ChunkEncoder(ABC):
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        """Encode the chunks that are not remembered, and move all of them to the front of the memory."""
-        places = pc.index_in(self._memory["chunk"], distinct).fill_null(-1).to_numpy()
-        is_recalled, is_new = places >= 0, np.ones(len(distinct), bool)
-        is_new[places[is_recalled]] = False
-        new = distinct.filter(is_new)
-        learned = pa.record_batch([new, list(self.encode_chunks(new.to_pylist()))], schema=_MEMORY)
-        current = pa.concat_batches([self._memory.filter(is_recalled), learned])
-
-        short = current.filter(pc.binary_length(current["chunk"]).to_numpy() <= _LONGEST_REMEMBERED)
-        self._memory = pa.concat_batches([short, self._memory.filter(~is_recalled)])[:REMEMBERED_CHUNKS]
-        return current["ids"].take(np.append(places[is_recalled], np.flatnonzero(is_new)).argsort())
+        """Encode the chunks that are not remembered, and make all of them the newest page of the memory."""
+        recalled, places = self._recall(distinct)
+        new_places = np.delete(np.arange(len(distinct)), places)
+        new = distinct.take(new_places)
+        learned = pa.record_batch([new, list(self.encode_chunks(new.to_pylist()))], schema=_PAGE)
+        current = pa.concat_batches([*recalled, learned])
+
+        self._pages.append(current.filter(pc.binary_length(current["chunk"]).to_numpy() <= _LONGEST_REMEMBERED))
+        while sum(map(len, self._pages)) > REMEMBERED_CHUNKS:
+            self._pages.popleft()
+        return current["ids"].take(np.append(places, new_places).argsort())
+
+    def _recall(self, distinct: pa.Array) -> tuple[list[pa.RecordBatch], np.ndarray]:
+        """Take the rows of known chunks out of the memory, page by page, and tell their places in ``distinct``."""
+        known = pa.Table.from_batches(self._pages, _PAGE)["chunk"]
+        places, recalled = pc.index_in(known, distinct).fill_null(-1).to_numpy(), []
+        for at, (start, stop) in enumerate(pairwise(offsets_of([len(page) for page in self._pages]))):
+            recalled.append(self._pages[at].filter(places[start:stop] >= 0))
+            self._pages[at] = self._pages[at].filter(places[start:stop] < 0)
+        return recalled, places[places >= 0]
 
 
 class LibraryEncoder(ChunkEncoder):
