@@ -16,61 +16,79 @@ import numpy as np
 
 from playlens.llm.batches import offsets_of, places_within, run_starts
 
-# The paper's μ: the long lists may count for T / (μ · log₂ of the longest + 1).
-PROBE_COST = 0.0085
+# The paper's μ: the long lists may count for T / (μ · log₂ of the longest + 1). Probes are array operations here, and
+# far cheaper than steps of the heap.
+PROBE_COST = 0.0005
+
+# After so many long lists, documents that can no longer reach their overlap are given up.
+_PROBES_AT_ONCE = 32
 
 
 class InvertedIndex:
     """Documents are numbered from 0; document ``d`` has the distinct ``tokens[offsets[d]:offsets[d + 1]]``."""
 
     def __init__(self, tokens: np.ndarray, offsets: np.ndarray) -> None:
-        self._sizes = np.diff(offsets)
+        self.sizes = np.diff(offsets)
         order = tokens.argsort(kind="stable")
-        tokens, postings = tokens[order], np.arange(len(self._sizes)).repeat(self._sizes)[order]
+        tokens, postings = tokens[order], np.arange(len(self.sizes)).repeat(self.sizes)[order]
         starts = run_starts(tokens)
-        tags = np.random.default_rng(0).integers(2**64, size=len(self._sizes), dtype=np.uint64)
+        tags = np.random.default_rng(0).integers(2**64, size=len(self.sizes), dtype=np.uint64)
         signatures = np.add.reduceat(tags[postings], starts)
         _, kept, self._list_of_token = np.unique(signatures, return_index=True, return_inverse=True)
 
-        self._tokens, self._lengths = tokens[starts], np.diff(starts, append=len(tokens))[kept]
-        self._offsets = offsets_of(self._lengths)
-        self._postings = postings[starts[kept].repeat(self._lengths) + places_within(self._lengths)]
-        self._entries = self._entry(np.arange(len(kept)).repeat(self._lengths), self._postings)
+        self._tokens, self.lengths = tokens[starts], np.diff(starts, append=len(tokens))[kept]
+        self._offsets = offsets_of(self.lengths)
+        self._postings = postings[starts[kept].repeat(self.lengths) + places_within(self.lengths)]
+        self._entries = self._entry(np.arange(len(kept)).repeat(self.lengths), self._postings)
 
-    def search(self, query: np.ndarray, needed: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The ``wanted`` documents ``d`` that have at least ``needed[d]`` of the distinct tokens of ``query``."""
+    def lists_of(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists of some distinct tokens, longest first, and for how many of the tokens each stands."""
         at = np.minimum(self._tokens.searchsorted(query), len(self._tokens) - 1)
-        present = at[self._tokens[at] == query]
-        wanted = wanted & (needed <= np.minimum(self._sizes, len(present)))
-        if not wanted.any():
-            return np.zeros(0, np.int64)
+        lists, weights = np.unique(self._list_of_token[at[self._tokens[at] == query]], return_counts=True)
+        longest_first = np.argsort(-self.lengths[lists])
+        return lists[longest_first], weights[longest_first]
 
-        lists, weights = np.unique(self._list_of_token[present], return_counts=True)
-        longest_first = np.argsort(-self._lengths[lists])
-        lists, weights, threshold = lists[longest_first], weights[longest_first], int(needed[wanted].min())
-        allowance = min(threshold / (PROBE_COST * math.log2(self._lengths[lists[0]]) + 1), threshold - 1)
-        n_long = weights.cumsum().searchsorted(allowance, side="right")
-        set_aside = int(weights[:n_long].sum())
-
-        short = [self._members(list_no, wanted) for list_no in lists[n_long:]]
-        merged = list(merge_skip(short, weights[n_long:].tolist(), threshold - set_aside))
-        found, counts = np.array(merged, np.int64).reshape(-1, 2).T
-        in_reach = counts + set_aside >= needed[found]
-        found, counts = found[in_reach], counts[in_reach]
-        return found[counts + weights[:n_long] @ self._probe(lists[:n_long], found) >= needed[found]]
-
-    def _entry(self, list_no: np.ndarray, document: np.ndarray) -> np.ndarray:
-        return list_no * len(self._sizes) + document
-
-    def _members(self, list_no: int, wanted: np.ndarray) -> list[int]:
+    def members(self, list_no: int, wanted: np.ndarray) -> list[int]:
         members = self._postings[self._offsets[list_no] : self._offsets[list_no + 1]]
         return members[wanted[members]].tolist()
 
-    def _probe(self, lists: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    def probe(self, lists: np.ndarray, documents: np.ndarray) -> np.ndarray:
         """Whether each list holds each document, by binary search."""
         sought = self._entry(lists[:, None], documents)
         return self._entries.take(self._entries.searchsorted(sought), mode="clip") == sought
 
+    def _entry(self, list_no: np.ndarray, document: np.ndarray) -> np.ndarray:
+        return list_no * len(self.sizes) + document
+
+
+class Search:
+    """Looks for the documents ``d`` that have at least ``needed[d]`` of the distinct tokens of ``query``."""
+
+    def __init__(self, index: InvertedIndex, query: np.ndarray, needed: np.ndarray) -> None:
+        self._index, self._needed, (self._lists, self._weights) = index, needed, index.lists_of(query)
+        self._possible = needed <= np.minimum(index.sizes, self._weights.sum())
+        self.longest_list = index.lengths[self._lists].max(initial=0)
+
+    def among(self, wanted: np.ndarray) -> np.ndarray:
+        """The matches among the documents of a mask."""
+        index, lists, weights, wanted = self._index, self._lists, self._weights, wanted & self._possible
+        if not wanted.any():
+            return np.zeros(0, np.int64)
+        threshold, weight_before = int(self._needed[wanted].min()), offsets_of(weights)
+        allowance = min(threshold / (PROBE_COST * math.log2(self.longest_list) + 1), threshold - 1)
+        n_long = weight_before.searchsorted(allowance, side="right") - 1
+
+        short = [index.members(list_no, wanted) for list_no in lists[n_long:]]
+        merged = list(merge_skip(short, weights[n_long:].tolist(), threshold - int(weight_before[n_long])))
+        found, counts = np.array(merged, np.int64).reshape(-1, 2).T
+        while True:
+            in_reach = counts + weight_before[n_long] >= self._needed[found]
+            found, counts = found[in_reach], counts[in_reach]
+            if n_long == 0 or len(found) == 0:
+                return found
+            probed = slice(max(n_long - _PROBES_AT_ONCE, 0), n_long)
+            counts, n_long = counts + weights[probed] @ index.probe(lists[probed], found), probed.start
+
 
 def merge_skip(lists: Sequence[Sequence[int]], weights: Sequence[int], threshold: int) -> Iterator[tuple[int, int]]:
     """Each item whose ascending ``lists`` weigh at least ``threshold`` together, with that weight."""

@@ -22,7 +22,7 @@ from playlens.llm import components
 from playlens.llm.batches import as_lists, offsets_of
 from playlens.llm.blocks import DocumentBlocks, deliver, first_document
 from playlens.llm.exchange import Exchange
-from playlens.llm.jaccard.shards import ShardedIndex
+from playlens.llm.jaccard.shards import CAN_MEET, ShardedIndex
 from playlens.llm.jaccard.shingles import Similarity, shingle_sets
 from playlens.operators import skew
 from playlens.session import spill
@@ -110,7 +110,7 @@ def _labelled(index: ShardedIndex, known: DataFrame) -> DataFrame:
 
 
 def _leader_routes(index: ShardedIndex) -> DataFrame:
-    """One leader has the least text of its own, as an original has. The other is drawn by lot, so is a typical member."""
+    """One leader has the least text of its own, as an original has. The other is a typical one, drawn by lot."""
     lot = chance.uniform(F.col("row_id"), chance.DEFAULT_SEED)
     own_permille = F.floor(1000 * (1 - F.col("n_listed") / F.col("n_shingles")))
     leaders = F.array(F.min_by("row_id", own_permille + lot), F.min_by("row_id", lot))
@@ -121,13 +121,14 @@ def _leader_routes(index: ShardedIndex) -> DataFrame:
 
 def _outsider_routes(index: ShardedIndex, labelled: DataFrame) -> DataFrame:
     prefixes = index.prefixes(labelled, "component")
+    summary = F.min("smallest").alias("smallest"), F.max("widest").alias("widest")
     contested = spill(
-        prefixes.groupBy("block", "shingle", "component")
-        .count()
+        prefixes.withColumnsRenamed({"n_shingles": "smallest", "reach": "widest"})
         .groupBy("shingle", "component")
-        .agg(F.sum("count").alias("n_holders"))
+        .agg(F.count("*").alias("n_holders"), *summary)
         .groupBy("shingle")
-        .agg(F.max_by("component", "n_holders").alias("largest"), F.count("*").alias("n_components"))
+        .agg(F.max_by("component", "n_holders").alias("largest"), F.count("*").alias("n_components"), *summary)
         .where("n_components > 1")
     )
-    return index.routes(skew.look_up(prefixes, "row_id", {"shingle": contested}).where("component != largest"))
+    holders = skew.look_up(prefixes, "row_id", {"shingle": contested})
+    return index.routes(holders.where(f"component != largest AND {CAN_MEET}"))

@@ -8,7 +8,6 @@ in a prefix too. The prefix decides nothing else: a shard is searched with the q
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,13 +17,16 @@ from pyspark.sql import functions as F
 
 from playlens.llm.batches import flattened
 from playlens.llm.blocks import Blocks, deliver, tasks_for
-from playlens.llm.jaccard.divide_skip import InvertedIndex
+from playlens.llm.jaccard.divide_skip import InvertedIndex, Search
 from playlens.llm.jaccard.shingles import Similarity
 
 SHINGLES_PER_SHARD = 2**18
 
-# Searches a shard for one query, among the documents of a mask.
-Search = Callable[[np.ndarray], np.ndarray]
+# A query with long lists first tries one document in so many, since one link to a large component settles all of it.
+_SCOUTING_STRIDE = 64
+
+# Whether a row of prefixes can first meet a match there, if the shingle's holders have this summary.
+CAN_MEET = "smallest <= reach AND n_shingles <= widest"
 
 
 class ShardedIndex:
@@ -40,21 +42,21 @@ class ShardedIndex:
         self.shards, self._similarity = Blocks(clustered, F.size("shingles"), SHINGLES_PER_SHARD), similarity
 
     def prefixes(self, rows: DataFrame, *carried: str) -> DataFrame:
-        """A row per prefix ``shingle`` of ``rows``, with the ``reach``: the largest set that can first meet it there."""
+        """A row per prefix ``shingle``, with its ``reach``: the size of the largest match that can begin there."""
         listed = F.posexplode(F.slice("shingles", 1, "prefix_length")).alias("place", "shingle")
         entries = rows.select("block", "row_id", "n_shingles", F.size("shingles").alias("n_listed"), *carried, listed)
         reach = self._similarity.largest_partner(F.col("n_shingles"), F.col("n_listed") - F.col("place"))
         return entries.withColumn("reach", reach)
 
     def directory(self) -> DataFrame:
-        """Which ``block`` has which ``shingle`` in a prefix, with the ``smallest`` such set and the ``widest`` reach."""
+        """Which ``block`` has which ``shingle`` in a prefix, with the ``smallest`` set and ``widest`` reach."""
         by_shard = self.prefixes(self.shards.rows).groupBy("block", "shingle")
         return by_shard.agg(F.min("n_shingles").alias("smallest"), F.max("reach").alias("widest"))
 
     def routes(self, probes: DataFrame) -> DataFrame:
         """``row_id, block``: where the sets of some rows of :meth:`prefixes` can meet a match through that shingle."""
         met = probes.select("shingle", "row_id", "n_shingles", "reach").join(self.directory(), "shingle")
-        return met.where("smallest <= reach AND n_shingles <= widest").select("row_id", "block").distinct()
+        return met.where(CAN_MEET).select("row_id", "block").distinct()
 
     def spanning_links(self, rows: DataFrame, routes: DataFrame) -> DataFrame:
         """Edges that join the ``component`` of each routed query with that of all its matches.
@@ -89,23 +91,25 @@ def _searches(queries: pa.Table, shard: pa.Table, similarity: Similarity) -> Ite
     index, sizes = InvertedIndex(*flattened(shard["shingles"])), shard["n_shingles"].to_numpy()
     shingles, offsets = flattened(queries["shingles"])
     for size, (start, stop) in zip(queries["n_shingles"].to_pylist(), pairwise(offsets), strict=True):
-        yield partial(index.search, shingles[start:stop], similarity.needed_overlap(size, sizes))
+        yield Search(index, shingles[start:stop], similarity.needed_overlap(size, sizes))
 
 
 def _spanning_links(queries: pa.Table, shard: pa.Table, searches: Iterator[Search]) -> pa.Table:
     components, merged_into = shard["component"].to_numpy().copy(), {}
+    scouts = np.arange(len(shard)) % _SCOUTING_STRIDE == 0
     for own, search in zip(queries["component"].to_pylist(), searches, strict=True):
         while own in merged_into:
             own = merged_into[own]
-        if reached := set(components[search(components != own)].tolist()):
-            root, *others = sorted({own, *reached})
-            merged_into |= dict.fromkeys(others, root)
-            components[np.isin(components, others)] = root
+        for wave in (scouts, ~scouts) if search.longest_list > _SCOUTING_STRIDE else (True,):
+            if reached := set(components[search.among(wave & (components != own))].tolist()):
+                own, *others = sorted({own, *reached})
+                merged_into |= dict.fromkeys(others, own)
+                components[np.isin(components, others)] = own
     edges = np.array(list(merged_into.items()), np.int64).reshape(-1, 2)
     return pa.table({"component": edges[:, 0], "linked": edges[:, 1]})
 
 
 def _link_counts(queries: pa.Table, shard: pa.Table, searches: Iterator[Search]) -> pa.Table:
     members = shard["row_id"].to_numpy()
-    counts = [len(search(members != own)) for own, search in zip(queries["row_id"].to_pylist(), searches, strict=True)]
+    counts = [len(search.among(members != own)) for own, search in zip(queries["row_id"].to_pylist(), searches)]
     return pa.table({"row_id": queries["row_id"], "n_links": counts})

@@ -66,7 +66,8 @@ def test_the_search_finds_what_counting_finds_however_the_lists_are_divided(prob
     index = divide_skip.InvertedIndex(np.array([t for s in sets for t in s]), offsets_of(list(map(len, sets))))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(divide_skip, "PROBE_COST", probe_cost)
-        found = index.search(np.array(list(query)), needed, wanted)
+        patch.setattr(divide_skip, "_PROBES_AT_ONCE", 2)
+        found = divide_skip.Search(index, np.array(list(query)), needed).among(wanted)
     assert found.tolist() == [at for at, tokens in enumerate(sets) if wanted[at] and len(tokens & query) >= needed[at]]
 
 
