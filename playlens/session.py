@@ -7,11 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playlens.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Jobs give the same results in any session; these settings only make them faster or tidier.
@@ -25,6 +28,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -73,7 +78,18 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_root(spark).rstrip('/')}/playlens-{uuid.uuid4().hex}"
+    return f"{_temporary_root.get() or shared_root(spark).rstrip('/')}/playlens-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch paths into one new folder, and remove that folder when the block ends."""
+    with Folder(spark, shared_root(spark)).temporary("playlens-") as folder:
+        outer = _temporary_root.set(folder.path)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -46,18 +46,18 @@ class Folder:
 
     def publish(self, name: str, writer: DataFrameWriter) -> None:
         """Write the new subfolder ``name`` so that readers see all of its files or none."""
-        with self.draft(writer) as written:
-            self.adopt(name, written)
+        with self.temporary() as pending:
+            writer.save(pending.path)
+            self.adopt(name, pending)
 
     @contextmanager
-    def draft(self, writer: DataFrameWriter) -> Iterator[Folder]:
-        """Write a new, hidden subfolder. It is removed again after the block, unless it has been adopted."""
-        pending = self / f"_pending-{uuid.uuid4().hex}"
+    def temporary(self, prefix: str = "_pending-") -> Iterator[Folder]:
+        """A subfolder of a new, random name. It is removed after the block, unless it has been adopted."""
+        made = self / f"{prefix}{uuid.uuid4().hex}"
         try:
-            writer.save(pending.path)
-            yield pending
+            yield made
         finally:
-            file_system, path = pending._resolve()
+            file_system, path = made._resolve()
             file_system.delete(path, True)
 
     def adopt(self, name: str, finished: Folder) -> None:

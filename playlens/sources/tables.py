@@ -87,8 +87,9 @@ class ParquetTable:
             (F.lit(False) if delete_when is None else delete_when).alias("is_deleted"),
         )
         counted = Observation()
-        with self.folder.draft(changes.observe(counted, F.count("*").alias("n")).write.format("parquet")) as written:
-            if counted.get["n"]:
+        with self.folder.temporary() as written:
+            changes.observe(counted, F.count("*").alias("n_rows")).write.parquet(written.path)
+            if counted.get["n_rows"]:
                 self._tidy()
                 self.folder.adopt(self._next_name(_upsert_name(label)), written)
 

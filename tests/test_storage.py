@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playlens import schemas, session
 from playlens.sources import files, tables
+from playlens.sources.folders import Folder
 from playlens.sources.store import Store
 from playlens.sources.tables import ParquetLog, ParquetTable
 from tests import awkward
@@ -110,6 +111,14 @@ def test_any_text_survives_a_csv_export(spark, folder, header):
     assert in_order(record for part in parts for record in part[header:]) == in_order(records)
 
 
+def test_only_the_scratch_tables_of_a_temporary_block_are_removed(spark):
+    before = session.spill(spark.range(1))
+    with session.temporary_scratch(spark):
+        inside = session.spill(before).inputFiles()
+    assert inside and not any(Folder(spark, file).exists() for file in inside)
+    assert session.spill(before).count() == 1
+
+
 def fake_session(master, configured=None):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
