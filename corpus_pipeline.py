@@ -5,17 +5,20 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return documents wi
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.llm import exact_dedup, jaccard, language, packing, secret_scan
 from playlens.llm.corpus import read_documents
 from playlens.llm.queries import BYTE_TOKENIZER
 from playlens.llm.tokens import tokenizer_file
-from playlens.session import spill
+from playlens.session import build_session, scratch_path, temporary_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages from its labels, and drop the documents that are clearly in none of them."""
+    """Learn the corpus's languages from its labels, and drop the documents that are not clearly in one of them."""
     return language.keep_identified(docs, language.fit(docs))
 
 
@@ -48,9 +51,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder. Each result is written to the shared folder and reread."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = spill(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the result of the last.
+
+    Each result is written as Parquet to ``output_dir/<stage>``, by default in the shared folder, and read back for
+    the next stage. A stage's working tables are removed as soon as its result is written.
+    """
+    docs, output_dir = read_documents(spark, sf_dir), output_dir or scratch_path(spark)
+    for name, stage in STAGES:
+        with temporary_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a table of documents.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet; never written to")
+    parser.add_argument("--output", required=True, help="new folder for the result of every stage")
+    parser.add_argument("--master", help="Spark master, when not started by spark-submit")
+    args = parser.parse_args(argv)
+    run(build_session(args.master), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
