@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works on about this much text at a time, or on one document if that is longer.
-TEXT_BYTES_AT_ONCE = 4 * 2**20
+TEXT_BYTES_AT_ONCE = 6 * 2**20
 
 
 def cuts_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -25,7 +25,7 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in cuts_by_size(sizes, TEXT_BYTES_AT_ONCE):
             yield batch.slice(start, stop - start)
-            _release_free_memory()
+        _release_free_memory()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
