@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.session import estimated_bytes
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id, text, lang, source, n_chars``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """``doc_id, text, lang, source, n_chars``. A table too small to be split among the cores is dealt out to them."""
+    documents, cores = spark.read.parquet(f"{data_dir}/documents.parquet"), spark.sparkContext.defaultParallelism
+    return documents.repartition(cores) if estimated_bytes(documents) < cores * _SMALLEST_SPLIT_BYTES else documents
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
