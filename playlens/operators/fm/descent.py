@@ -59,10 +59,10 @@ def train_shards(shards: pa.ListArray, weights: np.ndarray, settings: SgdSetting
     A shard lists its entries by sample, and ``weights`` has each entry's starting weights. The ``excess``
     columns add up to the samples' loss at those weights, less ln 2 per sample.
     """
-    entries, shard_no = pa.record_batch(shards.flatten()), pc.list_parent_indices(shards).to_numpy()
+    entries, shard_no = shards.flatten(), pc.list_parent_indices(shards).to_numpy()
     firsts, x, sign = _columns(entries)
-    trains = entries["trains"].to_numpy(zero_copy_only=False)[firsts]
-    features, feature_no = _numbered(entries["feature_ix"])
+    trains = entries.field("trains").to_numpy(zero_copy_only=False)[firsts]
+    features, feature_no = _numbered(entries.field("feature_ix"))
 
     # A slot is one shard's private copy of one feature's weights.
     slots, slot = _numbered(pa.array(shard_no * len(features) + feature_no))
@@ -83,16 +83,16 @@ def train_shards(shards: pa.ListArray, weights: np.ndarray, settings: SgdSetting
 
 def loss_slopes(shards: pa.ListArray, weights: np.ndarray) -> pa.RecordBatch:
     """A report whose changes are the gradient of the samples' summed loss. It measures no loss."""
-    entries = pa.record_batch(shards.flatten())
-    (firsts, x, sign), (features, feature_no) = _columns(entries), _numbered(entries["feature_ix"])
+    entries = shards.flatten()
+    (firsts, x, sign), (features, feature_no) = _columns(entries), _numbered(entries.field("feature_ix"))
     gradient = _gradient(x, weights, firsts, np.diff(firsts, append=len(x)), sign[firsts])
     report = {"feature_ix": features} | dict.fromkeys(("train_excess", "valid_excess"), np.zeros(len(features)))
     return pa.record_batch(report | {f"change{f}": np.bincount(feature_no, part) for f, part in enumerate(gradient.T)})
 
 
-def _columns(entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _columns(entries: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each sample's entries begin, and every entry's value and label."""
-    sample_id, x, sign = (entries[name].to_numpy() for name in ("sample_id", "x", "sign"))
+    sample_id, x, sign = (entries.field(name).to_numpy() for name in ("sample_id", "x", "sign"))
     return np.flatnonzero(np.append(True, sample_id[1:] != sample_id[:-1])), x, sign
 
 

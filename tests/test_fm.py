@@ -59,6 +59,13 @@ def test_a_round_equals_descent_sample_by_sample(spark, data_dir):
     assert_same_rows(factorization.fm_sgd_round(spark, data_dir).collect(), flat(expected))
 
 
+def test_a_task_with_many_shards_takes_them_in_turns(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("playlens.operators.fm.weights.SHARDS_AT_ONCE", 2)
+    samples, weights = samples_and_weights(awkward_dir)
+    expected = brute_force.fm_round(shards_of(samples, 100), weights)
+    assert_same_rows(factorization.fm_sgd_round(spark, awkward_dir, ids_per_shard=100).collect(), flat(expected))
+
+
 @pytest.mark.parametrize("scale", [None, "at_scale"])
 def test_rounds_with_a_penalty_learn_only_from_the_training_samples(spark, request, awkward_dir, scale):
     if scale:
