@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import nullcontext
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.vectors import components
 from playlens.operators.ids import Dictionary
-from playlens.operators.skew import Salting, fits_broadcast
+from playlens.operators.skew import Salting, fits_broadcast, is_negligible
 from playlens.session import cached, materialize, parallelism
 
 # This also bounds the users and songs that a task meets, so it can keep their factors in a hash table.
@@ -42,7 +43,9 @@ class RatingMatrix:
         self._rank = rank
         self._tasks = max(parallelism(ratings.sparkSession), math.ceil((n_ratings or 0) / RATINGS_PER_TASK))
 
-        with cached(encoded.select("triplet_id", "user_id", "song_id", F.col("plays").cast("double"))) as compact:
+        compact = encoded.select("triplet_id", "user_id", "song_id", F.col("plays").cast("double"))
+        is_read_once = fits_broadcast(n_songs, 8 * rank) and is_negligible(compact)
+        with nullcontext() if is_read_once else cached(compact):
             self._user_salting = Salting.from_sample(compact, "user_id")
             salted = self._user_salting.spread(compact, "triplet_id")
             self.by_user, self._by_song = self._lay_out(salted, self._user_salting), None

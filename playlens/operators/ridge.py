@@ -44,8 +44,8 @@ def ridge_per_key(
     rank, totals, scale = len(features), totals or {}, f"{weight} * " if weight else ""
     terms = {f"a{i}_{j}": f"{scale}{features[i]} * {features[j]}" for i in range(rank) for j in range(i + 1)}
     terms |= {f"b{i}": f"{scale}{features[i]} * {target}" for i in range(rank)}
-    sums = (F.expr(f"sum({term}) AS {name}") for name, term in {**terms, **totals}.items())
-    equations = rows.groupBy(key).agg(F.count("*").alias("n_rows"), *sums)
+    sums = ", ".join(f"sum({term}) AS {name}" for name, term in {**terms, **totals}.items())
+    equations = rows.groupBy(key).agg(F.expr(f"struct(count(*) AS n_rows, {sums}) AS sums")).select(key, "sums.*")
     ridge = f"{float(penalty)}D * n_rows" if penalty_per_row else f"{float(penalty)}D"
     solve = _solve_in_columns if rank <= MAX_COLUMN_RANK else _solve_in_batches
     return solve(equations, rank, ridge, [key, "n_rows", *totals])
@@ -83,6 +83,7 @@ def _solve_in_batches(equations: DataFrame, rank: int, ridge: str, kept: list[st
         vectors = pa.FixedSizeListArray.from_arrays(w.T.ravel(), rank).cast(pa.list_(pa.float64()))
         return pa.record_batch({"vectors": vectors, "explained": (w * b).sum(axis=0)}).to_struct_array()
 
-    lower = F.array(*(f"a{i}_{j}" for i in range(rank) for j in range(i + 1)))
-    solution = solve(lower, F.array(*(f"b{i}" for i in range(rank))), F.expr(ridge))
+    lower = ", ".join(f"a{i}_{j}" for i in range(rank) for j in range(i + 1))
+    right = ", ".join(f"b{i}" for i in range(rank))
+    solution = solve(F.expr(f"array({lower})"), F.expr(f"array({right})"), F.expr(ridge))
     return equations.withColumn("solution", solution).select(*kept, "solution.*")

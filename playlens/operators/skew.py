@@ -53,7 +53,7 @@ class Salting:
     @classmethod
     def from_sample(cls, rows: DataFrame, key: str) -> Salting:
         """From a sample of ``rows``. It decides only how they are spread, never which are kept."""
-        if estimated_bytes(rows) <= NEGLIGIBLE_BYTES:
+        if is_negligible(rows):
             return cls(key)
         sample = rows.select(key).sample(SAMPLE_SHARE, seed=chance.DEFAULT_SEED)
         return cls.from_counts(sample.groupBy(key).agg((F.count("*") / SAMPLE_SHARE).alias("n_rows")), key)
@@ -106,6 +106,11 @@ def look_up(
     return joined
 
 
+def is_negligible(rows: DataFrame) -> bool:
+    """Whether ``rows`` are too few for a hot key to matter."""
+    return estimated_bytes(rows) <= NEGLIGIBLE_BYTES
+
+
 def fits_broadcast(n_rows: int, bytes_per_row: float = 0) -> bool:
     """Whether so many rows are safe to broadcast. ``bytes_per_row`` counts their text and arrays."""
     return n_rows * (bytes_per_row + _HASH_TABLE_BYTES_PER_ROW) <= BROADCAST_BYTES
