@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -71,6 +70,7 @@ class Vocabulary:
         self._ids, self._word_end, self._byte_level = ids, model.get("end_of_word_suffix") or "", decoder is not None
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+        self._strings = self._strings_by_id()
 
     def encode_word(self, word: str) -> list[int]:
         """Characters that the vocabulary lacks are left out."""
@@ -86,8 +86,7 @@ class Vocabulary:
         joined = pc.binary_join(as_lists(self._strings.take(ids), offsets), separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    @cached_property
-    def _strings(self) -> pa.BinaryArray:
+    def _strings_by_id(self) -> pa.BinaryArray:
         as_bytes = _byte_alphabet()
         strings = {
             token_id: token.translate(as_bytes).encode("latin-1") if self._byte_level else token.encode()
@@ -100,9 +99,11 @@ class Vocabulary:
 class BpeCodec(ChunkEncoder):
     """Encodes with :func:`merge_symbols`. A special token that is spelled out in a text gets its own id."""
 
-    @cached_property
-    def vocabulary(self) -> Vocabulary:
-        return Vocabulary(json.loads(self.definition))
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self.vocabulary = Vocabulary(json.loads(definition))
+        longest_first = sorted(self.vocabulary.special, key=len, reverse=True)
+        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def encode_chunks(self, chunks: Sequence[str]) -> Iterator[list[int]]:
         return map(self._ids, chunks)
@@ -117,11 +118,6 @@ class BpeCodec(ChunkEncoder):
                     ids += self.vocabulary.encode_word(word)
         return ids
 
-    @cached_property
-    def _special_pattern(self) -> re.Pattern:
-        longest_first = sorted(self.vocabulary.special, key=len, reverse=True)
-        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
     def _words(self, text: str) -> list[str]:
         normalizer = self.library.normalizer
         split = self.library.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
@@ -138,10 +134,10 @@ def encode(documents: DataFrame, tokenizer_path: str, round_trip: bool = False)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            ids, offsets = codec.value.encode(batch["text"])
+            ids, offsets = codec().encode(batch["text"])
             columns = {"doc_id": batch["doc_id"], "ids": as_lists(ids, offsets)}
             if round_trip:
-                columns["decoded"] = codec.value.vocabulary.decode(ids, offsets)
+                columns["decoded"] = codec().vocabulary.decode(ids, offsets)
             yield pa.record_batch(columns)
 
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
@@ -155,7 +151,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in cuts_by_size(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy(), IDS_AT_ONCE):
-                texts = codec.value.vocabulary.decode(*flattened(batch["ids"][start:stop]))
+                texts = codec().vocabulary.decode(*flattened(batch["ids"][start:stop]))
                 yield pa.record_batch({"doc_id": batch["doc_id"][start:stop], "decoded": texts})
 
     compact = encoded.select(F.col("doc_id").cast("bigint"), F.array_compact("ids").alias("ids"))

@@ -41,7 +41,7 @@ def cut(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            ids, offsets = encoder.value.encode(batch["text"], end_id)
+            ids, offsets = encoder().encode(batch["text"], end_id)
             n_full, rest = np.divmod(np.diff(offsets) - 1, capacity)
             document, piece = np.arange(batch.num_rows).repeat(n_full + 1), places_within(n_full + 1)
             lengths = np.where(piece == 0, rest[document] + 1, capacity)

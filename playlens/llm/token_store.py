@@ -65,7 +65,7 @@ def write(
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in bounded(batches):
-            ids, offsets = encoder.value.encode(batch["text"], end_id)
+            ids, offsets = encoder().encode(batch["text"], end_id)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

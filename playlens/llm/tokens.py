@@ -11,8 +11,7 @@ import string
 import zlib
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
@@ -20,7 +19,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -55,25 +53,28 @@ class ChunkEncoder(ABC):
     """Encodes texts by a ``tokenizer.json`` file, without special tokens, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
-        self.definition = definition
+        self.library = Tokenizer.from_str(definition)
+        self.library.no_truncation()
+        self.library.no_padding()
         self._pages: deque[pa.RecordBatch] = deque(maxlen=_MOST_PAGES)
 
     @classmethod
-    def shared(cls, spark: SparkSession, path: str) -> Broadcast[Self]:
-        """One encoder for each Python worker. Only the machine that submits the job needs the file."""
+    def shared(cls, spark: SparkSession, path: str) -> Callable[[], Self]:
+        """A function that gives a task its worker's encoder. Only the machine that submits the job needs the file."""
         definition = Path(path).read_text(encoding="utf-8")
         trial = cls(definition)
         probe = _PROBE + " x ".join(token.content for token in trial.library.get_added_tokens_decoder().values())
         if trial.encode(pa.array([probe]))[0].tolist() != trial.library.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"{path} does not encode word by word")
-        return spark.sparkContext.broadcast(cls(definition))
-
-    @cached_property
-    def library(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        holder = spark.sparkContext.broadcast({"definition": definition})
+
+        def of_this_worker() -> Self:
+            # A worker keeps a broadcast value from task to task, and with it what the encoder has learned.
+            if "encoder" not in holder.value:
+                holder.value["encoder"] = cls(holder.value["definition"])
+            return holder.value["encoder"]
+
+        return of_this_worker
 
     @abstractmethod
     def encode_chunks(self, chunks: Sequence[str]) -> Iterable[Sequence[int]]:

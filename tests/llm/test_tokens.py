@@ -2,6 +2,9 @@
 
 import hashlib
 import json
+import os
+import subprocess
+import sys
 import zlib
 from functools import cache
 from pathlib import Path
@@ -67,8 +70,21 @@ def test_a_byte_level_vocabulary_restores_every_text_and_skips_unknown_ids(spark
     assert bag(decoded) == bag([(-1, ""), (-2, "ab\ufffd"), *((doc_id, text or "") for doc_id, text in ODD_ROWS)])
 
 
+def test_executors_need_no_copy_of_the_package(tiny_dir, tmp_path):
+    job = f"""
+import sys
+sys.path.insert(0, {str(Path(tokens.__file__).parents[2])!r})
+from playlens.llm import queries
+from playlens.session import build_session
+print(queries.bpe_round_trip(build_session("local[1]"), {tiny_dir!r}).count())
+"""
+    environment = os.environ | {"PYTHONPATH": ""}
+    printed = subprocess.check_output([sys.executable, "-c", job], cwd=tmp_path, env=environment, timeout=300)
+    assert int(printed) == len(texts_of(tiny_dir))
+
+
 def test_tokenizers_that_would_be_encoded_wrongly_are_refused(spark, tmp_path):
-    definition = json.loads(encoder(LibraryEncoder, BYTE_TOKENIZER).definition)
+    definition = json.loads(tokenizer(BYTE_TOKENIZER).to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True
     (tmp_path / "prefixing.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="word by word"):
