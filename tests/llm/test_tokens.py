@@ -21,8 +21,8 @@ from playlens.llm.tokens import LibraryEncoder, tokenizer_file
 from tests import support
 from tests.llm.samples import ODD_ROWS, bag, documents, library_ids, prose, texts_of, tokenizer, with_clashes
 
-SPACES = " \n\t\r\x0b\x1c\x85\xa0    　"
-FRAGMENTS = [*SPACES, *",.'!<|aZé日Σİ́₁7🎵", "'s", "<|endoftext|>", "the"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+FRAGMENTS = [*SPACES, *",.'!<|aZé日Σİ\u0301₁7🎵", "'s", "<|endoftext|>", "the"]
 TEXTS = strategies.lists(strategies.sampled_from(FRAGMENTS) | strategies.text(max_size=3), max_size=20).map("".join)
 
 
