@@ -22,10 +22,17 @@ STEP_SIZE = 0.05
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 
-def fit(samples: DataFrame, seed: int = chance.DEFAULT_SEED, factors: int = FACTORS) -> DataFrame:
+def fit(
+    samples: DataFrame,
+    seed: int = chance.DEFAULT_SEED,
+    factors: int = FACTORS,
+    steps: int | None = None,
+    cuts: Sequence[int] = (),
+) -> DataFrame:
     """``feature_ix, weights`` for every feature of the samples that has a non-negative index.
 
-    Adam scales each weight's step by its own gradients, so rare features learn as fast as common ones.
+    Adam scales each weight's step by its own gradients, so rare features learn as fast as common ones. It takes
+    ``STEPS`` steps unless told otherwise. ``cuts`` part the factors into machines that learn independently.
     """
     n_samples, n_entries = samples.agg(F.count("*"), F.sum(F.size("features"))).first()
     dealt = samples.withColumns({"shard": training.random_shards(n_samples, seed), "sign": signed_label(F.col("y"))})
@@ -34,8 +41,8 @@ def fit(samples: DataFrame, seed: int = chance.DEFAULT_SEED, factors: int = FACT
     start = materialize(entries.select("feature_ix").distinct().withColumn("weights", with_moments))
     n_shards = math.ceil(n_samples / training.SAMPLES_PER_SHARD)
     with Weights.beside(entries, n_entries or 0, n_shards, start, factors) as weights:
-        for step in range(1, STEPS + 1):
-            weights.update(loss_slopes, partial(_adam, step=step))
+        for step in range(1, (steps or STEPS) + 1):
+            weights.update(partial(loss_slopes, cuts=cuts), partial(_adam, step=step))
         return weights.table().withColumn("weights", F.slice("weights", 1, factors))
 
 

@@ -6,6 +6,7 @@ though, so a task advances many shards together, by one sample each per step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -53,11 +54,14 @@ def report_schema(factors: int) -> str:
     return f"feature_ix bigint, train_excess double, valid_excess double, {changes}"
 
 
-def train_shards(shards: pa.ListArray, weights: np.ndarray, settings: SgdSettings, round_no: int) -> pa.RecordBatch:
+def train_shards(
+    shards: pa.ListArray, weights: np.ndarray, settings: SgdSettings, round_no: int, cuts: Sequence[int] = ()
+) -> pa.RecordBatch:
     """Train shards and report, per feature, the sum of the shards' changes to its weights.
 
     A shard lists its entries by sample, and ``weights`` has each entry's starting weights. The ``excess``
-    columns add up to the samples' loss at those weights, less ln 2 per sample.
+    columns add up to the samples' loss at those weights, less ln 2 per sample. ``cuts`` part the factors
+    into machines that learn independently; the loss is that of the first.
     """
     entries, shard_no = shards.flatten(), pc.list_parent_indices(shards).to_numpy()
     firsts, x, sign = _columns(entries)
@@ -69,9 +73,10 @@ def train_shards(shards: pa.ListArray, weights: np.ndarray, settings: SgdSetting
     start = np.empty((len(slots), weights.shape[1]))
     start[slot] = weights
     samples = Samples(sign[firsts], np.diff(firsts, append=len(x)), x, slot)
-    trained = _train(samples.take(np.flatnonzero(trains)), shard_no[firsts][trains], start, settings, round_no)
+    taught = samples.take(np.flatnonzero(trains)), shard_no[firsts][trains]
+    trained = np.hstack([_train(*taught, machine, settings, round_no) for machine in np.hsplit(start, cuts)])
 
-    scores, _ = _scores(x[:, None] * weights, firsts, samples.size)
+    scores, _ = _scores(x[:, None] * np.hsplit(weights, cuts)[0], firsts, samples.size)
     excess = np.minimum(np.logaddexp(0, -samples.sign * scores), MAX_LOSS) - np.log(2)
     report = {"feature_ix": features}
     for name, chosen in (("train_excess", trains), ("valid_excess", ~trains)):
@@ -81,11 +86,12 @@ def train_shards(shards: pa.ListArray, weights: np.ndarray, settings: SgdSetting
     return pa.record_batch(report)
 
 
-def loss_slopes(shards: pa.ListArray, weights: np.ndarray) -> pa.RecordBatch:
+def loss_slopes(shards: pa.ListArray, weights: np.ndarray, cuts: Sequence[int] = ()) -> pa.RecordBatch:
     """A report whose changes are the gradient of the samples' summed loss. It measures no loss."""
     entries = shards.flatten()
     (firsts, x, sign), (features, feature_no) = _columns(entries), _numbered(entries.field("feature_ix"))
-    gradient = _gradient(x, weights, firsts, np.diff(firsts, append=len(x)), sign[firsts])
+    size = np.diff(firsts, append=len(x))
+    gradient = np.hstack([_gradient(x, machine, firsts, size, sign[firsts]) for machine in np.hsplit(weights, cuts)])
     report = {"feature_ix": features} | dict.fromkeys(("train_excess", "valid_excess"), np.zeros(len(features)))
     return pa.record_batch(report | {f"change{f}": np.bincount(feature_no, part) for f, part in enumerate(gradient.T)})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import time
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple, Self
@@ -56,7 +57,7 @@ class ShardedTrainer:
     """Keeps the sharded samples cached between rounds. Use it in a ``with``.
 
     ``shard`` and ``trains`` are expressions over the samples. Samples that do not train only have
-    their loss measured.
+    their loss measured. ``cuts`` part the factors into several machines, which share every pass over the samples.
     """
 
     def __init__(
@@ -67,6 +68,7 @@ class ShardedTrainer:
         settings: SgdSettings = SgdSettings(),
         trains: Column | None = None,
         factors: int = FACTORS,
+        cuts: Sequence[int] = (),
     ) -> None:
         dealt = samples.withColumns(
             {"shard": shard, "trains": F.lit(True) if trains is None else trains, "sign": signed_label(F.col("y"))}
@@ -79,7 +81,7 @@ class ShardedTrainer:
         ).first()
         entries = scoring.entries(dealt, "shard", "sample_id", "sign", "trains")
         self._weights = Weights.beside(entries, n_entries or 0, self._n_shards, weights, factors)
-        self._settings, self._round_no = settings, 0
+        self._settings, self._cuts, self._round_no = settings, cuts, 0
 
     def __enter__(self) -> Self:
         return self
@@ -100,7 +102,8 @@ class ShardedTrainer:
         return self._weights.table()
 
     def _run(self, settings: SgdSettings) -> Losses:
-        descent, n_shards = partial(train_shards, settings=settings, round_no=self._round_no), max(self._n_shards, 1)
+        descent = partial(train_shards, settings=settings, round_no=self._round_no, cuts=self._cuts)
+        n_shards = max(self._n_shards, 1)
         excess = self._weights.update(descent, lambda old, changes: [w + c / n_shards for w, c in zip(old, changes)])
         sizes = self.n_train, self.n_valid
         return Losses(*(math.log(2) + total / size if size else None for total, size in zip(excess, sizes)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from playlens.functions.chance import DEFAULT_SEED
 from playlens.functions.logistic import sigmoid
 from playlens.functions.vectors import components
 from playlens.operators import model, sampling
-from playlens.operators.fm import FACTORS, baseline, pairs, scoring, training
+from playlens.operators.fm import FACTORS, baseline, pairs, scoring, selection, training
 from playlens.operators.fm.descent import SgdSettings
 from playlens.operators.triplets import FREQUENT_PLAYS
 from playlens.plans.inputs import ratings
@@ -17,6 +20,8 @@ from playlens.schemas import DOUBLE, FM_SAMPLES, FM_WEIGHTS, INT, LONG, record
 from playlens.sources.files import small_table
 from playlens.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 SHUFFLED = SgdSettings(shuffle_seed=DEFAULT_SEED)
 
 
@@ -98,6 +103,39 @@ def fm_training_curve(
     return small_table(spark, points, columns)
 
 
+def fm_choose_factor_length(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    lengths: Sequence[int] = (2, 4, 8),
+    rounds: int = training.ROUNDS,
+    settings: SgdSettings = SHUFFLED,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train a machine of each factor length without a random tenth of the samples, and choose by the loss on those.
+
+    Returns every machine's probability for every sample, with its ``valid_logloss`` and whether it ``is_chosen``.
+    Both losses of each machine go to the log. Nothing is stored.
+    """
+    samples = Store(spark, data_dir, store_dir).source(FM_SAMPLES)
+    validates = sampling.exact_draw(samples, "sample_id", samples.count() // 10, seed)
+    machines = selection.train_candidates(samples.where(~validates), lengths, rounds, settings, seed)
+    scored = selection.scores(samples, machines, validates)
+    measured, length, valid_logloss = selection.losses(scored), F.col("factor_length"), F.lit(None).cast(DOUBLE)
+    for factors, losses in measured.items():
+        logger.info("%d factors: training loss %s, validation loss %s", factors, *losses)
+        valid_logloss = F.when(length == factors, losses.valid).otherwise(valid_logloss)
+    return scored.select(
+        length,
+        "sample_id",
+        "is_validation",
+        sigmoid(F.col("score")).alias("probability"),
+        valid_logloss.alias("valid_logloss"),
+        length.eqNullSafe(selection.best(measured)).alias("is_chosen"),
+    )
+
+
 def fm_fit_and_score(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from playlens import schemas
@@ -179,3 +180,59 @@ def test_users_and_songs_as_features_beat_the_base_rate(spark, data_dir):
 def test_size_estimates_do_not_compound_over_rounds(spark, awkward_dir):
     users, songs = pairs.fit(ratings(Store(spark, awkward_dir)), F.col("plays") > 5, rounds=6, factors=1)
     assert max(estimated_bytes(users), estimated_bytes(songs)) < 10**100
+
+
+@pytest.mark.parametrize("data_dir", ["tiny", "awkward"], indirect=True)
+def test_the_factor_length_with_the_lowest_validation_loss_is_chosen(spark, data_dir, log):
+    samples = {sample["sample_id"]: sample for sample in input_rows(data_dir, "fm_samples")}
+    machines = defaultdict(list)
+    for row in factorization.fm_choose_factor_length(spark, data_dir).collect():
+        machines[row.factor_length].append(Row(**row.asDict(), is_positive=samples[row.sample_id]["y"] == 1))
+    (held_out,) = {frozenset(row.sample_id for row in rows if row.is_validation) for rows in machines.values()}
+    assert sorted(machines) == [2, 4, 8] and len(held_out) == len(samples) // 10
+    chosen = min(machines, key=lambda length: machines[length][0].valid_logloss)
+    for length, rows in machines.items():
+        assert sorted(row.sample_id for row in rows) == sorted(samples)
+        ((valid_logloss, is_chosen),) = {(row.valid_logloss, row.is_chosen) for row in rows}
+        assert valid_logloss == pytest.approx(log_loss([row for row in rows if row.is_validation]), rel=1e-4)
+        assert is_chosen == (length == chosen) and f"{length} factors: training loss" in log.text
+        assert log_loss([row for row in rows if not row.is_validation]) <= 0.95 * math.log(2)
+        assert all(row.probability == 0.5 for row in rows if len(samples[row.sample_id]["features"]) < 2)
+
+
+def test_validation_labels_do_not_reach_the_machines(spark, tmp_path):
+    def scored(flipped):
+        samples = [(n, float(n not in flipped), [(n % 3, 1.0), (3 + n % 4, 1.0)]) for n in range(40)]
+        data_dir = write_tables(tmp_path / str(len(flipped)), fm_samples=samples)
+        return factorization.fm_choose_factor_length(spark, data_dir, lengths=[3], rounds=1).collect()
+
+    before = scored(set())
+    after = scored({row.sample_id for row in before if row.is_validation})
+    assert_same_rows([row[:4] for row in after], [row[:4] for row in before])
+    assert after[0].valid_logloss > before[0].valid_logloss
+
+
+def test_without_validation_samples_the_shortest_machine_is_chosen(spark, tmp_path):
+    data_dir = write_tables(tmp_path, fm_samples=[(1, 1.0, [(0, 1.0), (1, 1.0)])])
+    rows = factorization.fm_choose_factor_length(spark, data_dir, lengths=[5, 3], rounds=1).collect()
+    assert sorted((row.factor_length, *row[-2:]) for row in rows) == [(3, None, True), (5, None, False)]
+
+
+def test_machines_side_by_side_learn_as_each_would_alone(spark, awkward_dir):
+    (samples, start), store = samples_and_weights(awkward_dir), Store(spark, awkward_dir)
+    given = store.source(schemas.FM_SAMPLES), store.read(schemas.FM_WEIGHTS), training.shards_by_id(1000)
+    with training.ShardedTrainer(*given, cuts=[1]) as trainer:
+        trainer.run_round()
+        together = dict(trainer.weights().collect())
+    for part in (slice(1), slice(1, None)):
+        alone = brute_force.fm_round(shards_of(samples), {feature: row[part] for feature, row in start.items()})
+        assert_same_rows(flat({feature: row[part] for feature, row in together.items()}), flat(alone))
+
+
+def test_every_candidate_learns_rare_features(spark, tmp_path, log):
+    draw = np.random.default_rng(1)
+    features = (2**40 + draw.integers(2000, size=(20_000, 2)) + [0, 2000]).tolist()
+    samples = [(n, float(draw.random() < 0.85), [(ix, 1.0) for ix in pair]) for n, pair in enumerate(features)]
+    factorization.fm_choose_factor_length(spark, write_tables(tmp_path, fm_samples=samples), rounds=2)
+    losses = list(map(float, re.findall("training loss ([0-9.]+)", log.text)))
+    assert len(losses) == 3 and max(losses) <= 0.95 * math.log(2)
