@@ -12,14 +12,21 @@ from playlens.session import spill
 PAIR = ["user_id", "song"]
 
 
+def played_pairs(listens: DataFrame) -> DataFrame:
+    """``user_id, song`` of every listen that names a user, an artist and a track."""
+    named = listens.where("user_id != '' AND artist_name != '' AND track_name != ''")
+    return named.select("user_id", song_key(F.col("artist_name"), F.col("track_name")).alias("song"))
+
+
 def count_plays(listens: DataFrame) -> DataFrame:
-    """``user_id, song, plays`` over the listens that name a user, an artist and a track.
+    """``user_id, song, plays`` over :func:`played_pairs`. Works on batches and on streams."""
+    return played_pairs(listens).groupBy(PAIR).agg(F.count("*").alias("plays"))
 
-    Works on batches and on streams.
-    """
-    named = listens.where("user_id != '' AND artist_name != '' AND track_name != ''")
-    pairs = named.select("user_id", song_key(F.col("artist_name"), F.col("track_name")).alias("song"))
-    return pairs.groupBy(PAIR).agg(F.count("*").alias("plays"))
+
+def rated_or_heard(ratings: DataFrame, listens: DataFrame) -> DataFrame:
+    """``user_id, song, is_rated``, once for every pair that has a rating or a listen."""
+    rated, heard = ratings.selectExpr(*PAIR, "true AS is_rated"), played_pairs(listens).selectExpr(*PAIR, "false")
+    return rated.union(heard).groupBy(PAIR).agg(F.bool_or("is_rated").alias("is_rated"))
 
 
 def fingerprint(listens: DataFrame) -> str:
@@ -49,10 +56,15 @@ def changed_totals(totals: DataFrame, listens: DataFrame, delivery: str) -> Data
     )
 
 
+def as_ratings(totals: DataFrame) -> DataFrame:
+    """Totals in the shape that models learn from. The id is a hash of the pair."""
+    return totals.select(F.xxhash64(*PAIR).alias("triplet_id"), *PAIR, "plays")
+
+
 def as_triplets(totals: DataFrame) -> DataFrame:
-    """Totals in the shape of stored records: the id is a hash of the pair, and counts stop at the 32-bit limits."""
+    """Totals in the shape of stored records, whose counts stop at the 32-bit limits."""
     count = F.greatest(F.least("plays", F.lit(2**31 - 1)), F.lit(-(2**31)))
-    return totals.select(F.xxhash64(*PAIR).alias("triplet_id"), *PAIR, count.cast("string").alias("play_count"))
+    return as_ratings(totals).select("triplet_id", *PAIR, count.cast("string").alias("play_count"))
 
 
 def delivery_outcomes(totals: DataFrame, delivery: str) -> DataFrame:

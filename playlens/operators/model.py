@@ -43,6 +43,15 @@ def both_sides(users: DataFrame, songs: DataFrame) -> DataFrame:
     return side("user", users, "user_id").unionByName(side("song", songs, "song"))
 
 
+def with_factors(ratings: DataFrame, users: DataFrame, songs: DataFrame, keep_unknown: bool = True) -> DataFrame:
+    """Add the vectors ``of_user`` and ``of_song``. Hot users and songs are spread by ``triplet_id``."""
+    factors = {
+        "user_id": users.select("user_id", F.col("vectors").alias("of_user")),
+        "song": songs.select("song", F.col("vectors").alias("of_song")),
+    }
+    return skew.look_up(ratings, "triplet_id", factors, "left" if keep_unknown else "inner")
+
+
 def predict(
     ratings: DataFrame, users: DataFrame, songs: DataFrame, rank: int = RANK, keep_unknown: bool = True
 ) -> DataFrame:
@@ -50,11 +59,7 @@ def predict(
 
     A rating that lacks one of them gets null or, without ``keep_unknown``, no row.
     """
-    factors = {
-        "user_id": users.select("user_id", F.col("vectors").alias("of_user")),
-        "song": songs.select("song", F.col("vectors").alias("of_song")),
-    }
-    paired = skew.look_up(ratings, "triplet_id", factors, "left" if keep_unknown else "inner")
+    paired = with_factors(ratings, users, songs, keep_unknown)
     return paired.select(*ratings.columns, dot(F.col("of_user"), F.col("of_song"), rank).alias("predicted"))
 
 

@@ -38,6 +38,13 @@ def ranking(triplets: DataFrame, more_than: int = POPULAR_PLAYS) -> DataFrame:
     return number_rows(popular(triplets, more_than), _most_played_first(), "place")
 
 
+def with_places(totals: DataFrame, more_than: int = POPULAR_PLAYS) -> DataFrame:
+    """Add the ``place`` in the ranking to one row of ``song, plays`` per song; null if it is not popular."""
+    is_popular = F.col("plays") > more_than
+    placed = number_rows(totals.where(is_popular), _most_played_first(), "place")
+    return placed.unionByName(totals.where(~is_popular), allowMissingColumns=True)
+
+
 def chart(triplets: DataFrame, size: int = CHART_SIZE, more_than: int = POPULAR_PLAYS) -> DataFrame:
     """``place, song, plays`` of the most played popular songs."""
     return top_rows(popular(triplets, more_than), _most_played_first(), size).select("place", "song", "plays")

@@ -49,7 +49,8 @@ def play_counts(store: Store) -> DataFrame:
 
 def ratings(store: Store) -> DataFrame:
     """The play counts that models can learn from."""
-    return triplets.usable(play_counts(store))
+    totals = play_totals(store)
+    return listens.as_ratings(totals.read()) if totals.version() else triplets.usable(store.read(schemas.TRIPLETS))
 
 
 def model_note(store: Store) -> ModelNote:

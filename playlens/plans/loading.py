@@ -123,7 +123,11 @@ def merge_listens_into_triplets(
     A delivery is applied once: it is known by the name ``delivery`` or, without one, by its content. Returns
     every total with its ``outcome``.
     """
-    store = Store(spark, data_dir, store_dir)
+    return merge_delivery(Store(spark, data_dir, store_dir), delivery)
+
+
+def merge_delivery(store: Store, delivery: str | None = None) -> DataFrame:
+    """Upsert the delivered listens into the play totals unless that has been done, and return all totals."""
     delivered, totals = store.source(schemas.LISTENS), play_totals(store)
     if totals.version() == 0:
         totals.replace(listens.opening_totals(triplets.usable(store.read(schemas.TRIPLETS))))
@@ -160,6 +164,14 @@ def load_listens(store: Store, limits: LengthLimits) -> DataFrame:
     return load_export(store, export(store, "listen_triplets_csv", counted), limits)
 
 
+def load_listen_log(store: Store, limits: LengthLimits) -> DataFrame:
+    """Like :func:`load_listens`, from the raw log. Its lines that are no play go to a quarantine."""
+    with cached(ingest.slimmed(ingest.parse_listen_log(store.source(schemas.LISTEN_LINES)))) as parsed:
+        store.table(schemas.LISTEN_REJECTS).replace(ingest.rejected(parsed))
+        exported = export(store, "listen_triplets_csv", listens.count_plays(ingest.accepted(parsed)))
+    return load_export(store, exported, limits)
+
+
 def _checked_exports(store: Store, limits: LengthLimits) -> DataFrame:
     return ingest.check_lengths(ingest.parse_triplet_csv(store.source(schemas.TRIPLET_LINES)), limits)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from playlens import schemas
 from playlens.functions.chance import DEFAULT_SEED
-from playlens.operators import als, listens, model, sampling, skew, triplets
-from playlens.operators.als import AlsSettings
+from playlens.operators import als, listens, model, popularity, sampling, skew, triplets
+from playlens.operators.als import AlsSettings, Factors
 from playlens.operators.ingest import LengthLimits
 from playlens.plans import loading
 from playlens.plans.inputs import ModelNote, model_rank, ratings, song_model, user_model
@@ -65,11 +65,8 @@ def als_varied_start(
 ) -> DataFrame:
     """Train and store user and song factors from a start that lets every factor learn something else."""
     store = Store(spark, data_dir, store_dir)
-    users, songs = als.train(ratings(store), als.varied_start, settings)
-    songs = _replace_song_model(store, songs, settings.rank)
-    users = store.save(schemas.USER_VECTORS, users)
-    ModelNote(settings.rank, users_match=True).save(store)
-    return model.as_columns(model.both_sides(users, songs), settings.rank)
+    stored = _replace_both_sides(store, als.train(ratings(store), als.varied_start, settings), settings.rank)
+    return model.as_columns(model.both_sides(*stored), settings.rank)
 
 
 def als_warm_start(
@@ -84,6 +81,29 @@ def als_warm_start(
     return model.as_columns(flagged.fillna({"was_known": False}), settings.rank)
 
 
+def merge_rank_and_retrain(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    delivery: str | None = None,
+    settings: AlsSettings = AlsSettings(),
+) -> DataFrame:
+    """Bring a store up to date after a delivery of listens: merge it once, then retrain users and songs.
+
+    Training goes on from the stored song model. Returns every played song with its ``plays``, its ``place`` if it is
+    popular, its new factors, and the plays that the factors as stored predict for its listeners.
+    """
+    store = Store(spark, data_dir, store_dir)
+    loading.merge_delivery(store, delivery)
+    merged, previous = spill(ratings(store)), model.servable(store.table(schemas.SONG_VECTORS).read(), settings.rank)
+    _replace_both_sides(store, als.train(merged, als.stored_start(materialize(previous)), settings), settings.rank)
+    sums = F.sum("plays").alias("plays"), F.sum("predicted").alias("predicted_plays")
+    placed = popularity.with_places(spill(_predict(store, merged).groupBy("song").agg(*sums)))
+    factors = model.as_columns(song_model(store), settings.rank)
+    return placed.join(factors, "song").select("song", "plays", "place", *factors.columns[1:], "predicted_plays")
+
+
 def als_until_converged(
     spark: SparkSession,
     data_dir: str,
@@ -145,8 +165,7 @@ def predict_listened_pairs(spark: SparkSession, data_dir: str, store_dir: str |
     """
     store = Store(spark, data_dir, store_dir)
     counted = spill(listens.count_plays(store.source(schemas.LISTENS)))
-    pairs = counted.withColumn("triplet_id", F.xxhash64(*listens.PAIR))
-    return _predict(store, pairs).drop("triplet_id")
+    return _predict(store, listens.as_ratings(counted)).drop("triplet_id")
 
 
 def stored_model_error(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -168,6 +187,14 @@ def _replace_song_model(store: Store, songs: DataFrame, rank: int) -> DataFrame:
     return store.save(schemas.SONG_VECTORS, songs)
 
 
+def _replace_both_sides(store: Store, trained: Factors, rank: int) -> Factors:
+    """Until the second table is stored too, the note makes jobs refuse to multiply the two."""
+    songs = _replace_song_model(store, trained.songs, rank)
+    users = store.save(schemas.USER_VECTORS, trained.users)
+    ModelNote(rank, users_match=True).save(store)
+    return Factors(users, songs)
+
+
 def _fit_side(store: Store, key: str, fixed: DataFrame) -> DataFrame:
     settings = AlsSettings(rank=model_rank(store))
     return model.as_columns(als.fit_side(ratings(store), key, fixed, settings), settings.rank)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import takewhile
@@ -64,6 +65,12 @@ def usable_ratings(data_dir: str) -> dict[int, tuple[str, str, int]]:
     return {triplet_id: rating for triplet_id, rating in typed.items() if None not in rating}
 
 
+def listened_pairs(data_dir: str) -> Counter[tuple[str, str]]:
+    """The plays of each (user, song) in the listening log."""
+    names = ((row["user_id"], row["artist_name"], row["track_name"]) for row in input_rows(data_dir, "listens"))
+    return Counter((user, f"{artist}|||{track}") for user, artist, track in names if user and artist and track)
+
+
 def servable_vectors(data_dir: str, name: str) -> dict[str, np.ndarray]:
     cut = ((key, np.array(vector[:5])) for key, vector in (row.values() for row in input_rows(data_dir, name)))
     return {key: vector for key, vector in cut if len(vector) == 5 and np.isfinite(vector).all()}

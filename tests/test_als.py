@@ -1,5 +1,7 @@
 """Alternating least squares against NumPy's solver."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from playlens.plans.inputs import live_model, ratings
 from playlens.sources.store import Store
 from tests import brute_force
 from tests.awkward import HIT
-from tests.support import assert_same_rows, is_about, servable_vectors, stored_rows, usable_ratings
+from tests.support import assert_same_rows, is_about, listened_pairs, servable_vectors, stored_rows, usable_ratings
 
 
 def flat(vectors, *prefix):
@@ -153,3 +155,36 @@ def test_a_trial_model_comes_from_the_sample_and_leaves_the_served_one_alone(spa
     assert_same_rows(trained, expected)
     assert len(stored_rows(spark, store_dir, schemas.TRIAL_SONG_VECTORS)) == len(lengths)
     assert stored_rows(spark, store_dir, schemas.SONG_VECTORS) == []
+
+
+@pytest.mark.parametrize("data_dir", ["small", "awkward"], indirect=True)
+def test_a_delivery_is_merged_once_and_counts_in_ranking_and_training(spark, data_dir, store_dir):
+    totals, earlier = listened_pairs(data_dir), servable_vectors(data_dir, "song_vectors")
+    for user, song, count in usable_ratings(data_dir).values():
+        totals[user, song] += count
+    merged, plays, predicted = [(*pair, total) for pair, total in totals.items()], Counter(), Counter()
+    users, songs = brute_force.als(merged, {song: earlier.get(song, np.full(5, 0.5)) for _, song in totals})
+    for user, song, total in merged:
+        plays[song] += total
+        predicted[song] += float(users[user] @ songs[song])
+    popular = sorted((-total, song) for song, total in plays.items() if total > 150)
+    places = {song: place for place, (_, song) in enumerate(popular, 1)}
+    expected = [(song, plays[song], places.get(song), *map(float, songs[song]), predicted[song]) for song in songs]
+    assert_same_rows(training.merge_rank_and_retrain(spark, data_dir, store_dir).collect(), expected)
+    again = training.merge_rank_and_retrain(spark, data_dir, store_dir, settings=AlsSettings(rounds=1)).collect()
+    assert_same_rows([row[:3] for row in again], [row[:3] for row in expected])
+
+
+def test_a_retraining_that_stops_between_the_two_tables_leaves_no_mixed_model(spark, tiny_dir, store_dir, monkeypatch):
+    save = Store.save
+
+    def fail_on_users(store, spec, rows):
+        if spec == schemas.USER_VECTORS:
+            raise OSError("disk full")
+        return save(store, spec, rows)
+
+    monkeypatch.setattr(Store, "save", fail_on_users)
+    with pytest.raises(OSError, match="disk full"):
+        training.merge_rank_and_retrain(spark, tiny_dir, store_dir, settings=AlsSettings(rounds=1))
+    with pytest.raises(ValueError, match="do not belong"):
+        training.predict_play_counts(spark, tiny_dir, store_dir)

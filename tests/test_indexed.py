@@ -13,7 +13,15 @@ from playlens.plans import indexed
 from playlens.plans.inputs import ratings
 from playlens.sources.store import Store
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, rows_of, stored_rows, usable_ratings, write_tables
+from tests.support import (
+    assert_same_rows,
+    input_rows,
+    listened_pairs,
+    rows_of,
+    stored_rows,
+    usable_ratings,
+    write_tables,
+)
 
 MODEL_COLUMNS = schemas.INDEXED_MODEL.schema
 
@@ -92,3 +100,22 @@ def test_splitting_hot_keys_gives_the_same_model(spark, awkward_dir, request):
     for song, vector in brute_force.fit_songs(rated, users, settings.penalty, per_rating=True).items():
         assert songs[song] == pytest.approx(vector, abs=1e-7)
     assert brute_force.squared_error(rated, users, songs) / len(rated) <= acceptable_error(rated)
+
+
+def test_recorded_and_heard_pairs_are_scored_from_the_save_alone(spark, tiny_dir, store_dir):
+    with pytest.raises(FileNotFoundError, match="no saved ten-factor model"):
+        indexed.indexed_als_score_from_saved(spark, tiny_dir, store_dir)
+    indexed.indexed_als_saved_factors(spark, tiny_dir, store_dir)
+    users, songs = sides_of(stored_rows(spark, store_dir, schemas.INDEXED_MODEL))
+    rated = {rating[:2] for rating in usable_ratings(tiny_dir).values()}
+
+    def expected(user, song):
+        if user not in users or song not in songs:
+            return user, song, "unknown_song" if user in users else "unknown_user", None
+        return user, song, "trained" if (user, song) in rated else "new", float(users[user] @ songs[song])
+
+    scored = rows_of(indexed.indexed_als_score_from_saved(spark, tiny_dir, store_dir))
+    assert_same_rows(scored, [expected(*pair) for pair in rated | listened_pairs(tiny_dir).keys()])
+    assert {row[2] for row in scored} == {"unknown_user", "unknown_song", "trained", "new"}
+    assert rows_of(indexed.indexed_als_score_from_saved(spark, tiny_dir, store_dir)) == scored
+    assert Store(spark, tiny_dir, store_dir).table(schemas.INDEXED_MODEL).version() == 1
