@@ -41,7 +41,19 @@ def run(
     store = Store(spark, data_dir, store_location)
     if train.lower() == "true":
         retrain(store, ratings(store))
+    serve(store, stream_location, results_location, pause_seconds=pause_seconds, keep_serving=keep_serving)
+    return store
+
 
+def serve(
+    store: Store,
+    stream_location: str | None = None,
+    results_location: str | None = None,
+    *,
+    pause_seconds: float = REQUEST_PAUSE_SECONDS,
+    keep_serving: bool = False,
+) -> None:
+    """Request the startup songs and answer the request topic from the store's model; see :func:`run`."""
     work, topic = store.stream_folder("app"), store.topic(REQUEST_TOPIC, stream_location)
     results = store.topic(RESULT_TOPIC, results_location) if results_location else None
     server = start_gate(
@@ -57,7 +69,6 @@ def run(
             server.awaitTermination()
         else:
             server.processAllAvailable()
-    return store
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from playlens.plans import (
     auditing,
+    deployment,
     exploring,
     factorization,
     indexed,
@@ -37,9 +38,19 @@ _JOB_MODULES = (
     auditing,
     serving,
     messaging,
+    deployment,
     factorization,
 )
 
+# How an option is read, by its annotation.
+_PARSING = {
+    "bool": {"action": argparse.BooleanOptionalAction},
+    "int": {"type": int},
+    "float": {"type": float},
+    "str": {"type": str},
+    "Sequence[int]": {"type": int, "nargs": "+"},
+}
+
 
 def jobs() -> dict[str, Job]:
     """Every function of :mod:`playlens.plans` that has a job's signature, by name."""
@@ -96,7 +107,5 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: str, default: object) -> None:
-    kind = {"bool": bool, "int": int, "float": float, "str": str}[annotation.removesuffix(" | None")]
-    parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-    flag = f"--{name.replace('_', '-')}"
+    flag, parsing = f"--{name.replace('_', '-')}", _PARSING[annotation.removesuffix(" | None")]
     command.add_argument(flag, dest=name, default=default, help=f"default: {default}", **parsing)

@@ -66,6 +66,9 @@ PLAY_TOTALS = TableSpec(
 LISTEN_COUNTS = TableSpec("listen_counts", record(user_id=TEXT, song=TEXT, plays=LONG), ("user_id", "song"))
 POPULAR_SONGS = TableSpec("popular_songs", record(song=TEXT, plays=LONG), ("song",))
 
+# Where a store keeps the tables that have been given other names.
+TABLE_NAMES = TableSpec("table_names", record(name=TEXT, kept_as=TEXT))
+
 # Quarantines.
 SPLIT_REJECT = record(line_no=LONG, line_text=TEXT, n_fields=INT, reason=TEXT)
 LISTEN_REJECTS = TableSpec("listen_rejects", SPLIT_REJECT)
@@ -102,6 +105,7 @@ RELATED_SONGS = TableSpec(
 # Append-only logs that streams write.
 INVALID_REQUESTS = TableSpec("invalid_requests", MESSAGE)
 RECEIVED_MESSAGES = TableSpec("received_messages", MESSAGE)
+REPLAYED_LINES = TableSpec("replayed_lines", record(msg_seq=LONG, line_no=LONG, run_no=INT, song=TEXT))
 PASSED_REQUESTS = TableSpec(
     "passed_requests", record(msg_seq=LONG, song=TEXT, requester=INT, sent_epoch=LONG)
 )

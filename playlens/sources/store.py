@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.schemas import TableSpec
+from playlens.schemas import TABLE_NAMES, TableSpec
 from playlens.session import scratch_path, shared_root
 from playlens.sources.documents import URI_SCHEMES, Collection
-from playlens.sources.files import InputTable
+from playlens.sources.files import InputTable, small_table
 from playlens.sources.folders import Folder
 from playlens.sources.tables import ParquetTable, Table
 from playlens.sources.topics import Topic, open_topic
@@ -48,12 +50,21 @@ class Store:
     def table(self, spec: TableSpec, required: bool = False) -> Table:
         """A table to read or write. One found nowhere is empty, or fails on reading if ``required``."""
         if self._in_database:
-            return Collection(self.spark, self._location, spec)
+            return Collection(self.spark, self._location, self._as_kept(spec))
         return self.folder_table(spec, required)
 
     def folder_table(self, spec: TableSpec, required: bool = False) -> ParquetTable:
         """A table that is kept as files wherever the store is, because it needs labels or deletions."""
-        return ParquetTable(self.root, spec, lambda: self._initial(spec, required))
+        return ParquetTable(self.root, self._as_kept(spec), lambda: self._initial(spec, required))
+
+    def name_tables(self, names: Mapping[str, str]) -> None:
+        """Keep tables as ``database/table`` from now on, for all later jobs too. They begin empty."""
+        ParquetTable(self.root, TABLE_NAMES).replace(small_table(self.spark, list(names.items()), TABLE_NAMES.schema))
+        self._names = dict(names)
+
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether a job has written this table."""
+        return not self.table(spec).read().isEmpty() if self._in_database else self.folder_table(spec).version() > 0
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current content of a table that jobs maintain."""
@@ -84,5 +95,15 @@ class Store:
         """Where the stream consumer of this name keeps its checkpoint and its logs."""
         return self.root / "streams" / consumer
 
+    @cached_property
+    def _names(self) -> dict[str, str]:
+        noted = ParquetTable(self.root, TABLE_NAMES)
+        return dict(noted.read().collect()) if self._location and noted.version() else {}
+
+    def _as_kept(self, spec: TableSpec) -> TableSpec:
+        return replace(spec, name=self._names.get(spec.name, spec.name))
+
     def _initial(self, spec: TableSpec, required: bool) -> DataFrame | None:
+        if spec.name in self._names:
+            return None
         return self.source(spec) if required or InputTable.find(self._data, spec) else None
