@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlens import schemas
 from playlens.functions.chance import DEFAULT_SEED
-from playlens.operators import popularity, sampling
+from playlens.operators import ingest, popularity, sampling
 from playlens.plans.inputs import play_counts
 from playlens.plans.sampling import SONGS_TO_REQUEST
 from playlens.session import materialize
@@ -72,6 +72,30 @@ def replay_csv_to_topic(
     return topic.read().select("msg_key", "msg_value")
 
 
+def replay_profile_archive(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pause_seconds: float = 0.0
+) -> DataFrame:
+    """Publish the song of every record in the provider's archive, in file order and ``pause_seconds`` apart.
+
+    Run again with the same store, it sends only the lines that have been appended since, and it refuses an archive
+    whose records have changed otherwise. Returns all messages so far, each with its line and the run that sent it.
+    """
+    store = Store(spark, data_dir, store_dir)
+    return replay_profile(store, store.source(schemas.PROFILE_LINES), pause_seconds)
+
+
+def replay_profile(store: Store, lines: DataFrame, pause_seconds: float = producers.REPLAY_PAUSE_SECONDS) -> DataFrame:
+    """:func:`replay_profile_archive` for any table of tab-separated lines."""
+    work = store.stream_folder("profile_replay")
+    topic, journal = FolderTopic(work, SONG_TOPIC), ParquetLog(work, schemas.REPLAYED_LINES)
+    records = ingest.accepted(ingest.parse_profile(lines)).select("line_no", *schemas.TRIPLET_FIELDS.fieldNames())
+    replay = Replay(records, work / "replay", order="line_no", as_csv=True)
+    sinks = {"checkpoint": work / "checkpoint", "topic": topic, "journal": journal}
+    replay.run(partial(producers.start_ordered_replay, **sinks, run_no=replay.n_intakes(), pause_seconds=pause_seconds))
+    sent = topic.read().join(journal.read(), "msg_seq").withColumnRenamed("msg_seq", "msg_no")
+    return sent.select("msg_no", "line_no", "run_no", "msg_key", "msg_value")
+
+
 def replay_csv_as_requests(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, stream_location: str | None = None
 ) -> DataFrame:

@@ -14,11 +14,14 @@ from playlens.functions.messages import request_value, requester_of
 from playlens.functions.text import strip_blanks
 from playlens.operators import ingest
 from playlens.operators.ordering import number_rows
+from playlens.session import cached
 from playlens.sources.folders import Folder
-from playlens.sources.topics import Topic, next_seq
+from playlens.sources.tables import ParquetLog
+from playlens.sources.topics import FolderTopic, Topic, next_seq
 from playlens.streaming.batches import Batch, start_stream
 
 REQUEST_PAUSE_SECONDS = 3.0
+REPLAY_PAUSE_SECONDS = 2.5
 REPLAY_KEY = "key"
 
 
@@ -78,3 +81,35 @@ def start_song_replay(
         topic.publish(rows.withColumn("msg_seq", F.monotonically_increasing_id() + next_seq(topic)), batch.label)
 
     return start_stream(messages, checkpoint, handle, interval_seconds=interval_seconds)
+
+
+def start_ordered_replay(
+    records: DataFrame,
+    checkpoint: Folder,
+    topic: FolderTopic,
+    journal: ParquetLog,
+    run_no: int,
+    pause_seconds: float = REPLAY_PAUSE_SECONDS,
+) -> StreamingQuery:
+    """Publish the trimmed ``song`` of a stream of records by ``line_no``, numbered from 1 without gaps.
+
+    With a pause, messages go out one by one; without, a batch is one parallel write. A batch is numbered into
+    ``journal`` first and sent from there, so a retry sends only what is missing, under the same numbers.
+    """
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        songs = rows.select("line_no", F.lit(run_no).alias("run_no"), strip_blanks(F.col("song")).alias("song"))
+        first = next_seq(topic, if_empty=1)
+        with cached(songs.fillna({"song": ""})) as filled:
+            journal.append(number_rows(filled, ["line_no"], "msg_seq", start=first), batch.label)
+        unsent = journal.read(batch.label).where(F.col("msg_seq") >= first)
+        messages = unsent.select("msg_seq", F.lit(REPLAY_KEY).alias("msg_key"), F.col("song").alias("msg_value"))
+        if not pause_seconds:
+            topic.publish(messages, batch.label)
+            return
+        for msg_seq in range(first, first + messages.count()):
+            if msg_seq > 1:
+                time.sleep(pause_seconds)
+            topic.publish(messages.where(F.col("msg_seq") == msg_seq), f"{batch.label}-{msg_seq:019d}")
+
+    return start_stream(records, checkpoint, handle)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlens.functions.chance import summable_hash
 from playlens.operators.ordering import quantile_cuts, row_in_task, with_slice
-from playlens.sources.files import InputTable
+from playlens.sources.files import CSV_DIALECT, InputTable
 from playlens.sources.folders import Folder
 from playlens.streaming.batches import running
 
@@ -34,7 +34,8 @@ class Replay:
 
     With ``order``, every row of a delivery comes before every row of the next. With ``rows_per_file`` too, a
     delivery is one sorted file of at most that many rows. With ``text_column``, only that column is delivered,
-    as the lines of text files.
+    as the lines of text files. With ``as_csv``, deliveries are sorted CSV files without a header, in which no value
+    may hold a line end.
 
     A replay that is given the folder of an earlier one carries on where that stopped, and takes up rows that have
     been appended in ``order`` since. If the archive has changed in any other way, it is refused.
@@ -47,22 +48,28 @@ class Replay:
         order: str | None = None,
         text_column: str | None = None,
         rows_per_file: int = 0,
+        as_csv: bool = False,
     ) -> None:
         self._waiting, self._delivered = (folder / WAITING).create(), (folder / DELIVERED).create()
-        self._format, self._file_by_file = "text" if text_column else "parquet", rows_per_file > 0
+        self._format = "csv" if as_csv else "text" if text_column else "parquet"
+        self._options, self._file_by_file = CSV_DIALECT | {"quoteAll": "true"} if as_csv else {}, rows_per_file > 0
         self._schema = (archive.select(text_column) if text_column else archive).schema
         new, n_new, intake = self._new_rows(archive, order)
         if n_new:
             dealt = _with_delivery(new, n_new, order)
-            dealt = dealt.orderBy("delivery", order) if self._file_by_file else dealt
+            dealt = dealt.orderBy("delivery", order) if self._file_by_file or as_csv else dealt
             columns = [_as_line(F.col(text_column))] if text_column else archive.columns
-            writer = dealt.select(*columns, "delivery").write.format(self._format)
+            writer = dealt.select(*columns, "delivery").write.format(self._format).options(**self._options)
             self._waiting.publish(intake, writer.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file))
 
     def stream(self) -> DataFrame:
         """What has been and will be delivered."""
         reader = self._delivered.spark.readStream.format(self._format).schema(self._schema)
-        return reader.load(self._delivered.path, recursiveFileLookup=True)
+        return reader.load(self._delivered.path, recursiveFileLookup=True, **self._options)
+
+    def n_intakes(self) -> int:
+        """How many replays in this folder, this one included, have found new rows."""
+        return len(self._waiting.children())
 
     def feed(self, query: StreamingQuery, deliveries: int | None = None, until: Condition = lambda: False) -> None:
         """Make the next ``deliveries``, or all, each after ``query`` has dealt with the one before.

@@ -2,12 +2,14 @@
 
 import time
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
 from playlens.plans import messaging, popularity
 from playlens.sources.store import Store
-from playlens.sources.topics import REQUEST_TOPIC, SONG_TOPIC
+from playlens.sources.topics import REQUEST_TOPIC, SONG_TOPIC, FolderTopic
 from tests import brute_force
 from tests.support import input_rows, rows_of, write_tables
 
@@ -76,3 +78,37 @@ def test_a_replay_takes_up_appended_lines_once_and_refuses_changed_ones(spark, t
     assert [replayed(songs) for songs in ("abc", "abcde", "abcde")] == ["abc", "abcde", "abcde"]
     with pytest.raises(ValueError, match="another archive"):
         replayed("abxde")
+
+
+def profile_of(folder, songs):
+    lines = [(2 * n, f"fan\t{song}\t1") for n, song in enumerate(songs)]
+    return write_tables(folder / songs, profile_lines=reversed(lines))
+
+
+def test_a_grown_archive_is_continued_in_order_and_a_replaced_one_refused(spark, tmp_path, store_dir):
+    def replayed(songs):
+        return rows_of(messaging.replay_profile_archive(spark, profile_of(tmp_path, songs), store_dir))
+
+    expected = [(n + 1, 2 * n, 1 + n // 3, "key", song) for n, song in enumerate("dbeac")]
+    assert [replayed(songs) for songs in ("dbe", "dbeac", "dbeac")] == [expected[:3], expected, expected]
+    archive = "".join(path.read_text() for path in sorted(Path(store_dir).glob("**/part-*.csv")))
+    assert archive == "".join(f'"{2 * n}","fan","{song}","1"\n' for n, song in enumerate("dbeac"))
+    for replaced in ("dbxac", "dbe"):
+        with pytest.raises(ValueError, match="another archive"):
+            replayed(replaced)
+
+
+def test_a_paced_archive_replay_resumes_after_a_failure_without_repeats(spark, tmp_path, store_dir, monkeypatch):
+    data_dir, publish = profile_of(tmp_path, "abcde"), FolderTopic.publish
+
+    def publish_and_fail(topic, messages, label):
+        publish(topic, messages, label)
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="connection lost"):
+        patch.setattr(FolderTopic, "publish", publish_and_fail)
+        messaging.replay_profile_archive(spark, data_dir, store_dir, pause_seconds=0.3)
+    sent = rows_of(messaging.replay_profile_archive(spark, data_dir, store_dir, pause_seconds=0.3))
+    assert [(row[0], row[4]) for row in sent] == list(enumerate("abcde", 1))
+    held = rows_of(FolderTopic(Store(spark, data_dir, store_dir).stream_folder("profile_replay"), SONG_TOPIC).read())
+    assert all((later[3] - earlier[3]).total_seconds() >= 0.3 for earlier, later in pairwise(held))
