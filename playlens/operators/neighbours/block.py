@@ -9,13 +9,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlens.operators.neighbours.measures import Measure
+from playlens.operators.neighbours.measures import Distance, Measure
 
 MATCHES = "array<struct<cost: double, song: string, score: double>>"
 
 # This many queries are screened at a time, which bounds the memory that their pairs take.
 QUERIES_PER_STEP = 32
 
+# A query with a cost to beat looks only into the parts of the block, of this size at most, that lie within its reach.
+SONGS_PER_LEAF = 64
+
+# It gives that up once it has found so many lists' worth of songs there, since its reach then rules little out.
+LISTS_IN_REACH = 4
+
 # Far more than what rounding, or underflow, can do to a product of vectors with hundreds of components.
 _RELATIVE_ERROR, _ABSOLUTE_ERROR = 1e-12, 1e-300
 
@@ -31,7 +37,7 @@ def best_matches(queries: pa.Table, songs: pa.Table, measure: Measure, count: in
     """For each row's ``vectors``, its best ``count`` of ``songs``, best first and ties by name.
 
     If ``queries`` has these columns, songs in ``excluded`` and songs dearer than ``to_beat`` are left out.
-    A matrix product screens the pairs; the few that remain are scored exactly.
+    Bounding boxes and a matrix product screen the pairs; the few that remain are scored exactly.
     """
     asking, given = _as_matrix(queries), queries.column_names
     to_beat = queries["to_beat"].to_numpy() if "to_beat" in given else np.full(len(asking), np.inf)
@@ -39,16 +45,17 @@ def best_matches(queries: pa.Table, songs: pa.Table, measure: Measure, count: in
     names, points, barred = _contenders(songs, excluded, count)
 
     found = []
-    for song, query in _screen(asking, points, barred, measure, count):
+    for song, query in _candidates(asking, points, barred, measure, count, to_beat):
         scores = measure.scores(asking.take(query, axis=0), points.take(song, axis=0))
         costs = measure.costs(scores)
-        ranked = np.lexsort((costs, query))
+        ranked = np.lexsort((song, costs, query))
         best = ranked[(_places(query[ranked]) < count) & (costs <= to_beat[query])[ranked]]
         found.append((query[best], song[best], costs[best], scores[best]))
 
     query, song, costs, scores = map(np.concatenate, zip(*found, strict=True))
     matches = pa.record_batch({"cost": costs, "song": names.take(song), "score": scores}).to_struct_array()
-    return pa.ListArray.from_arrays(pa.array(query.searchsorted(np.arange(len(asking) + 1)), pa.int32()), matches)
+    offsets = np.append(0, np.bincount(query, minlength=len(asking)).cumsum())
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matches.take(query.argsort(kind="stable")))
 
 
 def _contenders(songs: pa.Table, excluded: pa.Array, count: int) -> tuple[pa.Array, np.ndarray, Pairs]:
@@ -62,6 +69,53 @@ def _contenders(songs: pa.Table, excluded: pa.Array, count: int) -> tuple[pa.Arr
     return names, points[needed], Pairs(song[song >= 0], query[song >= 0])
 
 
+def _candidates(
+    asking: np.ndarray, points: np.ndarray, barred: Pairs, measure: Measure, count: int, to_beat: np.ndarray
+) -> Iterator[Pairs]:
+    """All pairs that may make a list, in lots. A query's pairs are all in one lot."""
+    radii = measure.squared_radius(to_beat)
+    if len(barred.song) or np.isinf(radii).all():
+        yield from _screen(asking, points, barred, measure, count)
+        return
+    in_reach, crowded = _within(asking, points, radii, LISTS_IN_REACH * count)
+    yield in_reach
+    for song, query in _screen(asking[crowded], points, barred, measure, count):
+        yield Pairs(song, crowded[query])
+
+
+def _within(asking: np.ndarray, points: np.ndarray, radii: np.ndarray, most: int) -> tuple[Pairs, np.ndarray]:
+    """The pairs within the squared ``radii`` of the queries that have at ``most`` so many, and the other queries."""
+    distance, by_axis = Distance(), np.asfortranarray(asking)
+    of_queries, of_songs = distance.as_product(asking, points)
+    margins = _RELATIVE_ERROR * (distance.term_sizes(asking, points) + 4 * radii) + _ABSOLUTE_ERROR
+    limits = radii - np.square(asking).sum(axis=1) + margins
+    found, n_found = [], np.zeros(len(asking), np.int64)
+    for leaf in _leaves(points, np.arange(len(points))):
+        to_box = distance.scores(by_axis, by_axis.clip(points[leaf].min(axis=0), points[leaf].max(axis=0)))
+        near = np.flatnonzero((to_box <= radii) & (n_found <= most))
+        song, query = _not_above(of_songs[leaf], of_queries.take(near, axis=0), limits[near])
+        found.append((leaf[song], near[query]))
+        n_found[near] += np.bincount(query, minlength=len(near))
+    song, query = map(np.concatenate, zip(*found, strict=True))
+    is_complete = n_found[query] <= most
+    return Pairs(song[is_complete], query[is_complete]), np.flatnonzero(n_found > most)
+
+
+def _leaves(points: np.ndarray, chosen: np.ndarray) -> Iterator[np.ndarray]:
+    """The ``chosen`` positions, halved along their widest axis until the parts are small."""
+    if len(chosen) <= SONGS_PER_LEAF:
+        yield chosen
+        return
+    along = points[chosen, np.ptp(points[chosen], axis=0).argmax()]
+    for half in np.array_split(chosen[along.argsort()], 2):
+        yield from _leaves(points, half)
+
+
+def _not_above(of_songs: np.ndarray, of_queries: np.ndarray, limits: np.ndarray) -> Pairs:
+    """The pairs whose product does not exceed their query's limit. One that has overflowed is among them."""
+    return Pairs(*np.divmod(np.flatnonzero(~(of_songs @ of_queries.T > limits)), len(limits)))
+
+
 def _screen(asking: np.ndarray, points: np.ndarray, barred: Pairs, measure: Measure, count: int) -> Iterator[Pairs]:
     """For a few queries at a time, all pairs that may be among their query's best ``count``, in the songs' order.
 

@@ -50,6 +50,10 @@ class Measure(ABC):
         """Per query, how large the terms can be that cancel in those products; their rounding errors remain."""
         return abs(queries).sum(axis=1) * abs(songs).max()
 
+    def squared_radius(self, costs: np.ndarray) -> np.ndarray:
+        """How far from its query a song of at most this cost can be."""
+        return np.full_like(costs, np.inf)
+
     @abstractmethod
     def bound(self, centre: Sequence[float]) -> Column:
         """``centre`` is the point from which the boxes' ``reach`` is measured."""
@@ -78,6 +82,9 @@ class Distance(Measure):
         """Terms cancel only for songs that are about as long as the query."""
         return np.square(2 * queries).sum(axis=1)
 
+    def squared_radius(self, costs: np.ndarray) -> np.ndarray:
+        return costs
+
     def bound(self, centre: Sequence[float]) -> Column:
         gap = "greatest(low{j} - x{j}, x{j} - high{j}, 0D)"
         return _summed(f"{gap} * {gap}", len(centre)) * self.slack
@@ -109,6 +116,9 @@ class Cosine(Measure):
     def costs(self, scores: np.ndarray) -> np.ndarray:
         return -np.round(scores, COSINE_DECIMALS)
 
+    def squared_radius(self, costs: np.ndarray) -> np.ndarray:
+        return 2 * (1 + costs + self.tie_width)
+
     def bound(self, centre: Sequence[float]) -> Column:
         return Distance().bound(centre) / 2 - 1 - self.tie_width
 
