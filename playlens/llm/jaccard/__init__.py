@@ -1,7 +1,8 @@
 """Near copies: an exact self-join on the Jaccard similarity of word shingles, by T-occurrence search.
 
 :mod:`.shingles` makes the sets, :mod:`.divide_skip` searches one shard's inverted lists, :mod:`.shards` takes each
-query to the shards that can hold a match, and :mod:`.join` turns the links into groups.
+query to the shards that can hold a match, and :mod:`.join` turns the links into groups. :mod:`.parity` spares a
+search the documents that are provably out of reach.
 """
 
 from playlens.llm.jaccard.join import deduplicate, near_copy_groups

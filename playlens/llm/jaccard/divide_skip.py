@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 
 from playlens.llm.batches import offsets_of, places_within, run_starts
+from playlens.llm.jaccard.parity import ParityBitmaps
 
 # The paper's μ: the long lists may count for T / (μ · log₂ of the longest + 1). Probes are array operations here, and
 # far cheaper than steps of the heap.
@@ -23,12 +25,15 @@ PROBE_COST = 0.0005
 # After so many long lists, documents that can no longer reach their overlap are given up.
 _PROBES_AT_ONCE = 32
 
+# If a query has a longer list than this, documents whose bitmaps prove them too far away are not searched for.
+_LONGEST_UNFILTERED = 32
+
 
 class InvertedIndex:
     """Documents are numbered from 0; document ``d`` has the distinct ``tokens[offsets[d]:offsets[d + 1]]``."""
 
     def __init__(self, tokens: np.ndarray, offsets: np.ndarray) -> None:
-        self.sizes = np.diff(offsets)
+        self.sizes, self._by_document = np.diff(offsets), tokens
         order = tokens.argsort(kind="stable")
         tokens, postings = tokens[order], np.arange(len(self.sizes)).repeat(self.sizes)[order]
         starts = run_starts(tokens)
@@ -41,6 +46,10 @@ class InvertedIndex:
         self._postings = postings[starts[kept].repeat(self.lengths) + places_within(self.lengths)]
         self._entries = self._entry(np.arange(len(kept)).repeat(self.lengths), self._postings)
 
+    @cached_property
+    def bitmaps(self) -> ParityBitmaps:
+        return ParityBitmaps(self._by_document, self.sizes)
+
     def lists_of(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists of some distinct tokens, longest first, and for how many of the tokens each stands."""
         at = np.minimum(self._tokens.searchsorted(query), len(self._tokens) - 1)
@@ -68,6 +77,8 @@ class Search:
         self._index, self._needed, (self._lists, self._weights) = index, needed, index.lists_of(query)
         self._possible = needed <= np.minimum(index.sizes, self._weights.sum())
         self.longest_list = index.lengths[self._lists].max(initial=0)
+        if self.longest_list > _LONGEST_UNFILTERED:
+            self._possible &= needed <= index.bitmaps.most_overlap(query)
 
     def among(self, wanted: np.ndarray) -> np.ndarray:
         """The matches among the documents of a mask."""

@@ -12,6 +12,7 @@ from hypothesis import given, settings, strategies
 from playlens.llm import components, jaccard, queries, queries_sql
 from playlens.llm.batches import offsets_of
 from playlens.llm.jaccard import Similarity, divide_skip
+from playlens.llm.jaccard.parity import ParityBitmaps
 from playlens.llm.jaccard.shards import ShardedIndex
 from tests.llm.samples import ODD_ROWS, assert_matches_sql, bag, documents, prose, with_clashes
 
@@ -67,10 +68,36 @@ def test_the_search_finds_what_counting_finds_however_the_lists_are_divided(prob
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(divide_skip, "PROBE_COST", probe_cost)
         patch.setattr(divide_skip, "_PROBES_AT_ONCE", 2)
+        patch.setattr(divide_skip, "_LONGEST_UNFILTERED", draw.choice([0, len(sets)]))
         found = divide_skip.Search(index, np.array(list(query)), needed).among(wanted)
     assert found.tolist() == [at for at, tokens in enumerate(sets) if wanted[at] and len(tokens & query) >= needed[at]]
 
 
+@settings(deadline=None, derandomize=True, database=None, max_examples=200)
+@given(strategies.lists(strategies.sets(strategies.integers(-200, 200), min_size=1), min_size=2, max_size=10))
+def test_bitmaps_never_understate_an_overlap(sets):
+    query, *others = sets
+    bitmaps = ParityBitmaps(np.array([t for s in others for t in s]), np.array(list(map(len, others))))
+    assert all(bitmaps.most_overlap(np.array(list(query))) >= [len(query & other) for other in others])
+
+
+def test_a_group_just_short_of_the_threshold_hardly_reaches_the_heap(monkeypatch):
+    draw, merge, n_merged = np.random.default_rng(1), divide_skip.merge_skip, []
+
+    def counted(lists, weights, threshold):
+        n_merged.append(len(set().union(*lists)))
+        return merge(lists, weights, threshold)
+
+    monkeypatch.setattr(divide_skip, "merge_skip", counted)
+    original = draw.integers(-(2**63), 2**63, 200)
+    sets = [draw.choice(original, 160, replace=False) for _ in range(1000)]
+    index = divide_skip.InvertedIndex(np.concatenate(sets), offsets_of([160] * len(sets)))
+    needed = Similarity().needed_overlap(160, index.sizes)
+    found = divide_skip.Search(index, sets[0], needed).among(np.ones(len(sets), bool))
+    assert found.tolist() == [at for at, tokens in enumerate(sets) if np.isin(tokens, sets[0]).sum() >= needed[at]]
+    assert max(n_merged) < len(sets) / 20
+
+
 def test_the_report_matches_its_sql(spark, small_dir):
     assert_matches_sql(queries.near_copy_components(spark, small_dir), queries_sql.NEAR_COPY_COMPONENTS, small_dir)
 
