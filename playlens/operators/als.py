@@ -121,7 +121,23 @@ def train_songs_from_constant(ratings: DataFrame, settings: AlsSettings = AlsSet
     """
     stretch = math.sqrt(settings.rank)
     lengths = train_songs(ratings, constant_start(START_VALUE * stretch), replace(settings, rank=1))
-    return lengths.withColumn("vectors", F.array_repeat(F.col("vectors")[0] / stretch, settings.rank))
+    return _with_equal_components(lengths, settings.rank)
+
+
+def train_on(ratings: DataFrame, previous: DataFrame, settings: AlsSettings = AlsSettings()) -> Factors:
+    """:func:`train` from an earlier song model.
+
+    If each of its vectors has equal components, training keeps to that line like :func:`train_songs_from_constant`.
+    """
+    start = stored_start(previous)
+    if not previous.where(F.array_min("vectors") < F.array_max("vectors")).isEmpty():
+        return train(ratings, start, settings)
+
+    def start_lengths(songs: DataFrame, rank: int) -> DataFrame:
+        return start(songs, rank).withColumn("vectors", F.array(F.col("vectors")[0] * math.sqrt(settings.rank)))
+
+    lengths = train(ratings, start_lengths, replace(settings, rank=1))
+    return Factors(*(_with_equal_components(side, settings.rank) for side in lengths))
 
 
 def train_until_converged(
@@ -155,6 +171,10 @@ def train_until_converged(
         return matrix.named(songs), history
 
 
+def _with_equal_components(lengths: DataFrame, rank: int) -> DataFrame:
+    return lengths.withColumn("vectors", F.array_repeat(F.col("vectors")[0] / math.sqrt(rank), rank))
+
+
 def _run_rounds(matrix: RatingMatrix, start: Start, settings: AlsSettings, rounds: int) -> DataFrame:
     songs = start(matrix.songs, settings.rank)
     for _ in range(rounds):

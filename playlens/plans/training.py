@@ -97,7 +97,7 @@ def merge_rank_and_retrain(
     store = Store(spark, data_dir, store_dir)
     loading.merge_delivery(store, delivery)
     merged, previous = spill(ratings(store)), model.servable(store.table(schemas.SONG_VECTORS).read(), settings.rank)
-    _replace_both_sides(store, als.train(merged, als.stored_start(materialize(previous)), settings), settings.rank)
+    _replace_both_sides(store, als.train_on(merged, materialize(previous), settings), settings.rank)
     sums = F.sum("plays").alias("plays"), F.sum("predicted").alias("predicted_plays")
     placed = popularity.with_places(spill(_predict(store, merged).groupBy("song").agg(*sums)))
     factors = model.as_columns(song_model(store), settings.rank)

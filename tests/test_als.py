@@ -188,3 +188,10 @@ def test_a_retraining_that_stops_between_the_two_tables_leaves_no_mixed_model(sp
         training.merge_rank_and_retrain(spark, tiny_dir, store_dir, settings=AlsSettings(rounds=1))
     with pytest.raises(ValueError, match="do not belong"):
         training.predict_play_counts(spark, tiny_dir, store_dir)
+
+
+def test_training_on_from_equal_components_keeps_them_equal(spark, tiny_dir):
+    rated = ratings(Store(spark, tiny_dir))
+    continued = als.train_on(rated, als.train_songs_from_constant(rated)).songs.collect()
+    at_once = als.train_songs_from_constant(rated, AlsSettings(rounds=6)).collect()
+    assert_same_rows(flat(continued), flat(at_once))
