@@ -1,21 +1,26 @@
-"""Finding out which hashes occur more than once in all blocks, at about two bytes of traffic per hash.
+"""Finding out which hashes occur more than once in all blocks, at a few bytes of traffic per hash.
 
 Each block shortens its hashes to fingerprints, sorts them, and sends every owner those of its range, Golomb-coded. The
 owners answer with bitmaps of the duplicates (Sanders, Schlag and Müller, 2013). A block sends a fingerprint once,
 with its count, so a hash that a third of all rows have is no burden to its owner. A repeated hash is always
 reported; a unique one is reported by mistake if its fingerprint meets another.
+
+Blocks and owners both grow with the corpus, so messages from each to each would grow with its square. Where owners are
+many, questions therefore travel through relays. A relay merges what a few senders ask about a wide range, asks on about
+its narrower parts, and hands the answers back. The answers are the same by any route.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from xxhash import xxh3_64_intdigest
 
 from playlens.llm import golomb
 from playlens.llm.batches import offsets_of, run_starts
@@ -23,75 +28,131 @@ from playlens.session import parallelism
 
 HASHES_PER_OWNER = 2_000_000
 
+# No block or relay sends more messages than this.
+MAX_FAN_OUT = 512
+
 # Fingerprints have so many bits more than it takes to number them: at most 1 in 256 meets another by chance.
 SPARE_BITS = 8
 
 # Counts come back on a logarithmic scale, in one byte.
 _GRADES_PER_DOUBLING = 4
 
+# A relay is the owner of the questions that it receives, and the block of those that it sends.
 _QUESTIONS = "owner bigint, block bigint, gaps binary, repeats binary"
 _ANSWERS = "block bigint, owner bigint, n_asked int, duplicates binary, grades binary"
 
 
+@dataclass(frozen=True)
+class Hop:
+    """One leg of the way. Each range of ``span`` fingerprints has ``lanes`` receivers, of which a sender uses one."""
+
+    span: int
+    lanes: int
+
+    def questions(self, sender: int, lot: int, fingerprints: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The messages for some ascending ``fingerprints``. ``lot`` picks the lane."""
+        questions = []
+        for start, stop in pairwise([*run_starts(fingerprints // self.span), len(fingerprints)]):
+            owner = int(fingerprints[start]) // self.span * self.lanes + lot % self.lanes
+            gaps = golomb.encode(np.diff(fingerprints[start:stop], prepend=self.range_start(owner)))
+            repeats = golomb.encode(counts[start:stop] - 1)
+            questions.append({"owner": owner, "block": sender, "gaps": gaps, "repeats": repeats})
+        return pa.Table.from_pylist(questions)
+
+    def range_start(self, owner: int) -> int:
+        return owner // self.lanes * self.span
+
+
 @dataclass(frozen=True)
 class Exchange:
-    """Fingerprints have ``bits`` bits, and each owner looks after a range of ``span`` of them."""
+    """Fingerprints have ``bits`` bits, and the last of the ``hops`` takes them to their owners."""
 
     bits: int
-    span: int
+    hops: tuple[Hop, ...]
 
     @classmethod
     def sized_for(cls, spark: SparkSession, n_hashes: int) -> Exchange:
         """``n_hashes`` may be an estimate; it affects only traffic, memory and the share of mistaken reports."""
         bits = min(max(n_hashes.bit_length() + SPARE_BITS, 1), 62)
-        return cls(bits, math.ceil(2**bits / max(parallelism(spark), n_hashes / HASHES_PER_OWNER)))
+        n_owners = max(parallelism(spark), math.ceil(n_hashes / HASHES_PER_OWNER))
+        n_hops = next(n for n in count(1) if MAX_FAN_OUT**n >= n_owners)
+        fan_out, span = next(n for n in count(1) if n**n_hops >= n_owners), -(-(2**bits) // n_owners)
+        return cls(bits, tuple(Hop(span * fan_out**left, fan_out**left) for left in reversed(range(n_hops))))
 
     def answers(self, rows: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-        """The owners' answers to each ``block`` of ``rows``, whose unsigned 64-bit hashes ``hashes_of`` lists."""
+        """The answers to each ``block`` of ``rows``, whose unsigned 64-bit hashes ``hashes_of`` lists."""
 
         def ask(block: pa.Table) -> pa.Table:
-            return self._questions(block["block"][0].as_py(), hashes_of(block))
+            sender = block["block"][0].as_py()
+            fingerprints, counts = np.unique(self._fingerprints(hashes_of(block)), return_counts=True)
+            return self.hops[0].questions(sender, xxh3_64_intdigest(sender.to_bytes(8)), fingerprints, counts)
 
-        questions = rows.groupBy("block").applyInArrow(ask, _QUESTIONS)
-        return questions.groupBy("owner").applyInArrow(_answer, _ANSWERS)
+        return _answered(rows.groupBy("block").applyInArrow(ask, _QUESTIONS), self.hops)
 
     def grades(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
         """For each of a block's hashes, 0 if it is unique, or else a grade that rises with its count."""
-        received = [np.zeros(0, np.uint8)]
-        for answer in answers.sort_by("owner").to_pylist():
-            grades = np.unpackbits(np.frombuffer(answer["duplicates"], np.uint8), count=answer["n_asked"])
-            grades[grades == 1] = np.frombuffer(answer["grades"], np.uint8)
-            received.append(grades)
         _, which = np.unique(self._fingerprints(hashes), return_inverse=True)
-        return np.concatenate(received)[which]
+        return _grades_in(answers)[which]
 
     def _fingerprints(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (64 - self.bits)).view(np.int64)
 
-    def _questions(self, block: int, hashes: np.ndarray) -> pa.Table:
-        fingerprints, counts = np.unique(self._fingerprints(hashes), return_counts=True)
-        questions = []
-        for start, stop in pairwise([*run_starts(fingerprints // self.span), len(fingerprints)]):
-            owner = int(fingerprints[start]) // self.span
-            gaps = golomb.encode(np.diff(fingerprints[start:stop], prepend=owner * self.span))
-            repeats = golomb.encode(counts[start:stop] - 1)
-            questions.append({"owner": owner, "block": block, "gaps": gaps, "repeats": repeats})
-        return pa.Table.from_pylist(questions)
-
 
-def _answer(questions: pa.Table) -> pa.Table:
-    asked = [golomb.decode(code).cumsum() for code in questions["gaps"].to_pylist()]
-    counts = np.concatenate([golomb.decode(code) + 1 for code in questions["repeats"].to_pylist()])
-    n_asked = np.array([len(fingerprints) for fingerprints in asked], np.int32)
-    _, which = np.unique(np.concatenate(asked), return_inverse=True)
-    grades = (_GRADES_PER_DOUBLING * np.log2(np.bincount(which, counts))).astype(np.uint8)[which]
-    by_block = np.split(grades, offsets_of(n_asked)[1:-1])
-    return pa.table(
-        {
-            "block": questions["block"],
-            "owner": questions["owner"],
-            "n_asked": n_asked,
-            "duplicates": [np.packbits(some).tobytes() for some in by_block],
-            "grades": [some[some > 0].tobytes() for some in by_block],
-        }
-    )
+class _Inbox:
+    """The questions to one receiver, merged: distinct ``fingerprints`` from the start of its range, and ``counts``."""
+
+    def __init__(self, questions: pa.Table) -> None:
+        asked = [golomb.decode(code).cumsum() for code in questions["gaps"].to_pylist()]
+        counts = np.concatenate([golomb.decode(code) + 1 for code in questions["repeats"].to_pylist()])
+        self._questions, self._n_asked = questions, np.array([len(some) for some in asked], np.int32)
+        self.fingerprints, self._which = np.unique(np.concatenate(asked), return_inverse=True)
+        self.counts = np.bincount(self._which, counts).astype(np.int64)
+
+    def answers(self, grades: np.ndarray) -> pa.Table:
+        """One answer to each question, given the grade of each of the merged fingerprints."""
+        by_sender = np.split(grades[self._which], offsets_of(self._n_asked)[1:-1])
+        return pa.table(
+            {
+                "block": self._questions["block"],
+                "owner": self._questions["owner"],
+                "n_asked": self._n_asked,
+                "duplicates": [np.packbits(some).tobytes() for some in by_sender],
+                "grades": [some[some > 0].tobytes() for some in by_sender],
+            }
+        )
+
+
+def _answered(questions: DataFrame, hops: Sequence[Hop]) -> DataFrame:
+    """The answers to ``questions`` that have made the first of ``hops``."""
+    made, *onward = hops
+    if not onward:
+        return questions.groupBy("owner").applyInArrow(_settle, _ANSWERS)
+
+    def ask_on(received: pa.Table) -> pa.Table:
+        relay, inbox = received["owner"][0].as_py(), _Inbox(received)
+        return onward[0].questions(relay, relay, made.range_start(relay) + inbox.fingerprints, inbox.counts)
+
+    # One shuffle serves the way out and the way back.
+    at_relays = questions.repartition("owner")
+    replies = _answered(at_relays.groupBy("owner").applyInArrow(ask_on, _QUESTIONS), onward)
+    waiting = at_relays.toDF(*at_relays.columns).groupBy("owner")
+    return replies.groupBy("block").cogroup(waiting).applyInArrow(_hand_back, _ANSWERS)
+
+
+def _settle(received: pa.Table) -> pa.Table:
+    inbox = _Inbox(received)
+    return inbox.answers((_GRADES_PER_DOUBLING * np.log2(inbox.counts)).astype(np.uint8))
+
+
+def _hand_back(replies: pa.Table, received: pa.Table) -> pa.Table:
+    return _Inbox(received).answers(_grades_in(replies))
+
+
+def _grades_in(answers: pa.Table) -> np.ndarray:
+    """The grades of all that one sender has asked about, by ascending fingerprint."""
+    received = [np.zeros(0, np.uint8)]
+    for answer in answers.sort_by("owner").to_pylist():
+        grades = np.unpackbits(np.frombuffer(answer["duplicates"], np.uint8), count=answer["n_asked"])
+        grades[grades == 1] = np.frombuffer(answer["grades"], np.uint8)
+        received.append(grades)
+    return np.concatenate(received)

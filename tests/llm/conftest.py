@@ -21,11 +21,12 @@ def blank_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def like_a_cluster(spark: SparkSession, at_scale: None, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Many blocks, owners, shards, pools and batches from a few hundred rows, and executors lost after every write."""
+    """Many blocks, relays, owners, shards, pools and batches from few rows, and executors lost after every write."""
     limits = {
         "batches.TEXT_BYTES_AT_ONCE": 1000,
         "blocks.TEXT_BYTES_PER_BLOCK": 5000,
         "exchange.HASHES_PER_OWNER": 2000,
+        "exchange.MAX_FAN_OUT": 3,
         "exchange.SPARE_BITS": 1,
         "jaccard.shards.SHINGLES_PER_SHARD": 300,
         "components.EDGES_PER_TASK": 40,
