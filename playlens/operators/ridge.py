@@ -42,10 +42,11 @@ def ridge_per_key(
     if penalty <= 0:
         raise ValueError("the penalty must be positive, or keys with few rows have no unique solution")
     rank, totals, scale = len(features), totals or {}, f"{weight} * " if weight else ""
-    terms = {f"a{i}_{j}": f"{scale}{features[i]} * {features[j]}" for i in range(rank) for j in range(i + 1)}
-    terms |= {f"b{i}": f"{scale}{features[i]} * {target}" for i in range(rank)}
-    sums = ", ".join(f"sum({term}) AS {name}" for name, term in {**terms, **totals}.items())
-    equations = rows.groupBy(key).agg(F.expr(f"struct(count(*) AS n_rows, {sums}) AS sums")).select(key, "sums.*")
+    lower_half = ", ".join(f"sum({scale}{features[i]} * {features[j]})" for i in range(rank) for j in range(i + 1))
+    right_side = ", ".join(f"sum({scale}{feature} * {target})" for feature in features)
+    sums = {"n_rows": "count(*)", "lower_half": f"array({lower_half})", "right_side": f"array({right_side})"}
+    sums |= {name: f"sum({term})" for name, term in totals.items()}
+    equations = rows.groupBy(key).agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
     ridge = f"{float(penalty)}D * n_rows" if penalty_per_row else f"{float(penalty)}D"
     solve = _solve_in_columns if rank <= MAX_COLUMN_RANK else _solve_in_batches
     return solve(equations, rank, ridge, [key, "n_rows", *totals])
@@ -54,7 +55,7 @@ def ridge_per_key(
 def _solve_in_columns(equations: DataFrame, rank: int, ridge: str, kept: list[str]) -> DataFrame:
     """``c<i>_<p>`` is an entry of A once the columns before p are eliminated; b is treated as one more row of A."""
     for p in range(rank):
-        column = {i: f"a{i}_{p}" for i in range(p, rank)} | {rank: f"b{p}"}
+        column = {i: f"lower_half[{i * (i + 1) // 2 + p}]" for i in range(p, rank)} | {rank: f"right_side[{p}]"}
         for i in column:
             column[i] += "".join(f" - c{i}_{q} / c{q}_{q} * c{p}_{q}" for q in range(p))
         column[p] = f"greatest({column[p]}, 0D) + {ridge}"
@@ -83,7 +84,5 @@ def _solve_in_batches(equations: DataFrame, rank: int, ridge: str, kept: list[st
         vectors = pa.FixedSizeListArray.from_arrays(w.T.ravel(), rank).cast(pa.list_(pa.float64()))
         return pa.record_batch({"vectors": vectors, "explained": (w * b).sum(axis=0)}).to_struct_array()
 
-    lower = ", ".join(f"a{i}_{j}" for i in range(rank) for j in range(i + 1))
-    right = ", ".join(f"b{i}" for i in range(rank))
-    solution = solve(F.expr(f"array({lower})"), F.expr(f"array({right})"), F.expr(ridge))
+    solution = solve("lower_half", "right_side", F.expr(ridge))
     return equations.withColumn("solution", solution).select(*kept, "solution.*")
