@@ -129,15 +129,18 @@ def train_on(ratings: DataFrame, previous: DataFrame, settings: AlsSettings = Al
 
     If each of its vectors has equal components, training keeps to that line like :func:`train_songs_from_constant`.
     """
-    start = stored_start(previous)
-    if not previous.where(F.array_min("vectors") < F.array_max("vectors")).isEmpty():
-        return train(ratings, start, settings)
+    if _has_unequal_components(previous):
+        return train(ratings, stored_start(previous), settings)
+    lengths = train(ratings, _start_at_lengths(previous, settings.rank), replace(settings, rank=1))
+    return Factors(*(_with_equal_components(side, settings.rank) for side in lengths))
 
-    def start_lengths(songs: DataFrame, rank: int) -> DataFrame:
-        return start(songs, rank).withColumn("vectors", F.array(F.col("vectors")[0] * math.sqrt(settings.rank)))
 
-    lengths = train(ratings, start_lengths, replace(settings, rank=1))
-    return Factors(*(_with_equal_components(side, settings.rank) for side in lengths))
+def train_songs_on(ratings: DataFrame, previous: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
+    """The song factors of :func:`train_on`, without storing the user factors."""
+    if _has_unequal_components(previous):
+        return train_songs(ratings, stored_start(previous), settings)
+    lengths = train_songs(ratings, _start_at_lengths(previous, settings.rank), replace(settings, rank=1))
+    return _with_equal_components(lengths, settings.rank)
 
 
 def train_until_converged(
@@ -171,6 +174,15 @@ def train_until_converged(
         return matrix.named(songs), history
 
 
+def _has_unequal_components(model: DataFrame) -> bool:
+    return not model.where(F.array_min("vectors") < F.array_max("vectors")).isEmpty()
+
+
+def _start_at_lengths(model: DataFrame, full_rank: int) -> Start:
+    length = F.col("vectors")[0] * math.sqrt(full_rank)
+    return lambda songs, rank: stored_start(model)(songs, rank).withColumn("vectors", F.array(length))
+
+
 def _with_equal_components(lengths: DataFrame, rank: int) -> DataFrame:
     return lengths.withColumn("vectors", F.array_repeat(F.col("vectors")[0] / math.sqrt(rank), rank))
 

@@ -75,7 +75,7 @@ def als_warm_start(
     """Bring the stored song model up to date by training on from it. Songs that nobody plays drop out."""
     store = Store(spark, data_dir, store_dir)
     previous = materialize(model.servable(store.read(schemas.SONG_VECTORS), settings.rank))
-    songs = als.train_songs(ratings(store), als.stored_start(previous), settings)
+    songs = als.train_songs_on(ratings(store), previous, settings)
     stored = _replace_song_model(store, songs, settings.rank)
     flagged = stored.join(previous.select("song", F.lit(True).alias("was_known")), "song", "left")
     return model.as_columns(flagged.fillna({"was_known": False}), settings.rank)

@@ -195,3 +195,11 @@ def test_training_on_from_equal_components_keeps_them_equal(spark, tiny_dir):
     continued = als.train_on(rated, als.train_songs_from_constant(rated)).songs.collect()
     at_once = als.train_songs_from_constant(rated, AlsSettings(rounds=6)).collect()
     assert_same_rows(flat(continued), flat(at_once))
+
+
+def test_a_warm_start_goes_on_where_training_from_the_constant_stopped(spark, tiny_dir, store_dir):
+    training.train_song_model(spark, tiny_dir, store_dir, settings=AlsSettings(rounds=1))
+    continued, rated = training.als_warm_start(spark, tiny_dir, store_dir).collect(), usable_ratings(tiny_dir).values()
+    _, lengths = brute_force.als(rated, {song: np.sqrt([5]) / 2 for _, song, _ in rated}, rounds=4)
+    assert all(len(set(row[2:])) == 1 for row in continued)
+    assert_same_rows(continued, [(song, True, *[length / np.sqrt(5)] * 5) for song, length in flat(lengths)])
