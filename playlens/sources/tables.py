@@ -121,7 +121,7 @@ class ParquetTable:
         return None, changes
 
     def _tidy(self) -> None:
-        """Make room for one more upsert."""
+        """Make room for one more upsert. A rewritten snapshot is in key order, so that a lookup skips most of it."""
         snapshot, changes = self._current()
         if len(changes) < UPSERTS_PER_FOLD:
             if not snapshot and not changes and self._initial() is not None:
@@ -129,7 +129,7 @@ class ParquetTable:
         elif snapshot and sum(change.size() for change in changes) < REWRITE_SHARE * snapshot.size():
             self._write(self._latest(changes), _FOLD)
         else:
-            self.replace(self.read())
+            self.replace(self.read().orderBy(*self.spec.key))
 
     def _read_changes(self, changes: list[Folder]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType([*self.spec.schema, *_CHANGE_FIELDS]))

@@ -5,6 +5,7 @@ import io
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,20 @@ def test_small_upserts_leave_a_large_snapshot_alone_and_empty_ones_write_nothing
     assert tuple(table.read().agg(F.count("*"), F.sum("plays")).first()) == (200_000, sum(range(30, 100)))
 
 
+def test_the_files_of_a_rewritten_snapshot_hold_separate_ranges_of_keys(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_PER_FOLD", 1)
+    monkeypatch.setattr(tables, "REWRITE_SHARE", 0)
+    table = ParquetTable(folder, TOTALS)
+    table.replace(spark.range(1000).selectExpr("md5(string(id)) AS song", "id AS plays"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        table.upsert(totals(spark, a=1))
+        table.upsert(totals(spark, b=2))
+    snapshot = Path(table.folder.path, max(table.folder.children("*-snapshot")))
+    parts = [pq.read_table(path)["song"].to_pylist() for path in sorted(snapshot.glob("part-*"))]
+    keys = [song for part in parts for song in part]
+    assert len(parts) > 1 and len(keys) == 1001 and keys == sorted(keys)
+
+
 def test_a_reader_keeps_its_state_and_a_failed_write_changes_nothing(spark, folder):
     table = ParquetTable(folder, TOTALS, initial=lambda: totals(spark, a=1))
     table.upsert(totals(spark, b=2), label="May/June")
