@@ -19,6 +19,8 @@ from playlens.llm.batches import flattened
 from playlens.llm.blocks import Blocks, deliver, tasks_for
 from playlens.llm.jaccard.divide_skip import InvertedIndex, Search
 from playlens.llm.jaccard.shingles import Similarity
+from playlens.operators import skew
+from playlens.session import spill
 
 SHINGLES_PER_SHARD = 2**18
 
@@ -84,7 +86,9 @@ class ShardedIndex:
             return report(queries, shard, _searches(queries, shard, similarity)) if len(queries) else pa.table({})
 
         rows = rows.drop("document_row", "doc_id", "prefix_length")
-        return deliver(rows.drop("block").join(routes, "row_id"), rows, visit, schema)
+        # The leader of a huge group visits all its shards, and no single task should make all those copies.
+        travelling = skew.look_up(spill(routes), "block", {"row_id": rows.drop("block")})
+        return deliver(travelling, rows, visit, schema)
 
 
 def _searches(queries: pa.Table, shard: pa.Table, similarity: Similarity) -> Iterator[Search]:

@@ -15,6 +15,7 @@ from playlens.llm.jaccard import Similarity, divide_skip
 from playlens.llm.jaccard.parity import ParityBitmaps
 from playlens.llm.jaccard.shards import ShardedIndex
 from tests.llm.samples import ODD_ROWS, assert_matches_sql, bag, documents, prose, with_clashes
+from tests.support import executed_plans
 
 SETS = strategies.sets(strategies.integers(-9, 9), min_size=1)
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -129,6 +130,14 @@ def test_only_a_small_part_of_a_large_group_searches_each_shard(spark, monkeypat
     assert len(visits) > 8 and max(visits) < 1500 / 10
 
 
+def test_several_tasks_share_the_copying_of_a_leader_that_visits_many_shards(spark, at_scale, monkeypatch):
+    monkeypatch.setattr("playlens.llm.jaccard.shards.SHINGLES_PER_SHARD", 1)
+    with executed_plans(spark) as plans:
+        found = jaccard.near_copy_groups(documents(spark, [(n, prose(9, 40)) for n in range(40)])).collect()
+    assert [row.component_id for row in found] == [0] * 40
+    assert any(re.search(r"hashpartitioning\(row_id#\w+, row_id_salt", plan) for plan in plans)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, like_a_cluster):
     edges = [*((n, n + 1) for n in range(300)), *((-1, -n) for n in range(2, 200)), (900, 900)]
     random.Random(2).shuffle(edges)
