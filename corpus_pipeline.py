@@ -15,6 +15,7 @@ from playlens.llm.corpus import read_documents
 from playlens.llm.queries import BYTE_TOKENIZER
 from playlens.llm.tokens import tokenizer_file
 from playlens.session import build_session, scratch_path, temporary_scratch
+from playlens.sources.folders import Folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,6 +43,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(docs, tokenizer_file(BYTE_TOKENIZER))
 
 
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like :func:`pack_sequences`, but return the sequences themselves, with the token ids that a trainer reads."""
+    return packing.sequences(packing.pack(docs, tokenizer_file(BYTE_TOKENIZER), keep_ids=True))
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("exact_dedup", drop_exact_copies),
@@ -51,17 +57,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, token_ids: bool = False, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the result of the last.
 
     Each result is written as Parquet to ``output_dir/<stage>``, by default in the shared folder, and read back for
-    the next stage. A stage's working tables are removed as soon as its result is written.
+    the next stage. It appears whole or not at all, and the stage's working tables are then removed. With
+    ``token_ids``, :func:`fill_sequences` takes the place of the last stage, under the name ``sequences``.
+
+    Results of an earlier run are never replaced. They are refused, unless ``resume`` says that they come from the
+    same documents; then only the stages without a result are run.
     """
-    docs, output_dir = read_documents(spark, sf_dir), output_dir or scratch_path(spark)
-    for name, stage in STAGES:
-        with temporary_scratch(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+    docs, output = read_documents(spark, sf_dir), Folder(spark, output_dir or scratch_path(spark))
+    stages = [*STAGES[:-1], ("sequences", fill_sequences)] if token_ids else STAGES
+    finished = [name for name, _ in stages if (output / name).exists()]
+    if finished and not resume:
+        raise FileExistsError(f"{output.path} already holds {', '.join(finished)}; resume, or name a new folder")
+    for name, stage in stages:
+        if name not in finished:
+            with temporary_scratch(spark):
+                output.publish(name, stage(spark, docs, sf_dir).write.format("parquet"))
+        docs = spark.read.parquet((output / name).path)
     return docs
 
 
@@ -70,8 +87,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet; never written to")
     parser.add_argument("--output", required=True, help="new folder for the result of every stage")
     parser.add_argument("--master", help="Spark master, when not started by spark-submit")
+    parser.add_argument("--token-ids", action="store_true", help="write the sequences' ids instead of their layout")
+    parser.add_argument("--resume", action="store_true", help="go on with a run on the same data that broke off")
     args = parser.parse_args(argv)
-    run(build_session(args.master), args.data, args.output)
+    run(build_session(args.master), args.data, args.output, token_ids=args.token_ids, resume=args.resume)
 
 
 if __name__ == "__main__":

@@ -1,6 +1,7 @@
 """The stages in turn, and every report on an empty table. The credential is made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playlens.llm import queries
@@ -65,3 +66,33 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path,
     assert bag(row[:1] for row in pieces if row.piece == 0) == bag(row[:1] for row in seen["packing"])
     assert sum(row.length for row in pieces) == sum(len(library_ids(BYTE_TOKENIZER, t)) + 1 for _, t in seen["packing"])
     assert not any("Cartesian" in plan or "NestedLoop" in plan for plan in plans)
+
+
+def test_a_run_that_broke_off_is_resumed_and_can_end_in_token_ids(spark, tmp_path, monkeypatch):
+    texts = {1: "One text.", 2: "word " * 3000, 3: None}
+    data_dir, output, calls = write_documents(tmp_path, [*texts.items()]), str(tmp_path / "prepared"), []
+
+    def keep_all(spark, docs, sf_dir):
+        calls.append(sf_dir)
+        return docs
+
+    def fail(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("on purpose").cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_all), ("second", fail), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(Exception, match="on purpose"):
+        corpus_pipeline.run(spark, data_dir, output)
+    corpus_pipeline.STAGES[1] = "second", keep_all
+    with pytest.raises(FileExistsError, match="already holds first;"):
+        corpus_pipeline.run(spark, data_dir, output)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda master: spark)
+    corpus_pipeline.main(["--data", data_dir, "--output", output, "--resume", "--token-ids"])
+
+    assert len(calls) == 2
+    written = [
+        (doc_id, tuple(row.ids[start:stop]))
+        for row in spark.read.parquet(f"{output}/sequences").collect()
+        for doc_id, start, stop in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None])
+    ]
+    short, long, empty = ((*library_ids(BYTE_TOKENIZER, text), 0) for text in texts.values())
+    assert bag(written) == bag([(1, short), (2, long[:-2048]), (2, long[-2048:]), (3, empty)])
