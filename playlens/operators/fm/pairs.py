@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playlens.functions.chance import DEFAULT_SEED
 from playlens.operators.als import Factors, random_start
 from playlens.operators.fm import FACTORS
-from playlens.operators.rating_matrix import RatingMatrix
+from playlens.operators.rating_matrix import NumberedRatings, RatingMatrix
 from playlens.operators.ridge import ridge_per_key
 from playlens.session import spill
 
@@ -31,7 +31,8 @@ def fit(
     """Fit vectors to ratings, whose label ``is_positive`` is a condition on their ``plays``."""
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
-    with RatingMatrix(ratings, factors) as matrix:
+    numbered = NumberedRatings.of(ratings)
+    with RatingMatrix(numbered, factors) as matrix:
         n_positive, n_negative = matrix.by_user.agg(F.count_if(is_positive), F.count_if(~is_positive)).first()
         overall_log_odds = F.lit(math.log((n_positive + 1) / (n_negative + 1)))
         score = F.expr(" + ".join(f"{u} * {s}" for u, s in zip(matrix.user_columns, matrix.song_columns)))
@@ -42,7 +43,7 @@ def fit(
             scored, so_far = (rated, overall_log_odds) if users is None else (matrix.with_users(rated, users), score)
             users = _improve(scored, "user_id", matrix.song_columns, is_positive, so_far)
             songs = _improve(matrix.with_users(rated, users), "song_id", matrix.user_columns, is_positive, score)
-        return Factors(users, matrix.named(songs))
+        return Factors(users, numbered.named(songs))
 
 
 def _improve(rated: DataFrame, key: str, fixed: Sequence[str], is_positive: Column, score: Column) -> DataFrame:
