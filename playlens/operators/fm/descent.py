@@ -6,7 +6,7 @@ though, so a task advances many shards together, by one sample each per step.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,6 +20,12 @@ from playlens.functions.logistic import MAX_LOSS
 # A term up to this many times the sum of the others costs that sum no more than four of its sixteen digits.
 _DWARFING = 1e4
 
+# Losses and slopes take several numbers per entry and factor, so they are worked out for about this many at a time.
+ENTRIES_PER_PIECE = 2**14
+
+# Takes features to their rows of factors.
+WeightsOf = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class SgdSettings:
@@ -48,6 +54,14 @@ class Samples(NamedTuple):
         entries = np.arange(size.sum()) + (self.offsets[chosen] - (size.cumsum() - size)).repeat(size)
         return Samples(self.sign[chosen], size, self.x[entries], self.slot[entries])
 
+    def pieces(self) -> Iterator[Samples]:
+        """Runs of whole samples, of about ``ENTRIES_PER_PIECE`` entries each."""
+        offsets = self.offsets
+        cuts = offsets.searchsorted(np.arange(0, offsets[-1], ENTRIES_PER_PIECE))
+        for first, last in pairwise(np.unique(np.append(cuts, len(self.size)))):
+            span = slice(offsets[first], offsets[last])
+            yield Samples(self.sign[first:last], self.size[first:last], self.x[span], self.slot[span])
+
 
 def report_schema(factors: int) -> str:
     changes = ", ".join(f"change{f} double" for f in range(factors))
@@ -55,57 +69,64 @@ def report_schema(factors: int) -> str:
 
 
 def train_shards(
-    shards: pa.ListArray, weights: np.ndarray, settings: SgdSettings, round_no: int, cuts: Sequence[int] = ()
+    shards: pa.ListArray, weights_of: WeightsOf, settings: SgdSettings, round_no: int, cuts: Sequence[int] = ()
 ) -> pa.RecordBatch:
     """Train shards and report, per feature, the sum of the shards' changes to its weights.
 
-    A shard lists its entries by sample, and ``weights`` has each entry's starting weights. The ``excess``
+    A shard lists its entries by sample, and ``weights_of`` gives the starting weights. The ``excess``
     columns add up to the samples' loss at those weights, less ln 2 per sample. ``cuts`` part the factors
     into machines that learn independently; the loss is that of the first.
     """
-    entries, shard_no = shards.flatten(), pc.list_parent_indices(shards).to_numpy()
-    firsts, x, sign = _columns(entries)
+    entries = shards.flatten()
+    features, samples = _samples(entries)
+    firsts, weights = samples.offsets[:-1], weights_of(features)
     trains = entries.field("trains").to_numpy(zero_copy_only=False)[firsts]
-    features, feature_no = _numbered(entries.field("feature_ix"))
+    shard_no = pc.list_value_length(shards).to_numpy().cumsum().searchsorted(firsts, side="right")
 
     # A slot is one shard's private copy of one feature's weights.
-    slots, slot = _numbered(pa.array(shard_no * len(features) + feature_no))
-    start = np.empty((len(slots), weights.shape[1]))
-    start[slot] = weights
-    samples = Samples(sign[firsts], np.diff(firsts, append=len(x)), x, slot)
-    taught = samples.take(np.flatnonzero(trains)), shard_no[firsts][trains]
+    slots, slot = _numbered(pa.array((shard_no * len(features)).repeat(samples.size) + samples.slot))
+    start, private = weights[slots % len(features)], samples._replace(slot=slot)
+    taught = private if trains.all() else private.take(np.flatnonzero(trains)), shard_no[trains]
     trained = np.hstack([_train(*taught, machine, settings, round_no) for machine in np.hsplit(start, cuts)])
 
-    scores, _ = _scores(x[:, None] * np.hsplit(weights, cuts)[0], firsts, samples.size)
+    first_machine = np.hsplit(weights, cuts)[0]
+    terms = ((part.x[:, None] * first_machine[part.slot], part.offsets[:-1], part.size) for part in samples.pieces())
+    scores = np.concatenate([_scores(*part)[0] for part in terms])
     excess = np.minimum(np.logaddexp(0, -samples.sign * scores), MAX_LOSS) - np.log(2)
     report = {"feature_ix": features}
     for name, chosen in (("train_excess", trains), ("valid_excess", ~trains)):
-        report[name] = np.bincount(feature_no[firsts], excess * chosen, len(features))
+        report[name] = np.bincount(samples.slot[firsts], excess * chosen, len(features))
     for f, change in enumerate((trained - start).T):
         report[f"change{f}"] = np.bincount(slots % len(features), change, len(features))
     return pa.record_batch(report)
 
 
-def loss_slopes(shards: pa.ListArray, weights: np.ndarray, cuts: Sequence[int] = ()) -> pa.RecordBatch:
+def loss_slopes(shards: pa.ListArray, weights_of: WeightsOf, cuts: Sequence[int] = ()) -> pa.RecordBatch:
     """A report whose changes are the gradient of the samples' summed loss. It measures no loss."""
-    entries = shards.flatten()
-    (firsts, x, sign), (features, feature_no) = _columns(entries), _numbered(entries.field("feature_ix"))
-    size = np.diff(firsts, append=len(x))
-    gradient = np.hstack([_gradient(x, machine, firsts, size, sign[firsts]) for machine in np.hsplit(weights, cuts)])
+    features, samples = _samples(shards.flatten())
+    weights = weights_of(features)
+    slopes = np.zeros(weights.shape[::-1])
+    for part in samples.pieces():
+        firsts, machines = part.offsets[:-1], np.hsplit(weights[part.slot], cuts)
+        gradient = np.hstack([_gradient(part.x, machine, firsts, part.size, part.sign) for machine in machines])
+        for total, slope in zip(slopes, gradient.T):
+            np.add.at(total, part.slot, slope)
     report = {"feature_ix": features} | dict.fromkeys(("train_excess", "valid_excess"), np.zeros(len(features)))
-    return pa.record_batch(report | {f"change{f}": np.bincount(feature_no, part) for f, part in enumerate(gradient.T)})
+    return pa.record_batch(report | {f"change{f}": total for f, total in enumerate(slopes)})
 
 
-def _columns(entries: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each sample's entries begin, and every entry's value and label."""
+def _samples(entries: pa.StructArray) -> tuple[np.ndarray, Samples]:
+    """The distinct features, and the samples with each entry's position among those as its slot."""
     sample_id, x, sign = (entries.field(name).to_numpy() for name in ("sample_id", "x", "sign"))
-    return np.flatnonzero(np.append(True, sample_id[1:] != sample_id[:-1])), x, sign
+    firsts = np.flatnonzero(np.append(True, sample_id[1:] != sample_id[:-1]))
+    features, feature_no = _numbered(entries.field("feature_ix"))
+    return features, Samples(sign[firsts], np.diff(firsts, append=len(x)), x, feature_no)
 
 
 def _numbered(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and each value's position among them."""
     encoded = values.dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
 def _train(
@@ -130,7 +151,7 @@ def _descend(
     offsets = samples.offsets
     for start, stop in pairwise([0, *samples_per_step.cumsum().tolist()]):
         span, size = slice(offsets[start], offsets[stop]), samples.size[start:stop]
-        slot, x = samples.slot[span], samples.x[span]
+        slot, x = samples.slot[span].astype(np.intp), samples.x[span]
         current = weights.take(slot, axis=0)
         gradient = _gradient(x, current, offsets[start:stop] - span.start, size, samples.sign[start:stop])
         if settings.penalty:

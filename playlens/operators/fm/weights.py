@@ -18,18 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators import skew
-from playlens.operators.fm.descent import report_schema
+from playlens.operators.fm.descent import WeightsOf, report_schema
 from playlens.session import parallelism, spill
 
-# The number of tasks grows with the data, and a task trains this many of its shards at a time.
+# The number of tasks grows with the data. A task trains as many of its shards at a time as both other limits allow.
 ENTRIES_PER_TASK = 2_000_000
 SHARDS_AT_ONCE = 256
+ENTRIES_AT_ONCE = 600_000
 
 # Up to this many features the weights are broadcast; beyond it they stay a table and are joined.
 BROADCAST_FEATURES = 500_000
 
-# Takes shards and their entries' factors to a report; see :mod:`playlens.operators.fm.descent`.
-Descent = Callable[[pa.ListArray, np.ndarray], pa.RecordBatch]
+# Takes shards and their features' factors to a report; see :mod:`playlens.operators.fm.descent`.
+Descent = Callable[[pa.ListArray, WeightsOf], pa.RecordBatch]
 
 # Takes the columns of the weights and of the summed changes to new weights. Columns are NumPy's or Spark's.
 Rule = Callable[[Sequence, Sequence], Sequence]
@@ -143,10 +144,12 @@ def _reports(
     batches: Iterable[pa.RecordBatch], descent: Descent, features: np.ndarray, values: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, SHARDS_AT_ONCE):
-            shards = batch["entries"].slice(start, SHARDS_AT_ONCE)
-            rows = features.searchsorted(shards.flatten().field("feature_ix").to_numpy())
-            yield descent(shards, values.take(rows, axis=0))
+        offsets, start = batch["entries"].offsets.to_numpy().astype(np.int64), 0
+        while start < batch.num_rows:
+            fitting = int(offsets.searchsorted(offsets[start] + ENTRIES_AT_ONCE, side="right")) - 1 - start
+            count = min(max(fitting, 1), SHARDS_AT_ONCE)
+            yield descent(batch["entries"].slice(start, count), lambda used: values[features.searchsorted(used)])
+            start += count
 
 
 def _sum_by_feature(reports: DataFrame) -> DataFrame:
