@@ -11,12 +11,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.chance import DEFAULT_SEED
 from playlens.operators.als import Factors, random_start
 from playlens.operators.fm import FACTORS
+from playlens.operators.rating_blocks import RatingBlocks, Regression
 from playlens.operators.rating_matrix import NumberedRatings, RatingMatrix
 from playlens.operators.ridge import ridge_per_key
 from playlens.session import spill
@@ -32,6 +34,8 @@ def fit(
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
     numbered = NumberedRatings.of(ratings)
+    if numbered.need_blocks(factors):
+        return _fit_in_blocks(numbered, is_positive, rounds, seed, factors)
     with RatingMatrix(numbered, factors) as matrix:
         n_positive, n_negative = matrix.by_user.agg(F.count_if(is_positive), F.count_if(~is_positive)).first()
         overall_log_odds = F.lit(math.log((n_positive + 1) / (n_negative + 1)))
@@ -46,6 +50,25 @@ def fit(
         return Factors(users, numbered.named(songs))
 
 
+def _fit_in_blocks(numbered: NumberedRatings, is_positive: Column, rounds: int, seed: int, factors: int) -> Factors:
+    """The same steps for many ratings. Factors go from block to block, and not through the driver as a broadcast."""
+    n_positive, n_negative = numbered.rows.agg(F.count_if(is_positive), F.count_if(~is_positive)).first()
+    overall_log_odds = math.log((n_positive + 1) / (n_negative + 1))
+
+    def parabolas(sign: np.ndarray, score: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        size = np.maximum(np.abs(overall_log_odds if score is None else score), 1e-8)
+        curvature = np.tanh(size / 2) / (4 * size)
+        return curvature, 0.25 * sign / curvature
+
+    signed = numbered._replace(rows=numbered.rows.withColumn("plays", F.when(is_positive, 1.0).otherwise(-1.0)))
+    with RatingBlocks(signed, Regression(factors, PENALTY, reweigh=parabolas)) as blocks:
+        users, songs = None, blocks.start(random_start(seed)(numbered.songs, factors))
+        for _ in range(rounds):
+            users = blocks.fit(songs, users)
+            songs = blocks.fit(users, songs)
+        return Factors(blocks.table(users), numbered.named(blocks.table(songs)))
+
+
 def _improve(rated: DataFrame, key: str, fixed: Sequence[str], is_positive: Column, score: Column) -> DataFrame:
     """Per key, the vector that is best under the parabolas that touch the log-loss at ``score`` from above."""
     curvature = F.when(F.abs("score") > 1e-8, F.tanh(F.col("score") / 2) / (4 * F.col("score"))).otherwise(1 / 8)
