@@ -44,12 +44,15 @@ def both_sides(users: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def with_factors(ratings: DataFrame, users: DataFrame, songs: DataFrame, keep_unknown: bool = True) -> DataFrame:
-    """Add the vectors ``of_user`` and ``of_song``. Hot users and songs are spread by ``triplet_id``."""
+    """Add the vectors ``of_user`` and ``of_song``. Hot users and songs are spread by ``triplet_id``.
+
+    Songs come first: their vectors repeat more and so compress better, and their long names may not be needed after.
+    """
     factors = {
-        "user_id": users.select("user_id", F.col("vectors").alias("of_user")),
         "song": songs.select("song", F.col("vectors").alias("of_song")),
+        "user_id": users.select("user_id", F.col("vectors").alias("of_user")),
     }
-    return skew.look_up(ratings, "triplet_id", factors, "left" if keep_unknown else "inner")
+    return skew.look_up_unsorted(ratings, "triplet_id", factors, "left" if keep_unknown else "inner")
 
 
 def predict(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions import chance
-from playlens.session import estimated_bytes, will_be_broadcast
+from playlens.session import estimated_bytes, parallelism, will_be_broadcast
 
 # A key gets one salt for at most about this many of its rows, but no more than MAX_SALTS.
 ROWS_PER_SALT = 50_000
@@ -33,6 +33,9 @@ NEGLIGIBLE_BYTES = 2 * 2**20
 BROADCAST_BYTES = 128 * 2**20
 _HASH_TABLE_BYTES_PER_ROW = 64
 
+# Tasks that keep their keys in a hash table are made so many that each gets about this number of rows.
+ROWS_PER_HASH_TABLE = 400_000
+
 _SALT_SEED = -1
 
 
@@ -106,6 +109,29 @@ def look_up(
     return joined
 
 
+def look_up_unsorted(rows: DataFrame, row_id: str, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """:func:`look_up` for many ``rows`` and tables that are cheap to count, by :func:`hash_join`."""
+    joined = rows
+    for key, table in tables.items():
+        if will_be_broadcast(table) or is_negligible(rows):
+            joined = joined.join(table, key, how)
+        else:
+            salting = Salting.from_sample(rows, key)
+            joined = hash_join(salting.spread(joined, row_id), salting.copy(table), table.count(), salting.columns, how)
+            joined = joined.drop(*salting.columns[1:])
+    return joined
+
+
+def hash_join(rows: DataFrame, table: DataFrame, n_table_rows: int, keys: list[str], how: str) -> DataFrame:
+    """Stream ``rows`` past bounded parts of ``table``. A merge join would sort them, and spill them to do so."""
+    return in_parts(rows, n_table_rows, keys).join(in_parts(table, n_table_rows, keys).hint("shuffle_hash"), keys, how)
+
+
+def in_parts(rows: DataFrame, n_rows: int, keys: list[str]) -> DataFrame:
+    """Partition by ``keys`` so finely that a task's share of ``n_rows`` fits a hash table."""
+    return rows.repartition(max(parallelism(rows.sparkSession), math.ceil(n_rows / ROWS_PER_HASH_TABLE)), *keys)
+
+
 def is_negligible(rows: DataFrame) -> bool:
     """Whether ``rows`` are too few for a hot key to matter."""
     return estimated_bytes(rows) <= NEGLIGIBLE_BYTES
