@@ -97,7 +97,12 @@ def fit_side(ratings: DataFrame, key: str, fixed: DataFrame, settings: AlsSettin
     """Half a round: ``key, n_triplets, vectors`` of all users or songs, given the other side's factors."""
     other = "song" if key == "user_id" else "user_id"
     flat = fixed.select(other, *components(F.col("vectors"), settings.rank))
-    fitted = _fit(skew.look_up(ratings, "triplet_id", {other: flat}), key, flat.columns[1:], settings)
+    rated = skew.look_up_unsorted(ratings, "triplet_id", {other: flat})
+    if not skew.is_negligible(ratings):
+        # Unless its ratings are brought together first, nearly every key takes up a row of sums in every task.
+        salting = skew.Salting.from_sample(ratings, key)
+        rated = skew.in_parts(salting.spread(rated, "triplet_id"), ratings.count(), salting.columns)
+    fitted = _fit(rated, key, flat.columns[1:], settings)
     return fitted.select(key, F.col("n_rows").alias("n_triplets"), "vectors")
 
 
