@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playlens.functions.chance import summable_hash
 from playlens.functions.text import song_key
-from playlens.session import spill
+from playlens.operators import skew
+from playlens.session import settle, will_be_broadcast
 
 PAIR = ["user_id", "song"]
 
@@ -37,7 +38,7 @@ def fingerprint(listens: DataFrame) -> str:
 
 def opening_totals(ratings: DataFrame) -> DataFrame:
     """One total per user and song, before any delivery has been added."""
-    totals = ratings.groupBy(PAIR).agg(F.sum("plays").alias("plays"))
+    totals = _by_pair(ratings).groupBy(PAIR).agg(F.sum("plays").alias("plays"))
     return totals.withColumns(dict.fromkeys(("last_delivery", "last_change"), F.lit(None).cast("string")))
 
 
@@ -46,9 +47,13 @@ def changed_totals(totals: DataFrame, listens: DataFrame, delivery: str) -> Data
 
     The delivery's counts are stored first, so that Spark knows if they are few enough to spare the totals a shuffle.
     """
-    counted = spill(count_plays(listens))
-    before = totals.join(counted, PAIR, "left_semi").select(*PAIR, F.col("plays").alias("before"))
-    return counted.join(before, PAIR, "left").select(
+    counted = settle(_by_pair(played_pairs(listens)).groupBy(PAIR).agg(F.count("*").alias("plays")))
+    before = totals.select(*PAIR, F.col("plays").alias("before"))
+    if will_be_broadcast(counted):
+        paired = counted.join(before.join(counted, PAIR, "left_semi"), PAIR, "left")
+    else:
+        paired = skew.hash_join(before, counted, counted.count(), PAIR, "right")
+    return paired.select(
         *PAIR,
         (F.col("plays") + F.coalesce("before", F.lit(0))).alias("plays"),
         F.lit(delivery).alias("last_delivery"),
@@ -71,3 +76,8 @@ def delivery_outcomes(totals: DataFrame, delivery: str) -> DataFrame:
     """Every total with what the latest delivery did to it."""
     outcome = F.when(F.col("last_delivery") == delivery, F.col("last_change")).otherwise("unchanged")
     return totals.select(*PAIR, "plays", outcome.alias("outcome"))
+
+
+def _by_pair(rows: DataFrame) -> DataFrame:
+    """Bring equal pairs together in bounded parts. A scan meets so many pairs that summing there would spill."""
+    return rows if skew.is_negligible(rows) else skew.in_parts(rows, rows.count(), PAIR)

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from playlens.operators import skew
 from playlens.schemas import LONG, TableSpec, record
+from playlens.session import will_be_broadcast
 from playlens.sources.files import no_rows
 from playlens.sources.folders import Folder
 
@@ -68,7 +70,7 @@ class ParquetTable:
             rows = no_rows(spark, schema) if initial is None else initial
         if not changes:
             return rows
-        untouched = rows.join(self._read_changes(changes), list(self.spec.key), "left_anti").select(schema.fieldNames())
+        untouched = self._without(rows, self._read_changes(changes)).select(schema.fieldNames())
         return untouched.unionByName(self._latest(changes).where("NOT is_deleted").select(schema.fieldNames()))
 
     def replace(self, rows: DataFrame) -> None:
@@ -131,6 +133,12 @@ class ParquetTable:
         else:
             self.replace(self.read().orderBy(*self.spec.key))
 
+    def _without(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        key = list(self.spec.key)
+        if will_be_broadcast(changed.select(key)) or skew.is_negligible(changed):
+            return rows.join(changed, key, "left_anti")
+        return skew.hash_join(rows, changed.select(key), changed.count(), key, "left_anti")
+
     def _read_changes(self, changes: list[Folder]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType([*self.spec.schema, *_CHANGE_FIELDS]))
         return reader.parquet(*(change.path for change in changes))
