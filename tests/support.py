@@ -142,6 +142,13 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         plans.insert(0, execution.physicalPlanDescription())
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What all tasks of the session have written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def lose_executors(spark: SparkSession) -> None:
     """Forget all shuffle output and all cached blocks, as the loss of every executor would."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
