@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators.ordering import number_rows
-from playlens.operators.skew import Salting, fits_broadcast
+from playlens.operators.skew import Salting, fits_broadcast, hash_join
 
 
 class Dictionary:
@@ -32,7 +32,8 @@ class Dictionary:
         if fits_broadcast(n_values, 2 * (length or 0)):
             joined = rows.join(F.broadcast(numbers), self.key)
         else:
-            joined = Salting.from_counts(self.table, self.key).join(rows, row_id, numbers)
+            salting = Salting.from_counts(self.table, self.key)
+            joined = hash_join(salting.spread(rows, row_id), salting.copy(numbers), n_values, salting.columns, "inner")
         return joined.select(*rows.columns, name)
 
 
@@ -45,5 +46,6 @@ class RatingIds(NamedTuple):
         return cls(Dictionary(rows, "user_id"), Dictionary(rows, "song"))
 
     def encode(self, ratings: DataFrame) -> DataFrame:
-        """Add ``user_ix`` and ``song_ix``."""
-        return self.songs.encode(self.users.encode(ratings, "triplet_id", "user_ix"), "triplet_id", "song_ix")
+        """Add ``user_ix`` and ``song_ix``. Songs come first, since their long names may not be needed after."""
+        encoded = self.users.encode(self.songs.encode(ratings, "triplet_id", "song_ix"), "triplet_id", "user_ix")
+        return encoded.select(*ratings.columns, "user_ix", "song_ix")
