@@ -142,6 +142,12 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         plans.insert(0, execution.physicalPlanDescription())
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle output that is on disk now."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+
 def shuffled_bytes(spark: SparkSession) -> int:
     """What all tasks of the session have written to shuffles so far."""
     context = spark._jsc.sc()
