@@ -1,10 +1,13 @@
 """Songs that many users share cost training little traffic. All ratings are made up."""
 
+import pytest
+
 from playlens.operators import als
 from playlens.operators.rating_blocks import RatingBlocks, Regression
 from playlens.operators.rating_matrix import NumberedRatings
+from playlens.plans import training
 from tests import brute_force
-from tests.support import assert_same_rows, shuffled_bytes
+from tests.support import assert_same_rows, shuffled_bytes, write_tables
 from tests.test_als import flat
 from tests.test_rating_blocks import skewed_ratings
 
@@ -30,3 +33,14 @@ def test_sums_and_single_ratings_together_give_the_exact_model(spark, at_scale):
     trained = als.train(skewed_ratings(spark, 1500), als.varied_start, als.AlsSettings(rounds=2))
     for side, expected in zip(trained, brute_force.als(rated, brute_force.varied_start(rated), 2), strict=True):
         assert_same_rows(flat(side.collect()), flat(expected))
+
+
+@pytest.mark.parametrize("job", ["als_warm_start"])
+def test_three_rounds_on_shared_songs_move_under_two_vectors_per_rating(spark, tmp_path, monkeypatch, job):
+    records = [(*row[:3], str(row.plays)) for row in chart_ratings(spark).collect()]
+    stored = [(f"hit{song}", [1 / (1 + (song + j) % 7) for j in range(5)]) for song in range(20)]
+    data_dir = write_tables(tmp_path / "data", triplets=records, song_vectors=stored)
+    monkeypatch.setattr("playlens.operators.rating_matrix.FEW_RATINGS", 100)
+    before = shuffled_bytes(spark)
+    assert getattr(training, job)(spark, data_dir).collect()
+    assert shuffled_bytes(spark) - before < len(records) * 2 * 5 * 8
