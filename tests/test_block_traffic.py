@@ -35,7 +35,7 @@ def test_sums_and_single_ratings_together_give_the_exact_model(spark, at_scale):
         assert_same_rows(flat(side.collect()), flat(expected))
 
 
-@pytest.mark.parametrize("job", ["als_warm_start", "als_varied_start"])
+@pytest.mark.parametrize("job", ["als_warm_start", "als_varied_start", "als_holdout_predictions"])
 def test_three_rounds_on_shared_songs_move_under_two_vectors_per_rating(spark, tmp_path, monkeypatch, job):
     records = [(*row[:3], str(row.plays)) for row in chart_ratings(spark).collect()]
     stored = [(f"hit{song}", [1 / (1 + (song + j) % 7) for j in range(5)]) for song in range(20)]
