@@ -1,17 +1,21 @@
 """Many ratings, laid out once in blocks of users, so that rounds move only factors and their sums.
 
-A song's vector is kept in a block of songs and travels once to each block of users that needs it. That block answers
-with whatever is smaller: the vectors of the song's listeners, or their sums for its normal equations. So even a hit
-song gets only one row of sums from each block. Nothing travels with a key, since sender and receiver agree on the order
-beforehand. A hot user's ratings are split over several blocks, whose partial sums are added up before it is solved.
+One task streams through the blocks of a lane. A song's vector has its home in one lane, and travels once to each lane
+that needs it. That lane answers with whatever is smaller: the vectors of the song's listeners, or their sums for its
+normal equations. So even a hit song gets only one row of sums from each lane. More ratings make the lanes longer, and
+only then more numerous, when a task could no longer hold its songs; until then traffic is in proportion to the input.
+
+Nothing travels with a key, since sender and receiver agree on the order beforehand. A hot user's ratings are split over
+several blocks, whose partial sums are added up before it is solved.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import chain, islice, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.chance import DEFAULT_SEED
+from playlens.functions.packed import pack, unpack
 from playlens.operators import skew
 from playlens.operators.rating_matrix import NumberedRatings
 from playlens.operators.ridge import solve_equations
@@ -30,20 +35,26 @@ from playlens.sources.folders import Folder
 
 USERS, SONGS = "user_id", "song_id"
 
-# A task holds one block, and sums about RATINGS_AT_ONCE of its ratings at a time.
+# A task holds one block at a time, and sums about RATINGS_AT_ONCE of its ratings at once.
 RATINGS_PER_BLOCK = 2_000_000
 RATINGS_AT_ONCE = 2**15
 
+# Every lane costs a copy of most songs, so they are few: a JVM thread and a Python worker get a core each. There are
+# more if a lane would have more blocks than this, or more bytes of its songs' vectors and sums.
+CORES_PER_LANE = 2
+BLOCKS_PER_LANE = 32
+BYTES_PER_LANE = 384 * 2**20
+
 # A user is hot, and split, if their ratings would fill more than this share of a block.
 HOT_SHARE = 0.25
 
-_INTRODUCTION = "block int, sender int, n_vectors int, songs binary, n_rows binary, partner binary, plays binary"
-_PARCEL = "block int, sender int, vectors binary, sums binary, penalty double"
-_VECTORS = "block int, vectors binary"
-_FITTED = f"{_VECTORS}, unexplained double, penalty double, fixed_penalty double"
+_ADDRESS = ["lane", "slot"]
+_PARCEL = "lane int, slot int, vectors binary, penalty double"
+_SONGS = f"{_PARCEL}, gaps binary, parcel_sizes binary"
+_FITTED = f"{_SONGS}, objective double, squared_error double"
 
-# The sender of the parcel that holds a block's own vectors.
-_ITSELF = -1
+# The slot of the songs that are at home in a lane. It comes before all others.
+_HOME = -(2**31)
 
 _NONE = np.empty(0, np.int32)
 
@@ -64,6 +75,11 @@ class Regression(NamedTuple):
         """A key's sums are its number of rows, its squared targets, the right side and the matrix's lower half."""
         return 2 + self.rank * (self.rank + 3) // 2
 
+    @property
+    def most_sent(self) -> int:
+        """Up to so many listeners, their vectors cost less than a song's sums, as a vector serves about two songs."""
+        return 2 * self.n_sums // self.rank
+
     def sums(
         self, n_rows: np.ndarray, partner: np.ndarray, plays: np.ndarray, fixed: np.ndarray, previous: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray]]:
@@ -87,9 +103,10 @@ class Regression(NamedTuple):
                 total[columns] = np.add.reduceat(a * b, starts)
             yield keys, sums
 
-    def sum_rows(self, *rated: np.ndarray) -> np.ndarray:
-        """All :meth:`sums` at once, with a row per key."""
-        return np.concatenate([np.empty((0, self.n_sums)), *(sums.T for _, sums in self.sums(*rated))])
+    def add_sums(self, totals: np.ndarray, at: np.ndarray, *rated: np.ndarray) -> None:
+        """Add each key's :meth:`sums` to the row of ``totals`` that it is ``at``."""
+        for keys, sums in self.sums(*rated):
+            totals[at[keys]] += sums.T
 
     def solve(self, sums: np.ndarray) -> tuple[np.ndarray, float, float]:
         """A vector per column of ``sums``, the total that they leave unexplained, and their penalties within it."""
@@ -100,7 +117,7 @@ class Regression(NamedTuple):
 
 
 class Side(NamedTuple):
-    """The factors of all users or all songs: a row per block, and the vectors of any hot users."""
+    """The factors of all users or all songs: a row per block or home, and the vectors of any hot users."""
 
     key: str
     blocks: DataFrame
@@ -108,22 +125,26 @@ class Side(NamedTuple):
     objective: float = math.nan
     squared_error: float = math.nan
 
+    @property
+    def parcels(self) -> DataFrame:
+        """The vectors, addressed to the parts that they belong to."""
+        return self.blocks.select(*_ADDRESS, "vectors", "penalty")
+
 
 class RatingBlocks:
     """Ratings cached for training. Use it in a ``with``. A new :class:`Side` replaces the last of its key."""
 
     def __init__(self, numbered: NumberedRatings, regression: Regression) -> None:
         self._spark, self._regression = numbered.rows.sparkSession, regression
-        cores = self._spark.sparkContext.defaultParallelism
-        self._n_blocks = cores * max(math.ceil(numbered.n_ratings / RATINGS_PER_BLOCK / cores), 1)
+        self._grid = _Grid.of(numbered, regression)
         self._stored = {USERS: ExitStack(), SONGS: ExitStack()}
 
-        most = max(HOT_SHARE * numbered.n_ratings / self._n_blocks, skew.ROWS_PER_SALT)
+        most = max(HOT_SHARE * numbered.n_ratings / self._grid.n_blocks, skew.ROWS_PER_SALT)
         self._hot_parts = _hot_parts(numbered.rows, most)
         users = self._lay_out_users(numbered.rows)
         self._layouts = {USERS: users, SONGS: self._lay_out_songs(users)}
-        with_hot = users.where(F.length("hot_at") > 0).select("block").collect() if self._hot_parts else []
-        self._hot_blocks = [row.block for row in with_hot]
+        with_hot = users.where(F.length("hot_at") > 0).select("slot").collect() if self._hot_parts else []
+        self._hot_blocks = [row.slot for row in with_hot]
 
     def __enter__(self) -> Self:
         return self
@@ -135,17 +156,18 @@ class RatingBlocks:
 
     def start(self, songs: DataFrame) -> Side:
         """The songs' side from ``song_id, vectors``."""
-        rank = self._regression.rank
+        rank, n_lanes = self._regression.rank, self._grid.n_lanes
 
-        def pack(layout: pa.Table, rows: pa.Table) -> pa.Table:
-            keys = pc.list_flatten(layout["keys"]).to_numpy()
-            vectors, given = np.zeros((len(keys), rank)), pc.list_flatten(rows["vectors"]).to_numpy()
-            vectors[keys.searchsorted(rows[SONGS].to_numpy())] = given.reshape(-1, rank)
-            return pa.table({"block": layout["block"], "vectors": [vectors.tobytes()]})
+        def arrange(layout: pa.Table, rows: pa.Table) -> pa.Table:
+            (home,) = _Part.each_of(layout.to_batches())
+            vectors, given = np.zeros((len(home.songs), rank)), pc.list_flatten(rows["vectors"]).to_numpy()
+            vectors[home.songs.searchsorted(rows[SONGS].to_numpy())] = given.reshape(-1, rank)
+            return pa.table(_with_routes(home, vectors))
 
-        home = F.pmod(SONGS, F.lit(self._n_blocks)).cast("int").alias("block")
-        given = songs.select(home, SONGS, F.slice("vectors", 1, rank).alias("vectors"))
-        return Side(SONGS, self._store(SONGS, self._meet(SONGS, ["keys"], given, pack, _VECTORS)))
+        lane = F.pmod(SONGS, F.lit(n_lanes)).cast("int").alias("lane")
+        given = songs.select(lane, SONGS, F.slice("vectors", 1, rank).alias("vectors")).repartitionById(n_lanes, "lane")
+        homes = self._layouts[SONGS].where(F.col("slot") == _HOME).drop("keys").groupBy("lane")
+        return Side(SONGS, self._store(SONGS, homes.cogroup(given.groupBy("lane")).applyInArrow(arrange, _SONGS)))
 
     def fit(self, fixed: Side, previous: Side | None = None) -> Side:
         """Half a round: the other side, fitted to ``fixed``. Its ``previous`` factors give the scores so far."""
@@ -153,140 +175,117 @@ class RatingBlocks:
 
     def run_round(self, songs: Side) -> Side:
         """Fit the users and then the songs, without storing the users."""
-        regression, parcels = self._regression, self._sent(songs)
+        parcels = self._sent(songs)
         hot, _, hot_penalty = self._fit_hot_users(parcels)
-
-        def answer(layout: pa.Table, received: pa.Table) -> pa.Table:
-            block = _Block.of(layout)
-            users, penalty = block.fit_users(received, regression, hot)
-            return block.parcels(layout["block"], users, block.song_sums(regression, users, _NONE), penalty)
-
-        return self._fitted_songs(self._meet(USERS, _Block._fields, parcels, answer, _PARCEL), hot_penalty)
+        answers = self._in_lanes(parcels, lambda lane: lane.answers(lane.fitted_blocks(hot), _NONE))
+        return self._fitted_songs(answers, hot_penalty)
 
     def table(self, side: Side) -> DataFrame:
         """A side's key and ``vectors``, as a table that outlasts the ``with``."""
         rank = self._regression.rank
 
-        def unpack(layout: pa.Table, fitted: pa.Table) -> pa.Table:
-            keys, vectors = pc.list_flatten(layout["keys"]), _matrix(fitted["vectors"], rank)
-            listed = pa.FixedSizeListArray.from_arrays(vectors.ravel(), rank).cast(pa.list_(pa.float64()))
-            unsplit = np.delete(np.arange(len(keys)), _Block.of(layout).hot_at)
-            return pa.table({"id": keys, "vectors": listed}).take(unsplit)
+        def listed(parts: Iterator[_Part]) -> Iterator[pa.RecordBatch]:
+            for part in parts:
+                if len(part.vectors):
+                    vectors = pa.FixedSizeListArray.from_arrays(part.vectors, rank).cast(pa.list_(pa.float64()))
+                    unsplit = np.delete(np.arange(len(vectors)), part.hot_at)
+                    yield pa.record_batch({"id": part.keys, "vectors": vectors}).take(unsplit)
 
         key_type = self._layouts[side.key].schema["keys"].dataType.elementType
         schema = f"id {key_type.simpleString()}, vectors array<double>"
-        rows = self._meet(side.key, ["keys", "hot_at"], side.blocks.select("block", "vectors"), unpack, schema)
+        rows = self._meet(side.key, ["keys", "hot_at"], side.parcels, listed, schema)
         hot = small_table(self._spark, list(zip(self._hot_parts, side.hot.tolist())), rows.schema)
         return settle(rows.union(hot).toDF(side.key, "vectors"))
 
     def _lay_out_users(self, ratings: DataFrame) -> DataFrame:
-        n_blocks, most_sent, hot = self._n_blocks, self._regression.n_sums // self._regression.rank, self._hot_parts
+        grid, hot, schema = self._grid, self._hot_parts, _Part.schema(ratings.schema[USERS].dataType.simpleString())
 
-        def pack(rows: pa.Table) -> pa.Table:
-            keys, block = _Block.of_users(rows, n_blocks, most_sent)
-            return block.as_row(rows["block"], keys)
+        def packed(rows: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([part.as_row() for part in _census_and_block(rows, grid)])
 
         hot_no = F.lit(0)
         if hot:
             position = F.array_position(F.lit(list(hot)), F.col(USERS))
             hot_no = F.when(F.col(USERS).isin(list(hot)), position).otherwise(0).cast("int")
-        part = F.pmod(F.xxhash64("triplet_id", USERS), F.lit([1, *hot.values()])[hot_no])
-        home = ((F.pmod(F.xxhash64(USERS), F.lit(n_blocks)) + part) % n_blocks).cast("int")
-        placed = ratings.withColumn("block", home).drop("triplet_id").repartitionById(n_blocks, "block")
-        key_type = ratings.schema[USERS].dataType.simpleString()
-        return self._cached(placed.withColumn("hot_no", hot_no - 1), pack, key_type)
+        piece = F.pmod(F.xxhash64("triplet_id", USERS), F.lit([1, *hot.values()])[hot_no])
+        block = ((F.pmod(F.xxhash64(USERS), F.lit(grid.n_blocks)) + piece) % grid.n_blocks).cast("int")
+        placed = ratings.withColumn("block", block).drop("triplet_id").repartitionById(grid.n_blocks, "block")
+        blocks = placed.withColumn("hot_no", hot_no - 1).groupBy("block").applyInArrow(packed, schema)
+        return self._cached(blocks, partial(_lane_of_users, grid=grid, most_sent=self._regression.most_sent), schema)
 
     def _lay_out_songs(self, users: DataFrame) -> DataFrame:
-        n_blocks = self._n_blocks
-
-        def introduce(layout: pa.Table) -> pa.Table:
-            return _Block.of(layout).introductions(layout["block"])
-
-        def pack(received: pa.Table) -> pa.Table:
-            keys, block = _Block.of_songs(received.sort_by("sender"), n_blocks)
-            return block.as_row(received["block"], keys)
+        grid, schema = self._grid, _Part.schema("bigint")
+        sent = _per_lane(users.drop("keys"), lambda parts: map(_Part.as_row, _introductions(parts, grid)), schema)
+        return self._cached(sent, partial(_home_of_songs, grid=grid), schema)
 
-        sent = users.drop("keys").groupBy("block").applyInArrow(introduce, _INTRODUCTION)
-        return self._cached(sent.repartitionById(n_blocks, "block"), pack, "bigint")
+    def _cached(self, sent: DataFrame, lay_out: Callable, schema: str) -> DataFrame:
+        def delivered(rows: DataFrame) -> DataFrame:
+            return rows.repartitionById(self._grid.n_lanes, "lane").sortWithinPartitions(_ADDRESS)
 
-    def _cached(self, placed: DataFrame, pack: Callable, key_type: str) -> DataFrame:
-        arrays = ", ".join(f"{name} binary" for name in _Block._fields)
-        packed = placed.groupBy("block").applyInArrow(pack, f"block int, keys array<{key_type}>, {arrays}")
-        layout = packed.repartitionById(self._n_blocks, "block").persist()
-        # Only a filled cache tells the planner how it is partitioned.
-        layout.count()
+        layout = delivered(_per_lane(delivered(sent), lambda parts: map(_Part.as_row, lay_out(parts)), schema))
+        # Only a filled cache tells the planner how it is partitioned and sorted.
+        layout.persist().count()
         return layout
 
     def _meet(
         self, key: str, columns: Sequence[str], rows: DataFrame, task: Callable, schema: str, only: Sequence[int] = ()
     ) -> DataFrame:
-        """Run ``task`` on each block's layout, which stays where it is, and the ``rows`` addressed to that block."""
-        layouts = self._layouts[key].select("block", *columns)
+        """Run ``task`` on each lane's parts, which stay where they are, each with any of ``rows`` addressed to it."""
+        layout = self._layouts[key].select(*_ADDRESS, *columns)
         if only:
-            layouts, rows = (side.where(F.col("block").isin(only)) for side in (layouts, rows))
-        addressed = rows.repartitionById(self._n_blocks, "block").groupBy("block")
-        return layouts.groupBy("block").cogroup(addressed).applyInArrow(task, schema)
+            lanes, slot = sorted({self._grid.lane_of(block) for block in only}), F.col("slot")
+            wanted = F.col("lane").isin(lanes) & ((slot < 0) | slot.isin(only))
+            layout, rows = layout.where(wanted), rows.where(wanted)
+        addressed = rows.repartitionById(self._grid.n_lanes, "lane").hint("merge")
+        return _per_lane(layout.join(addressed, _ADDRESS, "left"), task, schema)
+
+    def _in_lanes(self, parcels: DataFrame, task: Callable, only: Sequence[int] = ()) -> DataFrame:
+        """The parcels that ``task`` makes of each :class:`_Lane`."""
+        grid, regression = self._grid, self._regression
+        columns = [name for name in _ARRAYS if name != "songs"]
+        return self._meet(USERS, columns, parcels, lambda parts: task(_Lane(parts, grid, regression)), _PARCEL, only)
 
     def _sent(self, songs: Side) -> DataFrame:
-        rank = self._regression.rank
+        rank, n_lanes = self._regression.rank, self._grid.n_lanes
 
-        def send(layout: pa.Table, fitted: pa.Table) -> pa.Table:
-            return _Block.of(layout).parcels(layout["block"], _matrix(fitted["vectors"], rank))
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for home in _Part.each_of(batches):
+                for lane, gaps in enumerate(_cut(home.gaps, home.parcel_sizes)):
+                    yield _parcel(lane, home.lane - n_lanes, home.vectors.reshape(-1, rank)[gaps.cumsum()])
 
-        return self._meet(SONGS, ["sent", "parcel_sizes"], songs.blocks.select("block", "vectors"), send, _PARCEL)
+        return songs.blocks.select(*_ADDRESS, "vectors", "gaps", "parcel_sizes").mapInArrow(send, _PARCEL)
 
     def _fit_hot_users(self, parcels: DataFrame) -> tuple[np.ndarray, float, float]:
         """They go first, since their vectors are part of the songs' sums. There are only a few per block."""
-        regression, schema = self._regression, "block int, sums binary"
-
-        def add_up(layout: pa.Table, received: pa.Table) -> pa.Table:
-            partial = _Block.of(layout).hot_sums(received, regression)
-            return pa.table({"block": layout["block"], "sums": [partial.tobytes()]})
-
-        sums = np.zeros((len(self._hot_parts), regression.n_sums))
+        sums = np.zeros((len(self._hot_parts), self._regression.n_sums))
         if self._hot_blocks:
             with releasing_shuffles(self._spark):
-                collected = self._meet(USERS, _Block._fields, parcels, add_up, schema, self._hot_blocks).toArrow()
-            parts = _matrix(collected.sort_by("block")["sums"], 1 + regression.n_sums)
-            np.add.at(sums, parts[:, 0].astype(np.int64), parts[:, 1:])
-        return regression.solve(sums.T)
+                collected = self._in_lanes(parcels, _Lane.hot_sums, self._hot_blocks).toArrow()
+            for part in _Part.each_of(collected.sort_by("slot").to_batches()):
+                numbered = part.vectors.reshape(-1, 1 + sums.shape[1])
+                sums[numbered[:, 0].astype(np.int64)] += numbered[:, 1:]
+        return self._regression.solve(sums.T)
 
     def _fit_users(self, songs: Side, previous: Side | None) -> Side:
-        regression, parcels = self._regression, self._sent(songs)
-        if previous is not None:
-            parcels = parcels.union(_own_parcels(previous))
+        parcels = self._sent(songs) if previous is None else self._sent(songs).union(previous.parcels)
         hot = self._fit_hot_users(parcels)[0]
 
-        def fit(group: tuple[pa.Scalar], layout: pa.Table, received: pa.Table) -> pa.Table:
-            users, _ = _Block.of(layout).fit_users(received, regression, hot)
-            return pa.Table.from_pylist([{"block": group[0], "vectors": users.tobytes()}])
+        def fit(lane: _Lane) -> Iterator[pa.RecordBatch]:
+            return (_parcel(block.lane, block.slot, block.vectors) for block in lane.fitted_blocks(hot))
 
-        return Side(USERS, self._store(USERS, self._meet(USERS, _Block._fields, parcels, fit, _VECTORS)), hot)
+        return Side(USERS, self._store(USERS, self._in_lanes(parcels, fit)), hot)
 
     def _fit_songs(self, users: Side, previous: Side | None) -> Side:
-        regression, parcels = self._regression, _own_parcels(users)
-        if previous is not None:
-            parcels = self._sent(previous).union(parcels)
-
-        def answer(layout: pa.Table, received: pa.Table) -> pa.Table:
-            block, (songs, own) = _Block.of(layout), _opened(received, regression.rank)
-            return block.parcels(layout["block"], own, block.song_sums(regression, own, songs))
-
-        answers = self._meet(USERS, _Block._fields, parcels, answer, _PARCEL)
-        return self._fitted_songs(answers if previous is None else answers.union(_own_parcels(previous)))
+        parcels = users.parcels if previous is None else self._sent(previous).union(users.parcels)
+        answers = self._in_lanes(parcels, lambda lane: lane.answers(lane.blocks, lane.songs))
+        return self._fitted_songs(answers if previous is None else answers.union(previous.parcels))
 
     def _fitted_songs(self, parcels: DataFrame, hot_penalty: float = 0.0) -> Side:
-        regression = self._regression
-
-        def fit(group: tuple[pa.Scalar], layout: pa.Table, received: pa.Table) -> pa.Table:
-            songs, unexplained, penalty = _Block.of(layout).fit_songs(received, regression)
-            row = {"block": group[0], "vectors": songs.tobytes(), "unexplained": unexplained, "penalty": penalty}
-            return pa.Table.from_pylist([row | {"fixed_penalty": received["penalty"].to_numpy().sum()}])
-
-        blocks = self._store(SONGS, self._meet(SONGS, _Block._fields, parcels, fit, _FITTED))
-        totals = blocks.drop("vectors").toArrow().sort_by("block")
-        unexplained, penalty, fixed_penalty = (float(column.to_numpy().sum()) for column in totals.columns[1:])
-        return Side(SONGS, blocks, _NONE, unexplained + fixed_penalty + hot_penalty, unexplained - penalty)
+        fit = partial(_fit_home, regression=self._regression)
+        homes = self._store(SONGS, self._meet(SONGS, _ARRAYS, parcels, fit, _FITTED))
+        totals = homes.select("lane", "objective", "squared_error").toArrow().sort_by("lane")
+        objective, squared_error = (float(column.to_numpy().sum()) for column in totals.columns[1:])
+        return Side(SONGS, homes, _NONE, objective + hot_penalty, squared_error)
 
     def _store(self, key: str, blocks: DataFrame) -> DataFrame:
         """Write a side to a new temporary folder, then give up its shuffle files and the side that it replaces."""
@@ -298,136 +297,223 @@ class RatingBlocks:
         return self._spark.read.schema(blocks.schema).parquet(folder.path)
 
 
-class _Block(NamedTuple):
-    """One block's ratings, in the order of its keys. A block of songs lacks those that reach it as sums.
+class _Grid(NamedTuple):
+    """How many lanes and blocks there are. A lane's blocks have consecutive numbers."""
+
+    n_lanes: int
+    n_blocks: int
 
-    ``partner`` is each rating's place among the received vectors. ``sent`` lists the keys of one parcel after the
-    other, and ``summed_at`` the song of each row of sums. A block of users also knows its ``songs`` in the order of
-    their arrival, the ratings that are ``summed``, song by song, and that the hot users ``hot_no`` are at ``hot_at``.
+    @classmethod
+    def of(cls, numbered: NumberedRatings, regression: Regression) -> _Grid:
+        cores = numbered.rows.sparkSession.sparkContext.defaultParallelism
+        n_blocks = cores * max(math.ceil(numbered.n_ratings / RATINGS_PER_BLOCK / cores), 1)
+        n_lanes = max(math.ceil(cores / CORES_PER_LANE), 2)
+        while n_blocks > n_lanes * BLOCKS_PER_LANE or not _songs_fit(numbered, regression, n_lanes):
+            n_lanes *= 2
+        return cls(n_lanes, n_lanes * math.ceil(n_blocks / n_lanes))
+
+    def lane_of(self, block: int) -> int:
+        return block * self.n_lanes // self.n_blocks
+
+
+class _Part(NamedTuple):
+    """A row of a layout, with the ``vectors`` and ``penalty`` of any parcel for it. What does not apply is empty.
+
+    A lane of users begins with a head for each home, at the slot ``home - n_lanes``. It lists the ``songs`` that come
+    from there; those at ``summed_at`` are answered with sums. The blocks follow at their numbers, with ``n_rows``
+    ratings for each of their ``keys``, whose ``partner`` is a place among the lane's songs. ``sent`` lists the users
+    of one parcel after the other. The ratings that are ``summed`` come song by song, ``n_summed`` of each, and go into
+    the lane's sums at ``summed_at``. The hot users ``hot_no`` are at ``hot_at``.
+
+    A home begins with its ``songs``, and the ``gaps`` between those of one parcel after the other. A head for each lane
+    tells that its sums are for the songs at ``summed_at``. Then come each block's other ratings: ``n_rows`` for each
+    song at ``summed_at``, with a ``partner`` in that block's parcel.
     """
 
-    n_rows: np.ndarray
-    partner: np.ndarray
-    plays: np.ndarray
-    sent: np.ndarray
-    parcel_sizes: np.ndarray
-    summed_at: np.ndarray
+    lane: int
+    slot: int
+    keys: pa.Array = pa.array([], pa.int64())
+    penalty: float = 0.0
+    vectors: np.ndarray = _NONE
     songs: np.ndarray = _NONE
+    n_rows: np.ndarray = _NONE
+    partner: np.ndarray = _NONE
+    plays: np.ndarray = _NONE
+    sent: np.ndarray = _NONE
+    gaps: np.ndarray = _NONE
+    parcel_sizes: np.ndarray = _NONE
     summed: np.ndarray = _NONE
+    n_summed: np.ndarray = _NONE
+    summed_at: np.ndarray = _NONE
     hot_at: np.ndarray = _NONE
     hot_no: np.ndarray = _NONE
 
-    @classmethod
-    def of(cls, layout: pa.Table) -> _Block:
-        """From a row of a layout. What was not selected is empty, as is a block without a row."""
-        stored = {name: layout[name][0] for name in layout.column_names if layout.num_rows}
-        buffers = (stored[name].as_buffer() if name in stored else b"" for name in cls._fields)
-        return cls(*(np.frombuffer(buffer, _dtype(name)) for name, buffer in zip(cls._fields, buffers)))
-
-    @classmethod
-    def of_users(cls, rows: pa.Table, n_blocks: int, most_sent: int) -> tuple[pa.Array, _Block]:
-        """The sorted users of some ratings, and their block. It sums the songs of more than ``most_sent`` ratings."""
-        (keys, user_no), (songs, song_no) = _ranked(rows[USERS]), _ranked(rows[SONGS])
-        hot_no = np.empty(len(keys), np.int32)
-        hot_no[user_no] = rows["hot_no"].to_numpy()
-        order, arrival = user_no.argsort(kind="stable"), (songs.to_numpy() % n_blocks).argsort(kind="stable")
-        songs, partner = songs.to_numpy()[arrival], arrival.argsort().astype(np.int32)[song_no[order]]
-        is_summed = np.bincount(partner) > most_sent
-        summed, single = np.flatnonzero(is_summed[partner]), ~is_summed[partner]
-        routes = np.sort((songs % n_blocks)[partner[single]] * len(keys) + user_no[order[single]])
-        receiver, sent = np.divmod(routes[np.diff(routes, prepend=-1) > 0], len(keys))
-        rated, hot_at = (np.bincount(user_no), partner, rows["plays"].to_numpy()[order]), np.flatnonzero(hot_no >= 0)
-        answers = sent, np.bincount(receiver, minlength=n_blocks), np.flatnonzero(is_summed)
-        by_song = summed[partner[summed].argsort(kind="stable")]
-        return keys, cls(*rated, *answers, songs, by_song, hot_at, hot_no[hot_at])
+    @staticmethod
+    def schema(key_type: str) -> str:
+        return f"lane int, slot int, keys array<{key_type}>, " + ", ".join(f"{name} binary" for name in _ARRAYS)
 
     @classmethod
-    def of_songs(cls, received: pa.Table, n_blocks: int) -> tuple[pa.Array, _Block]:
-        """The sorted songs of some :meth:`introductions`, which come in the order of their senders, and their block."""
-        names = "songs", "n_rows", "partner", "plays"
-        songs, n_rows, partner, plays = (_joined(received[name], _dtype(name)) for name in names)
-        n_songs = pc.binary_length(received["songs"]).to_numpy() // songs.itemsize
-        n_ratings = pc.binary_length(received["plays"]).to_numpy() // plays.itemsize
-        partner = partner + _offsets(received["n_vectors"].to_numpy())[:-1].repeat(n_ratings)
-        keys, song_no = _ranked(pa.chunked_array([songs]))
-        rated, sizes = song_no.repeat(n_rows), np.bincount(received["sender"].to_numpy(), n_songs, n_blocks)
-        order, counts = rated.argsort(kind="stable"), np.bincount(rated, minlength=len(keys))
-        return keys, cls(counts, partner[order], plays[order], song_no, sizes, song_no[n_rows == 0])
+    def each_of(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[_Part]:
+        """Unpack rows one at a time."""
+        for batch in batches:
+            for row in zip(*batch.columns):
+                yield cls(**{name: _field(name, value) for name, value in zip(batch.schema.names, row)})
 
     @property
     def key_no(self) -> np.ndarray:
         """Each rating's place among the keys."""
         return np.arange(len(self.n_rows), dtype=np.int32).repeat(self.n_rows)
 
-    def as_row(self, number: pa.ChunkedArray, keys: pa.Array) -> pa.Table:
-        arrays = {name: [values.astype(_dtype(name), copy=False).tobytes()] for name, values in self._asdict().items()}
-        return pa.table({"block": number[:1], "keys": pa.ListArray.from_arrays([0, len(keys)], keys)} | arrays)
-
-    def introductions(self, sender: pa.ChunkedArray) -> pa.Table:
-        """Tell the blocks of songs which songs these users play, and the ratings that will not come as sums."""
-        n_blocks, n_users, n_rows = len(self.parcel_sizes), len(self.n_rows), np.bincount(self.partner)
-        n_rows[self.summed_at] = 0
-        single, homes = np.flatnonzero(n_rows[self.partner]), self.songs % n_blocks
-        single = single[self.partner[single].argsort(kind="stable")]
-        receiver, routes = homes[self.partner[single]], np.arange(n_blocks).repeat(self.parcel_sizes) * n_users
-        partner = (routes + self.sent).searchsorted(receiver * n_users + self.key_no[single])
-        n_songs, n_ratings = (np.bincount(blocks, minlength=n_blocks) for blocks in (homes, receiver))
-        contents = {
-            "n_vectors": self.parcel_sizes,
-            "songs": _cut(self.songs, n_songs),
-            "n_rows": _cut(n_rows.astype(np.int32), n_songs),
-            "partner": _cut((partner - _offsets(self.parcel_sizes)[receiver]).astype(np.int32), n_ratings),
-            "plays": _cut(self.plays[single], n_ratings),
-        }
-        return pa.table(_addresses(sender, n_blocks) | contents).filter(n_songs > 0)
-
-    def parcels(
-        self, sender: pa.ChunkedArray, vectors: np.ndarray, sums: np.ndarray = _NONE, penalty: float = 0.0
-    ) -> pa.Table:
-        """A row for each block of the other side, or none if this one is empty. Only block 0 gets the penalty."""
-        n_blocks = len(self.parcel_sizes)
-        contents = {
-            "vectors": _cut(vectors.take(self.sent, axis=0), self.parcel_sizes),
-            "sums": _cut(sums, np.bincount(self.songs[self.summed_at] % n_blocks, minlength=n_blocks)),
-            "penalty": np.where(np.arange(n_blocks) == 0, penalty, 0.0),
-        }
-        return pa.table(_addresses(sender, n_blocks) | contents)
-
-    def hot_sums(self, parcels: pa.Table, regression: Regression) -> np.ndarray:
-        """The numbers and partial sums of the hot users."""
-        chosen, (songs, previous) = np.isin(self.key_no, self.hot_at), _opened(parcels, regression.rank)
-        rated = self.n_rows[self.hot_at], self.partner[chosen], self.plays[chosen]
-        sums = regression.sum_rows(*rated, songs, previous[self.hot_at] if len(previous) else previous)
-        return np.column_stack([self.hot_no, sums])
-
-    def fit_users(self, parcels: pa.Table, regression: Regression, hot: np.ndarray) -> tuple[np.ndarray, float]:
-        """The users' vectors, and the penalties of those who are not ``hot``."""
-        vectors, penalty = np.empty((len(self.n_rows), regression.rank)), 0.0
-        is_hot = np.isin(np.arange(len(vectors)), self.hot_at)
-        for keys, sums in regression.sums(self.n_rows, self.partner, self.plays, *_opened(parcels, regression.rank)):
-            sums[:, is_hot[keys]] = 0
-            vectors[keys], _, added = regression.solve(sums)
-            penalty += added
-        vectors[self.hot_at] = hot[self.hot_no]
-        return vectors, penalty
-
-    def song_sums(self, regression: Regression, users: np.ndarray, previous: np.ndarray) -> np.ndarray:
-        """What these ``users`` add to the sums of their frequent songs. The songs' ``previous`` may be empty."""
-        rated = np.bincount(self.partner)[self.summed_at], self.key_no[self.summed], self.plays[self.summed]
-        return regression.sum_rows(*rated, users, previous[self.summed_at] if len(previous) else previous)
-
-    def fit_songs(self, parcels: pa.Table, regression: Regression) -> tuple[np.ndarray, float, float]:
-        """The songs' vectors, and their totals as from ``solve``."""
-        order = self.summed_at.argsort(kind="stable")
-        at, starts = np.unique(self.summed_at[order], return_index=True)
-        received = np.add.reduceat(_matrix(_from_others(parcels, "sums"), regression.n_sums)[order], starts)
-        vectors, totals = np.empty((len(self.n_rows), regression.rank)), np.zeros(2)
-        for keys, sums in regression.sums(self.n_rows, self.partner, self.plays, *_opened(parcels, regression.rank)):
-            here = slice(*at.searchsorted([keys.start, keys.stop]))
-            sums[:, at[here] - keys.start] += received[here].T
-            vectors[keys], *solved = regression.solve(sums)
-            totals += solved
-        return vectors, *totals.tolist()
+    def as_row(self) -> pa.RecordBatch:
+        keys = pa.ListArray.from_arrays([0, len(self.keys)], self.keys)
+        arrays = {name: [pack(getattr(self, name), _dtype(name))] for name in _ARRAYS}
+        return pa.record_batch(_address(self.lane, self.slot) | {"keys": keys} | arrays)
+
+
+_ARRAYS = _Part._fields[_Part._fields.index("songs") :]
+
+
+class _Lane:
+    """A task's view of a lane of users: any vectors of its ``songs``, and its ``blocks``, which can be read once."""
+
+    def __init__(self, parts: Iterator[_Part], grid: _Grid, regression: Regression) -> None:
+        heads = list(islice(parts, grid.n_lanes))
+        self.songs, self.blocks = np.concatenate([head.vectors for head in heads]).reshape(-1, regression.rank), parts
+        self._sum_sizes = np.array([len(head.summed_at) for head in heads])
+        self._regression, self._slot = regression, heads[0].lane - grid.n_lanes
+
+    def hot_sums(self) -> Iterator[pa.RecordBatch]:
+        """Each block's numbers and partial sums of the hot users."""
+        regression = self._regression
+        for block in self.blocks:
+            chosen, sums = np.isin(block.key_no, block.hot_at), np.zeros((len(block.hot_at), regression.n_sums))
+            rated = block.n_rows[block.hot_at], block.partner[chosen], block.plays[chosen]
+            previous = _if_any(block.vectors.reshape(-1, regression.rank), block.hot_at)
+            regression.add_sums(sums, np.arange(len(sums)), *rated, self.songs, previous)
+            yield _parcel(block.lane, block.slot, np.column_stack([block.hot_no, sums]))
+
+    def fitted_blocks(self, hot: np.ndarray) -> Iterator[_Part]:
+        """The blocks with their users' new vectors, and the penalties of those who are not ``hot``."""
+        regression = self._regression
+        for block in self.blocks:
+            vectors, penalty = np.empty((len(block.n_rows), regression.rank)), 0.0
+            is_hot = np.isin(np.arange(len(vectors)), block.hot_at)
+            previous = block.vectors.reshape(-1, regression.rank)
+            for keys, sums in regression.sums(block.n_rows, block.partner, block.plays, self.songs, previous):
+                sums[:, is_hot[keys]] = 0
+                vectors[keys], _, added = regression.solve(sums)
+                penalty += added
+            vectors[block.hot_at] = hot[block.hot_no]
+            yield block._replace(vectors=vectors, penalty=penalty)
+
+    def answers(self, blocks: Iterator[_Part], previous: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """For each home, the users that it needs of each block, and the sums of all. ``previous`` may be empty."""
+        regression, penalty = self._regression, 0.0
+        sums = np.zeros((self._sum_sizes.sum(), regression.n_sums))
+        for block in blocks:
+            users, penalty = block.vectors.reshape(-1, regression.rank), penalty + block.penalty
+            songs = block.partner[block.summed[_offsets(block.n_summed)[:-1]]]
+            rated = block.n_summed, block.key_no[block.summed], block.plays[block.summed]
+            regression.add_sums(sums, block.summed_at, *rated, users, _if_any(previous, songs))
+            for home, sent in enumerate(_cut(block.sent, block.parcel_sizes)):
+                if len(sent):
+                    yield _parcel(home, block.slot, users.take(sent, axis=0))
+        for home, piece in enumerate(_cut(sums, self._sum_sizes)):
+            yield _parcel(home, self._slot, piece, penalty if home == 0 else 0.0)
+
+
+def _fit_home(parts: Iterator[_Part], regression: Regression) -> Iterator[pa.RecordBatch]:
+    """The vectors of a home's songs from all answers, with its share of the objective and of the squared error."""
+    home, objective, squared_error = next(parts), 0.0, 0.0
+    sums, previous = np.zeros((len(home.songs), regression.n_sums)), home.vectors.reshape(-1, regression.rank)
+    for part in parts:
+        if part.slot < 0:
+            sums[part.summed_at] += part.vectors.reshape(-1, regression.n_sums)
+            objective += part.penalty
+        else:
+            rated = part.n_rows, part.partner, part.plays, part.vectors.reshape(-1, regression.rank)
+            regression.add_sums(sums, part.summed_at, *rated, _if_any(previous, part.summed_at))
+    vectors = np.empty((len(sums), regression.rank))
+    for first in range(0, len(sums), RATINGS_AT_ONCE):
+        keys = slice(first, first + RATINGS_AT_ONCE)
+        vectors[keys], unexplained, penalty = regression.solve(sums[keys].T.copy())
+        objective, squared_error = objective + unexplained, squared_error + unexplained - penalty
+    yield _with_routes(home, vectors, objective=objective, squared_error=squared_error)
+
+
+def _census_and_block(rows: pa.Table, grid: _Grid) -> tuple[_Part, _Part]:
+    """A block's songs with their numbers of ratings, at the slot ``-1 - block``, and its ratings user by user."""
+    (keys, user_no), (songs, song_no), number = _ranked(rows[USERS]), _ranked(rows[SONGS]), rows["block"][0].as_py()
+    hot_no, lane = np.empty(len(keys), np.int32), grid.lane_of(number)
+    hot_no[user_no] = rows["hot_no"].to_numpy()
+    order, hot_at = _order(user_no), np.flatnonzero(hot_no >= 0)
+    rated = {"n_rows": np.bincount(user_no), "partner": song_no[order], "plays": rows["plays"].to_numpy()[order]}
+    census = _Part(lane, -1 - number, keys[:0], songs=songs.to_numpy(), n_rows=np.bincount(song_no))
+    return census, _Part(lane, number, keys, hot_at=hot_at, hot_no=hot_no[hot_at], **rated)
+
+
+def _lane_of_users(parts: Iterator[_Part], grid: _Grid, most_sent: int) -> Iterator[_Part]:
+    """Lay out a lane from :func:`_census_and_block`. It sums the songs of more than ``most_sent`` ratings."""
+    censuses, blocks = _split(parts)
+    songs = reduce(lambda known, census: _distinct(np.append(known, census.songs)), censuses, _NONE)
+    n_rows, homes = np.zeros(len(songs), np.int64), songs % grid.n_lanes
+    for census in censuses:
+        n_rows[songs.searchsorted(census.songs)] += census.n_rows
+    arrival, first = _order(homes), censuses[0]
+    for home, at in enumerate(_cut(arrival, np.bincount(homes, minlength=grid.n_lanes))):
+        summed_at = np.flatnonzero(n_rows[at] > most_sent)
+        yield _Part(first.lane, home - grid.n_lanes, first.keys, songs=songs[at], summed_at=summed_at)
+
+    place, sum_no = _order(arrival), (n_rows[arrival] > most_sent).cumsum() - 1
+    songs_of = {-1 - census.slot: census.songs for census in censuses}
+    for block in blocks:
+        song_no, n_users = songs.searchsorted(songs_of[block.slot])[block.partner], len(block.n_rows)
+        is_single, partner = n_rows[song_no] <= most_sent, place[song_no]
+        receiver, sent = np.divmod(_distinct(homes[song_no[is_single]] * n_users + block.key_no[is_single]), n_users)
+        summed, at, n_summed = _by_song(partner, ~is_single)
+        block = block._replace(partner=partner, sent=sent, parcel_sizes=np.bincount(receiver, minlength=grid.n_lanes))
+        yield block._replace(summed=summed, n_summed=n_summed, summed_at=sum_no[at])
+
+
+def _introductions(parts: Iterator[_Part], grid: _Grid) -> Iterator[_Part]:
+    """Tell the homes which songs a lane of users plays, and the ratings that will not come as sums."""
+    heads = list(islice(parts, grid.n_lanes))
+    for home, head in enumerate(heads):
+        yield head._replace(lane=home, slot=head.lane - grid.n_lanes)
+    firsts = _offsets(np.array([len(head.songs) for head in heads]))
+    for block in parts:
+        is_single, key_no = np.ones(len(block.partner), bool), block.key_no
+        is_single[block.summed] = False
+        single, songs, n_rows = _by_song(block.partner, is_single)
+        cuts, offsets = songs.searchsorted(firsts), _offsets(n_rows)
+        for home, (sent, (low, high)) in enumerate(zip(_cut(block.sent, block.parcel_sizes), pairwise(cuts))):
+            if len(sent):
+                chosen, at = single[offsets[low] : offsets[high]], songs[low:high] - firsts[home]
+                rated = {"partner": sent.searchsorted(key_no[chosen]), "plays": block.plays[chosen]}
+                yield _Part(home, block.slot, summed_at=at, n_rows=n_rows[low:high], **rated)
+
+
+def _home_of_songs(parts: Iterator[_Part], grid: _Grid) -> Iterator[_Part]:
+    """Lay out a home from the :func:`_introductions` for it."""
+    heads, blocks = _split(parts)
+    songs, sent_to = _distinct(np.concatenate([head.songs for head in heads])), [_NONE] * grid.n_lanes
+    for head in heads:
+        sent_to[head.slot] = songs.searchsorted(head.songs)
+    gaps, sizes = np.concatenate([np.diff(sent, prepend=0) for sent in sent_to]), np.array([*map(len, sent_to)])
+    yield _Part(heads[0].lane, _HOME, pa.array(songs), songs=songs, gaps=gaps, parcel_sizes=sizes)
+    for head in heads:
+        yield _Part(head.lane, head.slot, summed_at=sent_to[head.slot][head.summed_at])
+    for block in blocks:
+        yield block._replace(summed_at=sent_to[grid.lane_of(block.slot)][block.summed_at])
+
+
+def _songs_fit(numbered: NumberedRatings, regression: Regression, n_lanes: int) -> bool:
+    """Whether, with so many lanes, a task can hold the vectors and sums of a lane's songs, or the sums of a home."""
+    most, n_here = BYTES_PER_LANE / 8, F.col("n_rows") / n_lanes
+    if numbered.n_songs * (regression.rank + regression.n_sums) <= most:
+        return True
+    held = regression.rank * F.least(n_here, F.lit(1)) + regression.n_sums * (n_here > regression.most_sent).cast("int")
+    return numbered.n_songs * regression.n_sums <= most * n_lanes and numbered.songs.agg(F.sum(held)).first()[0] <= most
 
 
 def _hot_parts(ratings: DataFrame, most: float) -> dict[object, int]:
@@ -437,24 +523,67 @@ def _hot_parts(ratings: DataFrame, most: float) -> dict[object, int]:
     return {user: math.ceil(n_rows / most) for user, n_rows in sorted(counts.where(F.col("n_rows") > most).collect())}
 
 
-def _own_parcels(side: Side) -> DataFrame:
-    rest = F.lit(b"").alias("sums"), F.lit(0.0).alias("penalty")
-    return side.blocks.select("block", F.lit(_ITSELF).alias("sender"), "vectors", *rest)
+def _per_lane(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
+    """Stream each lane's parts through ``task``. The ``rows`` are partitioned by lane already."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(_in_order(_Part.each_of(batches)))
+
+    return rows.sortWithinPartitions(_ADDRESS).groupBy("lane").applyInArrow(run, schema)
+
+
+def _in_order(parts: Iterator[_Part]) -> Iterator[_Part]:
+    last_slot = -math.inf
+    for part in parts:
+        if part.slot <= last_slot:
+            raise RuntimeError(f"the parts of lane {part.lane} arrived out of order")
+        last_slot = part.slot
+        yield part
+
+
+def _split(parts: Iterator[_Part]) -> tuple[list[_Part], Iterator[_Part]]:
+    """The parts before the first block, and the blocks."""
+    heads = []
+    for part in parts:
+        if part.slot >= 0:
+            return heads, chain([part], parts)
+        heads.append(part)
+    return heads, parts
+
+
+def _address(lane: int, slot: int) -> dict[str, pa.Array]:
+    return {"lane": pa.array([lane], pa.int32()), "slot": pa.array([slot], pa.int32())}
+
+
+def _parcel(lane: int, slot: int, numbers: np.ndarray, penalty: float = 0.0, **more: object) -> pa.RecordBatch:
+    contents = {"vectors": pack(numbers, np.float64), "penalty": penalty} | more
+    return pa.record_batch(_address(lane, slot) | {name: [value] for name, value in contents.items()})
+
+
+def _with_routes(home: _Part, vectors: np.ndarray, **totals: float) -> pa.RecordBatch:
+    """A home's vectors, stored with where they go, so that sending them takes no join."""
+    routes = {name: pack(getattr(home, name), np.int32) for name in ("gaps", "parcel_sizes")}
+    return _parcel(home.lane, _HOME, vectors, **routes, **totals)
 
 
-def _addresses(sender: pa.ChunkedArray, n_blocks: int) -> dict[str, np.ndarray]:
-    return {"block": np.arange(n_blocks, dtype=np.int32), "sender": sender.to_numpy().repeat(n_blocks)}
+def _field(name: str, value: pa.Scalar) -> object:
+    if name in _ADDRESS:
+        return value.as_py()
+    if name == "penalty":
+        return value.as_py() or 0.0
+    return value.values if name == "keys" else unpack(value.as_buffer(), _dtype(name))
 
 
-def _opened(parcels: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors from the other side, and any of the block's own."""
-    own = [parcels["vectors"][at] for at in np.flatnonzero(parcels["sender"].to_numpy() == _ITSELF)]
-    return _matrix(_from_others(parcels, "vectors"), rank), _matrix(own, rank)
+def _if_any(vectors: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return vectors[at] if len(vectors) else vectors
 
 
-def _from_others(parcels: pa.Table, name: str) -> list[pa.BinaryScalar]:
-    senders = parcels["sender"].to_numpy()
-    return [parcels[name][at] for at in senders.argsort() if senders[at] != _ITSELF]
+def _by_song(partner: np.ndarray, is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chosen ratings song by song, their distinct songs, and how many ratings each of these has."""
+    chosen = np.flatnonzero(is_chosen)
+    chosen = chosen[_order(partner[chosen])]
+    starts = np.flatnonzero(np.diff(partner[chosen], prepend=-1))
+    return chosen, partner[chosen[starts]], np.diff(starts, append=len(chosen))
 
 
 def _ranked(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
@@ -470,19 +599,20 @@ def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.append(0, sizes.cumsum())
 
 
-def _cut(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """The bytes of ``values``, in pieces of so many rows each."""
-    offsets = pa.array(_offsets(sizes) * values[:1].nbytes, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(values.ravel())])
+def _order(places: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 32-bit integers, by way of the much faster ``sort``."""
+    return np.sort(places.astype(np.int64) << 32 | np.arange(len(places))).astype(np.int32)
 
 
-def _joined(pieces: pa.ChunkedArray | list[pa.BinaryScalar], dtype: type) -> np.ndarray:
-    return np.concatenate([np.empty(0, dtype), *(np.frombuffer(piece.as_buffer(), dtype) for piece in pieces)])
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
 
 
-def _matrix(pieces: pa.ChunkedArray | list[pa.BinaryScalar], width: int) -> np.ndarray:
-    return _joined(pieces, np.float64).reshape(-1, width)
+def _cut(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """``values`` in pieces of so many rows each."""
+    return np.split(values, sizes.cumsum()[:-1])
 
 
 def _dtype(name: str) -> type:
-    return {"plays": np.float64, "songs": np.int64}.get(name, np.int32)
+    return {"vectors": np.float64, "plays": np.float64, "songs": np.int64}.get(name, np.int32)
