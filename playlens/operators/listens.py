@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlens.functions.chance import summable_hash
 from playlens.functions.text import song_key
 from playlens.operators import skew
+from playlens.operators.sieve import sift
 from playlens.session import settle, will_be_broadcast
 
 PAIR = ["user_id", "song"]
@@ -37,8 +38,16 @@ def fingerprint(listens: DataFrame) -> str:
 
 
 def opening_totals(ratings: DataFrame) -> DataFrame:
-    """One total per user and song, before any delivery has been added."""
-    totals = _by_pair(ratings).groupBy(PAIR).agg(F.sum("plays").alias("plays"))
+    """One total per user and song, before any delivery has been added.
+
+    A song's totals lie side by side, so that its long name takes hardly any room in files and in later shuffles.
+    """
+    salting = skew.Salting.from_sample(ratings, "song")
+    placed = salting.spread(ratings, "user_id")
+    if not skew.is_negligible(ratings):
+        placed = skew.in_parts(placed, ratings.count(), salting.columns)
+    summed = placed.groupBy(*salting.columns, "user_id").agg(F.sum("plays").alias("plays"))
+    totals = summed.select(*PAIR, "plays").sortWithinPartitions("song", "user_id")
     return totals.withColumns(dict.fromkeys(("last_delivery", "last_change"), F.lit(None).cast("string")))
 
 
@@ -46,13 +55,15 @@ def changed_totals(totals: DataFrame, listens: DataFrame, delivery: str) -> Data
     """The new totals of the pairs that a delivery of listens touches.
 
     The delivery's counts are stored first, so that Spark knows if they are few enough to spare the totals a shuffle.
+    Otherwise only the totals that may be among them are shuffled.
     """
     counted = settle(_by_pair(played_pairs(listens)).groupBy(PAIR).agg(F.count("*").alias("plays")))
     before = totals.select(*PAIR, F.col("plays").alias("before"))
     if will_be_broadcast(counted):
         paired = counted.join(before.join(counted, PAIR, "left_semi"), PAIR, "left")
     else:
-        paired = skew.hash_join(before, counted, counted.count(), PAIR, "right")
+        n_pairs = counted.count()
+        paired = skew.hash_join(sift(before, counted, n_pairs, PAIR)[0], counted, n_pairs, PAIR, "right")
     return paired.select(
         *PAIR,
         (F.col("plays") + F.coalesce("before", F.lit(0))).alias("plays"),

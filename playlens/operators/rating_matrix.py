@@ -91,3 +91,9 @@ class RatingMatrix:
 
 def song_hash() -> Column:
     return F.xxhash64("song")
+
+
+def short_song_key(songs: DataFrame) -> Column:
+    """What tells the rows of ``songs`` apart in few bytes: the hash of ``song`` or, if two share one, the name."""
+    n_songs, n_hashes = songs.agg(F.count("*"), F.count_distinct(song_hash())).first()
+    return song_hash() if n_hashes == n_songs else F.col("song")

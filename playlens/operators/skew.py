@@ -123,8 +123,12 @@ def look_up_unsorted(rows: DataFrame, row_id: str, tables: Mapping[str, DataFram
 
 
 def hash_join(rows: DataFrame, table: DataFrame, n_table_rows: int, keys: list[str], how: str) -> DataFrame:
-    """Stream ``rows`` past bounded parts of ``table``. A merge join would sort them, and spill them to do so."""
-    return in_parts(rows, n_table_rows, keys).join(in_parts(table, n_table_rows, keys).hint("shuffle_hash"), keys, how)
+    """Stream ``rows`` past bounded parts of ``table``. A merge join would sort them, and spill them to do so.
+
+    The parts are no more than the cores and the bound ask for, since neighbouring rows that stay together compress.
+    """
+    n_parts = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_table_rows / ROWS_PER_HASH_TABLE))
+    return rows.repartition(n_parts, *keys).join(table.repartition(n_parts, *keys).hint("shuffle_hash"), keys, how)
 
 
 def in_parts(rows: DataFrame, n_rows: int, keys: list[str]) -> DataFrame:

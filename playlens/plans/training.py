@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from playlens import schemas
 from playlens.functions.chance import DEFAULT_SEED
+from playlens.functions.vectors import components
 from playlens.operators import als, listens, model, popularity, sampling, skew, triplets
 from playlens.operators.als import AlsSettings, Factors
 from playlens.operators.ingest import LengthLimits
+from playlens.operators.rating_matrix import short_song_key
 from playlens.plans import loading
 from playlens.plans.inputs import ModelNote, model_rank, ratings, song_model, user_model
 from playlens.plans.sampling import DEVELOPMENT_SHARE, store_sample
@@ -96,12 +98,11 @@ def merge_rank_and_retrain(
     """
     store = Store(spark, data_dir, store_dir)
     loading.merge_delivery(store, delivery)
-    merged, previous = spill(ratings(store)), model.servable(store.table(schemas.SONG_VECTORS).read(), settings.rank)
-    _replace_both_sides(store, als.train_on(merged, materialize(previous), settings), settings.rank)
-    sums = F.sum("plays").alias("plays"), F.sum("predicted").alias("predicted_plays")
-    placed = popularity.with_places(spill(_predict(store, merged).groupBy("song").agg(*sums)))
-    factors = model.as_columns(song_model(store), settings.rank)
-    return placed.join(factors, "song").select("song", "plays", "place", *factors.columns[1:], "predicted_plays")
+    merged = listens.as_ratings(spill(ratings(store).drop("triplet_id")))
+    previous = materialize(model.servable(store.table(schemas.SONG_VECTORS).read(), settings.rank))
+    _replace_both_sides(store, als.train_on(merged, previous, settings), settings.rank)
+    placed = popularity.with_places(spill(_predict_per_song(store, merged)))
+    return placed.select("song", "plays", "place", *components(F.col("vectors"), settings.rank), "predicted_plays")
 
 
 def als_until_converged(
@@ -202,3 +203,12 @@ def _fit_side(store: Store, key: str, fixed: DataFrame) -> DataFrame:
 
 def _predict(store: Store, rated: DataFrame, keep_unknown: bool = True) -> DataFrame:
     return model.predict(rated, user_model(store), song_model(store), model_rank(store), keep_unknown)
+
+
+def _predict_per_song(store: Store, trained_on: DataFrame) -> DataFrame:
+    """The stored song model with each song's ``plays`` and ``predicted_plays``. The long names stay with the model."""
+    key = short_song_key(store.read(schemas.SONG_VECTORS))
+    songs = song_model(store).withColumns({"name": F.col("song"), "song": key})
+    predicted = model.predict(trained_on.withColumn("song", key), user_model(store), songs, model_rank(store))
+    totals = predicted.groupBy("song").agg(F.sum("plays").alias("plays"), F.sum("predicted").alias("predicted_plays"))
+    return totals.join(songs, "song").drop("song").withColumnRenamed("name", "song")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from playlens.operators import skew
+from playlens.operators.sieve import sift
 from playlens.schemas import LONG, TableSpec, record
 from playlens.session import will_be_broadcast
 from playlens.sources.files import no_rows
@@ -137,7 +138,9 @@ class ParquetTable:
         key = list(self.spec.key)
         if will_be_broadcast(changed.select(key)) or skew.is_negligible(changed):
             return rows.join(changed, key, "left_anti")
-        return skew.hash_join(rows, changed.select(key), changed.count(), key, "left_anti")
+        n_changed = changed.count()
+        doubtful, untouched = sift(rows, changed, n_changed, key)
+        return untouched.unionByName(skew.hash_join(doubtful, changed.select(key), n_changed, key, "left_anti"))
 
     def _read_changes(self, changes: list[Folder]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType([*self.spec.schema, *_CHANGE_FIELDS]))
