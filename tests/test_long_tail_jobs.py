@@ -11,6 +11,7 @@ from tests.test_rating_lanes import N_RATINGS, long_tail_ratings
 JOBS = [
     "als_warm_start",
     "als_varied_start",
+    "als_holdout_predictions",
 ]
 
 
