@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from contextlib import nullcontext
 from typing import NamedTuple, Self
 
@@ -11,11 +12,15 @@ from pyspark.sql import functions as F
 from playlens.functions.vectors import components
 from playlens.operators.ids import Dictionary
 from playlens.operators.skew import Salting, fits_broadcast, is_negligible
-from playlens.session import cached, materialize, parallelism
+from playlens.session import cached, estimated_bytes, materialize, parallelism
 
 # Up to this many ratings, it costs little that every task shuffles its own sums for each song.
 FEW_RATINGS = 1_000_000
 
+# Songs are counted in one task per core, or in more if a task would read over this many bytes of ratings.
+BYTES_PER_COUNT = 2**30
+_MAX_TASKS = 2**31 - 1
+
 
 class NumberedRatings(NamedTuple):
     """``rows`` of ``triplet_id, user_id, song_id, plays``, and the ``songs`` as ``song, song_id, n_rows``.
@@ -31,7 +36,7 @@ class NumberedRatings(NamedTuple):
 
     @classmethod
     def of(cls, ratings: DataFrame) -> NumberedRatings:
-        counted = materialize(ratings.groupBy("song").agg(F.count("*").alias("n_rows")))
+        counted = materialize(_count_per_song(ratings))
         n_songs, n_hashes, n_ratings = counted.agg(F.count("*"), F.count_distinct(song_hash()), F.sum("n_rows")).first()
         if n_hashes == n_songs:
             songs, encoded = (rows.withColumn("song_id", song_hash()) for rows in (counted, ratings))
@@ -97,3 +102,10 @@ def short_song_key(songs: DataFrame) -> Column:
     """What tells the rows of ``songs`` apart in few bytes: the hash of ``song`` or, if two share one, the name."""
     n_songs, n_hashes = songs.agg(F.count("*"), F.count_distinct(song_hash())).first()
     return song_hash() if n_hashes == n_songs else F.col("song")
+
+
+def _count_per_song(ratings: DataFrame) -> DataFrame:
+    """Every task shuffles the name of each song that it meets, so more ratings make longer tasks before more tasks."""
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * max(math.ceil(estimated_bytes(ratings) / BYTES_PER_COUNT / cores), 1)
+    return ratings.coalesce(min(n_tasks, _MAX_TASKS)).groupBy("song").agg(F.count("*").alias("n_rows"))
