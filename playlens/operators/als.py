@@ -111,8 +111,9 @@ def train(ratings: DataFrame, start: Start, settings: AlsSettings = AlsSettings(
     numbered = NumberedRatings.of(ratings)
     if numbered.need_blocks(settings.rank):
         with _in_blocks(numbered, settings) as blocks:
-            users = blocks.fit(_run_block_rounds(blocks, start(numbered.songs, settings.rank), settings.rounds - 1))
-            return Factors(blocks.table(users), numbered.named(blocks.table(blocks.fit(users))))
+            so_far = _run_block_rounds(blocks, start(numbered.songs, settings.rank), settings.rounds - 1)
+            users, songs = blocks.run_last_round(so_far)
+            return Factors(users, numbered.named(songs))
     with RatingMatrix(numbered, settings.rank) as matrix:
         songs = _run_rounds(matrix, start, settings, settings.rounds - 1)
         users = materialize(_fit_users(matrix, songs, settings).select("user_id", "vectors"))

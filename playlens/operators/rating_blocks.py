@@ -180,22 +180,41 @@ class RatingBlocks:
         answers = self._in_lanes(parcels, lambda lane: lane.answers(lane.fitted_blocks(hot), _NONE))
         return self._fitted_songs(answers, hot_penalty)
 
+    def run_last_round(self, songs: Side) -> tuple[DataFrame, DataFrame]:
+        """A round that ends in the :meth:`table` of the users and that of the songs.
+
+        Vectors are listed by the task that fits them. Fitting the users twice, for their table and for the songs, costs
+        less than storing and shuffling them. One write makes both tables, so that ``songs`` are sent only once.
+        """
+        grid, regression, parcels = self._grid, self._regression, self._sent(songs)
+        hot = self._fit_hot_users(parcels)[0]
+        answers = self._in_lanes(parcels, lambda lane: lane.answers(lane.fitted_blocks(hot), _NONE))
+        users = self._listed(USERS, _OF_LANES, parcels, lambda parts: _Lane(parts, grid, regression).fitted_blocks(hot))
+        homes = self._listed(SONGS, _ARRAYS, answers, lambda parts: [_solve_home(parts, regression)[0]])
+        both = settle(self._with_hot(users, hot).unionByName(homes, allowMissingColumns=True))
+        return tuple(both.where(F.col(key).isNotNull()).select(key, "vectors") for key in (USERS, SONGS))
+
     def table(self, side: Side) -> DataFrame:
         """A side's key and ``vectors``, as a table that outlasts the ``with``."""
+        return settle(self._with_hot(self._listed(side.key, ["hot_at"], side.parcels, iter), side.hot))
+
+    def _listed(self, key: str, columns: Sequence[str], parcels: DataFrame, task: Callable) -> DataFrame:
+        """The ``key`` and ``vectors`` in the parts that ``task`` makes of each lane's, but for the hot users."""
         rank = self._regression.rank
 
         def listed(parts: Iterator[_Part]) -> Iterator[pa.RecordBatch]:
-            for part in parts:
+            for part in task(parts):
                 if len(part.vectors):
-                    vectors = pa.FixedSizeListArray.from_arrays(part.vectors, rank).cast(pa.list_(pa.float64()))
+                    vectors = pa.FixedSizeListArray.from_arrays(part.vectors.ravel(), rank).cast(pa.list_(pa.float64()))
                     unsplit = np.delete(np.arange(len(vectors)), part.hot_at)
-                    yield pa.record_batch({"id": part.keys, "vectors": vectors}).take(unsplit)
+                    yield pa.record_batch({key: part.keys, "vectors": vectors}).take(unsplit)
+
+        key_type = self._layouts[key].schema["keys"].dataType.elementType
+        schema = f"{key} {key_type.simpleString()}, vectors array<double>"
+        return self._meet(key, ["keys", *columns], parcels, listed, schema)
 
-        key_type = self._layouts[side.key].schema["keys"].dataType.elementType
-        schema = f"id {key_type.simpleString()}, vectors array<double>"
-        rows = self._meet(side.key, ["keys", "hot_at"], side.parcels, listed, schema)
-        hot = small_table(self._spark, list(zip(self._hot_parts, side.hot.tolist())), rows.schema)
-        return settle(rows.union(hot).toDF(side.key, "vectors"))
+    def _with_hot(self, listed: DataFrame, hot: np.ndarray) -> DataFrame:
+        return listed.union(small_table(self._spark, list(zip(self._hot_parts, hot.tolist())), listed.schema))
 
     def _lay_out_users(self, ratings: DataFrame) -> DataFrame:
         grid, hot, schema = self._grid, self._hot_parts, _Part.schema(ratings.schema[USERS].dataType.simpleString())
@@ -242,8 +261,7 @@ class RatingBlocks:
     def _in_lanes(self, parcels: DataFrame, task: Callable, only: Sequence[int] = ()) -> DataFrame:
         """The parcels that ``task`` makes of each :class:`_Lane`."""
         grid, regression = self._grid, self._regression
-        columns = [name for name in _ARRAYS if name != "songs"]
-        return self._meet(USERS, columns, parcels, lambda parts: task(_Lane(parts, grid, regression)), _PARCEL, only)
+        return self._meet(USERS, _OF_LANES, parcels, lambda parts: task(_Lane(parts, grid, regression)), _PARCEL, only)
 
     def _sent(self, songs: Side) -> DataFrame:
         rank, n_lanes = self._regression.rank, self._grid.n_lanes
@@ -371,6 +389,7 @@ class _Part(NamedTuple):
 
 
 _ARRAYS = _Part._fields[_Part._fields.index("songs") :]
+_OF_LANES = [name for name in _ARRAYS if name != "songs"]
 
 
 class _Lane:
@@ -423,7 +442,13 @@ class _Lane:
 
 
 def _fit_home(parts: Iterator[_Part], regression: Regression) -> Iterator[pa.RecordBatch]:
-    """The vectors of a home's songs from all answers, with its share of the objective and of the squared error."""
+    """The row of a :class:`Side` for what :func:`_solve_home` finds."""
+    home, objective, squared_error = _solve_home(parts, regression)
+    yield _with_routes(home, home.vectors, objective=objective, squared_error=squared_error)
+
+
+def _solve_home(parts: Iterator[_Part], regression: Regression) -> tuple[_Part, float, float]:
+    """A home with its songs' vectors from all answers, and its share of the objective and of the squared error."""
     home, objective, squared_error = next(parts), 0.0, 0.0
     sums, previous = np.zeros((len(home.songs), regression.n_sums)), home.vectors.reshape(-1, regression.rank)
     for part in parts:
@@ -438,7 +463,7 @@ def _fit_home(parts: Iterator[_Part], regression: Regression) -> Iterator[pa.Rec
         keys = slice(first, first + RATINGS_AT_ONCE)
         vectors[keys], unexplained, penalty = regression.solve(sums[keys].T.copy())
         objective, squared_error = objective + unexplained, squared_error + unexplained - penalty
-    yield _with_routes(home, vectors, objective=objective, squared_error=squared_error)
+    return home._replace(vectors=vectors), objective, squared_error
 
 
 def _census_and_block(rows: pa.Table, grid: _Grid) -> tuple[_Part, _Part]:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from playlens.operators import als
 from playlens.operators.rating_matrix import NumberedRatings
 from tests.support import settings, shuffled_bytes
 from tests.test_rating_lanes import N_RATINGS, long_tail_ratings
@@ -20,3 +21,14 @@ def test_numbering_songs_moves_no_more_when_the_same_ratings_fill_more_files(spa
         return shuffled_bytes(spark) - before
 
     assert moved(40) < 1.1 * moved(4)
+
+
+def test_keeping_the_user_factors_shuffles_no_more_than_training_the_songs_alone(spark, monkeypatch):
+    monkeypatch.setattr("playlens.operators.rating_matrix.FEW_RATINGS", 100)
+
+    def moved(train):
+        before = shuffled_bytes(spark)
+        train(long_tail_ratings(spark), als.varied_start, als.AlsSettings(rounds=1))
+        return shuffled_bytes(spark) - before
+
+    assert moved(als.train) <= moved(als.train_songs)
