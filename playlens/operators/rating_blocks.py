@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from functools import partial, reduce
 from itertools import chain, islice, pairwise
 from typing import NamedTuple, Self
@@ -29,7 +29,7 @@ from playlens.functions.packed import pack, unpack
 from playlens.operators import skew
 from playlens.operators.rating_matrix import NumberedRatings
 from playlens.operators.ridge import solve_equations
-from playlens.session import releasing_shuffles, settle, shared_root
+from playlens.session import parked, releasing_shuffles, settle, shared_root
 from playlens.sources.files import small_table
 from playlens.sources.folders import Folder
 
@@ -175,10 +175,9 @@ class RatingBlocks:
 
     def run_round(self, songs: Side) -> Side:
         """Fit the users and then the songs, without storing the users."""
-        parcels = self._sent(songs)
-        hot, _, hot_penalty = self._fit_hot_users(parcels)
-        answers = self._in_lanes(parcels, lambda lane: lane.answers(lane.fitted_blocks(hot), _NONE))
-        return self._fitted_songs(answers, hot_penalty)
+        with self._delivered_once(self._sent(songs)) as parcels:
+            hot, _, hot_penalty = self._fit_hot_users(parcels)
+            return self._fitted_songs(self._answers(parcels, hot), hot_penalty)
 
     def run_last_round(self, songs: Side) -> tuple[DataFrame, DataFrame]:
         """A round that ends in the :meth:`table` of the users and that of the songs.
@@ -186,12 +185,16 @@ class RatingBlocks:
         Vectors are listed by the task that fits them. Fitting the users twice, for their table and for the songs, costs
         less than storing and shuffling them. One write makes both tables, so that ``songs`` are sent only once.
         """
-        grid, regression, parcels = self._grid, self._regression, self._sent(songs)
-        hot = self._fit_hot_users(parcels)[0]
-        answers = self._in_lanes(parcels, lambda lane: lane.answers(lane.fitted_blocks(hot), _NONE))
-        users = self._listed(USERS, _OF_LANES, parcels, lambda parts: _Lane(parts, grid, regression).fitted_blocks(hot))
-        homes = self._listed(SONGS, _ARRAYS, answers, lambda parts: [_solve_home(parts, regression)[0]])
-        both = settle(self._with_hot(users, hot).unionByName(homes, allowMissingColumns=True))
+        grid, regression = self._grid, self._regression
+        with self._delivered_once(self._sent(songs)) as parcels:
+            hot = self._fit_hot_users(parcels)[0]
+
+            def fit_users(parts: Iterator[_Part]) -> Iterator[_Part]:
+                return _Lane(parts, grid, regression).fitted_blocks(hot)
+
+            users, answers = self._listed(USERS, _OF_LANES, parcels, fit_users), self._answers(parcels, hot)
+            homes = self._listed(SONGS, _ARRAYS, answers, lambda parts: [_solve_home(parts, regression)[0]])
+            both = settle(self._with_hot(users, hot).unionByName(homes, allowMissingColumns=True))
         return tuple(both.where(F.col(key).isNotNull()).select(key, "vectors") for key in (USERS, SONGS))
 
     def table(self, side: Side) -> DataFrame:
@@ -249,20 +252,30 @@ class RatingBlocks:
     def _meet(
         self, key: str, columns: Sequence[str], rows: DataFrame, task: Callable, schema: str, only: Sequence[int] = ()
     ) -> DataFrame:
-        """Run ``task`` on each lane's parts, which stay where they are, each with any of ``rows`` addressed to it."""
+        """Run ``task`` on each lane's parts, which stay where they are, each with any of ``rows`` addressed to it.
+
+        Cached ``rows`` have arrived already; see :meth:`_delivered_once`.
+        """
         layout = self._layouts[key].select(*_ADDRESS, *columns)
+        addressed = rows if rows.is_cached else rows.repartitionById(self._grid.n_lanes, "lane")
         if only:
             lanes, slot = sorted({self._grid.lane_of(block) for block in only}), F.col("slot")
             wanted = F.col("lane").isin(lanes) & ((slot < 0) | slot.isin(only))
-            layout, rows = layout.where(wanted), rows.where(wanted)
-        addressed = rows.repartitionById(self._grid.n_lanes, "lane").hint("merge")
-        return _per_lane(layout.join(addressed, _ADDRESS, "left"), task, schema)
+            layout, addressed = layout.where(wanted), addressed.where(wanted)
+        return _per_lane(layout.join(addressed.hint("merge"), _ADDRESS, "left"), task, schema)
 
     def _in_lanes(self, parcels: DataFrame, task: Callable, only: Sequence[int] = ()) -> DataFrame:
         """The parcels that ``task`` makes of each :class:`_Lane`."""
         grid, regression = self._grid, self._regression
         return self._meet(USERS, _OF_LANES, parcels, lambda parts: task(_Lane(parts, grid, regression)), _PARCEL, only)
 
+    def _answers(self, parcels: DataFrame, hot: np.ndarray) -> DataFrame:
+        return self._in_lanes(parcels, lambda lane: lane.answers(lane.fitted_blocks(hot), _NONE))
+
+    def _delivered_once(self, parcels: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Hot users read the ``parcels`` in a job of their own, so these wait in their lanes for the other users."""
+        return parked(parcels.repartitionById(self._grid.n_lanes, "lane")) if self._hot_blocks else nullcontext(parcels)
+
     def _sent(self, songs: Side) -> DataFrame:
         rank, n_lanes = self._regression.rank, self._grid.n_lanes
 
@@ -285,13 +298,14 @@ class RatingBlocks:
         return self._regression.solve(sums.T)
 
     def _fit_users(self, songs: Side, previous: Side | None) -> Side:
-        parcels = self._sent(songs) if previous is None else self._sent(songs).union(previous.parcels)
-        hot = self._fit_hot_users(parcels)[0]
+        sent = self._sent(songs) if previous is None else self._sent(songs).union(previous.parcels)
+        with self._delivered_once(sent) as parcels:
+            hot = self._fit_hot_users(parcels)[0]
 
-        def fit(lane: _Lane) -> Iterator[pa.RecordBatch]:
-            return (_parcel(block.lane, block.slot, block.vectors) for block in lane.fitted_blocks(hot))
+            def fit(lane: _Lane) -> Iterator[pa.RecordBatch]:
+                return (_parcel(block.lane, block.slot, block.vectors) for block in lane.fitted_blocks(hot))
 
-        return Side(USERS, self._store(USERS, self._in_lanes(parcels, fit)), hot)
+            return Side(USERS, self._store(USERS, self._in_lanes(parcels, fit)), hot)
 
     def _fit_songs(self, users: Side, previous: Side | None) -> Side:
         parcels = users.parcels if previous is None else self._sent(previous).union(users.parcels)

@@ -137,3 +137,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def parked(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached`, but filled at once. The shuffle files that led to ``rows`` are given up with the cache."""
+    with cached(rows):
+        lineage = rows.select(F.lit(0)).rdd
+        lineage.count()
+        yield rows
+    lineage.cleanShuffleDependencies()

@@ -1,8 +1,11 @@
-"""What training and predicting move around their rounds follows the ratings alone. All ratings are made up."""
+"""Many files, kept user factors and hot users add nothing to what training shuffles. All ratings are made up."""
 
 from collections import Counter
 
-from playlens.operators import als
+from pyspark.sql import functions as F
+
+from playlens.operators import als, skew
+from playlens.operators.rating_blocks import RatingBlocks, Regression
 from playlens.operators.rating_matrix import NumberedRatings
 from tests.support import settings, shuffled_bytes
 from tests.test_rating_lanes import N_RATINGS, long_tail_ratings
@@ -32,3 +35,18 @@ def test_keeping_the_user_factors_shuffles_no_more_than_training_the_songs_alone
         return shuffled_bytes(spark) - before
 
     assert moved(als.train) <= moved(als.train_songs)
+
+
+def test_a_round_moves_no_more_when_a_user_becomes_hot(spark, at_scale, monkeypatch):
+    user = F.when(F.col("triplet_id") % 4 == 0, "radio").otherwise(F.col("user_id"))
+    numbered = NumberedRatings.of(long_tail_ratings(spark).withColumn("user_id", user))
+
+    def moved(least_hot):
+        monkeypatch.setattr(skew, "ROWS_PER_SALT", least_hot)
+        with RatingBlocks(numbered, Regression(5, 1.0)) as blocks:
+            songs = blocks.start(als.random_start(1)(numbered.songs, 5))
+            before = shuffled_bytes(spark)
+            blocks.run_round(songs)
+            return shuffled_bytes(spark) - before
+
+    assert moved(least_hot=10) < 1.1 * moved(least_hot=N_RATINGS)
